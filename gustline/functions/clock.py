@@ -27,6 +27,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def instant_at(since_epoch: int | None) -> Column:
+    """The constant instant that lies so many microseconds after 1970."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
+
+
 def shift(instant: ColumnOrName, by: int | Column) -> Column:
     """The instant `by` microseconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + by)

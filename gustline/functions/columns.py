@@ -1,4 +1,4 @@
-"""Accepting a column or its name, as Spark's own functions do."""
+"""Small helpers for working with columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """Wrap a costly value for `withColumn`, so that later filters read it instead of computing it again.
+
+    Spark pushes a filter through a projection by copying the projected expression into it, once per
+    mention. It cannot push one through a generator.
+    """
+    return F.explode_outer(F.array(value))

@@ -1,20 +1,21 @@
 """A stored view of each device's local days that follows the loads of the append-only history."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import local_day_of_hour
+from gustline.functions.clock import instant_at, local_day_of_hour
+from gustline.operators.history import latest_hours
 from gustline.operators.periods import extremes, total_rainfall
 from gustline.schemas import HOUR_KEY
 from gustline.sources.folders import Location
 from gustline.sources.parquet_table import ParquetTable
+from gustline.workspace import cached
 
 DAILY_VIEW = """
     device_id string, local_day date, hours bigint, rainfall decimal(18,1),
     temp_min double, temp_max double, wind_gust_max double"""
-_FIGURES = ["rainfall_hour", "temp_min", "temp_max", "wind_gust_max"]
 
 
 class DailyView:
@@ -36,45 +37,43 @@ class DailyView:
         """
         applied = self.last_applied()
         load = history if applied is None else history.where(F.col("row_id") > applied)
-        newest = load.agg(F.max("row_id")).first()[0]
-        if newest is None:
-            return []
-        touched = _all_versions(history, load).select(local_day_of_hour()).dropna().distinct()
-        days = sorted(day for (day,) in touched.collect())
+        versions = load if applied is None else _all_versions(history, load)
+        newest, days = versions.agg(F.max("row_id"), F.sort_array(F.collect_set(local_day_of_hour()))).first()
         if days:
-            self.table.replace_partitions(_device_days(history, history.where(_on_days(days))))
-        (self._progress / str(newest)).touch()
+            self._rewrite(days, history)
+        if newest is not None:
+            (self._progress / str(newest)).touch()
         return days
 
     def read(self) -> DataFrame:
         """The view's rows."""
-        return self.table.read().where(F.col("hours") > 0)
+        return self.table.read()
+
+    def _rewrite(self, days: list[date], history: DataFrame) -> None:
+        hours = latest_hours(history.where(_during(history.where(_on(days))))).where(_on(days))
+        totals = hours.groupBy("device_id", local_day_of_hour().alias("local_day")).agg(
+            F.count("*").alias("hours"), total_rainfall(), *extremes()
+        )
+        stored = set(self.table.partitions()).intersection(map(str, days))
+        with cached(totals):
+            self.table.replace_partitions(totals)
+            for emptied in stored and stored.difference(self.table.partitions_of(totals)):
+                self.table.empty_partition(emptied)
 
 
 def _all_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every load of the hours in `rows`. Their span of time lets the scan skip the rest of the history."""
+    """Every load of the hours in `rows`."""
+    return history.where(_during(rows)).join(rows.select(HOUR_KEY), HOUR_KEY, "semi")
+
+
+def _during(rows: DataFrame) -> Column:
+    """The span of UTC hours that `rows` cover, as a filter that lets a scan skip all other times."""
     hour = F.unix_micros("enq_utctime")
-    span = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in rows.agg(F.min(hour), F.max(hour)).first())
-    return history.where(F.col("enq_utctime").between(*span)).join(rows.select(HOUR_KEY), HOUR_KEY, "semi")
-
-
-def _on_days(days: list[date]) -> Column:
-    """Rows of the given local days, with a range on the stored column that the scan can use."""
-    first, last = datetime.combine(days[0], time()), datetime.combine(days[-1] + timedelta(days=1), time())
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    in_range = F.expr(f"rec_datetime BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-    return in_range & F.array_contains(F.expr(f"array({listed})"), local_day_of_hour())
-
-
-def _device_days(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """Sum up `rows` by device and day, leaving out replaced ones.
-
-    A day whose hours were all replaced keeps a row without hours, so that its partition is rewritten.
-    """
-    newest = _all_versions(history, rows).groupBy(HOUR_KEY).agg(F.max("row_id").alias("row_id"))
-    marked = rows.join(newest.select("row_id", F.lit(True).alias("current")), "row_id", "left")
-    return (
-        marked.withColumns({name: F.when(F.col("current"), F.col(name)) for name in _FIGURES})
-        .groupBy("device_id", local_day_of_hour().alias("local_day"))
-        .agg(F.count("current").alias("hours"), total_rainfall(), *extremes())
-    )
+    return F.col("enq_utctime").between(*map(instant_at, rows.agg(F.min(hour), F.max(hour)).first()))
+
+
+def _on(days: list[date]) -> Column:
+    """Rows of the given local days, with a range on the stored column that a scan can use."""
+    end = days[-1] + timedelta(days=1)
+    in_range = F.expr(f"rec_datetime BETWEEN TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{end}'")
+    return in_range & local_day_of_hour().isin(days)

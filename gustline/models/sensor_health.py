@@ -103,19 +103,16 @@ def _all_hours(hours: DataFrame, recent: DataFrame) -> DataFrame:
     fresh = hourly_facts(recent, counted=True).withColumn("is_recent", F.lit(True))
     stored = hours.join(fresh, HOUR_KEY, "anti").withColumn("is_recent", F.lit(False))
     is_busy = F.coalesce(F.col("messages") >= MIN_EVIDENCE, F.lit(True))
-    return materialize(
-        fresh.unionByName(stored, allowMissingColumns=True).select(
-            *HOUR_KEY,
-            "is_recent",
-            *(midpoint(name).alias(name) for name in SENSORS),
-            *(F.when(is_busy, F.expr(f"{name}_min = {name}_max")).alias(f"{name}_frozen") for name in SENSORS),
-        )
+    return fresh.unionByName(stored, allowMissingColumns=True).select(
+        *HOUR_KEY,
+        "is_recent",
+        *(midpoint(name).alias(name) for name in SENSORS),
+        *(F.when(is_busy, F.expr(f"{name}_min = {name}_max")).alias(f"{name}_frozen") for name in SENSORS),
     )
 
 
 def _behaviour(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per device and sensor, the same description of its `past` and of `now`."""
-    nearby = with_neighbour_values(hours, neighbours, *SENSORS).drop(*SENSORS)
     readings = [
         F.struct(
             F.lit(name).alias("sensor"),
@@ -127,7 +124,7 @@ def _behaviour(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
         for name, sensor in SENSORS.items()
     ]
     periods = (
-        hours.join(nearby, HOUR_KEY, "left")
+        with_neighbour_values(hours, neighbours, *SENSORS)
         .select("device_id", "is_recent", F.inline(F.array(*readings)))
         .groupBy("device_id", "sensor", "least_scatter", "is_recent")
         .agg(_description().alias("description"))

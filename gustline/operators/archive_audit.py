@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_hour_text
-from gustline.operators.lines import BLANK, GOOD, KNOWN_FIELDS, check_lines, parse_objects
+from gustline.functions.columns import computed_once
+from gustline.operators.lines import BLANK, GOOD, KNOWN_FIELDS, check_lines, parse_object
 from gustline.sources.archive import folder_of
 
 
@@ -38,16 +39,24 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     A file's lines come in few shapes, so shapes are counted first and only then taken apart.
     """
-    typed = parse_objects(lines, "map<string, variant>", "typed").where(F.col("typed").isNotNull())
-    spelled = F.map_values(F.from_json("line_text", "map<string, string>"))
-    shapes = typed.groupBy(
+    parsed = lines.withColumn("typed", computed_once(parse_object("map<string, variant>")))
+    kinds = parsed.where(F.col("typed").isNotNull()).select(
         "file_path",
+        "line_text",
         F.map_keys("typed").alias("names"),
-        F.zip_with(F.map_values("typed"), spelled, _json_type).alias("types"),
-    ).agg(F.count("*").alias("lines"))
+        F.transform(F.map_values("typed"), F.schema_of_variant).alias("kinds"),
+    )
+    # A whole number too long for 64 bits looks just like the same number written with '.0'.
+    has_long_number = F.array_join("kinds", " ").rlike(r"DECIMAL\((19|[23]\d),0\)|DOUBLE")
+    spellings = F.map_values(F.from_json("line_text", "map<string, string>"))
+    digits_only = F.when(has_long_number, F.transform(spellings, lambda text: text.rlike(r"^-?\d+$")))
+    shapes = kinds.groupBy("file_path", "names", "kinds", digits_only.alias("digits_only")).agg(
+        F.count("*").alias("lines")
+    )
     last_mention = F.size("names") - F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
     fields = shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
-    profile = fields.groupBy("field_name", F.get("types", last_mention).alias("json_type")).agg(
+    json_type = _json_type(F.get("kinds", last_mention), F.get("digits_only", last_mention))
+    profile = fields.groupBy("field_name", json_type.alias("json_type")).agg(
         F.sum("lines").alias("line_count"),
         F.count_distinct("file_path").alias("file_count"),
         F.min("file_path").alias("first_file"),
@@ -60,15 +69,11 @@ def _lines_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
 
-def _json_type(value: Column, spelling: Column) -> Column:
-    """Only the variant knows text from the rest, and only the spelling knows 20 from 20.0."""
-    first = F.substring(spelling, 1, 1)
+def _json_type(kind: Column, digits_only: Column) -> Column:
+    """JSON's name for the Spark type of a value."""
     return (
-        F.when(spelling.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(spelling.rlike(r"^-?\d+$"), "integer")
+        F.when(kind == "VOID", "null")
+        .when(kind.rlike("^(STRING|BOOLEAN|ARRAY|OBJECT)"), F.lower(F.substring_index(kind, "<", 1)))
+        .when((kind == "BIGINT") | digits_only, "integer")
         .otherwise("number")
     )

@@ -1,9 +1,11 @@
 """What is normal for each sensor, and the records that it has set."""
 
+from operator import gt, lt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import NOISE, without_noise
@@ -11,14 +13,14 @@ from gustline.operators.messages import delivered_once
 
 CLIPPED_MEASURES = ["temp_out", "hum_out", "abs_pres"]
 
-# Each record's hourly figure, and 1 if the greatest value holds it or -1 if the least does.
+# Each record's hourly figure, the aggregate that finds its best value, and the test for beating one.
 RECORDS = {
-    "hottest": ("temp_max", 1),
-    "coldest": ("temp_min", -1),
-    "wettest_hour": ("rainfall_hour", 1),
-    "strongest_gust": ("wind_gust_max", 1),
-    "highest_pressure": ("air_pressure_max", 1),
-    "lowest_pressure": ("air_pressure_min", -1),
+    "hottest": ("temp_max", F.max, gt),
+    "coldest": ("temp_min", F.min, lt),
+    "wettest_hour": ("rainfall_hour", F.max, gt),
+    "strongest_gust": ("wind_gust_max", F.max, gt),
+    "highest_pressure": ("air_pressure_max", F.max, gt),
+    "lowest_pressure": ("air_pressure_min", F.min, lt),
 }
 
 _BASELINES = """
@@ -28,24 +30,23 @@ _BASELINES = """
 
 def station_records(hours: DataFrame) -> DataFrame:
     """Each device's all-time records: the value, when it was set, what it beat and how often it fell."""
-    entries = ", ".join(
-        f"'{record}', {sign}, {sign} * double({figure}) + 0" for record, (figure, sign) in RECORDS.items()
-    )
-    attempts = hours.selectExpr(
-        "device_id", "enq_utctime", f"stack({len(RECORDS)}, {entries}) AS (record_name, sign, merit)"
-    )
-    earlier = Window.partitionBy("device_id", "record_name").orderBy("enq_utctime")
-    return (
-        attempts.withColumn("to_beat", F.max("merit").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("merit") > F.coalesce("to_beat", F.lit(float("-inf"))))
-        .groupBy("device_id", "record_name", "sign")
-        .agg(
-            (F.max("merit") * F.col("sign") + 0).alias("record_value"),
-            F.max("enq_utctime").alias("set_at"),
-            (F.max("to_beat") * F.col("sign") + 0).alias("previous_value"),
-            F.count("to_beat").alias("times_broken"),
-        )
-        .drop("sign")
+    earlier = Window.partitionBy("device_id").orderBy("enq_utctime").rowsBetween(Window.unboundedPreceding, -1)
+    standing = hours.withColumns({name: best(figure).over(earlier) for name, (figure, best, _) in RECORDS.items()})
+    records = standing.groupBy("device_id").agg(F.array(*map(_record, RECORDS)).alias("records"))
+    return records.select("device_id", F.inline("records")).where(F.col("record_value").isNotNull())
+
+
+def _record(name: str) -> Column:
+    """Aggregate: the story of one record, given in column `name` what stood before each hour."""
+    figure, best, beats = RECORDS[name]
+    breaks = beats(F.col(figure), F.col(name))
+    sets = breaks | (F.isnotnull(figure) & F.isnull(name))
+    return F.struct(
+        F.lit(name).alias("record_name"),
+        best(figure).cast("double").alias("record_value"),
+        F.max(F.when(sets, F.col("enq_utctime"))).alias("set_at"),
+        best(F.when(breaks, F.col(name))).cast("double").alias("previous_value"),
+        F.count_if(breaks).alias("times_broken"),
     )
 
 

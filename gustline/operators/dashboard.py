@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import micros, period_start
@@ -39,21 +39,29 @@ def live_series(messages: DataFrame) -> DataFrame:
 
 def chart_downsample(messages: DataFrame, bucket: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Thin each series to its first, last, lowest and highest point per bucket, which keeps its peaks."""
-    points = (
+    buckets = (
         delivered_once(messages, "enqueued_utc", *CHART_SERIES.values())
-        .withColumnsRenamed({measure: series for series, measure in CHART_SERIES.items()})
-        .unpivot(["device_id", *HUB_ORDER], list(CHART_SERIES), "series", "value")
-        .where(F.col("value").isNotNull())
+        .groupBy("device_id", period_start("enqueued_utc", micros(bucket)).alias("bucket_start"))
+        .agg(F.array(*(_candle(series, measure) for series, measure in CHART_SERIES.items())).alias("candles"))
     )
-    in_time = F.struct(*HUB_ORDER, "value")
-    return points.groupBy(
-        "device_id", "series", period_start("enqueued_utc", micros(bucket)).alias("bucket_start")
-    ).agg(
-        F.count("*").alias("points"),
-        F.min(in_time)["value"].alias("open_value"),
-        F.max(in_time)["value"].alias("close_value"),
-        F.min("value").alias("low_value"),
-        F.max("value").alias("high_value"),
-        F.min(F.struct("value", "enqueued_utc"))["enqueued_utc"].alias("low_at"),
-        F.min(F.struct(-F.col("value"), "enqueued_utc"))["enqueued_utc"].alias("high_at"),
+    candles = buckets.select("device_id", "bucket_start", F.inline("candles")).where("points > 0")
+    return candles.select("device_id", "series", *candles.drop("device_id", "series").columns)
+
+
+def _candle(series: str, measure: str) -> Column:
+    """Aggregate: what one series does within a bucket."""
+    value = F.col(measure)
+
+    def point(*fields: Column | str) -> Column:
+        return F.when(value.isNotNull(), F.struct(*fields))
+
+    return F.struct(
+        F.lit(series).alias("series"),
+        F.count(value).alias("points"),
+        F.min(point(*HUB_ORDER, measure))[measure].alias("open_value"),
+        F.max(point(*HUB_ORDER, measure))[measure].alias("close_value"),
+        F.min(value).alias("low_value"),
+        F.max(value).alias("high_value"),
+        F.min(point(value, "enqueued_utc"))["enqueued_utc"].alias("low_at"),
+        F.min(point(-value, "enqueued_utc"))["enqueued_utc"].alias("high_at"),
     )

@@ -1,31 +1,29 @@
 """Checking archive lines against the message schema.
 
-Spark's JSON reader is too forgiving for this: it ignores whatever follows an object and turns any value
-into text where text is expected. Here a line is parsed inside an envelope that only closes properly
-around exactly one value, and text fields are parsed as variants, which remember their JSON type.
+Spark's JSON reader is too forgiving for this in two ways. It ignores whatever follows an object, so a line
+is parsed inside an envelope that only closes properly around exactly one value. And it spells out any
+value where text is expected, so the few lines on which that may have happened get a second look.
 """
 
+from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import parse_utc_time
-from gustline.schemas import MESSAGE_FIELDS, ddl
+from gustline.functions.columns import computed_once
+from gustline.schemas import ARCHIVE_RECORD, MESSAGE_FIELDS
 
 GOOD = "good"
 BLANK = "blank"
 MESSAGE_COLUMNS = ["device_id", *MESSAGE_FIELDS, "enqueued_utc", "message_id"]
+KNOWN_FIELDS = ("deviceId", *MESSAGE_FIELDS, "EventEnqueuedUtcTime", "IoTHub")
 
-_PARSED_FIELDS = {
-    "deviceId": "variant",
-    **{name: "variant" if kind == "string" else kind for name, kind in MESSAGE_FIELDS.items()},
-    "EventEnqueuedUtcTime": "variant",
-    "IoTHub": "struct<MessageID: variant>",
-}
-KNOWN_FIELDS = tuple(_PARSED_FIELDS)
-_TEXT_FIELDS = [*(name for name, kind in _PARSED_FIELDS.items() if kind == "variant"), "IoTHub.MessageID"]
+_TEXT_FIELDS = ("deviceId", "rec_time", "wind_pos", "EventEnqueuedUtcTime")
+_TEXT_AS_VARIANTS = ", ".join([*(f"{name} variant" for name in _TEXT_FIELDS), "IoTHub struct<MessageID variant>"])
+_SPELLED_OUT_VALUE = r'^(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,27 +37,30 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The outcome is the first that applies of 'blank', 'malformed' (not one complete JSON object),
     'wrong_type', 'no_device', 'no_time' and 'good'.
     """
-    parsed = parse_objects(lines, f"struct<{ddl(_PARSED_FIELDS)}>", "_record")
-    # Only the few lines that failed are parsed again, without types, to tell why they did.
-    is_object = F.exists(F.array(_envelope("struct<_none: variant>")), lambda it: _content(it).isNotNull())
-    not_text = [~F.schema_of_variant(f"_record.{name}").isin("STRING", "VOID") for name in _TEXT_FIELDS]
+    record = F.col("_record")
+    is_object = parse_object("struct<_none string>", F.isnotnull)
+    is_doubtful = reduce(or_, (text.rlike(_SPELLED_OUT_VALUE) for text in _texts(record)))
     outcome = (
-        F.when(F.col("_record").isNull() & (F.trim("line_text") == ""), BLANK)
-        .when(F.col("_record").isNull(), F.when(is_object, "wrong_type").otherwise("malformed"))
-        .when(reduce(or_, not_text), "wrong_type")
-        .when(F.col("device_id").isNull(), "no_device")
+        F.when(record.isNull() & (F.trim("line_text") == ""), BLANK)
+        .when(record.isNull(), F.when(is_object, "wrong_type").otherwise("malformed"))
+        .when(is_doubtful & ~parse_object(f"struct<{_TEXT_AS_VARIANTS}>", _holds_only_text), "wrong_type")
+        .when(record["deviceId"].isNull(), "no_device")
         .when(F.col("enqueued_utc").isNull(), "no_time")
         .otherwise(GOOD)
     )
-    typed = parsed.withColumns(
-        {
-            "device_id": _field("deviceId"),
-            **{name: _field(name) for name in MESSAGE_FIELDS},
-            "enqueued_utc": parse_utc_time(_field("EventEnqueuedUtcTime")),
-            "message_id": _field("IoTHub.MessageID"),
-        }
+    checked = (
+        lines.withColumn("_record", computed_once(parse_object(f"struct<{ARCHIVE_RECORD}>")))
+        .withColumn("enqueued_utc", computed_once(parse_utc_time("_record.EventEnqueuedUtcTime")))
+        .withColumn("outcome", computed_once(outcome))
+    )
+    return checked.select(
+        *lines.columns,
+        "outcome",
+        record["deviceId"].alias("device_id"),
+        *(f"_record.{name}" for name in MESSAGE_FIELDS),
+        "enqueued_utc",
+        F.col("_record.IoTHub.MessageID").alias("message_id"),
     )
-    return typed.withColumn("outcome", outcome).drop("_record")
 
 
 def good_messages(lines: DataFrame) -> DataFrame:
@@ -67,28 +68,24 @@ def good_messages(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("outcome") == GOOD).select("file_path", *MESSAGE_COLUMNS)
 
 
-def parse_objects(lines: DataFrame, as_type: str, name: str) -> DataFrame:
-    """Add `line_text` parsed as `as_type`, or null unless it is exactly one JSON object of that type."""
-    # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    opened = lines.withColumn("_envelope", F.explode(F.array(_envelope(as_type))))
-    return opened.withColumn(name, _content(F.col("_envelope"))).drop("_envelope")
-
-
-def _envelope(as_type: str) -> Column:
-    sealed = F.concat(F.lit('{"line":['), "line_text", F.lit('],"seal":'), _seal().cast("string"), F.lit("}"))
-    return F.from_json(sealed, f"line array<{as_type}>, seal bigint, unparsed string", _STRICT_JSON)
+def parse_object(as_type: str, then: Callable[[Column], Column] = lambda parsed: parsed) -> Column:
+    """`line_text` parsed as `as_type`, or null unless it is exactly one JSON object that fits the type."""
+    # A line cannot contain its own hash by accident, so finding it proves that the parse got past the line.
+    seal = F.xxhash64("line_text")
+    sealed = F.concat(F.lit('{"line":['), "line_text", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(sealed, f"line array<{as_type}>, seal bigint, unparsed string", _STRICT_JSON)
 
+    def opened(envelope: Column) -> Column:
+        intact = envelope["unparsed"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["line"]) == 1)
+        return then(F.when(intact, F.get(envelope["line"], 0)))
 
-def _content(envelope: Column) -> Column:
-    intact = envelope["unparsed"].isNull() & (envelope["seal"] == _seal()) & (F.size(envelope["line"]) == 1)
-    return F.when(intact, F.get(envelope["line"], 0))
+    return F.transform(F.array(parsed), opened)[0]
 
 
-def _seal() -> Column:
-    """A number that a line cannot contain by accident, so finding it proves that the parse got past it."""
-    return F.xxhash64("line_text")
+def _texts(record: Column) -> list[Column]:
+    return [*(record[name] for name in _TEXT_FIELDS), record["IoTHub"]["MessageID"]]
 
 
-def _field(name: str) -> Column:
-    value = F.col(f"_record.{name}")
-    return value.try_cast("string") if name in _TEXT_FIELDS else value
+def _holds_only_text(variants: Column) -> Column:
+    kinds = (F.schema_of_variant(value).isin("STRING", "VOID") | value.isNull() for value in _texts(variants))
+    return reduce(and_, kinds, variants.isNotNull())

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import utc_day_of_hour
 from gustline.functions.geometry import (
     ROUNDING_SLACK_M,
     bounding_box,
@@ -40,25 +41,36 @@ def nearest_stations(stations: DataFrame, count: int = 5, radius_m: int = 50_000
 
 
 def with_neighbour_values(hours: DataFrame, neighbours: DataFrame, *figures: str) -> DataFrame:
-    """Each station's hours with the named figures, and as `<figure>_nearby` those of its neighbours.
+    """Add to each station's hours, as `<figure>_nearby`, what its few neighbours measured at the time.
 
-    The lookup is by neighbour and hour, so a station that is everyone's neighbour makes no hot key.
+    Hours travel packed by station and day. That makes the joins 24 times smaller, and spreads a station
+    that is everyone's neighbour over as many keys as there are days.
     """
-    own = hours.select(*HOUR_KEY, *figures)
-    nearby = own.toDF("neighbour_id", "enq_utctime", *(f"{name}_nearby" for name in figures))
-    return (
-        own.join(neighbours.select("device_id", "neighbour_id"), "device_id")
-        .join(nearby, ["neighbour_id", "enq_utctime"])
-        .groupBy(own.columns)
-        .agg(*(F.collect_list(f"{name}_nearby").alias(f"{name}_nearby") for name in figures))
+    packed = (
+        hours.groupBy("device_id", utc_day_of_hour().alias("day"))
+        .agg(F.collect_list(F.struct(hours.drop("device_id").columns)).alias("hours"))
+    )
+    days = materialize(packed)
+    by_hour = F.map_from_arrays("hours.enq_utctime", F.arrays_zip(*(F.col(f"hours.{name}").alias(name) for name in figures)))
+    offered = days.select(F.col("device_id").alias("neighbour_id"), "day", by_hour.alias("offer"))
+    lists = neighbours.groupBy("device_id").agg(F.collect_list("neighbour_id").alias("neighbour_ids"))
+    gathered = (
+        days.join(lists.hint("shuffle_hash"), "device_id")
+        .select("device_id", "day", F.explode("neighbour_ids").alias("neighbour_id"))
+        .join(offered, ["neighbour_id", "day"])
+        .groupBy("device_id", "day")
+        .agg(F.collect_list("offer").alias("offers"))
     )
+    unpacked = days.join(gathered, ["device_id", "day"], "left").select("device_id", "offers", F.inline("hours"))
+    nearby = unpacked.withColumn("nearby", F.transform("offers", lambda offer: offer[F.col("enq_utctime")]))
+    return nearby.select(*hours.columns, *(F.array_compact(f"nearby.{name}").alias(f"{name}_nearby") for name in figures))
 
 
 def neighbour_temperature_check(
     hours: DataFrame, neighbours: DataFrame, min_neighbours: int = 2, tolerance: float = 5.0
 ) -> DataFrame:
     """Compare each station's hourly maximum with the median of its neighbours, and flag large gaps."""
-    compared = with_neighbour_values(hours.where(F.col("temp_max").isNotNull()), neighbours, "temp_max")
+    compared = with_neighbour_values(hours.select(*HOUR_KEY, "temp_max").dropna(), neighbours, "temp_max")
     median = hundredths(median_of("temp_max_nearby"))
     deviation = from_hundredths(hundredths("temp_max") - median, "decimal(10,2)")
     return (

@@ -10,96 +10,101 @@ who does the work: results are those of the plain window.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import ColumnOrName, as_column
 
 # Keys with fewer rows than this setting stay in one piece.
 MIN_SLICE_ROWS_SETTING = "spark.gustline.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
 SLICE = "_slice"
-_CUTS = "_cuts"
+_POSITIONS = "_positions"
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A running figure that can be computed slice by slice and put together afterwards."""
+    """A running figure that can be computed slice by slice and put together afterwards.
+
+    `aggregate` reduces values, and `combine` joins a result over nearer rows with one over farther rows.
+    """
 
     value: Column
-    over_frame: Callable[[Column], Column]
-    over_slice: Callable[[Column, Callable[[Column], Column]], Column]
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    depends_on_order: bool = False
 
 
 def total(value: ColumnOrName) -> Fold:
     """The sum of an integer, or the number of rows on which a condition holds; 0 if there are none."""
-    return Fold(
-        as_column(value).cast("bigint"),
-        F.sum,
-        lambda values, _: F.sum(values),
-        lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
-    )
+    return Fold(as_column(value).cast("bigint"), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def highest(value: ColumnOrName) -> Fold:
     """The greatest value that is not null."""
-    return Fold(as_column(value), F.max, lambda values, _: F.max(values), F.greatest)
+    return Fold(as_column(value), F.max, F.greatest)
 
 
 def lowest(value: ColumnOrName) -> Fold:
     """The least value that is not null."""
-    return Fold(as_column(value), F.min, lambda values, _: F.min(values), F.least)
+    return Fold(as_column(value), F.min, F.least)
 
 
 def nearest(value: ColumnOrName) -> Fold:
     """The value of the closest row on which it is not null."""
-    return Fold(
-        as_column(value),
-        lambda values: F.last(values, ignorenulls=True),
-        lambda values, closest: closest(values),
-        F.coalesce,
-    )
+    return Fold(as_column(value), lambda values: F.last(values, True), F.coalesce, depends_on_order=True)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the busy keys are cut: a row of sorted positions for each, and a cheap filter for their rows."""
+
+    table: DataFrame
+    most_per_key: int
+    may_be_busy: Column
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys` and ordered by `order`, which must tell a group's rows apart."""
+    """Rows grouped by `keys`, which are never null, and ordered by `order`, which has no ties."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Choose where to cut the busy keys, from a count and a small sample of the key columns.
 
         Any rows that are spread like the ones to be scanned will do, so pass the cheapest form of them.
-        The sample aims at `MAX_SLICES` cuts at most, whatever the size of the input.
+        However large the input, there are about `MAX_SLICES` cuts at most.
         """
-        spark = rows.sparkSession
-        row_count = rows.count()
+        spark, row_count = rows.sparkSession, rows.count()
         slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        slice_rows = max(row_count // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        slice_rows = max(row_count // slices, least_rows)
         if row_count <= 2 * slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        cuts = (
+        chosen = (
             rows.select(*keys, *order)
             .sample(step / slice_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_rank") % step == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))
-            .toArrow()
+            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_POSITIONS))
         )
-        most_cuts = max((len(of_key) for of_key in cuts[_CUTS]), default=0)
-        return cls(keys, order, spark.createDataFrame(cuts) if most_cuts else None, most_cuts)
+        # Fetching the cuts fixes them, so that every branch of a plan and every retry slices alike.
+        fixed = chosen.toArrow()
+        most_per_key = max(map(len, fixed[_POSITIONS]), default=0)
+        if not most_per_key:
+            return cls(keys, order)
+        may_be_busy = F.col(keys[0]).isin(fixed[keys[0]].unique().to_pylist()) if keys else F.lit(True)
+        return cls(keys, order, Cuts(spark.createDataFrame(fixed, chosen.schema), most_per_key, may_be_busy))
 
     def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, taken over the group's rows strictly before each row."""
@@ -114,18 +119,14 @@ class Timeline:
         looks = [_Look(name, fold, ahead=False) for name, fold in back.items()]
         looks += [_Look(name, fold, ahead=True) for name, fold in ahead.items()]
         if self.cuts is None:
-            return rows.withColumns(
-                {
-                    look.name: look.fold.combine(look.along(look.fold.value, self.keys, self.order), F.lit(None))
-                    for look in looks
-                }
-            )
+            whole = rows.withColumns({look.name: look.over_rows(self.keys, self.order) for look in looks})
+            return whole.withColumns({look.name: look.including(F.lit(None)) for look in looks})
         sliced = rows if SLICE in rows.columns else self._sliced(rows)
         piece = [*self.keys, SLICE]
         return (
-            sliced.withColumns({look.name: look.along(look.fold.value, piece, self.order) for look in looks})
+            sliced.withColumns({look.name: look.over_rows(piece, self.order) for look in looks})
             .join(F.broadcast(self._carried(sliced, looks)), piece, "left")
-            .withColumns({look.name: look.fold.combine(F.col(look.name), F.col(look.carry)) for look in looks})
+            .withColumns({look.name: look.including(F.col(look.carry)) for look in looks})
             .drop(*(look.carry for look in looks))
         )
 
@@ -136,35 +137,39 @@ class Timeline:
 
         `begins_run` is given the previous row's `watch` value, which is null on a group's first row.
         """
-        marked = self.look_back(rows, _previous=nearest(watch)).withColumn(
-            "_begins", begins_run(F.col("_previous")).cast("bigint")
-        )
+        compared = self.look_back(rows, _previous=nearest(watch))
+        marked = compared.withColumn("_begins", begins_run(F.col("_previous")).cast("bigint"))
         counted = self.look_back(marked, _runs_before=total("_begins"))
         numbered = counted.withColumn(name, F.col("_runs_before") + F.col("_begins"))
         return numbered.drop("_previous", "_begins", "_runs_before")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, by bisection; null for keys that are not cut."""
+        """Add the number of cuts at or before each row, found by bisection."""
         if self.keys:
-            rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
+            rows = rows.join(F.broadcast(self.cuts.table), list(self.keys), "left")
         else:
-            rows = rows.withColumn(_CUTS, self.cuts.scalar())
-        rows = rows.withColumn(SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
-        for power in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get(_CUTS, F.col(SLICE) + (2**power - 1)) <= F.struct(*self.order)
+            rows = rows.withColumn(_POSITIONS, self.cuts.table.scalar())
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for power in reversed(range(self.cuts.most_per_key.bit_length())):
+            passed = F.get(_POSITIONS, F.col(SLICE) + (2**power - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
-        return rows.drop(_CUTS)
+        return rows.drop(_POSITIONS)
 
     def _carried(self, sliced: DataFrame, looks: list["_Look"]) -> DataFrame:
-        """What the other slices of its key add to each slice: one row per slice, so safe to broadcast."""
+        """What the other slices of a busy key add to each one: a row per slice, so safe to broadcast.
+
+        Only the busy keys' rows are read for this.
+        """
         per_slice = (
-            sliced.where(F.col(SLICE).isNotNull())
+            sliced.where(self.cuts.may_be_busy)
             .groupBy(*self.keys, SLICE)
-            .agg(*(look.summary(F.struct(*self.order)).alias(look.carry) for look in looks))
-        )
-        return per_slice.withColumns(
-            {look.carry: look.along(F.col(look.carry), self.keys, [SLICE]) for look in looks}
+            .agg(*(look.summary(F.struct(*self.order)) for look in looks))
         )
+        if len(self.keys) > 1:
+            per_slice = per_slice.join(F.broadcast(self.cuts.table), list(self.keys), "semi")
+        carried = per_slice.withColumns({look.carry: look.over_slices(self.keys) for look in looks})
+        # Fetched as well, or every further look would compute all earlier ones again within its own plan.
+        return sliced.sparkSession.createDataFrame(carried.toArrow(), carried.schema.toNullable())
 
 
 @dataclass(frozen=True)
@@ -179,17 +184,24 @@ class _Look:
     def carry(self) -> str:
         return f"_carried_{self.name}"
 
-    def along(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        return self.fold.over_frame(value).over(self._frame(keys, order))
+    def over_rows(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return self._along(self.fold.value, keys, order)
 
-    def summary(self, position: Column) -> Column:
-        pick = F.min_by if self.ahead else F.max_by
-        return self.fold.over_slice(
-            self.fold.value, lambda value: pick(value, F.when(value.isNotNull(), position))
-        )
+    def over_slices(self, keys: Sequence[str]) -> Column:
+        return self._along(F.col(self.carry), keys, [SLICE])
+
+    def including(self, farther: Column) -> Column:
+        return self.fold.combine(F.col(self.name), farther)
 
-    def _frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def summary(self, position: Column) -> Column:
+        """Aggregate: the fold over a whole slice."""
+        value = self.fold.value
+        if not self.fold.depends_on_order:
+            return self.fold.aggregate(value).alias(self.carry)
+        closest = F.min_by if self.ahead else F.max_by
+        return closest(value, F.when(value.isNotNull(), position)).alias(self.carry)
+
+    def _along(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         # Looking ahead reverses the order, because Spark recomputes a shrinking frame for every row.
-        direction = F.desc if self.ahead else F.asc
-        ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return self.fold.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))

@@ -48,9 +48,8 @@ class ParquetTable:
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
             return nothing
-        folders = [f"{self.path}/{self.partition_name}={value}" for value in sorted(wanted)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*folders)
+        rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*map(self._folder, wanted))
         if before_batch is not None and BATCH in rows.columns:
             rows = rows.where(F.col(BATCH) < before_batch)
         return rows.select(nothing.columns)
@@ -60,9 +59,13 @@ class ParquetTable:
         self._clustered(rows).write.partitionBy(self.partition_name).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose key is not stored yet, so that a second attempt only completes the first."""
-        with cached(rows):
-            self.append(rows.join(self.read(self.partitions_of(rows)).select(key).distinct(), key, "anti"))
+        """Add the rows whose key is not stored yet, so that a second attempt only completes the first.
+
+        `rows` may be read twice: once for their partitions and once to be written.
+        """
+        if self.partitions():
+            rows = rows.join(self.read(self.partitions_of(rows)).select(key).distinct(), key, "anti")
+        self.append(rows)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch in folders of its own, which a second attempt at that batch replaces."""
@@ -72,6 +75,11 @@ class ParquetTable:
         """Make `rows` the whole content of the partitions that they fall into."""
         self._replacing(self._clustered(rows)).parquet(self.path)
 
+    def empty_partition(self, value: str) -> None:
+        """Replace a partition by one without rows, which `replace_partitions` has no way to express."""
+        nothing = empty_table(self.spark, self.schema).drop(self.partition_name)
+        nothing.write.mode("overwrite").parquet(self._folder(value))
+
     def upsert(self, changes: DataFrame, key: list[str]) -> None:
         """Replace stored rows by the changes with the same key and add the other changes."""
         self.merge(changes, lambda stored, fresh: stored.join(fresh, key, "anti").unionByName(fresh))
@@ -109,6 +117,9 @@ class ParquetTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_name}={value}"
+
     def _publish(self, staged: Location) -> None:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged.path))
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import utc_day_of_hour
+from gustline.functions.clock import instant_at, utc_day_of_hour
 from gustline.sources.parquet_table import ParquetTable
 from gustline.sources.tables import empty_table
 from gustline.workspace import cached, materialize
@@ -60,8 +60,7 @@ class JdbcTable:
             "upperBound": last_text,
             "numPartitions": str(self.database.connections),
         }
-        during = F.col("enq_utctime").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        return self._scan(ranges).where(during)
+        return self._scan(ranges).where(F.col("enq_utctime").between(instant_at(first), instant_at(last)))
 
     def _scan(self, options: dict[str, str]) -> DataFrame:
         properties = self.database.properties | {"customSchema": self.schema} | options

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gustline.functions.clock import HOUR, micros, shift
+from gustline.functions.clock import HOUR, instant_at, micros, shift
 from gustline.operators.dashboard import CHART_SERIES, HUB_ORDER, TILE_MEASURES, live_series
 from gustline.operators.facts import rainfall
 from gustline.schemas import TABLES
@@ -65,6 +65,6 @@ class LiveCharts(StreamJob):
         points = self.read_file_sink("points", TABLES["hub_messages"])
         last_period = max((path.split("/")[-2].removeprefix("period=") for path in points.inputFiles()), default="")
         newest = points.where(F.col("period") == last_period).agg(F.max(F.unix_micros("enqueued_utc")))
-        start = F.timestamp_micros(F.lit(newest.first()[0]).cast("bigint") - micros(self.length))
+        start = shift(instant_at(newest.first()[0]), -micros(self.length))
         recent = F.col("period") >= self._period(start).cast("string")
         return live_series(points.where(recent & (F.col("enqueued_utc") > start)))

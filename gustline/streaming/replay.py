@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from gustline.functions.clock import instant_at
 from gustline.streaming.job import StreamJob
 
 
@@ -31,7 +32,7 @@ class Feed:
         return isinstance(self.rows.schema[self.arrival].dataType, TimestampType)
 
     def _value(self, position: int) -> Column:
-        return F.timestamp_micros(F.lit(position)) if self._is_time() else F.lit(position)
+        return instant_at(position) if self._is_time() else F.lit(position)
 
 
 def delivery_bounds(*feeds: Feed, deliveries: int) -> list[tuple[int | None, int | None]]:

@@ -3,10 +3,10 @@
 from dataclasses import astuple, dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, micros, period_number
+from gustline.functions.clock import HOUR, instant_at, micros, period_number
 from gustline.models.rain import MIN_OF_EACH_KIND, MODEL, RainModel, rain_examples, rain_probability
 from gustline.schemas import FACT_FIELDS, HOUR_KEY
 from gustline.sources.tables import single_row
@@ -60,7 +60,8 @@ class SelfTrainingRainScorer(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_trial, version, model = self._standing(batch_id)
-        self.scores.write_batch(rain_probability(batch, model).withColumn("model_version", _long(version)), batch_id)
+        scored = rain_probability(batch, model).withColumn("model_version", F.lit(version).cast("bigint"))
+        self.scores.write_batch(scored, batch_id)
         self.facts.process(batch, batch_id)
         now = batch.agg(period_number(F.max("enqueued_utc"), HOUR) * HOUR).first()[0]
         if now is not None and (last_trial is None or now - last_trial >= micros(self.schedule.every)):
@@ -86,19 +87,15 @@ class SelfTrainingRainScorer(MicroBatchJob):
         )
         is_credible = challenger.intercept is not None and judged >= max(self.schedule.min_holdout_examples, 1)
         promoted = is_credible and loss < live_loss
-        trial = (F.timestamp_micros(_long(now)), version + 1, promoted, judged, live_loss, loss, *astuple(challenger))
+        trial = (instant_at(now), version + 1, promoted, judged, live_loss, loss, *astuple(challenger))
         self.trials.write_batch(single_row(self.spark, TRIALS, trial), batch_id)
 
     def _finished_hours(self, now: int) -> DataFrame:
         """The hours within memory that have ended: the stream's own, and stored ones where it has none."""
-        first, last = (F.timestamp_micros(_long(at)) for at in (now - micros(self.schedule.memory), now))
+        first, last = instant_at(now - micros(self.schedule.memory)), instant_at(now)
         calendar = self.spark.range(1).select(
             F.explode(F.sequence(last, first, F.expr("INTERVAL -1 HOUR"))).alias("enq_utctime")
         )
         streamed = self.facts.hours.read(self.facts.hours.partitions_of(calendar)).select(*FACT_FIELDS)
         stored = self.stored_hours.join(streamed, HOUR_KEY, "anti").select(*FACT_FIELDS)
         return streamed.unionByName(stored).where(F.col("enq_utctime").between(first, last))
-
-
-def _long(number: int) -> Column:
-    return F.lit(number).cast("bigint")

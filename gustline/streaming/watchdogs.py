@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import SECOND, micros, period_number, shift
+from gustline.functions.clock import SECOND, instant_at, micros, period_number, shift
 from gustline.functions.numbers import floor_div
 from gustline.operators.publishing import valid_readings
 from gustline.operators.switch import EVENT_ORDER, START, event_timeline, switch_events
@@ -112,5 +112,4 @@ def _outcomes(commands: DataFrame) -> DataFrame:
 
 def _clock(rows: DataFrame, time: str = "last_heard") -> Column:
     """The newest instant in `rows` as a constant; null if there are no rows."""
-    newest = rows.agg(F.max(F.unix_micros(time))).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+    return instant_at(rows.agg(F.max(F.unix_micros(time))).first()[0])
