@@ -20,7 +20,8 @@ from gustline.sources.archive import stream_lines
 from gustline.sources.csv_export import write_monthly_csv
 from gustline.sources.serving import Database, Target
 from gustline.sources.tables import stream_table
-from gustline.streaming.dashboard import LiveCharts, LiveTiles
+from gustline.streaming.backfill import Backfill
+from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday, ReadingPublisher
 from gustline.streaming.retraining import SelfTrainingRainScorer
@@ -38,6 +39,7 @@ STREAM_JOBS = {
     "route": (MessageRouter, [_MESSAGES], []),
     "archive": (MessageArchiver, [_MESSAGES], []),
     "dedupe": (MessageDeduplicator, [_MESSAGES], []),
+    "conditions": (LatestConditions, [_MESSAGES], []),
     "tiles": (LiveTiles, [_MESSAGES], []),
     "charts": (LiveCharts, [_MESSAGES], []),
     "hourly-facts": (HourlyFactsUpdater, [_MESSAGES], []),
@@ -63,7 +65,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the result as Parquet; otherwise its first rows are shown"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise; default now"},
-    "--unit": {"choices": ["file", "folder"], "default": "file", "help": "what is summarised separately"},
+    "--progress": {"required": True, "help": "folder in which the backfill notes what it has loaded"},
     "--model": {"help": "folder of a saved rain model, for the scoring jobs"},
     "--every": {"help": "keep running and trigger at this interval, such as '1 minute'"},
     "--partition-by": {"choices": ["day", "hour"], "default": "day", "help": "must not change between runs"},
@@ -87,7 +89,7 @@ def load_hour(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the whole archive into the serving table."""
-    print(json.dumps(asdict(loading.backfill(spark, options.archive, _target(options), options.unit))))
+    print(json.dumps(asdict(Backfill(spark, options.progress, _target(options)).load(options.archive))))
 
 
 def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +142,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] = {
     run: ["query", "--data", "--save"],
     load_hour: ["--archive", "--target", "--table", "--run-time"],
-    backfill: ["--archive", "--target", "--table", "--unit"],
+    backfill: ["--archive", "--target", "--table", "--progress"],
     catch_up: ["--archive", "--output"],
     compact: ["--archive", "--output"],
     refresh_view: ["--data", "--output"],

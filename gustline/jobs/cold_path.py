@@ -12,24 +12,34 @@ from gustline.sources.archive import read_messages, write_archive
 from gustline.sources.folders import Location
 from gustline.sources.serving import Target
 
-ARCHIVED = "_ARCHIVED"
+BEGUN = "_COLD_PATH_BEGUN"
+ARCHIVED = "_COLD_PATH_ARCHIVED"
 
 
 def run_cold_path(readings: DataFrame, archive_root: str, target: Target) -> DataFrame:
     """Take one set of readings all the way to the serving views, and return the served hourly facts.
 
-    Give each set of readings its own `archive_root`. Running it again resumes: a finished archive is
+    Give each set of readings a new `archive_root`. Running it again resumes: a finished archive is
     not written a second time, and the serving table only receives the hours that it lacks.
     """
     spark = readings.sparkSession
-    finished = Location(spark, archive_root) / ARCHIVED
-    if not finished.exists():
-        messages = to_message_fields(assign_message_ids(valid_readings(readings)))
-        write_archive(messages.withColumn("enqueued_utc", F.col("idx")), archive_root)
-        finished.touch()
+    _archive_once(readings, Location(spark, archive_root))
     archived = read_messages(spark, archive_root).withColumnRenamed("folder", "source")
     serving = loaded_facts(spark, target)
     serving.append_new(hourly_facts(archived, ["source"]), LOAD_KEY)
     hours = serving.read().select(*FACT_FIELDS)
     publish_period_views(hours)
     return hours
+
+
+def _archive_once(readings: DataFrame, archive: Location) -> None:
+    """Write the readings' messages, replacing nothing but what an interrupted attempt left behind."""
+    present = archive.names()
+    if ARCHIVED in present:
+        return
+    if present and BEGUN not in present:
+        raise FileExistsError(f"{archive.path} already holds files from elsewhere")
+    (archive / BEGUN).touch()
+    messages = to_message_fields(assign_message_ids(valid_readings(readings)))
+    write_archive(messages.withColumn("enqueued_utc", F.col("idx")), archive.path, "overwrite" if present else "append")
+    (archive / ARCHIVED).touch()

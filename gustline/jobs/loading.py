@@ -1,8 +1,9 @@
-"""Loading hourly facts from the archive into the serving table: on schedule, in bulk, or to catch up."""
+"""Loading hourly facts from the archive into the serving table: on schedule, or to catch up after an outage."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from operator import add
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,12 @@ Unit = Literal["folder", "file"]
 class LoadReport:
     """What a load read, and how many hourly rows that gave."""
 
-    good_lines: int
-    rejected_lines: int
-    hourly_rows: int
+    good_lines: int = 0
+    rejected_lines: int = 0
+    hourly_rows: int = 0
+
+    def __add__(self, other: "LoadReport") -> "LoadReport":
+        return LoadReport(*map(add, astuple(self), astuple(other)))
 
 
 def loaded_facts(spark: SparkSession, target: Target) -> ServingTable:
@@ -43,11 +47,6 @@ def load_previous_hour(spark: SparkSession, root: str, run_time: datetime, targe
     return load_lines(read_previous_hour(spark, root, run_time), "folder", target)
 
 
-def backfill(spark: SparkSession, root: str, target: Target, unit: Unit = "file") -> LoadReport:
-    """Summarise every file below `root`, whatever its name, separately per `unit` but in a single scan."""
-    return load_lines(read_lines(spark, root, finished_only=False), unit, target)
-
-
 def load_lines(lines: DataFrame, unit: Unit, target: Target) -> LoadReport:
     """Summarise archive lines per source, device and hour, and append what the target lacks."""
     # Rejected lines are blanked and gather under a null device, which counts them in the same pass.

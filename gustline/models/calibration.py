@@ -13,13 +13,13 @@ def fit_calibration(outcomes: DataFrame) -> DataFrame:
     The fit sees one weighted point per stated probability, about a thousand however many scores there are.
     """
     levels = materialize(outcomes)
-    if levels.isEmpty():
-        return levels.withColumn("calibrated_probability", F.lit(None).cast("double"))
-    return _isotonic(levels).transform(levels)
+    return apply_calibration(levels, levels)
 
 
 def apply_calibration(scores: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add `calibrated_probability` to scores from a saved mapping, interpolating between its points."""
+    if mapping.isEmpty():
+        return scores.withColumn("calibrated_probability", F.lit(None).cast("double"))
     model = _isotonic(mapping).setFeaturesCol("stated")
     calibrated = model.transform(scores.withColumn("stated", F.coalesce("rain_probability", F.lit(0.0))))
     answered = F.when(F.col("rain_probability").isNotNull(), F.col("calibrated_probability"))

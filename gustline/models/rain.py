@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import HOUR, shift, utc_day
 from gustline.functions.weather import midpoint
 from gustline.models.logistic import chance, fit_per_group, log_loss
-from gustline.operators.sites import with_settings
+from gustline.operators.sites import with_setting
 from gustline.schemas import HOUR_KEY
 from gustline.sources.tables import single_row
 from gustline.workspace import materialize
@@ -96,7 +96,7 @@ def rain_probability(messages: DataFrame, model: RainModel) -> DataFrame:
 
 def district_models(examples: DataFrame, stations: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFrame:
     """One model per district that has enough wet and dry examples."""
-    located = with_settings(examples, stations, "district").dropna(subset=["district"])
+    located = with_setting(examples, stations, "district").dropna(subset=["district"])
     fitted = fit_per_group(
         materialize(located.select("district", *FEATURES, "wet")), "district", list(FEATURES), "wet", min_of_each
     )
@@ -107,7 +107,8 @@ def district_models(examples: DataFrame, stations: DataFrame, min_of_each: int =
 def backtest(examples: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFrame:
     """Score each UTC month with a model that has only seen the months before it.
 
-    All months' models are fitted in the same passes: an example counts for every later month.
+    All months' models are fitted in the same passes: an example counts for every later month. The calendar
+    bounds the number of months, and so of models.
     """
     dated = materialize(examples.withColumn("month", F.trunc(utc_day("enq_utctime"), "month")))
     months = F.lit(dated.agg(F.collect_set("month")).first()[0]).cast("array<date>")
@@ -116,7 +117,7 @@ def backtest(examples: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFr
     log_odds = _linear([F.col("weights")[at] for at in range(len(WEIGHTS))])
     return (
         dated.withColumnRenamed("month", "test_month")
-        .join(models, "test_month")
+        .join(F.broadcast(models), "test_month")
         .select(
             *HOUR_KEY,
             "test_month",

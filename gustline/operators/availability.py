@@ -43,7 +43,7 @@ def missing_hour_ranges(history: DataFrame) -> DataFrame:
     """The holes in each device's hourly history, and how much of each no device at all has stored.
 
     Hours that the whole fleet lacks point to the loading job rather than to the station. The fleet's
-    hours are kept as one bit mask per day, which each hole probes for the days that it touches.
+    hours are broadcast as one bit mask per calendar day, which each hole probes for the days that it touches.
     """
     present = history.select("device_id", period_number("enq_utctime", HOUR).alias("hour")).distinct()
     fleet_days = present.groupBy(floor_div(F.col("hour"), 24).alias("day")).agg(
@@ -58,7 +58,7 @@ def missing_hour_ranges(history: DataFrame) -> DataFrame:
     missing = _hour_bit(last_of_day) * 2 - _hour_bit(first_of_day)
     never_loaded = F.bit_count(missing.bitwiseAND(F.bitwise_not(F.zeroifnull("loaded"))))
     return (
-        hole_days.join(fleet_days, "day", "left")
+        hole_days.join(F.broadcast(fleet_days), "day", "left")
         .groupBy("device_id", "first", "last")
         .agg(F.sum(never_loaded).alias("fleet_wide_hours"))
         .select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import DAY, SECOND, parse_local_time, shift, utc_day, wall_micros
 from gustline.functions.numbers import floor_div
 from gustline.operators.messages import delivered_once
-from gustline.operators.sites import with_settings
+from gustline.operators.sites import with_setting
 from gustline.operators.timeline import Timeline, total
 from gustline.workspace import materialize
 
@@ -22,7 +22,8 @@ def resolve_local_times(messages: DataFrame, stations: DataFrame) -> DataFrame:
     nearer to the hub's clock is taken.
     """
     walls = messages.withColumn("wall", F.timestamp_micros(wall_micros(parse_local_time())))
-    zoned = with_settings(delivered_once(walls, "enqueued_utc", "wall"), _with_known_zone(stations), "time_zone")
+    once = delivered_once(walls, "enqueued_utc", "wall")
+    zoned = with_setting(once, _with_known_zone(stations), "time_zone", spread_by="hub_seq")
     wall, early, late = F.col("wall"), F.col("early"), F.col("late")
     # Spark resolves a repeated time to its first instant. The offset of a day later leads to the second.
     next_day = shift(early, DAY)

@@ -26,11 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while True:
         both_ways = edges.select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
-        contracted = both_ways.hint("rebalance", "a").mapInArrow(
-            partial(_contract, salt=len(passes)), "node bigint, root bigint"
-        )
+        contract = partial(_contract, salt=len(passes))
+        # What a task contracts depends on the order of its rows, so a retry must not get to redo part of it.
+        contracted = materialize(both_ways.hint("rebalance", "a").mapInArrow(contract, "node bigint, root bigint"))
         # A node has one row per task that saw it, so these windows are small even for a hub.
-        labelled = materialize(contracted.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
+        labelled = contracted.withColumn("component", F.min("root").over(Window.partitionBy("node")))
         passes.append(labelled.select("node", "component").distinct())
         edges = labelled.where("root != component").selectExpr("root AS a", "component AS b").distinct()
         if edges.isEmpty():

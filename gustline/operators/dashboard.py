@@ -14,10 +14,14 @@ CHART_SERIES = {"temperature": "temp_out", "pressure": "abs_pres", "gust": "wind
 HUB_ORDER = ["enqueued_utc", "hub_seq"]
 
 
+def latest_message() -> Column:
+    """Aggregate: the struct `latest`, with the time, number and tile measures of the last message enqueued."""
+    return F.max(F.struct(*HUB_ORDER, *TILE_MEASURES)).alias("latest")
+
+
 def latest_conditions(messages: DataFrame) -> DataFrame:
-    """Each device's most recently enqueued measures. On a stream, its state is one row per device."""
-    latest = F.max(F.struct(*HUB_ORDER, *TILE_MEASURES))
-    return messages.groupBy("device_id").agg(latest.alias("latest")).select("device_id", "latest.*")
+    """Each device's most recently enqueued measures, from a table or a stream."""
+    return messages.groupBy("device_id").agg(latest_message()).select("device_id", "latest.*")
 
 
 def live_series(messages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from gustline.functions.geometry import (
 )
 from gustline.functions.numbers import from_hundredths, hundredths, median_of
 from gustline.operators.grid import station_places, with_cubes_near
+from gustline.operators.lookup import lookup
 from gustline.schemas import HOUR_KEY
 from gustline.workspace import materialize
 
@@ -34,7 +35,7 @@ def nearest_stations(stations: DataFrame, count: int = 5, radius_m: int = 50_000
     shortlists = materialize(_nearest_to_spots(_spots(places, count + 1), count + 1, radius_m))
     others = F.filter("shortlist", lambda near: near["neighbour_id"] != F.col("device_id"))
     return (
-        places.join(shortlists, "place")
+        lookup(places, shortlists, ["place"], spread_by="device_id")
         .select("device_id", F.posexplode(F.slice(others, 1, count)))
         .select("device_id", (F.col("pos") + 1).alias("neighbour_no"), "col.neighbour_id", "col.distance_m")
     )
@@ -46,12 +47,10 @@ def with_neighbour_values(hours: DataFrame, neighbours: DataFrame, *figures: str
     Hours travel packed by station and day. That makes the joins 24 times smaller, and spreads a station
     that is everyone's neighbour over as many keys as there are days.
     """
-    packed = (
-        hours.groupBy("device_id", utc_day_of_hour().alias("day"))
-        .agg(F.collect_list(F.struct(hours.drop("device_id").columns)).alias("hours"))
-    )
-    days = materialize(packed)
-    by_hour = F.map_from_arrays("hours.enq_utctime", F.arrays_zip(*(F.col(f"hours.{name}").alias(name) for name in figures)))
+    packed = F.collect_list(F.struct(hours.drop("device_id").columns))
+    days = materialize(hours.groupBy("device_id", utc_day_of_hour().alias("day")).agg(packed.alias("hours")))
+    measured = F.arrays_zip(*(F.col(f"hours.{name}").alias(name) for name in figures))
+    by_hour = F.map_from_arrays("hours.enq_utctime", measured)
     offered = days.select(F.col("device_id").alias("neighbour_id"), "day", by_hour.alias("offer"))
     lists = neighbours.groupBy("device_id").agg(F.collect_list("neighbour_id").alias("neighbour_ids"))
     gathered = (
@@ -63,7 +62,8 @@ def with_neighbour_values(hours: DataFrame, neighbours: DataFrame, *figures: str
     )
     unpacked = days.join(gathered, ["device_id", "day"], "left").select("device_id", "offers", F.inline("hours"))
     nearby = unpacked.withColumn("nearby", F.transform("offers", lambda offer: offer[F.col("enq_utctime")]))
-    return nearby.select(*hours.columns, *(F.array_compact(f"nearby.{name}").alias(f"{name}_nearby") for name in figures))
+    present = (F.array_compact(f"nearby.{name}").alias(f"{name}_nearby") for name in figures)
+    return nearby.select(*hours.columns, *present)
 
 
 def neighbour_temperature_check(

@@ -1,4 +1,4 @@
-"""Hourly facts rolled up over periods and districts. Every level is computed from the hours themselves."""
+"""Hourly facts rolled up over periods and districts. Means are always means of hours, never of means."""
 
 from functools import reduce
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import local_day_of_hour, local_hour_start, utc_day_of_hour
-from gustline.functions.numbers import exact_mean
+from gustline.functions.numbers import exact_ratio, hundredths
 from gustline.operators.facts import hourly_facts
 from gustline.operators.sites import with_district
 from gustline.schemas import HOUR_KEY
@@ -32,21 +32,34 @@ def rollup_period(hours: DataFrame, grain: str) -> DataFrame:
     """Each device's weather per local hour, day, week (from Monday) or month."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
-    starts = {"hour": local_hour_start(), "day": local_day_of_hour()}
-    start = starts.get(grain, F.trunc(local_day_of_hour(), grain)).cast("timestamp_ntz")
-    return (
-        hours.where(F.col("rec_datetime").isNotNull())
-        .groupBy("device_id", start.alias("period_start"))
-        .agg(
-            F.count("*").alias("hours"),
-            total_rainfall(),
-            *extremes(),
-            exact_mean("wind_avg").alias("wind_avg"),
-            F.min("humidity_min").alias("humidity_min"),
-            F.max("humidity_max").alias("humidity_max"),
-            F.min("air_pressure_min").alias("air_pressure_min"),
-            F.max("air_pressure_max").alias("air_pressure_max"),
-        )
+    dated = hours.where(F.col("rec_datetime").isNotNull()).withColumns(
+        {"hours": F.lit(1), "wind_sum": hundredths("wind_avg"), "wind_hours": F.isnotnull("wind_avg").cast("int")}
+    )
+    periods = _combined(dated, local_hour_start() if grain == "hour" else local_day_of_hour())
+    if grain in ("week", "month"):
+        periods = _combined(periods, F.trunc("period_start", grain))
+    return periods.select(
+        "device_id",
+        F.col("period_start").cast("timestamp_ntz"),
+        "hours",
+        F.col("rainfall_hour").cast("decimal(18,1)").alias("rainfall"),
+        "temp_min",
+        "temp_max",
+        "wind_gust_max",
+        exact_ratio(F.col("wind_sum"), F.col("wind_hours") * 100, "decimal(10,1)").alias("wind_avg"),
+        "humidity_min",
+        "humidity_max",
+        "air_pressure_min",
+        "air_pressure_max",
+    )
+
+
+def _combined(periods: DataFrame, start: Column) -> DataFrame:
+    """Merge periods into longer ones with the same columns. The wind travels as a sum and a count."""
+    return periods.groupBy("device_id", start.alias("period_start")).agg(
+        *(F.sum(name).alias(name) for name in ("hours", "rainfall_hour", "wind_sum", "wind_hours")),
+        *(F.min(name).alias(name) for name in ("temp_min", "humidity_min", "air_pressure_min")),
+        *(F.max(name).alias(name) for name in ("temp_max", "wind_gust_max", "humidity_max", "air_pressure_max")),
     )
 
 

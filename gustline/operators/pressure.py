@@ -10,7 +10,7 @@ from gustline.functions.numbers import exact_difference
 from gustline.functions.weather import PRESSURE_OFFSET
 from gustline.operators.messages import delivered_once
 from gustline.operators.publishing import calibrate_pressure, valid_readings
-from gustline.operators.sites import with_settings
+from gustline.operators.sites import with_setting
 from gustline.operators.timeline import Timeline, nearest
 
 
@@ -19,7 +19,7 @@ def site_calibrated_pressure(
 ) -> DataFrame:
     """Calibrate every usable reading with its own site's offset, or the default where there is none."""
     offset = F.coalesce("pressure_offset", F.lit(default_offset))
-    sited = with_settings(valid_readings(readings), stations, "pressure_offset")
+    sited = with_setting(valid_readings(readings), stations, "pressure_offset", spread_by="reading_id")
     return calibrate_pressure(sited, offset).select(
         "reading_id",
         "device_id",

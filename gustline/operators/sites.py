@@ -1,21 +1,26 @@
-"""Adding site settings to rows.
-
-The registry grows with the fleet, so nothing forces its broadcast. Spark broadcasts it while its size
-allows, and beyond that shuffles it and splits a busy device's partition adaptively.
-"""
+"""Adding the registry's site settings to rows. The registry grows with the fleet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.lookup import lookup
+
 UNKNOWN_DISTRICT = "(unknown)"
 
 
-def with_settings(rows: DataFrame, stations: DataFrame, *settings: str) -> DataFrame:
-    """Add the named columns of each row's station; they are null for a device that is not registered."""
-    return rows.join(stations.select("device_id", *settings), "device_id", "left")
+def with_setting(rows: DataFrame, stations: DataFrame, setting: str, spread_by: str | None = None) -> DataFrame:
+    """Add a column of each row's station; it is null for a device that is not registered.
+
+    For raw messages or readings, of which one device may send any number, name a column to spread them
+    by. Rows that are already summed up per device need none.
+    """
+    registry = stations.select("device_id", setting)
+    if spread_by:
+        return lookup(rows, registry, ["device_id"], spread_by)
+    return rows.join(registry, "device_id", "left")
 
 
-def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def with_district(rows: DataFrame, stations: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Add each row's `district`, which is '(unknown)' where the registry names none."""
-    located = with_settings(rows, stations, "district")
+    located = with_setting(rows, stations, "district", spread_by)
     return located.withColumn("district", F.coalesce("district", F.lit(UNKNOWN_DISTRICT)))

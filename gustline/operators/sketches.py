@@ -1,8 +1,10 @@
 """Fleet-wide estimates from summaries that stay small however large the fleet grows."""
 
 from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ HLL_BITS = 16
 def daily_quantile_sketches(messages: DataFrame, stations: DataFrame) -> DataFrame:
     """One mergeable quantile sketch per district, measure and UTC day."""
     sketches = (
-        with_district(messages, stations)
+        with_district(messages, stations, spread_by="hub_seq")
         .groupBy("district", utc_day("enqueued_utc").alias("utc_day"))
         .agg(*(F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in SKETCHED_MEASURES))
     )
@@ -77,19 +79,10 @@ def heavy_senders(messages: DataFrame, share: float = 0.01, error: float = 0.002
     device's count by less than `error` of the day's messages, so every device that reaches `share` is
     reported and none below `share - error` is.
     """
-    counters = round(1 / error)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            counts = batch.value_counts(["day", "device_id"])
-            kept = _largest_counters(counts if kept is None else kept.add(counts, fill_value=0), counters)
-        if kept is not None:
-            yield kept.astype("int64").reset_index(name="count")
-
+    summarise = partial(_frequent_senders, counters=round(1 / error))
     sent = messages.select(F.unix_date(utc_day("enqueued_utc")).alias("day"), "device_id")
     estimates = (
-        sent.mapInPandas(summarise, "day int, device_id string, count bigint")
+        sent.mapInArrow(summarise, "day int, device_id string, count bigint")
         .groupBy("day", "device_id")
         .agg(F.sum("count").alias("estimated_rows"))
     )
@@ -103,8 +96,20 @@ def heavy_senders(messages: DataFrame, share: float = 0.01, error: float = 0.002
     )
 
 
-def _largest_counters(counts: pd.Series, counters: int) -> pd.Series:
+def _frequent_senders(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        ones = batch.append_column("count", pa.repeat(1, batch.num_rows))
+        so_far = pa.Table.from_batches([ones, *(part.cast(ones.schema) for part in kept)])
+        counts = so_far.group_by(["day", "device_id"], use_threads=False).aggregate([("count", "sum")])
+        kept = _largest_counters(counts.sort_by([("day", "ascending"), ("count_sum", "descending")]), counters)
+    yield from kept
+
+
+def _largest_counters(ranked: pa.Table, counters: int) -> list[pa.RecordBatch]:
     """Lower each day's counts by the largest one that does not fit, and drop those that reach zero."""
-    overflow = counts.where(counts.groupby(level="day").rank(method="first", ascending=False) > counters, 0)
-    lowered = counts - overflow.groupby(level="day").transform("max")
-    return lowered[lowered > 0]
+    day, count = ranked["day"].to_numpy(), ranked["count_sum"].to_numpy()
+    first_misfit = np.searchsorted(day, day) + counters
+    overflows = first_misfit < np.searchsorted(day, day, side="right")
+    lowered = count - np.where(overflows, count.take(first_misfit, mode="clip"), 0)
+    return ranked.select(["day", "device_id"]).append_column("count", [lowered]).filter(lowered > 0).to_batches()

@@ -1,15 +1,18 @@
 """The remote switch of a station: `stop` holds its readings back until `start`. Stations begin started."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_day
 from gustline.functions.weather import is_hot, is_usable
 from gustline.operators.timeline import Timeline, nearest, total
 
-# The two method names that a station acts on; they must match exactly.
+# The two method names that a station acts on, which must match exactly, and what it answers to any call.
 START = "start"
 STOP = "stop"
+REPLY_STATUS = 200
+REPLIES = {START: "Successfully started", STOP: "Successfully stopped"}
+OTHER_REPLY = "This is the response from the device"
 
 # At the same instant, commands take effect before readings are taken.
 EVENT_ORDER = ["idx", "is_reading", "event_id"]
@@ -72,7 +75,7 @@ def stopped_intervals(readings: DataFrame, commands: DataFrame) -> DataFrame:
     counted = timeline.look_around(events, back={"stopped": nearest("stops")}, ahead={"to_come": total("is_reading")})
     start = F.when(~F.col("stops"), F.struct("idx", "to_come"))
     switches = timeline.look_ahead(counted.where(~F.col("is_reading")), start=nearest(start))
-    return switches.where(_begins_a_stop()).select(
+    return switches.where(F.col("stops") & ~F.col("stopped").eqNullSafe(True)).select(
         F.col("event_id").alias("command_id"),
         "device_id",
         F.col("idx").alias("stopped_at"),
@@ -81,5 +84,21 @@ def stopped_intervals(readings: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def _begins_a_stop() -> Column:
-    return F.col("stops") & ~F.col("stopped").eqNullSafe(True)
+def command_replies(commands: DataFrame) -> DataFrame:
+    """What the station answered to every call, and what the call really did.
+
+    A station reports success even for a misspelt or needless call. `effect` tells them apart: 'stopped'
+    and 'started' changed the switch, 'repeated' found it so already, and 'ignored' named no switch.
+    """
+    method = F.col("method_name")
+    calls = commands.withColumn("stops", F.when(method.isin(START, STOP), method == STOP))
+    switched = with_switch_state(calls, Timeline.fit(calls, ["device_id"], ["ts", "command_id"]))
+    effect = (
+        F.when(F.col("stops").isNull(), "ignored")
+        .when(F.col("stops") == F.col("stopped"), "repeated")
+        .when(F.col("stops"), "stopped")
+        .otherwise("started")
+    )
+    reply = F.coalesce(*(F.when(method == name, text) for name, text in REPLIES.items()), F.lit(OTHER_REPLY))
+    answers = [F.lit(REPLY_STATUS).alias("status"), reply.alias("reply"), effect.alias("effect")]
+    return switched.select("command_id", "device_id", "ts", "method_name", *answers)

@@ -13,17 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import ColumnOrName, as_column
+from gustline.functions.columns import ColumnOrName, as_column, computed_once
+from gustline.workspace import materialize
 
-# Keys with fewer rows than this setting stay in one piece.
+# A key is busy if it would fill more than one shuffle partition, in slices of at least this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.gustline.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 4
+MIN_PARTITIONS = 8
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
 SLICE = "_slice"
-_POSITIONS = "_positions"
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,10 @@ def nearest(value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the busy keys are cut: a row of sorted positions for each, and a cheap filter for their rows."""
+    """Where the busy keys are cut, as one sorted array of keys and positions, and a cheap filter for their rows."""
 
-    table: DataFrame
-    most_per_key: int
+    positions: Column
+    count: int
     may_be_busy: Column
 
 
@@ -84,27 +85,28 @@ class Timeline:
         However large the input, there are about `MAX_SLICES` cuts at most.
         """
         spark, row_count = rows.sparkSession, rows.count()
-        slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_PARTITIONS)
+        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slice_rows = max(row_count // slices, least_rows)
-        if row_count <= 2 * slice_rows:
+        if row_count <= SLICES_PER_PARTITION * slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
+        of_key = Window.partitionBy(*keys)
         chosen = (
             rows.select(*keys, *order)
             .sample(step / slice_rows, seed=0)
-            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col("_rank") % step == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_POSITIONS))
+            .withColumns({"_rank": F.row_number().over(of_key.orderBy(*order)), "_size": F.count("*").over(of_key)})
+            .where((F.col("_rank") % step == 0) & (F.col("_size") >= SLICES_PER_PARTITION * step))
+            .agg(F.sort_array(F.collect_set(F.struct(*keys, *order))).alias("positions"))
         )
         # Fetching the cuts fixes them, so that every branch of a plan and every retry slices alike.
         fixed = chosen.toArrow()
-        most_per_key = max(map(len, fixed[_POSITIONS]), default=0)
-        if not most_per_key:
+        positions = fixed["positions"][0].values
+        if not len(positions):
             return cls(keys, order)
-        may_be_busy = F.col(keys[0]).isin(fixed[keys[0]].unique().to_pylist()) if keys else F.lit(True)
-        return cls(keys, order, Cuts(spark.createDataFrame(fixed, chosen.schema), most_per_key, may_be_busy))
+        may_be_busy = F.col(keys[0]).isin(positions.field(0).unique().to_pylist()) if keys else F.lit(True)
+        return cls(keys, order, Cuts(spark.createDataFrame(fixed, chosen.schema).scalar(), len(positions), may_be_busy))
 
     def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, taken over the group's rows strictly before each row."""
@@ -144,32 +146,28 @@ class Timeline:
         return numbered.drop("_previous", "_begins", "_runs_before")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by bisection."""
-        if self.keys:
-            rows = rows.join(F.broadcast(self.cuts.table), list(self.keys), "left")
-        else:
-            rows = rows.withColumn(_POSITIONS, self.cuts.table.scalar())
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(self.cuts.most_per_key.bit_length())):
-            passed = F.get(_POSITIONS, F.col(SLICE) + (2**power - 1)) <= F.struct(*self.order)
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
-        return rows.drop(_POSITIONS)
+        """Add the number of cuts at or before each row, found by bisection. Other keys skip the search."""
+        position = F.struct(*self.keys, *self.order)
+        rows = rows.withColumn(SLICE, F.when(self.cuts.may_be_busy, 0))
+        for power in reversed(range(self.cuts.count.bit_length())):
+            passed = F.get(self.cuts.positions, F.col(SLICE) + (2**power - 1)) <= position
+            rows = rows.withColumn(SLICE, computed_once(F.col(SLICE) + F.when(passed, 2**power).otherwise(0)))
+        return rows
 
     def _carried(self, sliced: DataFrame, looks: list["_Look"]) -> DataFrame:
         """What the other slices of a busy key add to each one: a row per slice, so safe to broadcast.
 
         Only the busy keys' rows are read for this.
         """
-        per_slice = (
+        carried = (
             sliced.where(self.cuts.may_be_busy)
             .groupBy(*self.keys, SLICE)
             .agg(*(look.summary(F.struct(*self.order)) for look in looks))
+            .withColumns({look.carry: look.over_slices(self.keys) for look in looks})
+            .withColumn("_slices", F.count("*").over(Window.partitionBy(*self.keys)))
         )
-        if len(self.keys) > 1:
-            per_slice = per_slice.join(F.broadcast(self.cuts.table), list(self.keys), "semi")
-        carried = per_slice.withColumns({look.carry: look.over_slices(self.keys) for look in looks})
-        # Fetched as well, or every further look would compute all earlier ones again within its own plan.
-        return sliced.sparkSession.createDataFrame(carried.toArrow(), carried.schema.toNullable())
+        # Without a checkpoint, each further look would plan all earlier ones again, twice.
+        return materialize(carried.where(F.col("_slices") > 1).drop("_slices"))
 
 
 @dataclass(frozen=True)

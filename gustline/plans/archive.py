@@ -11,6 +11,7 @@ from gustline.plans import inputs
 from gustline.plans.sql_parts import (
     CHECKED_LINES,
     FINISHED_GOOD_LINES,
+    GOOD_LINES,
     JSON_OBJECTS,
     LOCAL_TIME,
     USABLE_READINGS,
@@ -24,7 +25,7 @@ from gustline.plans.stations import CONVERTED_FIELDS
 from gustline.schemas import TABLES
 from gustline.sources.archive import finished_files
 from gustline.sources.serving import hourly_table
-from gustline.sources.tables import read_table
+from gustline.streaming.backfill import Backfill
 from gustline.workspace import new_folder
 
 NEW_YEAR_RUN = datetime(2023, 1, 1, 0, 5, tzinfo=UTC)
@@ -42,12 +43,12 @@ SCHEDULED_HOURLY_LOAD_SQL = hourly_facts_sql(f"{FINISHED_GOOD_LINES} WHERE prefi
 
 def backfill_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole archive into a serving table, with separate hourly rows for every file."""
-    target = new_folder(spark, "serving")
-    loading.backfill(spark, inputs.restored_archive(spark, data_dir), target)
-    return loading.loaded_facts(spark, target).read().withColumnRenamed("source", "file_path")
+    job = Backfill(spark, new_folder(spark, "backfill"), new_folder(spark, "serving"))
+    job.load(inputs.restored_archive(spark, data_dir))
+    return job.result()
 
 
-BACKFILL_ARCHIVE_FILES_SQL = hourly_facts_sql(f"{CHECKED_LINES} WHERE outcome = 'good'", "file_path,")
+BACKFILL_ARCHIVE_FILES_SQL = hourly_facts_sql(GOOD_LINES, "file_path,")
 
 
 def catch_up_missed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,28 +87,38 @@ COMPACT_ARCHIVE_SQL = f"""
 
 def message_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the legacy hourly report, which links devices to hours by highest message id alone."""
-    return facts.hourly_report(good_messages(finished_files(read_table(spark, data_dir, "archive_lines"))))
+    return facts.hourly_report(good_messages(finished_files(inputs.archive_lines(spark, data_dir))))
+
+
+def message_join_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the legacy backfill: the same report for every single file, whatever its name."""
+    return facts.hourly_report(good_messages(inputs.archive_lines(spark, data_dir)), unit="file_path")
+
+
+def _join_report_sql(source: str, unit: str) -> str:
+    return f"""
+        WITH lines AS (
+            SELECT *, file_path[:13] AS folder, string_split(message_id, '_')[2] AS piece,
+                   date_trunc('hour', {LOCAL_TIME}) + INTERVAL 1 HOUR AS rec_datetime,
+                   {hour_end_sql("enqueued_utc")} AS enq_utctime
+            FROM {source}
+        ), devices AS (
+            SELECT {unit}, max(piece) AS link, device_id, {spread_sql("rain_total")} AS rainfall_hour,
+                   {WEATHER_FIGURES}
+            FROM lines GROUP BY ALL)
+        SELECT {unit}, device_id, rec_datetime, enq_utctime, devices.* EXCLUDE ({unit}, link, device_id)
+        FROM devices
+        JOIN (SELECT {unit}, max(piece) AS link, rec_datetime FROM lines GROUP BY ALL) USING ({unit}, link)
+        JOIN (SELECT {unit}, max(piece) AS link, enq_utctime FROM lines GROUP BY ALL) USING ({unit}, link)"""
 
 
-MESSAGE_JOIN_REPORT_SQL = f"""
-    WITH lines AS (
-        SELECT *, file_path[:13] AS folder, string_split(message_id, '_')[2] AS piece,
-               date_trunc('hour', {LOCAL_TIME}) + INTERVAL 1 HOUR AS rec_datetime,
-               {hour_end_sql("enqueued_utc")} AS enq_utctime
-        FROM {FINISHED_GOOD_LINES}
-    ), devices AS (
-        SELECT folder, max(piece) AS link, device_id, {spread_sql("rain_total")} AS rainfall_hour,
-               {WEATHER_FIGURES}
-        FROM lines GROUP BY ALL)
-    SELECT folder, device_id, rec_datetime, enq_utctime, devices.* EXCLUDE (folder, link, device_id)
-    FROM devices
-    JOIN (SELECT folder, max(piece) AS link, rec_datetime FROM lines GROUP BY ALL) USING (folder, link)
-    JOIN (SELECT folder, max(piece) AS link, enq_utctime FROM lines GROUP BY ALL) USING (folder, link)"""
+MESSAGE_JOIN_REPORT_SQL = _join_report_sql(FINISHED_GOOD_LINES, "folder")
+MESSAGE_JOIN_REPORT_BY_FILE_SQL = _join_report_sql(GOOD_LINES, "file_path")
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every archive file for broken, repeated and misfiled lines."""
-    return archive_audit.audit_files(read_table(spark, data_dir, "archive_lines"))
+    return archive_audit.audit_files(inputs.archive_lines(spark, data_dir))
 
 
 ARCHIVE_FILE_AUDIT_SQL = f"""
@@ -125,7 +136,7 @@ ARCHIVE_FILE_AUDIT_SQL = f"""
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types the archive really holds."""
-    return archive_audit.profile_fields(read_table(spark, data_dir, "archive_lines"))
+    return archive_audit.profile_fields(inputs.archive_lines(spark, data_dir))
 
 
 ARCHIVE_FIELD_PROFILE_SQL = f"""

@@ -40,10 +40,20 @@ def stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_hours(history(spark, data_dir))
 
 
+def rain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain probabilities that a retired outside model gave."""
+    return read_table(spark, data_dir, "rain_scores")
+
+
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's files as a table of lines."""
+    return read_table(spark, data_dir, "archive_lines")
+
+
 def restored_archive(spark: SparkSession, data_dir: str) -> str:
     """Restore the archive's files from their table of lines into the workspace, and return its root."""
     root = new_folder(spark, "archive")
-    restore_files(read_table(spark, data_dir, "archive_lines"), root)
+    restore_files(archive_lines(spark, data_dir), root)
     return root
 
 

@@ -8,7 +8,7 @@ from gustline.models import calibration, climates, forecast, rain
 from gustline.operators import verification
 from gustline.plans import inputs
 from gustline.plans.sql_parts import STORED_HOURS, hour_end_sql
-from gustline.sources.tables import read_table, save_table
+from gustline.sources.tables import save_table
 from gustline.workspace import new_folder
 
 FORECAST_CUTOFF = datetime(2023, 3, 24, tzinfo=UTC)
@@ -24,8 +24,7 @@ CASES = f"""(
 
 def rain_outlook_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each hour's rainfall beside the rain probabilities given in the hour before it."""
-    scores = read_table(spark, data_dir, "rain_scores")
-    return verification.outlook_vs_observed(scores, inputs.stored_hours(spark, data_dir))
+    return verification.outlook_vs_observed(inputs.rain_scores(spark, data_dir), inputs.stored_hours(spark, data_dir))
 
 
 RAIN_OUTLOOK_VS_OBSERVED_SQL = f"""
@@ -66,6 +65,11 @@ def recalibrate_rain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(calibration.fit_calibration(_outcomes(spark, data_dir)), new_folder(spark, "calibration"))
 
 
+def calibrated_rain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored rain score the frequency with which it really rained at its stated level."""
+    return calibration.apply_calibration(inputs.rain_scores(spark, data_dir), recalibrate_rain_scores(spark, data_dir))
+
+
 def train_rain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the rain model on next-hour rain, save it for the scoring jobs, and show its weights."""
     return rain.RainModel.load(spark, inputs.trained_rain_model(spark, data_dir)).as_table(spark)
@@ -96,5 +100,5 @@ def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = read_table(spark, data_dir, "rain_scores")
-    return verification.outcomes_by_probability(scores, inputs.stored_hours(spark, data_dir))
+    scores, hours = inputs.rain_scores(spark, data_dir), inputs.stored_hours(spark, data_dir)
+    return verification.outcomes_by_probability(scores, hours)

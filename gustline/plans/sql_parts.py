@@ -101,4 +101,5 @@ CHECKED_LINES = rf"""(
                 '$.temp_out', '$.temp_in', '$.abs_pres', '$.wind_gust', '$.wind_avg', '$.rain_total']))
             AND list_has_all(['NULL', 'OBJECT'], json_type(doc, ['$.IoTHub'])) AS well_typed
         FROM {JSON_OBJECTS}))"""
-FINISHED_GOOD_LINES = f"(SELECT * FROM {CHECKED_LINES} WHERE outcome = 'good' AND suffix(file_path, '.json'))"
+GOOD_LINES = f"(SELECT * FROM {CHECKED_LINES} WHERE outcome = 'good')"
+FINISHED_GOOD_LINES = f"(SELECT * FROM {GOOD_LINES} WHERE suffix(file_path, '.json'))"

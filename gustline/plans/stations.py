@@ -39,6 +39,31 @@ PUBLISH_READINGS_SQL = f"""
     FROM {SENT_READINGS}"""
 
 
+def gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw polls that stations take while they are switched on, usable or not."""
+    gated = switch.gate_readings(inputs.readings(spark, data_dir), inputs.commands(spark, data_dir))
+    return gated.select("*", "status.lost_connection").drop("status")
+
+
+GATED_READINGS_SQL = f"""
+    SELECT * EXCLUDE (status, is_stopped), status.lost_connection FROM {SWITCHED_READINGS} WHERE NOT is_stopped"""
+
+
+def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each remote call was answered, and whether it really switched its station."""
+    return switch.command_replies(inputs.commands(spark, data_dir))
+
+
+COMMAND_REPLIES_SQL = f"""
+    SELECT command_id, device_id, ts, method_name, 200 AS status,
+           coalesce(MAP {switch.REPLIES}[method_name], '{switch.OTHER_REPLY}') AS reply,
+           CASE method_name WHEN coalesce(last(switch IGNORE NULLS) OVER earlier, 'start') THEN 'repeated'
+                WHEN 'stop' THEN 'stopped' WHEN 'start' THEN 'started' ELSE 'ignored' END AS effect
+    FROM (SELECT *, if(method_name IN ('start', 'stop'), method_name, NULL) AS switch FROM device_commands)
+    WINDOW earlier AS (PARTITION BY device_id ORDER BY ts, command_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
 def reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every poll per device and day: sent, switched off, lost connection or no data."""
     return switch.reading_outcomes(inputs.readings(spark, data_dir), inputs.commands(spark, data_dir))

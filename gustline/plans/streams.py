@@ -20,7 +20,7 @@ from gustline.plans.stations import SENT_READINGS
 from gustline.plans.weather import CHART_POINTS, RAIN_STEPS
 from gustline.sources.archive import stream_lines
 from gustline.sources.tables import read_table, stream_table
-from gustline.streaming.dashboard import LiveCharts, LiveTiles
+from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday, ReadingPublisher
 from gustline.streaming.replay import Feed, replay_in_order
@@ -68,6 +68,16 @@ def refresh_rain_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_order(job, _hub_in_order(spark, data_dir)).result()
 
 
+def latest_conditions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each device's latest temperature, humidity, pressure, wind and gust."""
+    return LatestConditions(spark, new_folder(spark, "conditions")).catch_up(_hub(spark, data_dir)).result()
+
+
+LATEST_CONDITIONS_STREAM_SQL = """
+    SELECT device_id, enqueued_utc, hub_seq, temp_out, hum_out, abs_pres, wind_avg, wind_gust FROM hub_messages
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY enqueued_utc DESC, hub_seq DESC) = 1"""
+
+
 def live_tiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each device's dashboard tiles current, with the rain of its last hour."""
     return LiveTiles(spark, new_folder(spark, "tiles")).catch_up(_hub(spark, data_dir)).result()

@@ -5,6 +5,7 @@ Every reader takes both forms and reports paths in the first.
 """
 
 from datetime import UTC, datetime, timedelta
+from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from gustline.sources.tables import empty_table
 FINISHED_SUFFIX = ".json"
 FOLDER_LEVELS = ("year", "month", "day", "hour")
 LINES = "file_path string, line_text string"
+MAX_FILES_PER_BATCH = 20_000
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 _STREAM_MANIFEST = "_spark_metadata"
-_HOUR_FOLDER = r"^.*/(?:year=)?(\d{4})/(?:month=)?(\d\d)/(?:day=)?(\d\d)/(?:hour=)?(\d\d)/([^/]+)$"
+_Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
 
 
 def previous_hour_folder(run_time: datetime) -> str:
@@ -41,17 +43,21 @@ def finished_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").endswith(FINISHED_SUFFIX))
 
 
-def read_lines(spark: SparkSession, root: str, finished_only: bool = True) -> DataFrame:
-    """Every line of the files below `root`, in one scan."""
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the finished files below `root`, in one scan."""
     if not Location(spark, root).exists():
         return empty_table(spark, LINES)
-    return _with_paths(_below(spark.read, finished_only).text(root))
+    return _with_paths(_below(spark.read).text(root))
 
 
-def stream_lines(spark: SparkSession, root: str, max_files: int = 100_000) -> DataFrame:
-    """The lines of finished files as they land in any folder below `root`."""
+def stream_lines(
+    spark: SparkSession, root: str, finished_only: bool = True, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of the files in any folder below `root` as they land, each file within one micro-batch."""
     Location(spark, root).make_folder()
-    return _with_paths(_below(spark.readStream, True).option("maxFilesPerTrigger", max_files).text(root))
+    # By default Spark overlooks a file that is a week older than the newest, as a restored one may be.
+    reader = _below(spark.readStream, finished_only).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return _with_paths(reader.text(root))
 
 
 def read_previous_hour(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
@@ -75,9 +81,9 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """
     if not Location(spark, root).exists():
         return empty_table(spark, f"folder string, {ARCHIVED_MESSAGE}")
-    records = _below(spark.read, True).schema(ARCHIVE_RECORD).json(root)
+    records = _below(spark.read).schema(ARCHIVE_RECORD).json(root)
     return records.select(
-        folder_of(_archive_path()).alias("folder"),
+        _current_folder().alias("folder"),
         F.col("deviceId").alias("device_id"),
         *MESSAGE_FIELDS,
         parse_utc_time("EventEnqueuedUtcTime").alias("enqueued_utc"),
@@ -85,11 +91,11 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_archive(messages: DataFrame, root: str) -> None:
-    """Archive messages under their hour of enqueuing, replacing those hours if they exist."""
+def write_archive(messages: DataFrame, root: str, mode: Literal["append", "overwrite"] = "append") -> None:
+    """Archive messages under their hour of enqueuing. Overwriting replaces those hours and no others."""
     by_hour = messages.withColumn("_hour", period_number("enqueued_utc", HOUR)).hint("rebalance", "_hour")
     writer = _records(by_hour).write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
-    writer.partitionBy(*FOLDER_LEVELS).mode("overwrite").json(root)
+    writer.partitionBy(*FOLDER_LEVELS).mode(mode).json(root)
 
 
 def archive_sink(messages: DataFrame, root: str) -> DataStreamWriter:
@@ -111,20 +117,21 @@ def _records(messages: DataFrame) -> DataFrame:
     )
 
 
-def _below(reader: DataFrameReader | DataStreamReader, finished_only: bool):
+def _below(reader: _Reader, finished_only: bool = True) -> _Reader:
     reader = reader.option("recursiveFileLookup", True)
     return reader.option("pathGlobFilter", f"*{FINISHED_SUFFIX}") if finished_only else reader
 
 
 def _with_paths(text: DataFrame) -> DataFrame:
-    return text.select(_archive_path().alias("file_path"), F.col("value").alias("line_text"))
+    # Once for the URI and once for the awkward names that `restore_files` escapes.
+    name = _unescaped(_unescaped(F.col("_metadata.file_name")))
+    return text.select(F.concat_ws("/", _current_folder(), name).alias("file_path"), F.col("value").alias("line_text"))
 
 
-def _archive_path() -> Column:
-    """The current file as YYYY/MM/DD/HH/name; a file outside any hour folder keeps its whole URI."""
-    in_uri = F.regexp_replace("_metadata.file_path", _HOUR_FOLDER, "$1/$2/$3/$4/$5")
-    # Once for the URI and once for the awkward names that `restore_files` escapes.
-    return _unescaped(_unescaped(in_uri))
+def _current_folder() -> Column:
+    """The hour folder of the file being read, without the labels that Spark puts into folder names."""
+    with_name = F.substring_index("_metadata.file_path", "/", -len(FOLDER_LEVELS) - 1)
+    return F.regexp_replace(folder_of(with_name), "[a-z]++=", "")
 
 
 def _unescaped(text: Column) -> Column:

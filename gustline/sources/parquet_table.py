@@ -19,9 +19,9 @@ PUBLISHED = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files, partitioned by a period of time that any reader can prune on.
+    """A folder of Parquet files, partitioned by one column that any reader can prune on.
 
-    `partition_value` gives each row's period, such as its UTC date, and must never be null. Writes
+    `partition_value` gives each row's partition, such as its UTC date, and must never be null. Writes
     list, read and replace only the partitions that their rows fall into. One writer at a time.
     """
 
@@ -37,9 +37,9 @@ class ParquetTable:
         return [name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall into. The calendar bounds their number."""
-        periods = rows.select(self.partition_value.alias("period")).distinct()
-        return [row.period for row in periods.select(F.col("period").cast("string")).collect()]
+        """The partitions that `rows` fall into. They are periods or buckets, so their number is bounded."""
+        distinct = rows.select(self.partition_value.alias("value")).distinct()
+        return [row.value for row in distinct.select(F.col("value").cast("string")).collect()]
 
     def read(self, partitions: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of some partitions or of earlier micro-batches."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gustline.functions.clock import HOUR, instant_at, micros, shift
-from gustline.operators.dashboard import CHART_SERIES, HUB_ORDER, TILE_MEASURES, live_series
+from gustline.operators.dashboard import CHART_SERIES, HUB_ORDER, latest_conditions, latest_message, live_series
 from gustline.operators.facts import rainfall
 from gustline.schemas import TABLES
 from gustline.streaming.job import MicroBatchJob, Snapshots, StreamJob
@@ -17,6 +17,28 @@ _CONDITIONS = """
     temp_out double, hum_out bigint, abs_pres double, wind_avg double, wind_gust double"""
 
 
+class LatestConditions(StreamJob):
+    """Keep each device's latest measures: the light form of `LiveTiles`, for dashboards without rain.
+
+    Its state is one row per device, and is aggregated before the shuffle, so Spark's state store suits it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **options) -> None:
+        super().__init__(spark, root, **options)
+        self.conditions = self.device_table("conditions", _CONDITIONS)
+
+    def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"conditions": latest_conditions(messages).writeStream.outputMode("update").foreachBatch(self._store)}
+
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        # Spark 4.1 fails to cache a micro-batch that still claims the sort order of its aggregation.
+        self.conditions.upsert(changed.repartition("device_id"), ["device_id"])
+
+    def result(self) -> DataFrame:
+        """The current conditions."""
+        return self.conditions.read()
+
+
 class LiveTiles(MicroBatchJob):
     """Keep one row of tiles per device: its latest measures and the rain of the hour before them.
 
@@ -27,26 +49,25 @@ class LiveTiles(MicroBatchJob):
     def __init__(self, spark: SparkSession, root: str, **options) -> None:
         super().__init__(spark, root, **options)
         self.last_hour = Snapshots(spark, f"{root}/last_hour", f"{_CONDITIONS}, rain_total double")
-        self.tiles = Snapshots(spark, f"{root}/tiles", f"{_CONDITIONS}, rain_last_hour decimal(10,1)")
+        self.tiles = self.device_table("tiles", f"{_CONDITIONS}, rain_last_hour decimal(10,1)")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered = self.last_hour.before(batch_id)
-        latest = F.max(F.struct(*HUB_ORDER, *TILE_MEASURES)).alias("latest")
         sightings = (
             remembered.unionByName(batch.select(remembered.columns))
             .groupBy("device_id", "rain_total")
-            .agg(latest)
+            .agg(latest_message())
             .select("device_id", "rain_total", "latest.*")
             .withColumn("now", F.max("enqueued_utc").over(Window.partitionBy("device_id")))
         )
         self.last_hour.save(sightings.where(F.col("enqueued_utc") >= shift("now", -HOUR)), batch_id)
-        recent = self.last_hour.before(batch_id + 1)
-        tiles = recent.groupBy("device_id").agg(latest, rainfall().alias("rain_last_hour"))
-        self.tiles.save(tiles.select("device_id", "latest.*", "rain_last_hour"), batch_id)
+        of_senders = self.last_hour.before(batch_id + 1).join(batch.select("device_id").distinct(), "device_id", "semi")
+        tiles = of_senders.groupBy("device_id").agg(latest_message(), rainfall().alias("rain_last_hour"))
+        self.tiles.upsert(tiles.select("device_id", "latest.*", "rain_last_hour"), ["device_id"])
 
     def result(self) -> DataFrame:
         """The current tiles."""
-        return self.tiles.latest().drop("hub_seq")
+        return self.tiles.read().drop("hub_seq")
 
 
 class LiveCharts(StreamJob):
@@ -63,8 +84,14 @@ class LiveCharts(StreamJob):
     def result(self) -> DataFrame:
         """The numbered points of every chart. Partitions older than the charts are not scanned."""
         points = self.read_file_sink("points", TABLES["hub_messages"])
-        last_period = max((path.split("/")[-2].removeprefix("period=") for path in points.inputFiles()), default="")
-        newest = points.where(F.col("period") == last_period).agg(F.max(F.unix_micros("enqueued_utc")))
-        start = shift(instant_at(newest.first()[0]), -micros(self.length))
-        recent = F.col("period") >= self._period(start).cast("string")
+        start = shift(instant_at(self._newest(points)), -micros(self.length))
+        recent = F.col("period") >= self.period_of(start).cast("string")
         return live_series(points.where(recent & (F.col("enqueued_utc") > start)))
+
+    def _newest(self, points: DataFrame) -> int | None:
+        """The time of the newest point. The last folder may only hold files that are not committed yet."""
+        for period in reversed(self.table("points", TABLES["hub_messages"], "enqueued_utc").partitions()):
+            newest = points.where(F.col("period") == period).agg(F.max(F.unix_micros("enqueued_utc"))).first()[0]
+            if newest is not None:
+                return newest
+        return None

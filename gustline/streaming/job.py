@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustline.functions.clock import utc_day, utc_hour_text
@@ -12,6 +13,7 @@ from gustline.sources.folders import Location, Scratch
 from gustline.sources.parquet_table import ParquetTable
 from gustline.sources.tables import empty_table
 
+DEVICE_BUCKETS = 8
 _PERIODS = {"day": utc_day, "hour": utc_hour_text}
 
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str, partition_by: Literal["day", "hour"] = "day") -> None:
         self.spark = spark
         self.root = root
-        self._period = _PERIODS[partition_by]
+        self.period_of = _PERIODS[partition_by]
 
     @abstractmethod
     def sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -80,11 +82,16 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, time: ColumnOrName) -> ParquetTable:
         """One of the job's tables, partitioned by the period of the instant `time`."""
-        return ParquetTable(self.spark, f"{self.root}/{name}", schema, "period", self._period(time))
+        return ParquetTable(self.spark, f"{self.root}/{name}", schema, "period", self.period_of(time))
+
+    def device_table(self, name: str, schema: str) -> ParquetTable:
+        """One of the job's tables with a row per device, partitioned by a hash of the id."""
+        bucket = F.pmod(F.xxhash64("device_id"), F.lit(DEVICE_BUCKETS))
+        return ParquetTable(self.spark, f"{self.root}/{name}", schema, "bucket", bucket)
 
     def file_sink(self, name: str, rows: DataFrame, time: ColumnOrName) -> DataStreamWriter:
         """Spark's own exactly-once Parquet sink, partitioned by the period of the instant `time`."""
-        writer = rows.withColumn("period", self._period(time)).writeStream.format("parquet")
+        writer = rows.withColumn("period", self.period_of(time)).writeStream.format("parquet")
         return writer.partitionBy("period").option("path", f"{self.root}/{name}")
 
     def read_file_sink(self, name: str, schema: str) -> DataFrame:
