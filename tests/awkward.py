@@ -119,7 +119,8 @@ def _messages(random: _Chooser) -> list[dict]:
 
 
 def _readings(random: _Chooser) -> list[dict]:
-    times = sorted((random.instant(EVENING, 14) for _ in range(300)), key=lambda t: t.timestamp() + random.gauss(0, 900))
+    times = [random.instant(EVENING, 14) for _ in range(300)]
+    times.sort(key=lambda idx: idx.timestamp() + random.gauss(0, 900))
     rows = [
         reading(
             device_id=random.device(),
@@ -155,7 +156,8 @@ def _archive(random: _Chooser) -> list[dict]:
         return json_line(text, random.message_id(), deviceId=random.device(), **random.measures(enqueued))
 
     names = ["a.json", "a.json.tmp", "_b.json", ".c d+%41:ü[1].json", "e.gz"]
-    files = {f"{folder}/{name}": [line() for _ in range(12)] for folder in ("2022/12/31/23", "2023/01/01/00") for name in names}
+    folders = ["2022/12/31/23", "2023/01/01/00"]
+    files = {f"{folder}/{name}": [line() for _ in range(12)] for folder in folders for name in names}
     for lines in files.values():
         lines += random.sample(lines, 2) + random.sample(BROKEN_LINES, 3)
     return file_lines(files | {"2022/12/31/23/broken.json": BROKEN_LINES, "2022/12/31/22/blank.json": [""]})

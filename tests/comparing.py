@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from gustline.schemas import TABLES
 
@@ -22,9 +21,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).arrow().read_all()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Require the same column names, the same types and the same rows, in any order."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     assert_same_rows(_rows(found), _rows(expected))
 

@@ -44,7 +44,8 @@ def test_every_line_gets_the_first_outcome_that_applies(spark):
 
 
 def test_the_profile_tells_numbers_apart_by_spelling_and_counts_a_repeated_name_once(spark):
-    lines = ['{"a": 1, "a": "x", "A": 20.0}', '{"a": 1e2, "A": -0}', '{"a": %s, "A": %s.0}' % ("9" * 25, "9" * 25), "[1]"]
+    huge = "9" * 25
+    lines = ['{"a": 1, "a": "x", "A": 20.0}', '{"a": 1e2, "A": -0}', f'{{"a": {huge}, "A": {huge}.0}}', "[1]"]
     profile = profile_fields(frame(spark, "archive_lines", file_lines({"2022/12/31/23/a.json": lines})))
     assert values(profile, "field_name", "json_type", "line_count") == [
         ("A", "integer", 1),
@@ -89,4 +90,5 @@ def test_a_written_archive_reads_back_unchanged_and_by_the_hour(spark, awkward,
     assert values(good_messages(archive.read_lines(spark, str(tmp_path))), *MESSAGE_COLUMNS) == expected
     last_hour = archive.read_previous_hour(spark, str(tmp_path), at(minutes=65))
     assert all("/day=03/hour=10/" in path for path in last_hour.inputFiles())
-    assert values(good_messages(last_hour).select(archive.folder_of(), "device_id")) == [("2023/04/03/10", "on the hour")]
+    found = good_messages(last_hour).select(archive.folder_of(), "device_id")
+    assert values(found) == [("2023/04/03/10", "on the hour")]

@@ -44,8 +44,7 @@ def test_scoring_without_a_model_is_refused(spark, small_dir, tmp_path):
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getConf=lambda: settings, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context)
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
 def test_a_cluster_must_name_its_shared_folder():

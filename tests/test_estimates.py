@@ -17,8 +17,8 @@ from tests.rows import at, hour, message, messages_frame, records, station, valu
 def test_percentiles_are_values_within_one_percent_of_their_rank(spark, tmp_path):
     random = Random(1)
     rows = [
-        message(enqueued_utc=at(days=number % 3), temp_out=round(random.expovariate(0.001), 1) + 500 * (number % 3), wind_gust=None)
-        for number in range(45_000)
+        message(enqueued_utc=at(days=day), temp_out=round(random.expovariate(0.001), 1) + 500 * day, wind_gust=None)
+        for day in [0, 1, 2] * 15_000
     ] + [message(device_id="stranger", temp_out=-0.0)]
     groups = defaultdict(list)
     for row in rows:
@@ -34,7 +34,8 @@ def test_percentiles_are_values_within_one_percent_of_their_rank(spark, tmp_path
         assert row["value_count"] == count
         for name, share in sketches.PERCENTILES.items():
             assert row[name] in ordered
-            assert bisect_left(ordered, row[name]) + 1 - slack <= share * count <= bisect_right(ordered, row[name]) + slack
+            first, last = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name])
+            assert first - slack <= share * count <= last + slack
 
 
 def test_active_devices_are_within_five_percent(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_heavy_senders_are_found_in_a_long_tail(spark):
 
 def test_clipping_matches_a_loop_over_the_values(spark, awkward):
     random = Random(4)
-    heavy_tailed = [message(device_id="wild", temp_out=min(round(random.paretovariate(0.7), 1), 9e4)) for _ in range(900)]
+    wild = [min(round(random.paretovariate(0.7), 1), 9e4) for _ in range(900)]
+    heavy_tailed = [message(device_id="wild", temp_out=temperature) for temperature in wild]
     rows = [*awkward["hub_messages"], *heavy_tailed, message(device_id="once", hum_out=None)]
     sensors = defaultdict(list)
     for row in {row["hub_seq"]: row for row in rows}.values():

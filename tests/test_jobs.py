@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from gustline.jobs import cold_path, compaction, loading, merging
@@ -16,6 +17,8 @@ from gustline.schemas import FACT_FIELDS, TABLES
 from gustline.sources.csv_export import read_monthly_csv, write_monthly_csv
 from gustline.sources.parquet_table import ParquetTable
 from gustline.sources.serving import Database, hourly_table
+from gustline.streaming.backfill import Backfill
+from gustline.streaming.job import Snapshots
 from tests.comparing import assert_same_table, run_sql
 from tests.rows import at, frame, hour, hours_frame, json_line, message, messages_frame, reading, values
 
@@ -71,7 +74,7 @@ def test_the_hourly_load_doubles_nothing_and_keeps_lines_that_were_filed_late(sp
         assert loading.load_previous_hour(spark, root, MIDNIGHT, target) == loading.LoadReport(3, 2, 2)
     loading.load_previous_hour(spark, root, ONE_O_CLOCK, target)
     assert loading.load_previous_hour(spark, root, at(), target) == loading.LoadReport(0, 0, 0)
-    assert values(loading.loaded_facts(spark, target).read(), "source", "device_id", "enq_utctime", "rainfall_hour") == [
+    assert values(loading.loaded_facts(spark, target).read(), *loading.LOAD_KEY, "rainfall_hour") == [
         ("2022/12/31/23", "mast", MIDNIGHT, Decimal("0.6")),
         ("2022/12/31/23", "shed", MIDNIGHT, Decimal("0.0")),
         ("2023/01/01/00", "mast", MIDNIGHT, Decimal("0.0")),
@@ -83,11 +86,14 @@ def test_a_database_does_not_show_its_credentials(database):
     assert "x7" not in repr(database)
 
 
-def test_a_backfill_completes_an_earlier_partial_one(spark, root, tmp_path):
-    target = str(tmp_path / "serving")
-    loading.backfill(spark, f"{root}/2023", target)
-    loading.backfill(spark, root, target)
-    loaded = values(loading.loaded_facts(spark, target).read(), *loading.LOAD_KEY)
+def test_a_backfill_that_dies_after_a_write_resumes_without_its_finished_files(spark, root, tmp_path, monkeypatch):
+    places, save = (str(tmp_path / "progress"), str(tmp_path / "serving")), Snapshots.save
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        patch.setattr(Snapshots, "save", lambda state, rows, batch_id: crash() if batch_id else save(state, rows, 0))
+        Backfill(spark, *places).load(root, max_files=2)
+    job = Backfill(spark, *places)
+    assert job.load(root, max_files=2) == job.load(root) == loading.LoadReport(6, 2, 6)
+    loaded = values(job.result(), "file_path", "device_id", "enq_utctime")
     assert len(loaded) == len(set(loaded)) == 6
 
 
@@ -95,7 +101,8 @@ def test_catching_up_leaves_stored_hours_alone_and_adds_nothing_the_second_time(
     history = hourly_table(spark, str(tmp_path / "history"), TABLES["hourly_history"])
     history.append(frame(spark, "hourly_history", [hour("7.7", enq_utctime=MIDNIGHT)]))
     before = files_below(tmp_path / "history")
-    added = [values(loading.catch_up(spark, part, history.path), "device_id", "enq_utctime") for part in (f"{root}/2022", root, root)]
+    parts = [f"{root}/2022", root, root]
+    added = [values(loading.catch_up(spark, part, history.path), "device_id", "enq_utctime") for part in parts]
     assert added == [[("shed", MIDNIGHT)], [("mast", ONE_O_CLOCK)], []]
     assert before.items() <= files_below(tmp_path / "history").items()
     assert len(set(values(history.read(), "row_id"))) == 3
@@ -114,6 +121,11 @@ def test_the_cold_path_resumes_after_the_archive(spark, tmp_path, monkeypatch):
     assert values(spark.table("weather_by_day"), "hours") == [(2,)]
 
 
+def test_the_cold_path_refuses_an_archive_from_elsewhere(spark, root, tmp_path):
+    with pytest.raises(FileExistsError):
+        cold_path.run_cold_path(frame(spark, "station_readings", [reading()]), root, str(tmp_path / "serving"))
+
+
 def test_a_merge_that_dies_while_swapping_a_day_loses_no_hour(spark, tmp_path, monkeypatch):
     table = merging.merged_table(spark, str(tmp_path))
     stored = [hour("1.0", enq_utctime=ending) for ending in (at(days=-1), at(), at(hours=1))]
@@ -153,7 +165,8 @@ def test_a_reload_that_moves_an_hour_leaves_no_trace_and_spares_other_days(spark
 
 
 def test_the_daily_view_does_not_depend_on_where_loads_are_cut(spark, awkward_dir):
-    assert_same_table(refresh_daily_view(spark, awkward_dir, loads=4), run_sql(REFRESH_DAILY_VIEW_SQL, awkward_dir))
+    view = refresh_daily_view(spark, awkward_dir, loads=4)
+    assert_same_table(view.toArrow(), run_sql(REFRESH_DAILY_VIEW_SQL, awkward_dir))
 
 
 def test_compacting_again_replaces_days_and_leaves_the_archive_alone(spark, root, tmp_path):

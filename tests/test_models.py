@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from random import Random
-from statistics import fmean
 
 import numpy as np
 import pandas as pd

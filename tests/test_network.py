@@ -70,7 +70,8 @@ def test_components_of_long_chains_and_a_hub_over_several_passes(spark, monkeypa
     monkeypatch.setattr(components, "MAX_EDGES_IN_MEMORY", 100)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     try:
-        labelled = values(components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")), "component", "node")
+        graph = spark.createDataFrame(edges, "a bigint, b bigint")
+        labelled = values(components.connected_components(graph), "component", "node")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     found = defaultdict(list)
@@ -101,7 +102,8 @@ def test_rain_systems_are_those_of_comparing_every_two_wet_hours(spark, radius_m
         expected.append((*span, len(cells), len({device for _, device in cells}), sum(amounts), max(amounts)))
     ignored = [hour(rain, device_id="alone", enq_utctime=at(hours=9)) for rain in ("5.0", None)] + [hour("1.0")]
     hours = [hour(rain, device_id=device, enq_utctime=at(hours=step)) for (step, device), rain in rains.items()]
-    found = rain_systems(hours_frame(spark, ignored + hours), frame(spark, "stations", list(stations.values())), radius_m)
+    registry = frame(spark, "stations", list(stations.values()))
+    found = rain_systems(hours_frame(spark, ignored + hours), registry, radius_m)
     assert values(found) == sorted(expected)
 
 
@@ -110,7 +112,7 @@ def least_squares(links: dict[tuple, float]) -> dict:
     incidence = np.array([[(node == a) - (node == b) for node in nodes] for a, b in links], dtype=float)
     normal = incidence.T @ incidence + 0.1 * np.eye(len(nodes))
     levels = np.linalg.solve(normal, incidence.T @ np.array(list(links.values())))
-    return {node: (int(count), float(level)) for node, count, level in zip(nodes, abs(incidence).sum(0), levels, strict=True)}
+    return {node: (np.count_nonzero(incidence[:, column]), float(levels[column])) for column, node in enumerate(nodes)}
 
 
 def test_pressure_corrections_solve_the_normal_equations(spark):
@@ -126,12 +128,14 @@ def test_pressure_corrections_solve_the_normal_equations(spark):
         if metres(one, other) <= 25_000 and len(common := here.keys() & there.keys()) >= 24:
             links[one["device_id"], other["device_id"]] = fmean(here[step] - there[step] for step in common)
     hours = [
-        hour(device_id=device, enq_utctime=at(hours=step), air_pressure_min=own.get(step), air_pressure_max=own.get(step, 1.0))
+        hour(device_id=device, enq_utctime=at(hours=step))
+        | {"air_pressure_min": own.get(step), "air_pressure_max": own.get(step, 1.0)}
         for device, own in series.items()
         for step in range(36)
     ]
     means = {device: fmean(own.values()) for device, own in series.items()}
-    expected = [(device, n, means[device], means[device] - bias, -bias) for device, (n, bias) in least_squares(links).items()]
+    biases = least_squares(links).items()
+    expected = [(device, count, means[device], means[device] - bias, -bias) for device, (count, bias) in biases]
     found = pressure_corrections(hours_frame(spark, hours), frame(spark, "stations", stations), tile_stations=5)
     assert_same_rows(values(found), expected, tolerance=1e-7)
 

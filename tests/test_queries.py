@@ -2,29 +2,51 @@
 
 import pytest
 
+from gustline.operators.timeline import MIN_SLICE_ROWS_SETTING
 from gustline.plans.catalog import all_queries
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.rows import write_tables
+from tests.running import side_by_side
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_dir):
+    return side_by_side(request, spark, "name", lambda session, name: QUERIES[name].run(session, small_dir))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    def run(session, name):
+        session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+        return QUERIES[name].run(session, awkward_dir)
+
+    return side_by_side(request, spark, "name", run)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, spark, "name", lambda session, name: QUERIES[name].run(session, empty_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample_tables(spark, small_dir, name):
-    assert_same_table(QUERIES[name].run(spark, small_dir), run_sql(QUERIES[name].sql, small_dir))
+def test_matches_its_sql_on_the_sample_tables(on_sample_tables, small_dir, name):
+    assert_same_table(on_sample_tables[name].result(), run_sql(QUERIES[name].sql, small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_tables_with_busy_devices_cut(spark, sliced, awkward_dir, name):
+def test_matches_its_sql_on_awkward_tables_with_busy_devices_cut(on_awkward_tables, awkward_dir, name):
     expected = run_sql(QUERIES[name].sql, awkward_dir)
     assert expected.num_rows
-    assert_same_table(QUERIES[name].run(spark, awkward_dir), expected)
+    assert_same_table(on_awkward_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    rows = QUERIES[name].run(spark, write_tables(tmp_path)).collect()
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    rows = [tuple(row.values()) for row in on_empty_tables[name].result().to_pylist()]
     assert rows == ([(0, 0, None, None, None, None, None)] if name == "train_rain_model" else [])
 
 

@@ -8,7 +8,19 @@ import pytest
 from gustline.operators import clocks, facts, periods, rain
 from gustline.operators.lines import good_messages
 from gustline.operators.validation import Limits, with_faults
-from tests.rows import at, file_lines, frame, hour, hours_frame, json_line, message, messages_frame, reading, station, values
+from tests.rows import (
+    at,
+    file_lines,
+    frame,
+    hour,
+    hours_frame,
+    json_line,
+    message,
+    messages_frame,
+    reading,
+    station,
+    values,
+)
 
 
 def test_a_reset_inflates_the_plain_rainfall_but_not_the_reset_aware_one(spark):
@@ -42,7 +54,8 @@ def test_the_legacy_report_keeps_only_the_device_with_the_greatest_id(spark, opt
 
 def test_period_views_average_hours_and_not_days(spark):
     winds = {at(hours=-10): "9.0", at(hours=1): "1.0", at(hours=2): "1.0", at(hours=3): "1.0"}
-    periods.publish_period_views(hours_frame(spark, [hour(enq_utctime=t, wind_avg=Decimal(w)) for t, w in winds.items()]))
+    stored = [hour(enq_utctime=ending, wind_avg=Decimal(wind)) for ending, wind in winds.items()]
+    periods.publish_period_views(hours_frame(spark, stored))
     shown = ("period_start", "hours", "wind_avg")
     assert values(spark.table("weather_by_month"), *shown) == [(datetime(2023, 4, 1), 4, Decimal("3.0"))]
     assert values(spark.table("weather_by_week"), *shown) == [
@@ -62,7 +75,8 @@ def test_local_times_around_daylight_saving(spark):
     rows = [message(rec_time="2023-10-29T02:30:00.000000", enqueued_utc=first + delay) for delay in delays]
     rows.append(message(rec_time="2023-03-26T02:30:00.000000"))
     stations = frame(spark, "stations", [station("mast", time_zone="Europe/Berlin")])
-    resolved = values(clocks.resolve_local_times(messages_frame(spark, rows), stations), "hub_seq", "resolution", "rec_utc")
+    placed = clocks.resolve_local_times(messages_frame(spark, rows), stations)
+    resolved = values(placed, "hub_seq", "resolution", "rec_utc")
     assert [row[1:] for row in resolved] == [
         ("repeated", first),
         ("repeated", first + timedelta(hours=1)),

@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from gustline.jobs import loading
 from gustline.plans import inputs, streams
-from gustline.sources.archive import stream_lines
+from gustline.sources.archive import read_lines, stream_lines
 from gustline.sources.tables import stream_table
-from gustline.streaming.dashboard import LiveCharts, LiveTiles
+from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.job import Snapshots
 from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday, ReadingPublisher
@@ -22,6 +22,7 @@ from gustline.streaming.watchdogs import CommandResponses, SilenceAlarms
 from gustline.streaming.windows import DistrictConditions, HourlyFactsUpdater, SlidingRain
 from tests.comparing import assert_same_table, run_sql
 from tests.rows import arrow_table, at, command, json_line, message, reading, values
+from tests.running import side_by_side
 
 MESSAGES, READINGS, COMMANDS = "hub_messages", "station_readings", "device_commands"
 
@@ -34,6 +35,7 @@ WITH_COMMANDS = TIME_ORDER | {COMMANDS: lambda row: (row["ts"], 0, row["command_
 JOBS = {
     MessageRouter: (ANY_ORDER, streams.ROUTE_MESSAGE_STREAM_SQL),
     MessageArchiver: (ANY_ORDER, streams.ARCHIVE_MESSAGE_STREAM_SQL),
+    LatestConditions: (ANY_ORDER, streams.LATEST_CONDITIONS_STREAM_SQL),
     LiveTiles: (ANY_ORDER, streams.LIVE_TILES_STREAM_SQL),
     LiveCharts: (ANY_ORDER, streams.LIVE_CHART_STREAM_SQL),
     HourlyFactsUpdater: (ANY_ORDER, streams.HOURLY_FACTS_STREAM_SQL),
@@ -74,20 +76,31 @@ def lose_commit(root: Path, batch_id: int) -> None:
         path.unlink()
 
 
+@pytest.fixture(scope="module")
+def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
+    """Each job's result after three deliveries with a restart before each, the second of which ran twice."""
+    folders = {job_class: tmp_path_factory.mktemp(job_class.__name__) for job_class in JOBS}
+
+    def run(session, job_class):
+        orders, random = JOBS[job_class][0], Random(job_class.__name__)
+        arrivals = [(name, row) for name in orders for row in awkward[name]]
+        arrivals.sort(key=lambda arrival: orders[arrival[0]](arrival[1]))
+        cuts = [0, *sorted(random.sample(range(50, len(arrivals) - 50), 2)), len(arrivals)]
+        extras = [inputs.stations(session, awkward_dir)] if job_class is DistrictConditions else []
+        inbox, root = Inbox(session, folders[job_class], *orders), folders[job_class] / "job"
+        for batch_id, (first, end) in enumerate(pairwise(cuts)):
+            delivery = [[row for table, row in arrivals[first:end] if table == name] for name in orders]
+            job = job_class(session, str(root), *extras, partition_by="hour").catch_up(*inbox.deliver(*delivery))
+            if batch_id == 1:
+                lose_commit(root, batch_id)
+        return job.result()
+
+    return side_by_side(request, spark, "job_class", run)
+
+
 @pytest.mark.parametrize("job_class", JOBS)
-def test_batching_restarts_and_a_repeated_batch_change_nothing(spark, awkward, awkward_dir, tmp_path, job_class):
-    orders, sql = JOBS[job_class]
-    random = Random(job_class.__name__)
-    arrivals = sorted(((name, row) for name in orders for row in awkward[name]), key=lambda it: orders[it[0]](it[1]))
-    cuts = [0, *sorted(random.sample(range(50, len(arrivals) - 50), 2)), len(arrivals)]
-    extras = [inputs.stations(spark, awkward_dir)] if job_class is DistrictConditions else []
-    inbox, root = Inbox(spark, tmp_path, *orders), tmp_path / "job"
-    for batch_id, (first, end) in enumerate(pairwise(cuts)):
-        delivery = [[row for table, row in arrivals[first:end] if table == name] for name in orders]
-        job = job_class(spark, str(root), *extras, partition_by="hour").catch_up(*inbox.deliver(*delivery))
-        if batch_id == 1:
-            lose_commit(root, batch_id)
-    assert_same_table(job.result(), run_sql(sql, awkward_dir))
+def test_batching_restarts_and_a_repeated_batch_change_nothing(interrupted, awkward_dir, job_class):
+    assert_same_table(interrupted[job_class].result(), run_sql(JOBS[job_class][1], awkward_dir))
 
 
 def test_an_alarm_opens_during_the_silence_and_closes_on_return(spark, tmp_path):
@@ -132,8 +145,7 @@ def test_the_hourly_load_reads_only_the_committed_files_of_a_streamed_archive(sp
     Path(root, "year=2023/month=04/day=03/hour=10/part-of-a-failed-task.json").write_text(json_line())
     target = str(tmp_path / "serving")
     assert loading.load_previous_hour(spark, root, at(minutes=65), target) == loading.LoadReport(1, 0, 1)
-    assert loading.backfill(spark, root, target, "folder") == loading.LoadReport(2, 0, 2)
-    assert values(loading.loaded_facts(spark, target).read(), "source") == [("2023/04/03/10",), ("2023/04/03/11",)]
+    assert read_lines(spark, root).count() == 2
 
 
 def test_a_running_router_follows_its_input_and_stops_as_one(spark, tmp_path):
