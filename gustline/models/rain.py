@@ -60,7 +60,7 @@ class RainModel:
         if wet in (0, count):
             return cls(count, wet)
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-        fitted = LogisticRegression(maxIter=500, tol=1e-8).fit(vectors.withColumn("label", F.col("wet").cast("int")))
+        fitted = LogisticRegression(maxIter=500).fit(vectors.withColumn("label", F.col("wet").cast("int")))
         model = cls(count, wet, fitted.intercept, *map(float, fitted.coefficients.toArray()))
         return replace(model, log_loss=examples.agg(model.mean_loss()).first()[0])
 

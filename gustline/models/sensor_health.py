@@ -10,32 +10,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import hour_ending
 from gustline.functions.numbers import median_of
 from gustline.functions.weather import midpoint
-from gustline.operators.facts import hourly_facts
 from gustline.operators.messages import delivered_once
 from gustline.operators.neighbours import nearest_stations, with_neighbour_values
 from gustline.operators.sites import with_district
 from gustline.operators.timeline import Timeline, total
-from gustline.operators.validation import Limits
+from gustline.operators.validation import without_impossible_air
 from gustline.schemas import HOUR_KEY
 from gustline.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Sensor:
-    """A sensor's message field, the values it can really report, and the least scatter worth assuming."""
+    """A sensor's message field, and the least scatter around its neighbours that is worth assuming."""
 
     field: str
-    limits: tuple[float, float]
     least_scatter: float
 
 
-SENSORS = {
-    "temp": Sensor("temp_out", Limits.temperature, 0.5),
-    "humidity": Sensor("hum_out", Limits.humidity, 3.0),
-    "air_pressure": Sensor("abs_pres", Limits.pressure, 0.5),
-}
+SENSORS = {"temp": Sensor("temp_out", 0.5), "humidity": Sensor("hum_out", 3.0), "air_pressure": Sensor("abs_pres", 0.5)}
 
 # A symptom reaches severity 1, which warrants a visit, at these levels.
 DRIFT_IN_SCATTERS = 3.0
@@ -79,7 +74,7 @@ def sensor_symptoms(hours: DataFrame, messages: DataFrame, stations: DataFrame)
     range, which needs no neighbours. 'dropouts': its values are null or impossible.
     """
     fields = [sensor.field for sensor in SENSORS.values()]
-    recent = delivered_once(messages, "enqueued_utc", "rec_time", "wind_gust", "wind_avg", "rain_total", *fields)
+    recent = materialize(_recent_hours(delivered_once(without_impossible_air(messages), "enqueued_utc", *fields)))
     behaviour = _behaviour(_all_hours(hours, recent), nearest_stations(stations))
     past, now = F.col("past"), F.col("now")
     severities = {
@@ -98,19 +93,38 @@ def sensor_symptoms(hours: DataFrame, messages: DataFrame, stations: DataFrame)
     return symptoms.withColumn("severity", F.round(F.greatest("severity", F.lit(0.0)), 3))
 
 
-def _all_hours(hours: DataFrame, recent: DataFrame) -> DataFrame:
-    """The hours of the recent messages, and the stored hours that they do not replace."""
-    fresh = hourly_facts(recent, counted=True).withColumn("is_recent", F.lit(True))
-    stored = hours.join(fresh, HOUR_KEY, "anti").withColumn("is_recent", F.lit(False))
-    is_busy = F.coalesce(F.col("messages") >= MIN_EVIDENCE, F.lit(True))
-    return fresh.unionByName(stored, allowMissingColumns=True).select(
+def _recent_hours(messages: DataFrame) -> DataFrame:
+    """Per device and hour, its number of messages and each sensor's range and number of values."""
+    figures = [
+        aggregate(sensor.field).alias(f"{name}_{suffix}")
+        for name, sensor in SENSORS.items()
+        for suffix, aggregate in (("min", F.min), ("max", F.max), ("values", F.count))
+    ]
+    hours = messages.groupBy("device_id", hour_ending("enqueued_utc").alias("enq_utctime"))
+    return hours.agg(F.count("*").alias("messages"), *figures)
+
+
+def _all_hours(stored: DataFrame, recent: DataFrame) -> DataFrame:
+    """The recent hours with enough messages, and the stored hours that no recent one replaces."""
+    well_covered = recent.where(F.col("messages") >= MIN_EVIDENCE)
+    return well_covered.unionByName(stored.join(recent, HOUR_KEY, "anti"), allowMissingColumns=True).select(
         *HOUR_KEY,
-        "is_recent",
+        F.isnotnull("messages").alias("is_recent"),
         *(midpoint(name).alias(name) for name in SENSORS),
-        *(F.when(is_busy, F.expr(f"{name}_min = {name}_max")).alias(f"{name}_frozen") for name in SENSORS),
+        *(F.expr(f"{name}_min = {name}_max").alias(f"{name}_frozen") for name in SENSORS),
     )
 
 
+def _residual(sensor: str) -> Column:
+    """How far a value is from the median of two or more neighbours.
+
+    Of two middle values the nearer one counts, so that a single bad neighbour cannot incriminate a station.
+    """
+    own, nearby = F.col(sensor), F.col(f"{sensor}_nearby")
+    voters = F.when(F.size(nearby) % 2 == 0, F.array_append(nearby, own)).otherwise(nearby)
+    return F.when(F.size(nearby) >= 2, own - median_of(voters))
+
+
 def _behaviour(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per device and sensor, the same description of its `past` and of `now`."""
     readings = [
@@ -119,7 +133,7 @@ def _behaviour(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
             F.lit(sensor.least_scatter).alias("least_scatter"),
             F.col(name).alias("value"),
             F.col(f"{name}_frozen").cast("int").alias("frozen"),
-            F.when(F.size(f"{name}_nearby") >= 2, F.col(name) - median_of(f"{name}_nearby")).alias("residual"),
+            _residual(name).alias("residual"),
         )
         for name, sensor in SENSORS.items()
     ]
@@ -154,11 +168,10 @@ def _description() -> Column:
 
 
 def _dropouts(recent: DataFrame) -> DataFrame:
-    def severity(sensor: Sensor) -> Column:
-        return (1 - F.count_if(F.col(sensor.field).between(*sensor.limits)) / F.count("*")) / DROPOUT_SHARE
-
-    enough = (F.count("*") >= MIN_EVIDENCE).cast("int")
-    shares = recent.groupBy("device_id").agg(
-        *((severity(sensor) * enough).alias(name) for name, sensor in SENSORS.items())
+    """The one symptom that every sender has a severity for, if only 0 for lack of evidence."""
+    sent = F.sum("messages")
+    weight = F.when(sent >= MIN_EVIDENCE, 1 / DROPOUT_SHARE).otherwise(0)
+    severities = recent.groupBy("device_id", F.lit("dropouts").alias("symptom")).agg(
+        *(((1 - F.sum(f"{name}_values") / sent) * weight).alias(name) for name in SENSORS)
     )
-    return shares.unpivot("device_id", list(SENSORS), "sensor", "severity").withColumn("symptom", F.lit("dropouts"))
+    return severities.unpivot(["device_id", "symptom"], list(SENSORS), "sensor", "severity")

@@ -43,5 +43,11 @@ def with_faults(messages: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return messages.withColumn("faults", faults).withColumn("accepted", F.col("faults") == "")
 
 
+def without_impossible_air(messages: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Blank the outdoor temperatures, humidities and pressures that no sensor can really report."""
+    ranges = {"temp_out": limits.temperature, "hum_out": limits.humidity, "abs_pres": limits.pressure}
+    return messages.withColumns({name: F.when(~_outside(ends, name), F.col(name)) for name, ends in ranges.items()})
+
+
 def _outside(limits: tuple[float, float], *measures: str) -> Column:
     return reduce(or_, (~F.col(name).between(*limits) for name in measures))

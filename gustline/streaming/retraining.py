@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, instant_at, micros, period_number
 from gustline.models.rain import MIN_OF_EACH_KIND, MODEL, RainModel, rain_examples, rain_probability
+from gustline.operators.validation import without_impossible_air
 from gustline.schemas import FACT_FIELDS, HOUR_KEY
 from gustline.sources.tables import single_row
 from gustline.streaming.job import MicroBatchJob
@@ -62,7 +63,8 @@ class SelfTrainingRainScorer(MicroBatchJob):
         last_trial, version, model = self._standing(batch_id)
         scored = rain_probability(batch, model).withColumn("model_version", F.lit(version).cast("bigint"))
         self.scores.write_batch(scored, batch_id)
-        self.facts.process(batch, batch_id)
+        # A few impossible values would outweigh all the others, both in the fit and in the trial.
+        self.facts.process(without_impossible_air(batch), batch_id)
         now = batch.agg(period_number(F.max("enqueued_utc"), HOUR) * HOUR).first()[0]
         if now is not None and (last_trial is None or now - last_trial >= micros(self.schedule.every)):
             self._challenge(model, version, now, batch_id)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost partitions are recomputed."""
-    rows.persist()
+    # Without this setting, a small cached result keeps every shuffle partition, and each use runs as many tasks.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHES)
+    settings.set(_COALESCE_CACHES, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:
