@@ -18,7 +18,7 @@ from gustline.plans.sql_parts import (
 from gustline.plans.reports import HOURLY_FACTS_SQL
 from gustline.sources.csv_export import read_monthly_csv, write_monthly_csv
 from gustline.sources.tables import save_table
-from gustline.streaming.replay import Feed, delivery_bounds
+from gustline.streaming.replay import Feed, delivery_cuts
 from gustline.workspace import new_folder
 
 
@@ -68,9 +68,10 @@ UPSERT_HOURLY_FACTS_SQL = f"""
 def refresh_daily_view(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Build the stored daily view load by load, rewriting only the days that each one touches."""
     view = DailyView(spark, new_folder(spark, "daily-view"))
-    loaded = Feed(inputs.history(spark, data_dir), "row_id")
-    for _, up_to in delivery_bounds(loaded, deliveries=loads):
-        view.refresh(loaded.between(None, up_to))
+    loaded = inputs.history(spark, data_dir)
+    for last_id in delivery_cuts(Feed(loaded, "row_id"), at_least=loads):
+        view.refresh(loaded.where(loaded.row_id <= last_id))
+    view.refresh(loaded)
     return view.read()
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,12 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new path, which must be free."""
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         file_system, path = self._resolve()
@@ -42,7 +49,7 @@ class Location:
         file_system, path = self._resolve()
         file_system.createNewFile(path)
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 

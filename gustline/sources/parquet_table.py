@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.sources.folders import Location, Scratch
-from gustline.sources.tables import empty_table
+from gustline.sources.tables import column_names, empty_table
 from gustline.workspace import cached
 
 BATCH = "batch"
@@ -43,16 +43,15 @@ class ParquetTable:
 
     def read(self, partitions: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of some partitions or of earlier micro-batches."""
-        nothing = empty_table(self.spark, self.schema)
         stored = set(self.partitions())
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
-            return nothing
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*map(self._folder, wanted))
         if before_batch is not None and BATCH in rows.columns:
             rows = rows.where(F.col(BATCH) < before_batch)
-        return rows.select(nothing.columns)
+        return rows.select(column_names(self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
@@ -125,7 +124,7 @@ class ParquetTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Group rows into few files per partition. Rebalancing splits a partition that is very large."""
-        declared = rows.select(empty_table(self.spark, self.schema).columns)
+        declared = rows.select(column_names(self.schema))
         labelled = declared.withColumn(self.partition_name, self.partition_value)
         return labelled.hint("rebalance", self.partition_name)
 

@@ -26,7 +26,8 @@ def restore_files(lines: DataFrame, root: str) -> int:
     Spark's writers choose their own file names, so tasks write these files themselves. Spark sorts the
     lines, spilling if need be, and a task holds only one Arrow batch at a time however long a file is.
     """
-    uri = Location(lines.sparkSession, root).qualified()
+    # Arrow knows Hadoop's S3 schemes by their plain name.
+    uri = re.sub("^s3[an]:", "s3:", Location(lines.sparkSession, root).qualified())
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)

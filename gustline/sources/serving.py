@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import instant_at, utc_day_of_hour
 from gustline.sources.parquet_table import ParquetTable
-from gustline.sources.tables import empty_table
+from gustline.sources.tables import column_names, empty_table
 from gustline.workspace import cached, materialize
 
 
@@ -35,7 +35,7 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows over a limited number of connections, creating the table if need be."""
-        declared = rows.select(empty_table(self.spark, self.schema).columns)
+        declared = rows.select(column_names(self.schema))
         options = self.database.properties | {"numPartitions": str(self.database.connections)}
         declared.write.jdbc(self.database.url, self.database.table, "append", options)
 

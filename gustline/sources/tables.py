@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.schemas import TABLES
 
@@ -24,6 +25,11 @@ def stream_table(
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema string."""
+    return StructType.fromDDL(schema).names
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

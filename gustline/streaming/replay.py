@@ -1,16 +1,22 @@
 """Running stored history through a streaming job that expects its input in order."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from gustline.functions.clock import instant_at
+from gustline.sources.folders import Location
 from gustline.streaming.job import StreamJob
 
+ROWS_PER_DELIVERY = 2_000_000_000
+MAX_DELIVERIES = 512
+
+Job = TypeVar("Job", bound=StreamJob)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,38 +27,53 @@ class Feed:
 
     def position(self) -> Column:
         """The arrival column as a number."""
-        return F.unix_micros(self.arrival) if self._is_time() else F.col(self.arrival)
-
-    def between(self, after: int | None, up_to: int | None) -> DataFrame:
-        """The rows that arrived after one position and up to another; None leaves that end open."""
-        rows = self.rows if after is None else self.rows.where(F.col(self.arrival) > self._value(after))
-        return rows if up_to is None else rows.where(F.col(self.arrival) <= self._value(up_to))
+        is_time = isinstance(self.rows.schema[self.arrival].dataType, TimestampType)
+        return F.unix_micros(self.arrival) if is_time else F.col(self.arrival)
 
-    def _is_time(self) -> bool:
-        return isinstance(self.rows.schema[self.arrival].dataType, TimestampType)
 
-    def _value(self, position: int) -> Column:
-        return instant_at(position) if self._is_time() else F.lit(position)
+def delivery_cuts(*feeds: Feed, at_least: int) -> list[int]:
+    """The last position of every delivery but the final one, for deliveries of about equal size.
 
-
-def delivery_bounds(*feeds: Feed, deliveries: int) -> list[tuple[int | None, int | None]]:
-    """Ranges of position that cut the feeds into at most `deliveries` parts of about equal size."""
+    There are more of them than `at_least` if the feeds are large, and fewer if many rows share a position.
+    """
     positions = reduce(DataFrame.union, (feed.rows.select(feed.position().alias("at")) for feed in feeds))
+    deliveries = min(max(at_least, math.ceil(positions.count() / ROWS_PER_DELIVERY)), MAX_DELIVERIES)
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = positions.agg(F.percentile_approx("at", shares, 100 * deliveries)).first()[0] if shares else None
-    return list(pairwise([None, *sorted(set(cuts or [])), None]))
+    cuts = shares and positions.agg(F.percentile_approx("at", shares, 100 * deliveries)).first()[0]
+    return sorted(set(cuts or []))
 
 
-def replay_in_order(job: StreamJob, *feeds: Feed, deliveries: int = 2) -> StreamJob:
+def replay_in_order(job: Job, *feeds: Feed, min_deliveries: int = 2) -> Job:
     """Feed a new job its inputs in their order of arrival, which the files of a table do not keep.
 
-    Each delivery is written to the job's inboxes in parallel. The job is then started from its
-    checkpoint and runs until it has caught up, so all feeds advance together.
+    Each feed is written once, in parallel, into a folder per delivery. One delivery after the other then
+    moves into the job's inboxes, and the job runs from its checkpoint until it has caught up.
     """
-    inboxes = {f"{job.root}/inbox/{number}": feed for number, feed in enumerate(feeds)}
-    for bounds in delivery_bounds(*feeds, deliveries=deliveries):
-        for inbox, feed in inboxes.items():
-            feed.between(*bounds).write.mode("append").parquet(inbox)
-        streams = [job.spark.readStream.schema(feed.rows.schema).parquet(at) for at, feed in inboxes.items()]
+    cuts = delivery_cuts(*feeds, at_least=min_deliveries)
+    folders = [Location(job.spark, f"{job.root}/feeds/{number}") for number in range(len(feeds))]
+    streams = [_stage(feed, cuts, folder) for feed, folder in zip(feeds, folders, strict=True)]
+    for delivery in range(len(cuts) + 1):
+        for folder in folders:
+            waiting = folder / "waiting" / f"delivery={delivery}"
+            if waiting.exists():
+                waiting.move_to(folder / "inbox" / str(delivery))
         job.catch_up(*streams)
     return job
+
+
+def _stage(feed: Feed, cuts: list[int], folder: Location) -> DataFrame:
+    """Write a feed's deliveries, and return the stream of its inbox, which is still empty."""
+    numbered = feed.rows.withColumn("delivery", _cuts_passed(feed.position(), cuts))
+    numbered.write.partitionBy("delivery").parquet((folder / "waiting").path)
+    inbox = folder / "inbox"
+    inbox.make_folder()
+    return folder.spark.readStream.schema(feed.rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+
+
+def _cuts_passed(position: Column, cuts: list[int], skipped: int = 0) -> Column:
+    """How many of the sorted cuts lie before a position, by bisection."""
+    if not cuts:
+        return F.lit(skipped)
+    middle = len(cuts) // 2
+    later = _cuts_passed(position, cuts[middle + 1 :], skipped + middle + 1)
+    return F.when(position > cuts[middle], later).otherwise(_cuts_passed(position, cuts[:middle], skipped))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import HOUR, hour_ending, micros, period_start, shift
 from gustline.functions.numbers import exact_difference
 from gustline.operators.facts import hourly_facts
+from gustline.operators.lookup import fits_broadcast
 from gustline.operators.messages import open_envelopes
 from gustline.operators.periods import extremes
 from gustline.operators.sites import with_district
 from gustline.schemas import HOUR_KEY, HOURLY_FACTS
-from gustline.sources.tables import empty_table
+from gustline.sources.tables import column_names
 from gustline.streaming.job import MicroBatchJob
 
 
@@ -38,13 +39,16 @@ class RevisingJob(MicroBatchJob):
         """Store the figures of some windows, given each of their messages once."""
 
     def events(self, messages: DataFrame) -> DataFrame:
-        return open_envelopes(messages).select(empty_table(self.spark, self.received.schema).columns)
+        return open_envelopes(messages).select(column_names(self.received.schema))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.received.write_batch(batch, batch_id)
-        changed = batch.select(self.window_key().alias("window")).distinct()
-        same_periods = self.received.read(self.received.partitions_of(batch)).distinct()
-        self.revise(same_periods.withColumn("window", self.window_key()).join(changed, "window", "semi"))
+        messages = self.received.read(self.received.partitions_of(batch))
+        changed = batch.select(self.window_key().alias("changed")).distinct()
+        # If too many windows changed to pick them out without a shuffle, their whole periods are revised.
+        if fits_broadcast(changed):
+            messages = messages.join(F.broadcast(changed), self.window_key() == F.col("changed"), "semi")
+        self.revise(messages.distinct())
 
 
 class HourlyFactsUpdater(RevisingJob):
