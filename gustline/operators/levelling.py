@@ -13,8 +13,12 @@ from gustline.operators.components import connected_components
 from gustline.workspace import materialize
 
 MAX_LINKS_IN_ONE_TASK = 5_000_000
+LISTS_PER_NODE = 16
 TOLERANCE = 1e-10
 
+_BOTH_DIRECTIONS = """
+    array(struct(a AS node, b AS other, difference), struct(b AS node, a AS other, -difference AS difference))"""
+
 
 def level_network(links: DataFrame, shrinkage: float, max_local_links: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
     """The `level` and number of `links` of every `node`, from links (`a`, `b`, `difference`: a minus b).
@@ -59,12 +63,19 @@ def _solve_in_task(links: pa.Table, shrinkage: float) -> pa.Table:
 
 
 def _solve_across_cluster(links: DataFrame, shrinkage: float) -> DataFrame:
-    """The same iteration with vectors as DataFrames; only three numbers per step leave the executors."""
-    reverse = links.selectExpr("b", "a", "-difference")
-    arcs = materialize(links.select("a", "b", "difference").union(reverse).toDF("node", "other", "difference"))
+    """The same iteration with vectors as DataFrames; only three numbers per step leave the executors.
+
+    Links are packed into a few lists per node, so that a step shuffles lists and sums but no single links.
+    """
+    both_ways = links.select(F.inline(F.expr(_BOTH_DIRECTIONS)))
+    fans = materialize(
+        both_ways.groupBy("node", F.pmod(F.xxhash64("other"), F.lit(LISTS_PER_NODE)).alias("list")).agg(
+            F.collect_list("other").alias("others"), F.sum("difference").alias("difference")
+        )
+    )
     state = materialize(
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("links"), F.sum("difference").alias("residual"))
+        fans.groupBy("node")
+        .agg(F.sum(F.size("others")).alias("links"), F.sum("difference").alias("residual"))
         .withColumns({"level": F.lit(0.0), "direction": F.lit(0.0)})
     )
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("links") + shrinkage
@@ -75,7 +86,8 @@ def _solve_across_cluster(links: DataFrame, shrinkage: float) -> DataFrame:
             return state.select("node", "links", "level")
         state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
         pulls = (
-            arcs.join(state.select(F.col("node").alias("other"), "direction"), "other")
+            fans.join(state.select("node", "direction"), "node")
+            .select(F.explode("others").alias("node"), "direction")
             .groupBy("node")
             .agg(F.sum("direction").alias("pull"))
         )
