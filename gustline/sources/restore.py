@@ -1,8 +1,13 @@
-"""Restoring archive files from a table that holds one row per line."""
+"""Restoring archive files from a table that holds one row per line.
+
+Spark's writers choose their own file names, so tasks write these files themselves, through Arrow.
+"""
 
 import re
+import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,8 +17,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.sources.folders import Location
+from gustline.functions.numbers import floor_div
+from gustline.sources.folders import Location, Scratch
 
+LINES_PER_PIECE = 20_000
 ARCHIVE_PATH = re.compile(r"(\d{4}/\d\d/\d\d/\d\d)/([^/]+)")
 
 # Parts of a name that would make Spark hide the file, reject its path or try to decompress it.
@@ -23,23 +30,27 @@ AWKWARD = re.compile(r"^[._]|[%:]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|
 def restore_files(lines: DataFrame, root: str) -> int:
     """Write every `file_path` below `root` as its lines in `line_no` order, and count the files.
 
-    Spark's writers choose their own file names, so tasks write these files themselves. Spark sorts the
-    lines, spilling if need be, and a task holds only one Arrow batch at a time however long a file is.
+    Lines are shuffled, sorted and written in pieces of bounded length, so a huge file is shared by many
+    tasks. All that is left for a single task is to string the bytes of its pieces together.
     """
+    archive, scratch, pieces_name = Location(lines.sparkSession, root), Scratch(), f"_pieces-{uuid.uuid4().hex}"
     # Arrow knows Hadoop's S3 schemes by their plain name.
-    uri = re.sub("^s3[an]:", "s3:", Location(lines.sparkSession, root).qualified())
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        files = 0
-        for file_path, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-            _write_file(file_system, f"{base}/{stored_path(file_path)}", (text for _, text in chunks))
-            files += 1
-        yield pa.record_batch({"files": [files]})
-
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    written = ordered.select("file_path", "line_text").mapInArrow(write_files, "files bigint")
-    return written.agg(F.zeroifnull(F.sum("files"))).first()[0]
+    uri = re.sub("^s3[an]:", "s3:", archive.qualified())
+    scratch.claim(archive / pieces_name).make_folder()
+    piece = F.concat_ws("#", "file_path", floor_div(F.col("line_no"), LINES_PER_PIECE))
+    written = (
+        lines.withColumn("piece", piece)
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "line_text")
+        .mapInArrow(partial(_write_pieces, f"{uri}/{pieces_name}"), "file_path string, number bigint, at string")
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "at")))["at"].alias("pieces"))
+        .mapInArrow(partial(_join_pieces, uri), "files bigint")
+    )
+    files = written.agg(F.zeroifnull(F.sum("files"))).first()[0]
+    scratch.release(archive / pieces_name)
+    return files
 
 
 def stored_path(file_path: str) -> str:
@@ -51,23 +62,38 @@ def stored_path(file_path: str) -> str:
     return folder + "/" + AWKWARD.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
+def _write_pieces(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each piece under a new name, so that attempts at a task never meet, and say where it is."""
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    for piece, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with file_system.open_output_stream(path) as out:
+            for _, text in chunks:
+                out.writelines([text, b"\n"])
+        file_path, _, number = piece.rpartition("#")
+        yield pa.record_batch({"file_path": [file_path], "number": [int(number)], "at": [path]})
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each batch's lines of one file, joined by line breaks."""
+    """Each batch's lines of one piece, joined by line breaks."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["file_path"])
-        per_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line_text"])
+        runs = pc.run_end_encode(batch["piece"])
+        per_piece = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line_text"])
         line_break = pa.scalar("\n", batch["line_text"].type)
-        for file_path, text in zip(runs.values, pc.binary_join(per_file, line_break), strict=True):
-            yield file_path.as_py(), text.as_buffer()
-
-
-def _write_file(file_system: FileSystem, path: str, chunks: Iterable[pa.Buffer]) -> None:
-    """Write under a hidden name and move into place, so that a lost task leaves no partial file."""
-    folder = path.rpartition("/")[0]
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None) as out:
-        for text in chunks:
-            out.write(text)
-            out.write(b"\n")
-    file_system.move(unfinished, path)
+        for piece, text in zip(runs.values, pc.binary_join(per_piece, line_break), strict=True):
+            yield piece.as_py(), text.as_buffer()
+
+
+def _join_pieces(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each file together beside its pieces and move it into place, so that none is ever seen in part."""
+    file_system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for file in batch.to_pylist():
+            path, joined = f"{root}/{stored_path(file['file_path'])}", f"{file['pieces'][0]}-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(joined) as out:
+                for piece in file["pieces"]:
+                    with file_system.open_input_stream(piece) as source:
+                        shutil.copyfileobj(source, out)
+            file_system.create_dir(path.rpartition("/")[0])
+            file_system.move(joined, path)
+        yield pa.record_batch({"files": [batch.num_rows]})

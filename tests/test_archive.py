@@ -68,8 +68,8 @@ def test_the_previous_hour_is_right_across_the_ends_of_days_months_and_years(run
     assert archive.previous_hour_folder(run_time) == folder
 
 
-def test_restored_files_hold_their_lines_in_order_across_arrow_batches(spark, tmp_path):
-    files = {"2022/12/31/23/long.json": [f"zeile ü {n}" for n in range(25_000)], "2023/01/01/00/b.tmp": ["", "x"]}
+def test_restored_files_hold_their_lines_in_order_across_batches_and_pieces(spark, tmp_path):
+    files = {"2022/12/31/23/long.json": [f"zeile ü {n}" for n in range(210_000)], "2023/01/01/00/b.tmp": ["", "x"]}
     root = tmp_path / "an archive"
     assert restore_files(frame(spark, "archive_lines", file_lines(files)[::-1]), str(root)) == 2
     found = {str(path.relative_to(root)): path.read_text().splitlines() for path in root.rglob("*") if path.is_file()}
