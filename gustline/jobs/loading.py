@@ -67,6 +67,7 @@ def catch_up(spark: SparkSession, root: str, history_path: str) -> DataFrame:
     """Append the archived device hours that the stored history lacks, and return the rows added.
 
     A stored hour is never touched, even if it is stale. New rows get ids above all stored ones.
+    After a short outage, `root` may be the folder of just that month or day.
     """
     history = hourly_table(spark, history_path, TABLES["hourly_history"])
     archived = materialize(hourly_facts(good_messages(read_lines(spark, root))))

@@ -1,7 +1,5 @@
 """Corrections to the sites' pressure offsets that make neighbouring barometers agree."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,13 +80,13 @@ def _links(barometers: DataFrame, radius_m: int, min_common_hours: int, tile_sta
         "place.*",
         "series",
     )
-    compare = partial(_compare_tiles, radius_m, min_common_hours)
     return meetings.groupBy("first_tile", "second_tile").applyInArrow(
-        lambda tiles: compare(tiles), "a bigint, b bigint, difference double"
+        lambda tiles: _compare_tiles(tiles, radius_m, min_common_hours), "a bigint, b bigint, difference double"
     )
 
 
-def _compare_tiles(radius_m: int, min_common_hours: int, tiles: pa.Table) -> pa.Table:
+def _compare_tiles(tiles: pa.Table, radius_m: int, min_common_hours: int) -> pa.Table:
+    """The links between the stations of two tiles, or within one tile if both are the same."""
     first, second = (np.flatnonzero(tiles[name].to_numpy()) for name in ("in_first", "in_second"))
     points = np.column_stack([tiles[axis].to_numpy() for axis in AXES])
     chords = np.linalg.norm(points[first, None] - points[second], axis=2)
