@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import instant_at, local_day_of_hour
+from gustline.functions.clock import instant_at, local_day_of_hour, utc_day_of_hour
 from gustline.operators.history import latest_hours
+from gustline.operators.lookup import narrow_down
 from gustline.operators.periods import extremes, total_rainfall
 from gustline.schemas import HOUR_KEY
 from gustline.sources.folders import Location
@@ -36,11 +37,13 @@ class DailyView:
         an hour to another day. That also makes it harmless to repeat an interrupted refresh.
         """
         applied = self.last_applied()
-        load = history if applied is None else history.where(F.col("row_id") > applied)
-        versions = load if applied is None else _all_versions(history, load)
-        newest, days = versions.agg(F.max("row_id"), F.sort_array(F.collect_set(local_day_of_hour()))).first()
+        is_first = applied is None
+        changed = history if is_first else _all_versions(history, history.where(F.col("row_id") > applied))
+        newest, days = changed.agg(F.max("row_id"), F.sort_array(F.collect_set(local_day_of_hour()))).first()
         if days:
-            self._rewrite(days, history)
+            on_days = _on(days)
+            relevant = history if is_first else _around(history, history.where(on_days))
+            self._rewrite(days, latest_hours(relevant).where(on_days))
         if newest is not None:
             (self._progress / str(newest)).touch()
         return days
@@ -49,15 +52,14 @@ class DailyView:
         """The view's rows."""
         return self.table.read()
 
-    def _rewrite(self, days: list[date], history: DataFrame) -> None:
-        hours = latest_hours(history.where(_during(history.where(_on(days))))).where(_on(days))
+    def _rewrite(self, days: list[date], hours: DataFrame) -> None:
         totals = hours.groupBy("device_id", local_day_of_hour().alias("local_day")).agg(
             F.count("*").alias("hours"), total_rainfall(), *extremes()
         )
         stored = set(self.table.partitions()).intersection(map(str, days))
         with cached(totals):
             self.table.replace_partitions(totals)
-            for emptied in stored and stored.difference(self.table.partitions_of(totals)):
+            for emptied in stored.difference(self.table.partitions_of(totals)):
                 self.table.empty_partition(emptied)
 
 
@@ -66,6 +68,14 @@ def _all_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
     return history.where(_during(rows)).join(rows.select(HOUR_KEY), HOUR_KEY, "semi")
 
 
+def _around(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """A part of the history that holds every load of the hours in `rows`, found without shuffling it.
+
+    The span alone is not enough: the day of an unset clock gathers a few devices' hours from all times.
+    """
+    return narrow_down(history.where(_during(rows)), rows, F.struct("device_id", utc_day_of_hour().alias("day")))
+
+
 def _during(rows: DataFrame) -> Column:
     """The span of UTC hours that `rows` cover, as a filter that lets a scan skip all other times."""
     hour = F.unix_micros("enq_utctime")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -22,6 +22,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
+def narrow_down(rows: DataFrame, like: DataFrame, key: Column) -> DataFrame:
+    """Drop the rows whose `key` no row of `like` has, provided that its keys are few enough to broadcast.
+
+    This is for callers to which further rows are only further work: they get all of them otherwise.
+    """
+    wanted = like.select(key.alias("_wanted")).distinct()
+    return rows.join(F.broadcast(wanted), key == F.col("_wanted"), "semi") if fits_broadcast(wanted) else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough for every executor to hold, going by its length as JSON."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -93,8 +93,7 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def write_archive(messages: DataFrame, root: str, mode: Literal["append", "overwrite"] = "append") -> None:
     """Archive messages under their hour of enqueuing. Overwriting replaces those hours and no others."""
-    by_hour = messages.withColumn("_hour", period_number("enqueued_utc", HOUR)).hint("rebalance", "_hour")
-    writer = _records(by_hour).write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
+    writer = _records(messages).write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
     writer.partitionBy(*FOLDER_LEVELS).mode(mode).json(root)
 
 
@@ -106,7 +105,9 @@ def archive_sink(messages: DataFrame, root: str) -> DataStreamWriter:
 
 def _records(messages: DataFrame) -> DataFrame:
     """The fourteen archived fields of each message, followed by the parts of its folder name."""
-    stamped = messages.withColumn("_enqueued", iso_text(utc_wall("enqueued_utc")))
+    # Rebalancing gives an hour few files however its messages were spread, yet splits a crowded hour.
+    by_hour = messages.withColumn("_hour", period_number("enqueued_utc", HOUR)).hint("rebalance", "_hour")
+    stamped = by_hour.withColumn("_enqueued", iso_text(utc_wall("enqueued_utc")))
     parts = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2)}
     return stamped.select(
         F.col("device_id").alias("deviceId"),

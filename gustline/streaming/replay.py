@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from gustline.sources.folders import Location
+from gustline.sources.folders import Location, Scratch
 from gustline.streaming.job import StreamJob
 
 ROWS_PER_DELIVERY = 2_000_000_000
@@ -50,7 +50,9 @@ def replay_in_order(job: Job, *feeds: Feed, min_deliveries: int = 2) -> Job:
     moves into the job's inboxes, and the job runs from its checkpoint until it has caught up.
     """
     cuts = delivery_cuts(*feeds, at_least=min_deliveries)
-    folders = [Location(job.spark, f"{job.root}/feeds/{number}") for number in range(len(feeds))]
+    scratch = Scratch()
+    copies = scratch.claim(Location(job.spark, job.root) / "feeds")
+    folders = [copies / str(number) for number in range(len(feeds))]
     streams = [_stage(feed, cuts, folder) for feed, folder in zip(feeds, folders, strict=True)]
     for delivery in range(len(cuts) + 1):
         for folder in folders:
@@ -58,6 +60,7 @@ def replay_in_order(job: Job, *feeds: Feed, min_deliveries: int = 2) -> Job:
             if waiting.exists():
                 waiting.move_to(folder / "inbox" / str(delivery))
         job.catch_up(*streams)
+    scratch.release(copies)
     return job
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import HOUR, hour_ending, micros, period_start, shift
 from gustline.functions.numbers import exact_difference
 from gustline.operators.facts import hourly_facts
-from gustline.operators.lookup import fits_broadcast
+from gustline.operators.lookup import narrow_down
 from gustline.operators.messages import open_envelopes
 from gustline.operators.periods import extremes
 from gustline.operators.sites import with_district
@@ -43,12 +43,8 @@ class RevisingJob(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.received.write_batch(batch, batch_id)
-        messages = self.received.read(self.received.partitions_of(batch))
-        changed = batch.select(self.window_key().alias("changed")).distinct()
-        # If too many windows changed to pick them out without a shuffle, their whole periods are revised.
-        if fits_broadcast(changed):
-            messages = messages.join(F.broadcast(changed), self.window_key() == F.col("changed"), "semi")
-        self.revise(messages.distinct())
+        same_periods = self.received.read(self.received.partitions_of(batch))
+        self.revise(narrow_down(same_periods, batch, self.window_key()).distinct())
 
 
 class HourlyFactsUpdater(RevisingJob):
