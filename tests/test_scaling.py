@@ -55,7 +55,7 @@ def test_thousands_of_cuts_still_make_a_small_plan(spark, sliced, monkeypatch, p
     monkeypatch.setattr(timeline, "MIN_PARTITIONS", 8000)
     rows = spark.range(100_000, numPartitions=2).withColumn("key", F.col("id") >= 0)
     order = Timeline.fit(rows, ["key"], ["id"])
-    assert order.cuts.most_per_key > 30_000
+    assert order.cuts.count > 30_000
     counted = order.look_back(order.look_back(rows, before=total(F.lit(1))), summed=total("before"))
-    assert len(plan_of(counted)) < 50_000
+    assert len(plan_of(counted)) < 20_000
     assert counted.where("before != id OR summed * 2 != id * (id - 1)").isEmpty()
