@@ -9,10 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.archive_paths import folder_of
 from gustline.operators.facts import hourly_facts
 from gustline.operators.lines import GOOD, MESSAGE_COLUMNS, check_lines, good_messages
 from gustline.schemas import HOUR_KEY, HOURLY_FACTS, TABLES
-from gustline.sources.archive import folder_of, read_lines, read_previous_hour
+from gustline.sources.archive import read_lines, read_previous_hour
 from gustline.sources.serving import ServingTable, Target, hourly_table, serving_table
 from gustline.workspace import materialize
 

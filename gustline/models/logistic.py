@@ -55,29 +55,37 @@ def _fit_profiled(
     examples: DataFrame, profiles: DataFrame, features: Sequence[str], label: str, depth: int
 ) -> DataFrame:
     """Fit the groups in `profiles`, halving them by hash for as long as they are too many."""
-    spark, group = examples.sparkSession, profiles.columns[0]
     table = profiles.limit(MAX_GROUPS_AT_ONCE + 1).toArrow()
     if table.num_rows > MAX_GROUPS_AT_ONCE:
-        side = F.xxhash64(group, F.lit(depth)) < 0
+        side = F.xxhash64(profiles.columns[0], F.lit(depth)) < 0
         halves = (_fit_profiled(examples, profiles.where(half), features, label, depth + 1) for half in (side, ~side))
         return reduce(DataFrame.unionByName, halves)
-    fits = [_Fit.from_base_rate(profile) for profile in table.to_pylist()]
+    fits = _converged_fits(examples, table, features, label)
+    weights = pa.array([fit.in_own_units() for fit in fits], pa.list_(pa.float64()))
+    losses = pa.array([fit.loss for fit in fits], pa.float64())
+    fitted = table.drop_columns("centre").append_column("weights", weights).append_column("log_loss", losses)
+    return examples.sparkSession.createDataFrame(fitted)
+
+
+def _converged_fits(examples: DataFrame, profiles: pa.Table, features: Sequence[str], label: str) -> list["_Fit"]:
+    """Pass over the examples until the fit of every profile has ended. Those that have drop out."""
+    group = profiles.column_names[0]
+    fits = [_Fit.from_base_rate(profile) for profile in profiles.to_pylist()]
     log_odds, statistics = _newton_statistics(features, label)
     for _ in range(MAX_PASSES):
         unfinished = [number for number, fit in enumerate(fits) if not fit.finished]
         if not unfinished:
-            break
-        trials = table.select([group, "centre"]).take(unfinished).append_column("number", pa.array(unfinished))
-        trials = trials.append_column("weights", pa.array([fits[number].trial for number in unfinished]))
-        scored = examples.join(F.broadcast(spark.createDataFrame(trials)), group).withColumn("log_odds", log_odds)
+            return fits
+        trials = examples.sparkSession.createDataFrame(
+            profiles.select([group, "centre"])
+            .take(unfinished)
+            .append_column("number", pa.array(unfinished))
+            .append_column("weights", pa.array([fits[number].trial for number in unfinished]))
+        )
+        scored = examples.join(F.broadcast(trials), group).withColumn("log_odds", log_odds)
         for outcome in scored.groupBy("number").agg(*statistics).collect():
             fits[outcome.number].advance(outcome)
-    else:
-        raise ArithmeticError(f"some models did not converge within {MAX_PASSES} passes")
-    weights = pa.array([fit.in_own_units() for fit in fits], pa.list_(pa.float64()))
-    losses = pa.array([fit.loss for fit in fits], pa.float64())
-    fitted = table.drop_columns("centre").append_column("weights", weights).append_column("log_loss", losses)
-    return spark.createDataFrame(fitted)
+    raise ArithmeticError(f"some models did not converge within {MAX_PASSES} passes")
 
 
 def _newton_statistics(features: Sequence[str], label: str) -> tuple[Column, list[Column]]:

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import utc_hour_text
+from gustline.functions.archive_paths import folder_for, folder_of
 from gustline.functions.columns import computed_once
 from gustline.operators.lines import BLANK, GOOD, KNOWN_FIELDS, check_lines, parse_object
-from gustline.sources.archive import folder_of
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -20,14 +19,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.when(good, F.unhex(F.sha2("line_text", 256))).alias("digest"),
     )
     texts = checked.groupBy(checked.columns).agg(F.count("*").alias("copies"))
-    own_folder = F.translate(utc_hour_text("enqueued_utc"), "-", "/")
     return texts.groupBy("file_path").agg(
         F.sum("copies").alias("line_count"),
         _lines_where(F.col("outcome") == BLANK).alias("blank_lines"),
         _lines_where(good).alias("good_lines"),
         _lines_where(~F.col("outcome").isin(GOOD, BLANK)).alias("bad_lines"),
         (_lines_where(good) - F.count_if(good)).alias("repeated_lines"),
-        _lines_where(own_folder != folder_of()).alias("misfiled_lines"),
+        _lines_where(folder_for("enqueued_utc") != folder_of()).alias("misfiled_lines"),
         F.count_distinct("device_id").alias("devices"),
         F.min("enqueued_utc").alias("first_enqueued"),
         F.max("enqueued_utc").alias("last_enqueued"),

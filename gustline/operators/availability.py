@@ -19,10 +19,9 @@ def client_runs(messages: DataFrame) -> DataFrame:
 
     A restart is a fall to less than half of the previous number; smaller steps back are mere disorder.
     """
-    counted = messages.select(
-        "hub_seq", "device_id", parse_local_time().alias("sent_at"), message_number("message_id").alias("number")
-    ).where(F.col("number").isNotNull() & (F.year("sent_at") >= FIRST_YEAR_OF_A_SET_CLOCK))
-    numbered = Timeline.fit(counted, ["device_id"], ["sent_at", "number", "hub_seq"]).number_runs(
+    parsed = messages.withColumns({"sent_at": parse_local_time(), "number": message_number("message_id")})
+    counted = parsed.where(F.col("number").isNotNull() & (F.year("sent_at") >= FIRST_YEAR_OF_A_SET_CLOCK))
+    numbered = Timeline.fit(parsed, ["device_id"], ["sent_at", "number", "hub_seq"]).number_runs(
         delivered_once(counted, "sent_at", "number"),
         "run_no",
         "number",

@@ -6,12 +6,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.archive_paths import folder_of
 from gustline.functions.clock import hour_ending, local_hour_ending, parse_local_time, utc_wall
 from gustline.functions.columns import ColumnOrName
 from gustline.functions.message_ids import message_sequence, sequence_number
 from gustline.functions.numbers import exact_difference, exact_mean
 from gustline.schemas import FACT_FIELDS
-from gustline.sources.archive import folder_of
 from gustline.workspace import materialize
 
 

@@ -30,7 +30,8 @@ def nearest_stations(stations: DataFrame, count: int = 5, radius_m: int = 50_000
     The result is exact, yet a dense town is never paired with itself: stations on one spot search
     together, and each spot searches only as far as it is sure to find enough stations.
     """
-    places = station_places(stations)
+    # Places serve as join keys, and sines may differ in their last bit between machines.
+    places = materialize(station_places(stations))
     # A station will find itself, so everything keeps one more than is asked for.
     shortlists = materialize(_nearest_to_spots(_spots(places, count + 1), count + 1, radius_m))
     others = F.filter("shortlist", lambda near: near["neighbour_id"] != F.col("device_id"))
@@ -53,6 +54,7 @@ def with_neighbour_values(hours: DataFrame, neighbours: DataFrame, *figures: str
     by_hour = F.map_from_arrays("hours.enq_utctime", measured)
     offered = days.select(F.col("device_id").alias("neighbour_id"), "day", by_hour.alias("offer"))
     lists = neighbours.groupBy("device_id").agg(F.collect_list("neighbour_id").alias("neighbour_ids"))
+    # Left to itself, Spark may broadcast the days and leave all the work to the few tasks that hold the lists.
     gathered = (
         days.join(lists.hint("shuffle_hash"), "device_id")
         .select("device_id", "day", F.explode("neighbour_ids").alias("neighbour_id"))

@@ -48,7 +48,7 @@ def pressure_tendency(
         return twice.withColumn("at", shift("enqueued_utc", delay))
 
     measured = messages.where(F.col("abs_pres").isNotNull())
-    timeline = Timeline.fit(with_baselines(measured), ["device_id"], ["at", "is_current", "hub_seq"])
+    timeline = Timeline.fit(with_baselines(messages), ["device_id"], ["at", "is_current", "hub_seq"])
     paired = timeline.look_back(
         with_baselines(delivered_once(measured, "enqueued_utc", "abs_pres")),
         earlier=nearest(F.when(~F.col("is_current"), F.struct("at", "hub_seq", "abs_pres"))),

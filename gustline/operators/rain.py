@@ -75,7 +75,7 @@ def reset_aware_rainfall(readings: DataFrame) -> DataFrame:
     Unlike the spread, this keeps the rain that fell between two hours' readings and ignores resets.
     """
     gauged = readings.where(is_usable() & F.col("rain").isNotNull())
-    timeline = Timeline.fit(gauged, ["device_id"], ["idx", "reading_id"])
+    timeline = Timeline.fit(readings, ["device_id"], ["idx", "reading_id"])
     return (
         timeline.look_back(gauged, previous=nearest("rain"))
         .groupBy("device_id", hour_ending("idx").alias("hour_end"))

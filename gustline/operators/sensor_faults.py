@@ -42,7 +42,7 @@ def stuck_sensor_runs(
 ) -> DataFrame:
     """Runs in which an outdoor thermometer showed exactly one value for suspiciously long."""
     measured = _with_temperature(readings)
-    numbered = Timeline.fit(measured, ["device_id"], POLL_ORDER).number_runs(
+    numbered = Timeline.fit(readings, ["device_id"], POLL_ORDER).number_runs(
         measured, "run", "temp_out", lambda previous: ~previous.eqNullSafe(F.col("temp_out"))
     )
     runs = numbered.groupBy("device_id", "run").agg(
@@ -67,7 +67,7 @@ def temperature_spikes(
         F.min("reading_id").alias("reading_id"), F.min_by("temp_out", "reading_id").alias("temp_out")
     )
     neighbour = nearest(F.struct("idx", "temp_out"))
-    flanked = Timeline.fit(measured, ["device_id"], ["idx"]).look_around(
+    flanked = Timeline.fit(readings, ["device_id"], ["idx"]).look_around(
         instants, back={"before": neighbour}, ahead={"after": neighbour}
     )
     rises = [(hundredths("temp_out") - hundredths(f"{side}.temp_out")) / 100 for side in ("before", "after")]

@@ -23,7 +23,7 @@ def heat_alert_episodes(messages: DataFrame, max_gap: timedelta = timedelta(minu
         recent = F.col("enqueued_utc") <= shift(previous["enqueued_utc"], micros(max_gap))
         return F.col("alert") & ~(previous["alert"] & recent).eqNullSafe(True)
 
-    numbered = Timeline.fit(flagged, ["device_id"], ["enqueued_utc", "hub_seq"]).number_runs(
+    numbered = Timeline.fit(messages, ["device_id"], ["enqueued_utc", "hub_seq"]).number_runs(
         delivered_once(flagged, "enqueued_utc", "alert", "temp_out"),
         "episode_no",
         F.struct("enqueued_utc", "alert"),

@@ -10,7 +10,7 @@ who does the work: results are those of the plain window.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import ColumnOrName, as_column, computed_once
@@ -81,14 +81,12 @@ class Timeline:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Choose where to cut the busy keys, from a count and a small sample of the key columns.
 
-        Any rows that are spread like the ones to be scanned will do, so pass the cheapest form of them.
-        However large the input, there are about `MAX_SLICES` cuts at most.
+        Any rows that are spread like the ones to be scanned will do, so pass the cheapest form of them:
+        an unfiltered table is counted from its footers alone. However large the input, there are about
+        `MAX_SLICES` cuts at most.
         """
         spark, row_count = rows.sparkSession, rows.count()
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_PARTITIONS)
-        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(row_count // slices, least_rows)
+        slice_rows = _rows_per_slice(spark, row_count)
         if row_count <= SLICES_PER_PARTITION * slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
@@ -170,6 +168,14 @@ class Timeline:
         return materialize(carried.where(F.col("_slices") > 1).drop("_slices"))
 
 
+def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
+    """The size that makes a few slices fill one of the session's shuffle partitions."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), MIN_PARTITIONS)
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return max(row_count // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+
+
 @dataclass(frozen=True)
 class _Look:
     """A fold with its direction and the name of its column."""

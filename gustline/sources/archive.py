@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from gustline.functions.archive_paths import FOLDER_LEVELS, folder_of
 from gustline.functions.clock import HOUR, iso_text, parse_utc_time, period_number, utc_wall
-from gustline.functions.columns import ColumnOrName
 from gustline.schemas import ARCHIVE_RECORD, ARCHIVED_MESSAGE, MESSAGE_FIELDS
 from gustline.sources.folders import Location
 from gustline.sources.tables import empty_table
 
 FINISHED_SUFFIX = ".json"
-FOLDER_LEVELS = ("year", "month", "day", "hour")
 LINES = "file_path string, line_text string"
 MAX_FILES_PER_BATCH = 20_000
 
@@ -33,11 +32,6 @@ def previous_hour_folder(run_time: datetime) -> str:
     return f"{in_utc - timedelta(hours=1):%Y/%m/%d/%H}"
 
 
-def folder_of(file_path: ColumnOrName = "file_path") -> Column:
-    """The YYYY/MM/DD/HH part of an archive path."""
-    return F.substring_index(file_path, "/", len(FOLDER_LEVELS))
-
-
 def finished_files(lines: DataFrame) -> DataFrame:
     """Leave out the scraps that interrupted uploads leave beside the finished files."""
     return lines.where(F.col("file_path").endswith(FINISHED_SUFFIX))

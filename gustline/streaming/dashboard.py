@@ -10,7 +10,7 @@ from gustline.functions.clock import HOUR, instant_at, micros, shift
 from gustline.operators.dashboard import CHART_SERIES, HUB_ORDER, latest_conditions, latest_message, live_series
 from gustline.operators.facts import rainfall
 from gustline.schemas import TABLES
-from gustline.streaming.job import MicroBatchJob, Snapshots, StreamJob
+from gustline.streaming.job import MicroBatchJob, Period, Snapshots, StreamJob
 
 _CONDITIONS = """
     device_id string, enqueued_utc timestamp, hub_seq bigint,
@@ -23,8 +23,8 @@ class LatestConditions(StreamJob):
     Its state is one row per device, and is aggregated before the shuffle, so Spark's state store suits it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         self.conditions = self.device_table("conditions", _CONDITIONS)
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -46,8 +46,8 @@ class LiveTiles(MicroBatchJob):
     the last hour. That is a single row for a device in dry weather, however much it sends.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         self.last_hour = Snapshots(spark, f"{root}/last_hour", f"{_CONDITIONS}, rain_total double")
         self.tiles = self.device_table("tiles", f"{_CONDITIONS}, rain_last_hour decimal(10,1)")
 
@@ -73,8 +73,10 @@ class LiveTiles(MicroBatchJob):
 class LiveCharts(StreamJob):
     """Append the charted measures as they arrive, and serve those of the last `length` of time."""
 
-    def __init__(self, spark: SparkSession, root: str, length: timedelta = timedelta(hours=24), **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(
+        self, spark: SparkSession, root: str, length: timedelta = timedelta(hours=24), partition_by: Period = "day"
+    ) -> None:
+        super().__init__(spark, root, partition_by)
         self.length = length
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:

@@ -1,34 +1,25 @@
 """Taking messages in: checking archive files as they land, and removing repeats from the hub's stream."""
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import parse_local_time, parse_utc_time, wall_micros
+from gustline.functions.archive_paths import folder_hour
+from gustline.functions.clock import instant_at, parse_local_time, wall_micros
 from gustline.operators.dashboard import HUB_ORDER
 from gustline.operators.lines import BLANK, GOOD, check_lines
 from gustline.schemas import ARCHIVED_MESSAGE, TABLES
-from gustline.sources.archive import folder_of
-from gustline.sources.parquet_table import ParquetTable
-from gustline.streaming.job import MicroBatchJob
+from gustline.streaming.job import MicroBatchJob, Period
 from gustline.workspace import cached
 
 
 class ArchiveIngest(MicroBatchJob):
     """Append the good lines of a `stream_lines` stream to a typed table, and quarantine the others."""
 
-    @cached_property
-    def messages(self) -> ParquetTable:
-        """The good lines."""
-        return self.table("messages", f"file_path string, {ARCHIVED_MESSAGE}", "enqueued_utc")
-
-    @cached_property
-    def quarantine(self) -> ParquetTable:
-        """The other lines with their reason, under the hour of their folder."""
-        folder_hour = F.regexp_replace(folder_of(), "(.+)/(.+)/(.+)/(.+)", "$1-$2-$3T$4:00:00Z")
-        schema = "file_path string, outcome string, raw_line string"
-        return self.table("quarantine", schema, _or_epoch(parse_utc_time(folder_hour)))
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
+        self.messages = self.table("messages", f"file_path string, {ARCHIVED_MESSAGE}", "enqueued_utc")
+        rejected = "file_path string, outcome string, raw_line string"
+        self.quarantine = self.table("quarantine", rejected, _or_epoch(folder_hour()))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_good = F.col("outcome") == GOOD
@@ -51,12 +42,11 @@ class MessageDeduplicator(MicroBatchJob):
     time, so a micro-batch looks for earlier copies only in the periods that its own messages name.
     """
 
-    @cached_property
-    def clean(self) -> ParquetTable:
-        """The first copies, whole."""
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         claimed = _or_epoch(F.timestamp_micros(wall_micros(parse_local_time())))
         shared_by_copies = F.when(_is_identified(), claimed).otherwise(F.col("enqueued_utc"))
-        return self.table("clean", TABLES["hub_messages"], shared_by_copies)
+        self.clean = self.table("clean", TABLES["hub_messages"], shared_by_copies)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         number = F.when(~_is_identified(), F.col("hub_seq")).alias("number")
@@ -80,4 +70,4 @@ def _is_identified() -> Column:
 
 
 def _or_epoch(instant: Column) -> Column:
-    return F.coalesce(instant, F.timestamp_micros(F.lit(0)))
+    return F.coalesce(instant, instant_at(0))

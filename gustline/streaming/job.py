@@ -13,6 +13,7 @@ from gustline.sources.folders import Location, Scratch
 from gustline.sources.parquet_table import ParquetTable
 from gustline.sources.tables import empty_table
 
+Period = Literal["day", "hour"]
 DEVICE_BUCKETS = 8
 _PERIODS = {"day": utc_day, "hour": utc_hour_text}
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
     so choose 'hour' for frequent triggers and 'day' for replaying history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Literal["day", "hour"] = "day") -> None:
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
         self.spark = spark
         self.root = root
         self.period_of = _PERIODS[partition_by]

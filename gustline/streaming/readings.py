@@ -20,7 +20,7 @@ from gustline.operators.rain import counter_step
 from gustline.operators.switch import EVENT_ORDER, switch_events, with_switch_state
 from gustline.operators.timeline import Timeline, highest, nearest, total
 from gustline.schemas import TABLES
-from gustline.streaming.job import MicroBatchJob, Snapshots
+from gustline.streaming.job import MicroBatchJob, Period, Snapshots
 from gustline.workspace import cached
 
 
@@ -30,8 +30,8 @@ class SequenceJob(MicroBatchJob):
     order: Sequence[str]
     state_schema: str
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         self.state = Snapshots(spark, f"{root}/state", f"device_id string, {self.state_schema}")
 
     @abstractmethod
@@ -67,8 +67,8 @@ class ReadingPublisher(SequenceJob):
     order = EVENT_ORDER
     state_schema = "stops boolean, sent bigint"
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         schema = "reading_id bigint, device_id string, idx timestamp, message_id string, temperature_alert string"
         self.outbox = self.table("outbox", schema, "idx")
 
@@ -99,8 +99,8 @@ class HeatAlerts(SequenceJob):
     order = ["reading_id"]
     state_schema = "idx timestamp, hot boolean, raised bigint"
 
-    def __init__(self, spark: SparkSession, root: str, limit: float = HEAT_LIMIT, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, limit: float = HEAT_LIMIT, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         self.limit = limit
         schema = """
             reading_id bigint, device_id string, idx timestamp, temp_out double, transition string, alert_no bigint"""
@@ -145,8 +145,8 @@ class RainToday(SequenceJob):
     order = ["idx", "reading_id"]
     state_schema = "rain double, local_day date, step bigint"
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         schema = """
             reading_id bigint, device_id string, local_day date, rain_step decimal(10,1), rain_today decimal(18,1)"""
         self.totals = self.table("totals", schema, utc_midnight("local_day"))
@@ -183,8 +183,10 @@ class LateReadingRouter(SequenceJob):
     order = ["reading_id"]
     state_schema = "idx timestamp"
 
-    def __init__(self, spark: SparkSession, root: str, limit: timedelta = timedelta(minutes=10), **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(
+        self, spark: SparkSession, root: str, limit: timedelta = timedelta(minutes=10), partition_by: Period = "day"
+    ) -> None:
+        super().__init__(spark, root, partition_by)
         self.limit = micros(limit)
         self.timely = self.table("timely", TABLES["station_readings"], "idx")
         self.late = self.table("late", f"{TABLES['station_readings']}, lateness_us bigint", "idx")

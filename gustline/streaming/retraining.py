@@ -11,7 +11,7 @@ from gustline.models.rain import MIN_OF_EACH_KIND, MODEL, RainModel, rain_exampl
 from gustline.operators.validation import without_impossible_air
 from gustline.schemas import FACT_FIELDS, HOUR_KEY
 from gustline.sources.tables import single_row
-from gustline.streaming.job import MicroBatchJob
+from gustline.streaming.job import MicroBatchJob, Period
 from gustline.streaming.routing import SCORED_MESSAGES
 from gustline.streaming.windows import HourlyFactsUpdater
 from gustline.workspace import materialize
@@ -46,13 +46,13 @@ class SelfTrainingRainScorer(MicroBatchJob):
         model_path: str,
         stored_hours: DataFrame,
         schedule: Schedule = Schedule(),
-        **options,
+        partition_by: Period = "day",
     ) -> None:
-        super().__init__(spark, root, **options)
+        super().__init__(spark, root, partition_by)
         self.first_model = RainModel.load(spark, model_path)
         self.stored_hours = stored_hours
         self.schedule = schedule
-        self.facts = HourlyFactsUpdater(spark, root, **options)
+        self.facts = HourlyFactsUpdater(spark, root, partition_by)
         self.scores = self.table("rain_scores", f"{SCORED_MESSAGES}, model_version bigint", "enqueued_utc")
         self.trials = self.table("trials", TRIALS, "tried_at")
 

@@ -10,7 +10,7 @@ from gustline.models.rain import RainModel, rain_probability
 from gustline.operators.messages import open_envelopes
 from gustline.schemas import TABLES
 from gustline.sources.archive import archive_sink, read_messages
-from gustline.streaming.job import StreamJob
+from gustline.streaming.job import Period, StreamJob
 
 SCORING_FEED = ["hub_seq", "device_id", "enqueued_utc", "temp_out", "hum_out", "abs_pres"]
 HOT_FEED = [*SCORING_FEED, "wind_avg", "wind_gust", "rain_total"]
@@ -56,8 +56,8 @@ class MessageArchiver(StreamJob):
 class RainScorer(StreamJob):
     """Append every message to the rain probability table, scored by the model saved at `model_path`."""
 
-    def __init__(self, spark: SparkSession, root: str, model_path: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, model_path: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         self.model_path = model_path
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:

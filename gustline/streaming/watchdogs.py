@@ -13,7 +13,7 @@ from gustline.functions.numbers import floor_div
 from gustline.operators.publishing import valid_readings
 from gustline.operators.switch import EVENT_ORDER, START, event_timeline, switch_events
 from gustline.operators.timeline import nearest
-from gustline.streaming.job import MicroBatchJob, Snapshots
+from gustline.streaming.job import MicroBatchJob, Period, Snapshots
 from gustline.workspace import cached
 
 
@@ -23,8 +23,10 @@ class SilenceAlarms(MicroBatchJob):
     Takes messages in order of `enqueued_utc`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, limit: timedelta = timedelta(minutes=30), **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(
+        self, spark: SparkSession, root: str, limit: timedelta = timedelta(minutes=30), partition_by: Period = "day"
+    ) -> None:
+        super().__init__(spark, root, partition_by)
         self.limit = micros(limit)
         heard = "device_id string, last_heard timestamp"
         self.last_heard = Snapshots(spark, f"{root}/last_heard", heard)
@@ -64,9 +66,9 @@ class CommandResponses(MicroBatchJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, patience: timedelta = timedelta(minutes=20), **options
+        self, spark: SparkSession, root: str, patience: timedelta = timedelta(minutes=20), partition_by: Period = "day"
     ) -> None:
-        super().__init__(spark, root, **options)
+        super().__init__(spark, root, partition_by)
         self.patience = micros(patience)
         events = "device_id string, idx timestamp, is_reading boolean, event_id bigint"
         self.waiting = Snapshots(spark, f"{root}/waiting", events)

@@ -19,14 +19,14 @@ from gustline.operators.periods import extremes
 from gustline.operators.sites import with_district
 from gustline.schemas import HOUR_KEY, HOURLY_FACTS
 from gustline.sources.tables import column_names
-from gustline.streaming.job import MicroBatchJob
+from gustline.streaming.job import MicroBatchJob, Period
 
 
 class RevisingJob(MicroBatchJob):
     """A job that counts each message once, and so recomputes a window from all of its messages."""
 
-    def __init__(self, spark: SparkSession, root: str, measures: str, **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, measures: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
         schema = f"hub_seq bigint, device_id string, enqueued_utc timestamp, {measures}"
         self.received = self.table("received", schema, "enqueued_utc")
 
@@ -50,11 +50,11 @@ class RevisingJob(MicroBatchJob):
 class HourlyFactsUpdater(RevisingJob):
     """Keep the hourly facts current straight from the stream, the unfinished hour included."""
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
         measures = """
             rec_time string, temp_out double, hum_out bigint, abs_pres double,
             wind_gust double, wind_avg double, rain_total double"""
-        super().__init__(spark, root, measures, **options)
+        super().__init__(spark, root, measures, partition_by)
         self.hours = self.table("hourly_facts", f"{HOURLY_FACTS}, messages bigint", shift("enq_utctime", -HOUR))
 
     def window_key(self) -> Column:
@@ -71,8 +71,8 @@ class HourlyFactsUpdater(RevisingJob):
 class DistrictConditions(RevisingJob):
     """Keep each district's conditions per quarter of an hour, with the devices reporting and alerting."""
 
-    def __init__(self, spark: SparkSession, root: str, stations: DataFrame, **options) -> None:
-        super().__init__(spark, root, "temp_out double, wind_gust double, temperature_alert string", **options)
+    def __init__(self, spark: SparkSession, root: str, stations: DataFrame, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, "temp_out double, wind_gust double, temperature_alert string", partition_by)
         self.stations = stations
         schema = """
             district string, window_start timestamp, messages bigint, devices bigint, alerting_devices bigint,
@@ -110,8 +110,10 @@ class SlidingRain(MicroBatchJob):
     Only extremes are stored. They can absorb a message any number of times, so none is remembered.
     """
 
-    def __init__(self, spark: SparkSession, root: str, slide: timedelta = timedelta(minutes=10), **options) -> None:
-        super().__init__(spark, root, **options)
+    def __init__(
+        self, spark: SparkSession, root: str, slide: timedelta = timedelta(minutes=10), partition_by: Period = "day"
+    ) -> None:
+        super().__init__(spark, root, partition_by)
         if HOUR % micros(slide):
             raise ValueError("the slide must divide one hour")
         self.slide = micros(slide)
