@@ -37,24 +37,18 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     A file's lines come in few shapes, so shapes are counted first and only then taken apart.
     """
-    parsed = lines.withColumn("typed", computed_once(parse_object("map<string, variant>")))
-    kinds = parsed.where(F.col("typed").isNotNull()).select(
-        "file_path",
-        "line_text",
-        F.map_keys("typed").alias("names"),
-        F.transform(F.map_values("typed"), F.schema_of_variant).alias("kinds"),
-    )
-    # A whole number too long for 64 bits looks just like the same number written with '.0'.
-    has_long_number = F.array_join("kinds", " ").rlike(r"DECIMAL\((19|[23]\d),0\)|DOUBLE")
-    spellings = F.map_values(F.from_json("line_text", "map<string, string>"))
-    digits_only = F.when(has_long_number, F.transform(spellings, lambda text: text.rlike(r"^-?\d+$")))
-    shapes = kinds.groupBy("file_path", "names", "kinds", digits_only.alias("digits_only")).agg(
-        F.count("*").alias("lines")
+    parsed = lines.withColumn("fields", computed_once(parse_object("map<string, string>")))
+    # Spark spells out every value as text. A space after each quote marks the values that were text before.
+    marked = F.from_json(F.replace("line_text", F.lit('"'), F.lit('" ')), "map<string, string>")
+    shapes = (
+        parsed.where(F.col("fields").isNotNull())
+        .select("file_path", F.map_keys("fields").alias("names"), F.map_values(marked).alias("spellings"))
+        .groupBy("file_path", "names", F.transform("spellings", _json_type).alias("types"))
+        .agg(F.count("*").alias("lines"))
     )
     last_mention = F.size("names") - F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
     fields = shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
-    json_type = _json_type(F.get("kinds", last_mention), F.get("digits_only", last_mention))
-    profile = fields.groupBy("field_name", json_type.alias("json_type")).agg(
+    profile = fields.groupBy("field_name", F.get("types", last_mention).alias("json_type")).agg(
         F.sum("lines").alias("line_count"),
         F.count_distinct("file_path").alias("file_count"),
         F.min("file_path").alias("first_file"),
@@ -67,11 +61,14 @@ def _lines_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
 
-def _json_type(kind: Column, digits_only: Column) -> Column:
-    """JSON's name for the Spark type of a value."""
+def _json_type(spelling: Column) -> Column:
+    """JSON's name for the type of a spelled-out value."""
     return (
-        F.when(kind == "VOID", "null")
-        .when(kind.rlike("^(STRING|BOOLEAN|ARRAY|OBJECT)"), F.lower(F.substring_index(kind, "<", 1)))
-        .when((kind == "BIGINT") | digits_only, "integer")
+        F.when(spelling.isNull(), "null")
+        .when(spelling.startswith(" "), "string")
+        .when(spelling.startswith("{"), "object")
+        .when(spelling.startswith("["), "array")
+        .when(spelling.isin("true", "false"), "boolean")
+        .when(spelling.rlike(r"^-?\d+$"), "integer")
         .otherwise("number")
     )

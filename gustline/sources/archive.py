@@ -39,8 +39,6 @@ def finished_files(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the finished files below `root`, in one scan."""
-    if not Location(spark, root).exists():
-        return empty_table(spark, LINES)
     return _with_paths(_below(spark.read).text(root))
 
 
@@ -48,14 +46,13 @@ def stream_lines(
     spark: SparkSession, root: str, finished_only: bool = True, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files in any folder below `root` as they land, each file within one micro-batch."""
-    Location(spark, root).make_folder()
     # By default Spark overlooks a file that is a week older than the newest, as a restored one may be.
     reader = _below(spark.readStream, finished_only).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
     return _with_paths(reader.text(root))
 
 
 def read_previous_hour(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
-    """The lines of the finished files of the last completed hour. No other folder is listed."""
+    """The lines of the finished files of the last completed hour, if it has any. No other folder is listed."""
     folder = previous_hour_folder(run_time)
     levels = dict(zip(FOLDER_LEVELS, folder.split("/"), strict=True))
     archive = Location(spark, root)
@@ -64,8 +61,11 @@ def read_previous_hour(spark: SparkSession, root: str, run_time: datetime) -> Da
         wanted = " AND ".join(f"int({level}) = {int(value)}" for level, value in levels.items())
         text = spark.read.text(root)
         return _with_paths(text.where(wanted)) if "hour" in text.columns else empty_table(spark, LINES)
-    labelled = archive / "/".join(f"{level}={value}" for level, value in levels.items())
-    return read_lines(spark, labelled.path if labelled.exists() else (archive / folder).path)
+    labelled = "/".join(f"{level}={value}" for level, value in levels.items())
+    for candidate in (archive / labelled, archive / folder):
+        if candidate.exists():
+            return read_lines(spark, candidate.path)
+    return empty_table(spark, LINES)
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

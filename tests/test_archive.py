@@ -56,6 +56,13 @@ def test_the_profile_tells_numbers_apart_by_spelling_and_counts_a_repeated_name_
     ]
 
 
+def test_the_profile_is_not_misled_by_text_that_looks_like_json_or_by_nested_repeats(spark):
+    lines = [r'{"say \"x\"": "17", "b": "{}", "c": {"k": 1, "k": 2}, "": "", "d": "\\", "e": 1e999}']
+    profile = profile_fields(frame(spark, "archive_lines", file_lines({"2022/12/31/23/a.json": lines})))
+    texts = dict.fromkeys(['say "x"', "b", "", "d"], "string")
+    assert dict(values(profile, "field_name", "json_type")) == texts | {"c": "object", "e": "number"}
+
+
 @pytest.mark.parametrize(
     ("run_time", "folder"),
     [

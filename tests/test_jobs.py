@@ -6,7 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from gustline.jobs import cold_path, compaction, loading, merging
@@ -97,6 +97,14 @@ def test_a_backfill_that_dies_after_a_write_resumes_without_its_finished_files(s
     assert len(loaded) == len(set(loaded)) == 6
 
 
+def test_a_mistyped_archive_root_is_an_error_and_not_an_empty_load(spark, tmp_path):
+    nowhere, output = str(tmp_path / "nowhere"), str(tmp_path / "output")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Backfill(spark, str(tmp_path / "progress"), output).load(nowhere)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        compaction.compact_archive(spark, nowhere, output)
+
+
 def test_catching_up_leaves_stored_hours_alone_and_adds_nothing_the_second_time(spark, root, tmp_path):
     history = hourly_table(spark, str(tmp_path / "history"), TABLES["hourly_history"])
     history.append(frame(spark, "hourly_history", [hour("7.7", enq_utctime=MIDNIGHT)]))

@@ -17,6 +17,7 @@ from gustline.plans import inputs, learning, streams
 from gustline.plans.sql_parts import STORED_HOURS
 from gustline.streaming.replay import Feed, replay_in_order
 from gustline.streaming.retraining import SelfTrainingRainScorer
+from gustline.workspace import materialize
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, frame, hour, hours_frame, message, messages_frame, records, station, values
 
@@ -75,7 +76,7 @@ def test_groups_that_are_separable_constant_or_wild_all_converge_even_if_too_man
     }
     rows = [(name, *example) for name, examples in groups.items() for example in examples]
     monkeypatch.setattr(logistic, "MAX_GROUPS_AT_ONCE", 3)
-    examples = spark.createDataFrame(pd.DataFrame(rows, columns=["name", "x", "wet"])).checkpoint()
+    examples = materialize(spark.createDataFrame(pd.DataFrame(rows, columns=["name", "x", "wet"])))
     fitted = {row["name"]: row for row in records(logistic.fit_per_group(examples, "name", ["x"], "wet"))}
     assert fitted.keys() == groups.keys() - {"one-sided"}
     assert fitted["separable"]["log_loss"] < 1e-5
