@@ -28,6 +28,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names directly inside this folder that match a glob pattern, sorted."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, matches))
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         file_system, path = self._resolve()
@@ -39,8 +47,13 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def absolute(self) -> str:
+        """The absolute path with its scheme, unescaped as Spark's readers and tables take it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def qualified(self) -> str:
-        """The absolute path with its scheme, which means the same on every machine."""
+        """The absolute path as a URI, which means the same on every machine."""
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
