@@ -24,16 +24,21 @@ WINDOW_BYTES = 1024
 # A few bytes prove little, so every text is judged as if this much typical text were added to it.
 PRIOR_BYTES = 128
 
+FOLDS = 3
+
+# The spread of the normal prior on the slope: at this slope, saving 1% more bytes adds 2 to the log odds.
+SLOPE_PRIOR = 200
+
 
 @dataclass(frozen=True)
 class Training:
     """Bounds on the labelled sample: per label, at most `max_rows` whole texts of `max_bytes` together.
 
-    The sample is drawn by a seeded hash of the ids. Half of it builds the dictionaries, and half calibrates.
+    The sample is drawn by a seeded hash of the ids. It builds the dictionaries, and calibrates by cross-validation.
     """
 
-    max_rows: int = 3000
-    max_bytes: int = 16 * 2**20
+    max_rows: int = 2000
+    max_bytes: int = 8 * 2**20
     dictionary_bytes: int = 110 * 2**10
     seed: int = 0
 
@@ -66,14 +71,21 @@ class QualityClassifier:
             return cls((b"", b""), 0.0, 0.0, float(np.log((counts[1] + 1) / (counts[0] + 1))))
 
         line_counts = Counter(line for text in bad + good for line in set(text.split(b"\n")))
-        dictionaries = tuple(_dictionary(texts[::2], line_counts, training.dictionary_bytes) for texts in (bad, good))
-        unseen = pa.array(bad[1::2] + good[1::2], pa.binary())
-        label = np.repeat([0, 1], [len(bad) // 2, len(good) // 2])
+
+        def trained(without_fold: int | None = None) -> tuple[bytes, bytes]:
+            kept = ([text for at, text in enumerate(texts) if at % FOLDS != without_fold] for texts in (bad, good))
+            return tuple(_dictionary(texts, line_counts, training.dictionary_bytes) for texts in kept)
+
+        # Each text calibrates with dictionaries that have not seen it.
+        texts, label = pa.array(bad + good, pa.binary()), np.repeat([0, 1], [len(bad), len(good)])
+        folds, saved = np.r_[: len(bad), : len(good)] % FOLDS, np.zeros(len(texts))
+        for fold in range(FOLDS):
+            saved[folds == fold] = _bytes_saved(texts.filter(folds == fold), trained(without_fold=fold))
         # The sample may hold as many bad texts as good ones; weights restore the shares of all labels.
         weights = (np.array([counts[0], counts[1]]) / np.bincount(label) / counts.total())[label]
-        saved, lengths = _bytes_saved(unseen, dictionaries), lengths_of(unseen)
+        lengths = lengths_of(texts)
         typical = float(np.quantile(saved / np.maximum(lengths, 1), 0.5, weights=weights, method="inverted_cdf"))
-        return cls(dictionaries, typical, *_platt_scaling(_saving(saved, lengths, typical), label, weights))
+        return cls(trained(), typical, *_logistic_fit(_saving(saved, lengths, typical), label, weights))
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is of good quality."""
@@ -116,9 +128,11 @@ def _dictionary(texts: list[bytes], line_counts: Counter, size: int) -> bytes:
     own = (b"\n".join(line for line in text.split(b"\n") if line_counts[line] == 1) for text in texts)
     spread = (windows[:: 1 + len(windows) // 4] for windows in map(_windows, own))
     samples = [window for layer in zip_longest(*spread) for window in layer if window]
-    if sum(map(len, samples)) <= size:
-        return b"".join(samples)
-    return zstandard.train_dictionary(size, samples, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
+    try:
+        return zstandard.train_dictionary(size, samples, k=200, d=8, split_point=1, level=COMPRESSION_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little to train on, and the samples themselves have to do.
+        return b"".join(samples)[:size]
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -141,20 +155,19 @@ def _saving(saved: np.ndarray, lengths: np.ndarray, typical: float) -> np.ndarra
     return (saved + typical * PRIOR_BYTES) / (lengths + float(PRIOR_BYTES))
 
 
-def _platt_scaling(saving: np.ndarray, label: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Fit slope and intercept by Newton's method. Softened labels keep them finite when the classes separate."""
-    bad, good = np.bincount(label)
-    target = np.where(label == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+def _logistic_fit(saving: np.ndarray, label: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Fit slope and intercept by Newton's method. A wide prior keeps the slope finite when the labels separate."""
     inputs = np.column_stack([saving, np.ones(len(saving))])
+    penalty = np.array([1 / SLOPE_PRIOR**2, 0]) / len(saving)
 
     def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - target * (inputs @ line))
+        return weights @ (np.logaddexp(0, inputs @ line) - label * (inputs @ line)) + penalty @ line**2 / 2
 
     line = np.zeros(2)
     while True:
         fitted = _sigmoid(inputs @ line)
-        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs
-        step = np.linalg.lstsq(curvature, inputs.T @ (weights * (fitted - target)))[0]
+        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + np.diag(penalty)
+        step = np.linalg.lstsq(curvature, inputs.T @ (weights * (fitted - label)) + penalty * line)[0]
         better = min((line - step / 2**halvings for halvings in range(20)), key=loss)
         if loss(better) > loss(line) - 1e-12:
             return float(line[0]), float(line[1])
