@@ -28,10 +28,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     origin = ["origin"] * len(others)
     responses = _responses(records.select(F.col("record").cast("binary").alias("record"), *others))
 
-    own_ids = {kind: record_id(F.concat_ws(" ", F.lit(kind), "head", "block_sha1")) for kind in ("metadata", "conversion")}
-    converted = F.when(F.isnotnull("page.text"), own_ids["conversion"])
+    converted = F.when(F.isnotnull("page.text"), _derived_id("conversion"))
     drafts = F.array(
-        _draft("metadata", own_ids["metadata"], "application/json", _metadata(), converted),
+        _draft("metadata", _derived_id("metadata"), "application/json", _metadata(), converted),
         _draft("conversion", converted, "text/plain; charset=utf-8", F.col("page.text"), F.lit(None)),
     )
     source = ("refers_to", "target_uri", "date")
@@ -99,6 +98,10 @@ def _digest_holds(part: str) -> Column:
     return right | ~stated.startswith("sha1:")
 
 
+def _derived_id(kind: str) -> Column:
+    return record_id(F.concat_ws(" ", F.lit(kind), "head", "block_sha1"))
+
+
 def _metadata() -> Column:
     http = F.struct(
         F.regexp_extract("http_head", r"^HTTP/\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),

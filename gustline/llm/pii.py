@@ -79,7 +79,9 @@ class Bootstrap:
 
     def _graph(self, docs: DataFrame, uses: DataFrame) -> DataFrame:
         """The edges from each selective `pattern` to each distinct `instance`, and whether that is a `seed`."""
-        edges = materialize(uses.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("n")))
+        edges = materialize(
+            uses.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
+        )
         usage = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("n").alias("introductions"))
         supported = materialize(usage.where(F.col("instances") >= self.min_support))
         selective = supported.join(_occurrences(docs, supported), "pattern").where(

@@ -38,7 +38,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix takes from each document, when sources weigh 5, 2 and 1 in turn and repeat 3 times at most."""
+    """The words that a mix takes from each document. Sources weigh 5, 2 and 1 in turn, up to 3 epochs."""
     return STANDARD_MIXTURE.allocate(read_corpus_table(spark, data_dir))
 
 

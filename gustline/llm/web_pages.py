@@ -14,7 +14,7 @@ MAX_INFLATED_BYTES = 256 * 2**20
 PAGES_PER_CHUNK = 500
 
 # The elements that do not break a line of text.
-INLINE_TAGS = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s small span strong sub sup time u wbr".split())
+INLINE_TAGS = set("a abbr b bdi bdo cite code em font i kbd mark q s small span strong sub sup time u wbr".split())
 
 _PAGE = "struct<title: string, text: string, links: array<struct<tag: string, url: string>>>"
 _PAGE_TYPE = pa.struct(

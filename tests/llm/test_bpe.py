@@ -14,7 +14,8 @@ from gustline.llm.merges import WIDTHS
 from tests.llm.corpus import bag, documents, prose, table
 
 ODD_TEXTS = [
-    *["", " ", "a", "it's  I'LL\r\n\r\n\tend  ", "<|endoftext|>", "\x00\x1c\x85\xa0\u2028 x", "😀👩‍👩‍👧 ٣٤ 漢字かな e\u0301"],
+    *["", " ", "a", "it's  I'LL\r\n\r\n\tend  ", "<|endoftext|>", "\x00\x1c\x85\xa0\u2028 x"],
+    "😀👩‍👩‍👧 ٣٤ 漢字かな e\u0301",
     *(letter * size for letter in "a ." for width in WIDTHS for size in (width, width + 1)),
     *["漢字" * 5000, "ab" * 60_000, prose(1, 30_000).replace(" ", ""), prose(2, 500_000)],
 ]

@@ -53,7 +53,8 @@ def test_chains_borderline_groups_and_odd_rows_equal_all_pairs(spark):
     texts += [f"{passage} {prose(n, random.choice([3, 10, 14, 20, 60]))}" for n in range(150)]
     texts += [" ".join(prose("edge", 13).split()[:count]) for count in (13, 11, 9)]
     texts += [long, f"{long} and more", f"{long[: len(long) // 2]} {prose('other', 50_000)}"]
-    texts += [None, "", " \n", " \n", "one", "ONE", "one two", " One\tTWO ", "é", "É", "a a a a a a", "a a a a", "a a a"]
+    texts += [None, "", " \n", " \n", "one", "ONE", "one two", " One\tTWO ", "é", "É"]
+    texts += ["a a a a a a", "a a a a", "a a a"]
     random.shuffle(texts)
     rows = [*enumerate(texts), (None, "one"), (None, "all alone"), (3, texts[3]), (3, "same id, other text")]
     found = NearDuplicates(MinHasher(shingle_words=4)).classify(documents(spark, rows))

@@ -61,7 +61,8 @@ def test_the_report_equals_the_plain_rules_and_leaves_clean_documents_alone(spar
 
 def test_tangled_and_odd_rows_equal_the_plain_rules(spark):
     random = Random(6)
-    bits = [*"a_@.+- ()\n😀é٣019", "a@b.c", "1.2.3.4", "255.", "256.", "0007.", "+1 (555) 010", "4111 1111 ", "0000"]
+    bits = [*"a_@.+- ()\n😀é٣019", "a@b.c", "1.2.3.4", "255.", "256.", "0007."]
+    bits += ["+1 (555) 010", "4111 1111 ", "0000"]
     rows = [(n, "".join(random.choices(bits, k=random.randint(0, 30)))) for n in range(3000)]
     rows += [(None, "a@b.c_d@e.f"), (None, None), (1, ""), (2, "+4111111111119"), (2, "+4111111111119")]
     expected = Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
