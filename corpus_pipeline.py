@@ -19,7 +19,7 @@ from gustline.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows, repeated ones too, that a classifier fitted to the folder's `labels` accepts; without labels, all."""
+    """Keep the rows, repeated ones too, that a classifier fitted to `labels` accepts; all if none are labelled."""
     return quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
