@@ -35,4 +35,4 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rest = F.to_json(F.struct("*").dropFields("text"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"), F.xxhash64(rest).alias("rank"))
     single = keyed.groupBy("key").agg(F.min_by("row", "rank").alias("row"))
-    return single.join(kept.select("key").hint("merge"), "key", "semi").select("row.*")
+    return single.join(kept.select("key").distinct().hint("merge"), "key").select("row.*")

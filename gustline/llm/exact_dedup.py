@@ -62,9 +62,9 @@ class DigestIndex:
                 document_key().alias("key"), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row")
             )
         )
-        groups = rows.groupBy("digest").agg(
-            F.max(F.struct("key", "row")).alias("best"), F.count("*").alias("group_size")
-        )
+        best, size = F.max(F.struct("key", "row")).alias("best"), F.count("*").alias("group_size")
+        # Spark would otherwise move the anti-join ahead of the grouping, and shuffle every copy to one task.
+        groups = materialize(rows.groupBy("digest").agg(best, size))
         fresh = self.unseen(groups).select("digest", "best.key.doc_id", F.lit(delivery))
         fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
         verdicts = groups.join(self.entries().hint("merge"), "digest")

@@ -35,14 +35,14 @@ class NearDuplicates:
             raise ValueError("percent must be above 0 and at most 100")
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_shingles`, the least id that links reach as `component_id`, and `kept` if it is its own."""
+        """Per row: `doc_id`, `n_shingles`, the least id in reach as `component_id`, and `kept` if that is its own."""
         return self._with_leaders(docs).selectExpr(
             "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key.doc_id <=> leader.doc_id AS kept"
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, the one with the least id, with all its columns."""
-        return keep_documents(docs, self._with_leaders(docs).where("key = leader").select("key").distinct())
+        return keep_documents(docs, self._with_leaders(docs).where("key = leader"))
 
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's `key` and set `size`, and the key of its class's `leader`."""
