@@ -36,6 +36,11 @@ class Location:
         matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, matches))
 
+    def size(self) -> int:
+        """The bytes of all files here and below."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         file_system, path = self._resolve()

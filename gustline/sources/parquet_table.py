@@ -23,6 +23,7 @@ class ParquetTable:
 
     `partition_value` gives each row's partition, such as its UTC date, and must never be null. Writes
     list, read and replace only the partitions that their rows fall into. One writer at a time.
+    Files are ordered by `sort_by`, so that a filter on those columns skips most of their pages.
     """
 
     spark: SparkSession
@@ -30,6 +31,7 @@ class ParquetTable:
     schema: str
     partition_name: str
     partition_value: Column
+    sort_by: Sequence[str] = ()
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
@@ -41,43 +43,65 @@ class ParquetTable:
         distinct = rows.select(self.partition_value.alias("value")).distinct()
         return [row.value for row in distinct.select(F.col("value").cast("string")).collect()]
 
+    def holds(self, partitions: Sequence[str]) -> Column:
+        """Whether a row falls into one of these partitions."""
+        return self.partition_value.cast("string").isin(list(partitions))
+
     def read(self, partitions: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The stored rows, optionally only those of some partitions or of earlier micro-batches."""
+        """The stored rows, optionally only those of some partitions or of earlier micro-batches.
+
+        Partitions that an interrupted merge was about to swap are read from its staged copy.
+        """
         stored = set(self.partitions())
         wanted = stored if partitions is None else stored.intersection(partitions)
+        rows = empty_table(self.spark, self.schema)
+        for staged in map(self._staged_rows, self._unpublished()):
+            wanted = wanted.difference(self.partitions_of(staged))
+            rows = rows.union(staged if partitions is None else staged.where(self.holds(partitions)))
         if not wanted:
-            return empty_table(self.spark, self.schema)
+            return rows
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*map(self._folder, wanted))
-        if before_batch is not None and BATCH in rows.columns:
-            rows = rows.where(F.col(BATCH) < before_batch)
-        return rows.select(column_names(self.schema))
+        files = reader.parquet(self.path) if wanted == stored else reader.parquet(*map(self.folder, wanted))
+        if before_batch is not None and BATCH in files.columns:
+            files = files.where(F.col(BATCH) < before_batch)
+        return files.select(rows.columns).union(rows)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into."""
+        return self.read(self.partitions_of(rows) if self.partitions() else None)
+
+    def greatest(self, number: str) -> int | None:
+        """The greatest value in a column of whole numbers, from the files' footers alone."""
+        if not self.partitions():
+            return None
+        footers = self.spark.newSession()
+        footers.conf.set("spark.sql.sources.useV1SourceList", "")
+        footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return footers.read.schema(self.schema).parquet(self.path).agg(F.max(number)).first()[0]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
-        self._clustered(rows).write.partitionBy(self.partition_name).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a second attempt only completes the first.
 
         `rows` may be read twice: once for their partitions and once to be written.
         """
-        if self.partitions():
-            rows = rows.join(self.read(self.partitions_of(rows)).select(key).distinct(), key, "anti")
-        self.append(rows)
+        self.append(rows.join(self.read_around(rows).select(key).distinct(), key, "anti"))
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a micro-batch in folders of its own, which a second attempt at that batch replaces."""
-        self._replacing(self._clustered(rows).withColumn(BATCH, F.lit(batch_id)), BATCH).parquet(self.path)
+        _replacing(self._writer(rows, **{BATCH: F.lit(batch_id)})).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions that they fall into."""
-        self._replacing(self._clustered(rows)).parquet(self.path)
+        _replacing(self._writer(rows)).parquet(self.path)
 
     def empty_partition(self, value: str) -> None:
         """Replace a partition by one without rows, which `replace_partitions` has no way to express."""
         nothing = empty_table(self.spark, self.schema).drop(self.partition_name)
-        nothing.write.mode("overwrite").parquet(self._folder(value))
+        nothing.write.mode("overwrite").parquet(self.folder(value))
 
     def upsert(self, changes: DataFrame, key: list[str]) -> None:
         """Replace stored rows by the changes with the same key and add the other changes."""
@@ -106,28 +130,35 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Finish a merge that an earlier run staged but did not complete."""
-        for name in (self._root / STAGING).names():
-            staged = self._root / STAGING / name
-            if (staged / READY).exists() and not (staged / PUBLISHED).exists():
-                self._publish(staged)
-                (staged / PUBLISHED).touch()
+        for staged in self._unpublished():
+            self._publish(staged)
+            (staged / PUBLISHED).touch()
+
+    def folder(self, value: str) -> str:
+        """The path of a partition."""
+        return f"{self.path}/{self.partition_name}={value}"
 
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition_name}={value}"
+    def _unpublished(self) -> list[Location]:
+        copies = (self._root / STAGING / name for name in (self._root / STAGING).names())
+        return [staged for staged in copies if (staged / READY).exists() and not (staged / PUBLISHED).exists()]
+
+    def _staged_rows(self, staged: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged.path)
 
     def _publish(self, staged: Location) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged.path))
+        self.replace_partitions(self._staged_rows(staged))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame, **subfolders: Column) -> DataFrameWriter:
         """Group rows into few files per partition. Rebalancing splits a partition that is very large."""
-        declared = rows.select(column_names(self.schema))
-        labelled = declared.withColumn(self.partition_name, self.partition_value)
-        return labelled.hint("rebalance", self.partition_name)
+        labelled = rows.select(column_names(self.schema)).withColumn(self.partition_name, self.partition_value)
+        clustered = labelled.hint("rebalance", self.partition_name).withColumns(subfolders)
+        folders = [self.partition_name, *subfolders]
+        return clustered.sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(folders)
+
 
-    def _replacing(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-        writer = rows.write.partitionBy(self.partition_name, *subfolders)
-        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -10,10 +10,18 @@ from gustline.schemas import TABLES
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# By default a file stream overlooks a file that is a week older than its newest, as a copied or restored one may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).select(column_names(TABLES[name]))
 
 
 def stream_table(
@@ -22,7 +30,7 @@ def stream_table(
     """Follow an input table as its files land, in micro-batches of about `max_bytes` at most."""
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=max_bytes, **ANY_FILE_AGE).parquet(pattern)
 
 
 def column_names(schema: str) -> list[str]:
@@ -35,10 +43,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence[object]]) -> DataFrame:
+    """A table of a few rows, built from literals."""
+    literals = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))
+
+
 def single_row(spark: SparkSession, schema: str, values: Sequence[object]) -> DataFrame:
     """A table of one row, built from literals."""
-    row = F.struct(*map(F.lit, values)).cast(f"struct<{schema}>")
-    return spark.range(1, numPartitions=1).select(row.alias("row")).select("row.*")
+    return small_table(spark, schema, [values])
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

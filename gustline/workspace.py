@@ -27,6 +27,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gustline/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_name(purpose: str) -> str:
+    """A name for the catalog that no other run uses."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for results that are read repeatedly."""
     context = rows.sparkSession.sparkContext

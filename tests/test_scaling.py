@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import lookup, timeline
+from gustline.functions.clock import HOUR
+from gustline.operators import lookup, spans, timeline
 from gustline.operators.timeline import Timeline, total
+from gustline.plans import inputs
 from gustline.plans.catalog import all_queries
-from tests.rows import values
+from tests.rows import at, hour, hours_frame, values
 
 QUERIES = all_queries()
 
@@ -59,3 +61,11 @@ def test_thousands_of_cuts_still_make_a_small_plan(spark, sliced, monkeypatch, p
     counted = order.look_back(order.look_back(rows, before=total(F.lit(1))), summed=total("before"))
     assert len(plan_of(counted)) < 20_000
     assert counted.where("before != id OR summed * 2 != id * (id - 1)").isEmpty()
+
+
+def test_a_stray_row_does_not_widen_a_time_filter_which_reaches_the_scan(spark, small_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(spans, "MAX_SPANS", 2)
+    wanted = spans.during(hours_frame(spark, [hour(enq_utctime=at(hours=n)) for n in (-90, 0, 3)]), "enq_utctime", HOUR)
+    every_hour = hours_frame(spark, [hour(enq_utctime=at(hours=n)) for n in range(-99, 9)])
+    assert values(every_hour.where(wanted), "enq_utctime") == [(at(hours=n),) for n in (-90, 0, 1, 2, 3)]
+    assert "Or(And(GreaterThanOrEqual(enq_utctime" in plan_of(inputs.history(spark, small_dir).where(wanted))
