@@ -4,6 +4,8 @@ With L the graph's Laplacian, the least-squares levels solve (L + shrinkage * I)
 node's measured differences. The matrix is positive definite, so conjugate gradients apply.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +16,10 @@ from gustline.workspace import materialize
 
 MAX_LINKS_IN_ONE_TASK = 5_000_000
 LISTS_PER_NODE = 16
-TOLERANCE = 1e-10
+# A solution is good once its worst residual is this share of the worst at the start.
+TOLERANCE = 1e-12
 
+_STALLED = "the levels do not converge; are all differences finite?"
 _BOTH_DIRECTIONS = """
     array(struct(a AS node, b AS other, difference), struct(b AS node, a AS other, -difference AS difference))"""
 
@@ -26,6 +30,8 @@ def level_network(links: DataFrame, shrinkage: float, max_local_links: int = MAX
     Separate parts of the network do not affect each other. Parts of up to `max_local_links` are each
     solved within a task, and larger ones are solved across the cluster.
     """
+    if shrinkage <= 0:
+        raise ValueError("without a positive shrinkage the levels are not unique")
     links = materialize(links)
     in_parts = links.join(connected_components(links).toDF("a", "part"), "a")
     large_parts = materialize(in_parts.groupBy("part").count().where(F.col("count") > max_local_links))
@@ -51,15 +57,17 @@ def _solve_in_task(links: pa.Table, shrinkage: float) -> pa.Table:
 
     level = np.zeros(len(nodes))
     residual = net(links["difference"].to_numpy())
-    direction, energy = np.zeros(len(nodes)), 1.0
-    while np.abs(residual).max() > TOLERANCE:
+    direction, energy, good_enough = np.zeros(len(nodes)), 1.0, TOLERANCE * np.abs(residual).max()
+    for _ in range(_step_limit(degree.max(), shrinkage)):
+        if np.abs(residual).max() <= good_enough:
+            return pa.table({"node": nodes, "links": degree, "level": level})
         scaled = residual / (degree + shrinkage)
         energy, last_energy = residual @ scaled, energy
         direction = scaled + energy / last_energy * direction
         response = net(direction[a] - direction[b]) + shrinkage * direction
         step = energy / (direction @ response)
         level, residual = level + step * direction, residual - step * response
-    return pa.table({"node": nodes, "links": degree, "level": level})
+    raise ArithmeticError(_STALLED)
 
 
 def _solve_across_cluster(links: DataFrame, shrinkage: float) -> DataFrame:
@@ -79,10 +87,13 @@ def _solve_across_cluster(links: DataFrame, shrinkage: float) -> DataFrame:
         .withColumns({"level": F.lit(0.0), "direction": F.lit(0.0)})
     )
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("links") + shrinkage
+    most_links, good_enough = state.agg(F.max("links"), TOLERANCE * F.max(F.abs(residual))).first()
     last_energy = 1.0
-    while True:
+    for _ in range(_step_limit(most_links, shrinkage)):
         worst, energy = state.agg(F.max(F.abs(residual)), F.sum(residual * residual / diagonal)).first()
-        if worst <= TOLERANCE:
+        if not math.isfinite(energy):
+            break
+        if worst <= good_enough:
             return state.select("node", "links", "level")
         state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
         pulls = (
@@ -98,3 +109,9 @@ def _solve_across_cluster(links: DataFrame, shrinkage: float) -> DataFrame:
             {"level": F.col("level") + step * direction, "residual": residual - step * F.col("response")}
         )
         last_energy = energy
+    raise ArithmeticError(_STALLED)
+
+
+def _step_limit(most_links: int, shrinkage: float) -> int:
+    """Twice the steps that conjugate gradients need at the worst condition number that such a network can have."""
+    return math.ceil(math.sqrt(2 * most_links / shrinkage + 2) * math.log(2 / TOLERANCE))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, period_number
 from gustline.functions.geometry import AXES, EARTH_RADIUS_M, ROUNDING_SLACK_M, cube_of
+from gustline.functions.numbers import floor_div
 from gustline.functions.weather import midpoint
 from gustline.operators.grid import close_cubes, station_places
 from gustline.operators.levelling import level_network
 from gustline.workspace import materialize
 
 TILE_STATIONS = 512
-HOURS_AT_ONCE = 4096
-LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "difference": pa.float64()})
+BLOCK_HOURS = 4096
 
 
 def pressure_corrections(
@@ -25,6 +25,7 @@ def pressure_corrections(
     min_common_hours: int = 24,
     shrinkage: float = 0.1,
     tile_stations: int = TILE_STATIONS,
+    block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
     """The `correction` in hPa to add at each station that has a neighbour to compare with.
 
@@ -32,17 +33,23 @@ def pressure_corrections(
     The corrections undo those differences by least squares, and `shrinkage` pulls them towards zero.
     """
     pressures = hours.withColumn("pressure", midpoint("air_pressure")).where(F.col("pressure").isNotNull())
-    reading = F.struct(period_number("enq_utctime", HOUR).alias("hour"), "pressure")
-    barometers = materialize(
-        pressures.groupBy("device_id")
-        .agg(
-            F.min("row_id").alias("node"),
-            F.avg("pressure").alias("mean_pressure"),
-            F.collect_list(reading).alias("series"),
+    hour = period_number("enq_utctime", HOUR)
+    blocks = materialize(
+        pressures.groupBy("device_id", floor_div(hour, block_hours).alias("block")).agg(
+            F.min("row_id").alias("first_row"),
+            F.sum("pressure").alias("total"),
+            F.collect_list(F.struct(hour.alias("hour"), "pressure")).alias("series"),
         )
+    )
+    barometers = materialize(
+        blocks.groupBy("device_id")
+        .agg(F.min("first_row").alias("node"), (F.sum("total") / F.sum(F.size("series"))).alias("mean_pressure"))
         .join(station_places(stations), "device_id")
     )
-    biases = level_network(_links(barometers, radius_m, min_common_hours, tile_stations), shrinkage)
+    shares = _compared(barometers, blocks, radius_m, tile_stations)
+    pairs = shares.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("summed").alias("summed"))
+    links = pairs.where(F.col("common") >= min_common_hours).selectExpr("a", "b", "summed / common AS difference")
+    biases = level_network(links, shrinkage)
     return barometers.join(biases, "node").select(
         "device_id",
         "links",
@@ -52,12 +59,12 @@ def pressure_corrections(
     )
 
 
-def _links(barometers: DataFrame, radius_m: int, min_common_hours: int, tile_stations: int) -> DataFrame:
-    """The mean difference of every two linked stations, once per link.
+def _compared(barometers: DataFrame, blocks: DataFrame, radius_m: int, tile_stations: int) -> DataFrame:
+    """The `common` hours and `summed` difference of every two close stations `a` and `b`, per block of time.
 
     Every link has its own common hours, so each must be computed, but joining hours to hours would
     multiply the history by the size of a town. Instead each grid cube is cut into tiles of bounded
-    size, and two tiles that lie close are compared in one task by matrix products.
+    size, and two tiles that lie close are compared by matrix products, one block of time per task.
     """
     reach = radius_m + ROUNDING_SLACK_M
     side = 2 * reach
@@ -76,28 +83,28 @@ def _links(barometers: DataFrame, radius_m: int, min_common_hours: int, tile_sta
         F.greatest(own, other).alias("second_tile"),
         (own <= other).alias("in_first"),
         (own >= other).alias("in_second"),
+        "device_id",
         "node",
         "place.*",
-        "series",
     )
-    return meetings.groupBy("first_tile", "second_tile").applyInArrow(
-        lambda tiles: _compare_tiles(tiles, radius_m, min_common_hours), "a bigint, b bigint, difference double"
+    with_series = meetings.join(blocks.select("device_id", "block", "series"), "device_id").drop("device_id")
+    return with_series.groupBy("first_tile", "second_tile", "block").applyInArrow(
+        lambda tiles: _compare_tiles(tiles, radius_m), "a bigint, b bigint, common double, summed double"
     )
 
 
-def _compare_tiles(tiles: pa.Table, radius_m: int, min_common_hours: int) -> pa.Table:
-    """The links between the stations of two tiles, or within one tile if both are the same."""
+def _compare_tiles(tiles: pa.Table, radius_m: int) -> pa.Table:
+    """Compare the stations of two tiles, or those within one tile if both are the same."""
     first, second = (np.flatnonzero(tiles[name].to_numpy()) for name in ("in_first", "in_second"))
     points = np.column_stack([tiles[axis].to_numpy() for axis in AXES])
     chords = np.linalg.norm(points[first, None] - points[second], axis=2)
     distances = np.floor(2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M)) + 0.5)
     common, summed = _shared_hours(tiles["series"].combine_chunks(), first, second)
-    linked = (distances <= radius_m) & (common >= max(min_common_hours, 1))
+    a, b = np.meshgrid(tiles["node"].to_numpy()[first], tiles["node"].to_numpy()[second], indexing="ij")
+    close = (distances <= radius_m) & (common > 0)
     if np.array_equal(first, second):
-        linked = np.triu(linked, 1)
-    rows, columns = np.nonzero(linked)
-    nodes = tiles["node"].to_numpy()
-    return pa.table([nodes[first[rows]], nodes[second[columns]], summed[linked] / common[linked]], schema=LINKS)
+        close &= a < b
+    return pa.table({"a": a[close], "b": b[close], "common": common[close], "summed": summed[close]})
 
 
 def _shared_hours(series: pa.ListArray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +112,7 @@ def _shared_hours(series: pa.ListArray, first: np.ndarray, second: np.ndarray) -
     station = pc.list_parent_indices(series).to_numpy()
     hour, pressure = (field.to_numpy() for field in series.flatten().flatten())
     hours, column = np.unique(hour, return_inverse=True)
-    common, summed = np.zeros((2, len(first), len(second)))
-    for start in range(0, len(hours), HOURS_AT_ONCE):
-        inside = (start <= column) & (column < start + HOURS_AT_ONCE)
-        present, values = np.zeros((2, len(series), min(HOURS_AT_ONCE, len(hours) - start)))
-        present[station[inside], column[inside] - start] = 1
-        values[station[inside], column[inside] - start] = pressure[inside]
-        common += present[first] @ present[second].T
-        summed += values[first] @ present[second].T - present[first] @ values[second].T
-    return common, summed
+    present, values = np.zeros((2, len(series), len(hours)))
+    present[station, column], values[station, column] = 1, pressure
+    summed = values[first] @ present[second].T - present[first] @ values[second].T
+    return present[first] @ present[second].T, summed

@@ -23,6 +23,9 @@ from gustline.workspace import materialize
 
 PATCH_KEY = ["cube", "hour"]
 
+# The fringes of two patches are compared in cells, of which so many span the radius.
+CELLS_PER_RADIUS = 32
+
 
 def rain_systems(hours: DataFrame, stations: DataFrame, radius_m: int = 25_000) -> DataFrame:
     """Summarise each set of wet hours that chains of touches hold together.
@@ -72,7 +75,7 @@ def _touching_patches(wet: DataFrame, patches: DataFrame, adjacent: DataFrame, r
     """The pairs (`a`, `b`) of patches that touch.
 
     Their boxes rule most pairs out and their outermost stations prove most others. Only for the rest are
-    the stations on the facing fringes compared, up to the first match.
+    the stations on the facing fringes compared.
     """
     reach = radius_m + ROUNDING_SLACK_M
     others = patches.toDF(*(f"other_{name}" for name in patches.columns))
@@ -95,7 +98,30 @@ def _touching_patches(wet: DataFrame, patches: DataFrame, adjacent: DataFrame, r
         members = doubtful.toDF("a", "b", *PATCH_KEY, "facing").join(wet, PATCH_KEY)
         return members.where(gap_between(box_at("place"), "facing") <= reach).select("a", "b", "place").distinct()
 
-    far_fringe = fringe("other_cube", "other_hour", "box").toDF("far_a", "far_b", "far_place")
-    in_range = F.expr("a = far_a AND b = far_b") & (distance_m("place", "far_place") <= radius_m)
-    confirmed = fringe("cube", "hour", "other_box").join(far_fringe, in_range, "semi")
-    return pairs.where("proven").select("a", "b").unionByName(confirmed.select("a", "b").distinct())
+    near, far = facing_cells(fringe("cube", "hour", "other_box"), fringe("other_cube", "other_hour", "box"), radius_m)
+    in_range = (F.col("meeting") == F.col("far_meeting")) & (distance_m("place", "far_place") <= radius_m)
+    confirmed = near.join(far.toDF("far_meeting", "far_place"), in_range, "semi")
+    return pairs.where("proven").select("a", "b").unionByName(confirmed.select("meeting.a", "meeting.b").distinct())
+
+
+def facing_cells(near: DataFrame, far: DataFrame, radius_m: int) -> tuple[DataFrame, DataFrame]:
+    """Key the `place`s on both fringes of each pair (`a`, `b`) by every `meeting` of two cells that needs them.
+
+    A place only meets the cells whose box it can reach. Two dense towns that are just out of range thus leave
+    few places to compare, under many keys. The grid bounds the cells of a patch, and so the meetings of a pair.
+    """
+    reach, own = radius_m + ROUNDING_SLACK_M, ["a", "b", "cell"]
+    cell = cube_of("place", radius_m / CELLS_PER_RADIUS)
+    near, far = (materialize(fringe.withColumn("cell", cell)) for fringe in (near, far))
+    near_boxes, far_boxes = (fringe.groupBy(own).agg(bounding_box("place").alias("box")) for fringe in (near, far))
+    meetings = (
+        near_boxes.join(far_boxes.toDF("a", "b", "far_cell", "far_box"), ["a", "b"])
+        .where(gap_between("box", "far_box") <= reach)
+        .withColumn("meeting", F.struct(*own, "far_cell"))
+    )
+
+    def attending(fringe: DataFrame, home: str, facing: str) -> DataFrame:
+        invited = fringe.join(meetings.select("a", "b", F.col(home).alias("cell"), facing, "meeting"), own)
+        return invited.where(gap_between(box_at("place"), facing) <= reach).select("meeting", "place")
+
+    return attending(near, "cell", "far_box"), attending(far, "far_cell", "box")

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 
 from gustline.operators import components
+from gustline.operators.grid import station_places
 from gustline.operators.levelling import level_network
 from gustline.operators.neighbours import nearest_stations
 from gustline.operators.pressure_network import pressure_corrections
-from gustline.operators.rain_areas import rain_systems
+from gustline.operators.rain_areas import facing_cells, rain_systems
 from gustline.operators.rain_map import daily_rainfall_map
 from tests.comparing import assert_same_rows
 from tests.rows import at, frame, hour, hours_frame, station, values
@@ -107,10 +108,10 @@ def test_rain_systems_are_those_of_comparing_every_two_wet_hours(spark, radius_m
     assert values(found) == sorted(expected)
 
 
-def least_squares(links: dict[tuple, float]) -> dict:
+def least_squares(links: dict[tuple, float], shrinkage: float = 0.1) -> dict:
     nodes = sorted({end for link in links for end in link})
     incidence = np.array([[(node == a) - (node == b) for node in nodes] for a, b in links], dtype=float)
-    normal = incidence.T @ incidence + 0.1 * np.eye(len(nodes))
+    normal = incidence.T @ incidence + shrinkage * np.eye(len(nodes))
     levels = np.linalg.solve(normal, incidence.T @ np.array(list(links.values())))
     return {node: (np.count_nonzero(incidence[:, column]), float(levels[column])) for column, node in enumerate(nodes)}
 
@@ -136,7 +137,8 @@ def test_pressure_corrections_solve_the_normal_equations(spark):
     means = {device: fmean(own.values()) for device, own in series.items()}
     biases = least_squares(links).items()
     expected = [(device, count, means[device], means[device] - bias, -bias) for device, (count, bias) in biases]
-    found = pressure_corrections(hours_frame(spark, hours), frame(spark, "stations", stations), tile_stations=5)
+    registry = frame(spark, "stations", stations)
+    found = pressure_corrections(hours_frame(spark, hours), registry, tile_stations=5, block_hours=10)
     assert_same_rows(values(found), expected, tolerance=1e-7)
 
 
@@ -147,6 +149,32 @@ def test_a_part_too_large_for_one_task_is_levelled_across_the_cluster(spark):
     assert_same_rows(values(level_network(given, 0.1, max_local_links=2)), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize("max_local_links", [1, 1000])
+def test_both_solvers_level_a_badly_conditioned_network_and_refuse_a_broken_one(spark, max_local_links):
+    def levelled(links: dict):
+        rows = [(*ends, difference) for ends, difference in links.items()]
+        given = spark.createDataFrame(rows, "a bigint, b bigint, difference double")
+        return values(level_network(given, 1e-4, max_local_links))
+
+    random = Random(3)
+    clique_with_a_tail = [*combinations(range(20), 2), *((node, node + 1) for node in range(19, 28))]
+    links = {link: random.uniform(-1e5, 1e5) for link in clique_with_a_tail}
+    expected = [(node, *figures) for node, figures in least_squares(links, shrinkage=1e-4).items()]
+    assert_same_rows(levelled(links), expected, tolerance=1e-3)
+    with pytest.raises(Exception, match="do not converge"):
+        levelled({(1, 2): math.nan})
+
+
+def test_two_dense_towns_just_out_of_range_meet_under_many_small_keys(spark):
+    def town(latitude: float):
+        stations = [station(f"{x} {y}", latitude + y / 10_000, x / 2000) for x in range(200) for y in range(3)]
+        return station_places(frame(spark, "stations", stations)).selectExpr("1 AS a", "2 AS b", "place")
+
+    near, far = (side.groupBy("meeting").count() for side in facing_cells(town(50), town(50.22504), 25_000))
+    comparisons = [row[1] * row[2] for row in near.join(far, "meeting").collect()]
+    assert len(comparisons) >= 5 and max(comparisons) < 600 * 600 / 50
+
+
 def test_a_map_spacing_that_does_not_fit_the_globe_is_refused(spark):
     with pytest.raises(ValueError, match="spacing"):
         daily_rainfall_map(hours_frame(spark, []), frame(spark, "stations", []), spacing=Decimal("0.7"))
