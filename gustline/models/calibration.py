@@ -1,11 +1,16 @@
 """Turning another model's stated percentages into the frequencies with which it really rained."""
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.lookup import lookup
+from gustline.operators.timeline import Timeline, nearest
 from gustline.workspace import materialize
 
+STATED = "rain_probability"
+CALIBRATED = "calibrated_probability"
+
 
 def fit_calibration(outcomes: DataFrame) -> DataFrame:
     """Add `calibrated_probability` to the outcomes per stated probability: the closest fit that never falls.
@@ -13,21 +18,24 @@ def fit_calibration(outcomes: DataFrame) -> DataFrame:
     The fit sees one weighted point per stated probability, about a thousand however many scores there are.
     """
     levels = materialize(outcomes)
-    return apply_calibration(levels, levels)
+    if levels.isEmpty():
+        return levels.withColumn(CALIBRATED, F.lit(None).cast("double"))
+    observed = levels.withColumn("label", F.col("wet_cases") * 100 / F.col("cases"))
+    model = IsotonicRegression(featuresCol=STATED, weightCol="cases", predictionCol=CALIBRATED).fit(observed)
+    return model.transform(levels)
 
 
 def apply_calibration(scores: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add `calibrated_probability` to scores from a saved mapping, interpolating between its points."""
-    if mapping.isEmpty():
-        return scores.withColumn("calibrated_probability", F.lit(None).cast("double"))
-    model = _isotonic(mapping).setFeaturesCol("stated")
-    calibrated = model.transform(scores.withColumn("stated", F.coalesce("rain_probability", F.lit(0.0))))
-    answered = F.when(F.col("rain_probability").isNotNull(), F.col("calibrated_probability"))
-    return calibrated.withColumn("calibrated_probability", answered).drop("stated")
-
-
-def _isotonic(levels: DataFrame) -> IsotonicRegressionModel:
-    observed = levels.select("rain_probability", "cases", (F.col("wet_cases") * 100 / F.col("cases")).alias("label"))
-    return IsotonicRegression(
-        featuresCol="rain_probability", weightCol="cases", predictionCol="calibrated_probability"
-    ).fit(observed)
+    """Add `calibrated_probability` to scores from the values of a saved mapping. Nothing is fitted again.
+
+    Between two of its points the values are interpolated, and beyond its ends they stay level.
+    """
+    points = mapping.select(STATED, F.struct(F.col(STATED).alias("x"), F.col(CALIBRATED).alias("y")).alias("point"))
+    levels = materialize(scores.select(STATED).dropna().distinct().join(points, STATED, "full"))
+    around = Timeline.fit(levels, [], [STATED]).look_around(
+        levels, back={"below": nearest("point")}, ahead={"above": nearest("point")}
+    )
+    between = F.expr(f"below.y + (above.y - below.y) * ({STATED} - below.x) / (above.x - below.x)")
+    table = materialize(around.select(STATED, F.coalesce("point.y", between, "below.y", "above.y").alias(CALIBRATED)))
+    spread = scores.withColumn("_row", F.xxhash64(*scores.columns))
+    return lookup(spread, table, [STATED], spread_by="_row").select(*scores.columns, CALIBRATED)

@@ -40,6 +40,8 @@ def cluster_climates(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     for attempt in range(MAX_RESTARTS):
         k_means = KMeans(k=wanted, seed=seed + attempt, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
         model = k_means.fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ArithmeticError(f"k-means did not settle within {MAX_ITERATIONS} iterations")
         if len(model.clusterCenters()) == wanted and all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise ArithmeticError(f"{MAX_RESTARTS} starts of k-means all left a cluster empty")

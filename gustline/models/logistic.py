@@ -20,6 +20,8 @@ MAX_GROUPS_AT_ONCE = 10_000
 MAX_PASSES = 200
 # A fit ends when Newton's method expects to gain less than this in mean log loss.
 TOLERANCE = 1e-7
+# An optional column: how many equal examples a row stands for.
+COPIES = "copies"
 
 
 def log_loss(log_odds: Column, label: Column) -> Column:
@@ -39,13 +41,14 @@ def fit_per_group(
     """Fit an unpenalised model for every group with at least `min_of_each` true and false labels.
 
     Gives the group, `examples`, `positives`, `weights` (the intercept first) and `log_loss`. The examples
-    are read once per pass, so they should be cached or checkpointed.
+    are read once per pass, so they should be cached or checkpointed, and reduced to `COPIES` if many are equal.
     """
-    positives = F.count_if(label)
+    if COPIES not in examples.columns:
+        examples = examples.withColumn(COPIES, F.lit(1))
     profiles = examples.groupBy(group).agg(
-        F.count("*").alias("examples"),
-        positives.alias("positives"),
-        F.array(*map(F.avg, features)).alias("centre"),
+        F.sum(COPIES).alias("examples"),
+        F.sum(F.col(label).cast("int") * F.col(COPIES)).alias("positives"),
+        F.array(*(_mean(F.col(name)) for name in features)).alias("centre"),
     )
     fittable = profiles.where(F.least("positives", F.col("examples") - F.col("positives")) >= min_of_each)
     return _fit_profiled(examples, fittable.dropna(subset=[group]), features, label, depth=0)
@@ -96,12 +99,16 @@ def _newton_statistics(features: Sequence[str], label: str) -> tuple[Column, lis
     miss, curvature = predicted - F.col(label).cast("double"), predicted * (1 - predicted)
     upper_triangle = zip(*np.triu_indices(len(inputs)), strict=True)
     return log_odds, [
-        F.avg(log_loss(F.col("log_odds"), F.col(label))).alias("loss"),
-        F.array(*(F.avg(miss * value) for value in inputs)).alias("gradient"),
-        F.array(*(F.avg(curvature * inputs[i] * inputs[j]) for i, j in upper_triangle)).alias("hessian"),
+        _mean(log_loss(F.col("log_odds"), F.col(label))).alias("loss"),
+        F.array(*(_mean(miss * value) for value in inputs)).alias("gradient"),
+        F.array(*(_mean(curvature * inputs[i] * inputs[j]) for i, j in upper_triangle)).alias("hessian"),
     ]
 
 
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col(COPIES)) / F.sum(COPIES)
+
+
 @dataclass
 class _Fit:
     """One group's search, over features centred on their means."""

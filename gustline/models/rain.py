@@ -1,5 +1,6 @@
 """The chance of rain in the next hour, from temperature, humidity and pressure."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, shift, utc_day
 from gustline.functions.weather import midpoint
-from gustline.models.logistic import chance, fit_per_group, log_loss
+from gustline.models.logistic import COPIES, chance, fit_per_group, log_loss
 from gustline.operators.sites import with_setting
 from gustline.schemas import HOUR_KEY
 from gustline.sources.tables import single_row
@@ -21,6 +22,10 @@ FEATURES = {"temp_out": "temp", "hum_out": "humidity", "abs_pres": "air_pressure
 WEIGHTS = ["intercept", "temp_weight", "humidity_weight", "pressure_weight"]
 MODEL = f"examples bigint, wet_examples bigint, {', '.join(f'{name} double' for name in WEIGHTS)}, log_loss double"
 MIN_OF_EACH_KIND = 20
+MAX_ITERATIONS = 500
+
+# The backtest trains on features rounded to these steps, which are about the accuracy of the sensors.
+BACKTEST_STEPS = {"temp_out": 1.0, "hum_out": 2.0, "abs_pres": 1.0}
 
 
 def rain_examples(hours: DataFrame) -> DataFrame:
@@ -60,7 +65,9 @@ class RainModel:
         if wet in (0, count):
             return cls(count, wet)
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-        fitted = LogisticRegression(maxIter=500).fit(vectors.withColumn("label", F.col("wet").cast("int")))
+        fitted = LogisticRegression(maxIter=MAX_ITERATIONS).fit(vectors.withColumn("label", F.col("wet").cast("int")))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the rain model did not converge within {MAX_ITERATIONS} iterations")
         model = cls(count, wet, fitted.intercept, *map(float, fitted.coefficients.toArray()))
         return replace(model, log_loss=examples.agg(model.mean_loss()).first()[0])
 
@@ -77,12 +84,15 @@ class RainModel:
         """The model as a table of one row."""
         return single_row(spark, MODEL, astuple(self))
 
-    def log_odds(self) -> Column:
-        """The log odds of rain for a message or example. Without weights, those of the smoothed base rate."""
+    def weights(self) -> list[float]:
+        """The intercept and the slopes. A model without weights gives those of its smoothed base rate."""
         if self.intercept is None:
-            base = F.log(F.lit((self.wet_examples + 0.5) / (self.examples - self.wet_examples + 0.5)))
-            return _linear([base, 0.0, 0.0, 0.0])
-        return _linear([getattr(self, name) for name in WEIGHTS])
+            return [math.log((self.wet_examples + 0.5) / (self.examples - self.wet_examples + 0.5)), 0.0, 0.0, 0.0]
+        return [float(getattr(self, name)) for name in WEIGHTS]
+
+    def log_odds(self) -> Column:
+        """The log odds of rain for a message or example."""
+        return _linear(self.weights())
 
     def mean_loss(self) -> Column:
         """Aggregate: the model's log loss on examples."""
@@ -94,6 +104,11 @@ def rain_probability(messages: DataFrame, model: RainModel) -> DataFrame:
     return messages.withColumn("rain_probability", chance(model.log_odds()) * 100)
 
 
+def percent_by_row_weights() -> Column:
+    """The rain probability of a row that brings its own model along, as the array `weights`."""
+    return (chance(_linear([F.col("weights")[at] for at in range(len(WEIGHTS))])) * 100).alias("rain_probability")
+
+
 def district_models(examples: DataFrame, stations: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFrame:
     """One model per district that has enough wet and dry examples."""
     located = with_setting(examples, stations, "district").dropna(subset=["district"])
@@ -107,14 +122,12 @@ def district_models(examples: DataFrame, stations: DataFrame, min_of_each: int =
 def backtest(examples: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFrame:
     """Score each UTC month with a model that has only seen the months before it.
 
-    All months' models are fitted in the same passes: an example counts for every later month. The calendar
-    bounds the number of months, and so of models.
+    All months' models are fitted in the same passes, each to the counts so far of every combination of rounded
+    features. The weather bounds those combinations, so the work per month grows neither with the fleet nor with
+    the months before it. The calendar bounds the number of months, and so of models.
     """
     dated = materialize(examples.withColumn("month", F.trunc(utc_day("enq_utctime"), "month")))
-    months = F.lit(dated.agg(F.collect_set("month")).first()[0]).cast("array<date>")
-    training = dated.withColumn("test_month", F.explode(months)).where(F.col("month") < F.col("test_month"))
-    models = fit_per_group(training, "test_month", list(FEATURES), "wet", min_of_each)
-    log_odds = _linear([F.col("weights")[at] for at in range(len(WEIGHTS))])
+    models = fit_per_group(materialize(counts_so_far(dated)), "test_month", list(FEATURES), "wet", min_of_each)
     return (
         dated.withColumnRenamed("month", "test_month")
         .join(F.broadcast(models), "test_month")
@@ -123,11 +136,23 @@ def backtest(examples: DataFrame, min_of_each: int = MIN_OF_EACH_KIND) -> DataFr
             "test_month",
             "wet",
             (F.col("positives") * 100 / F.col("examples")).alias("base_percent"),
-            (chance(log_odds) * 100).alias("rain_probability"),
+            percent_by_row_weights(),
         )
     )
 
 
+def counts_so_far(examples: DataFrame) -> DataFrame:
+    """For each `month` as `test_month`: how many `copies` of each rounded example the earlier months hold."""
+    rounded = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in BACKTEST_STEPS.items()]
+    in_time = Window.partitionBy(*FEATURES, "wet").orderBy("month")
+    running = examples.groupBy(*rounded, "wet", "month").count()
+    running = running.withColumns({COPIES: F.sum("count").over(in_time), "next": F.lead("month").over(in_time)})
+    # A running count holds from the month after it was reached up to the month that raises it.
+    months = F.lit(examples.agg(F.collect_set("month")).first()[0]).cast("array<date>")
+    holds_in = F.filter(months, lambda month: (month > F.col("month")) & (month <= F.coalesce("next", month)))
+    return running.select(F.explode(holds_in).alias("test_month"), *FEATURES, "wet", COPIES)
+
+
 def backtest_report(scored: DataFrame) -> DataFrame:
     """Each tested month's mean squared error in percent, of the model and of the base rate."""
     outcome = F.col("wet").cast("int") * 100
