@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gustline.jobs import loading
+from gustline.jobs import maintenance
 from gustline.jobs.compaction import compact_archive
 from gustline.jobs.daily_view import DailyView
+from gustline.jobs.history import HourlyHistory
+from gustline.jobs.loading import ArchiveLoader
 from gustline.models.rain import RainModel, rain_examples
+from gustline.operators.history import latest_hours
 from gustline.plans import inputs
 from gustline.plans.catalog import all_queries
 from gustline.session import build_session
@@ -26,6 +29,7 @@ from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday, ReadingPublisher
 from gustline.streaming.retraining import SelfTrainingRainScorer
 from gustline.streaming.routing import MessageArchiver, MessageRouter, RainScorer
+from gustline.streaming.serving import HubToServing
 from gustline.streaming.watchdogs import CommandResponses, SilenceAlarms
 from gustline.streaming.windows import DistrictConditions, HourlyFactsUpdater, SlidingRain
 
@@ -36,6 +40,7 @@ _MESSAGES, _READINGS, _COMMANDS = "hub_messages", "station_readings", "device_co
 
 # Each streaming job's class, the tables that it follows, and what else its constructor takes.
 STREAM_JOBS = {
+    "serve": (HubToServing, [_MESSAGES], ["model", "target", "views"]),
     "route": (MessageRouter, [_MESSAGES], []),
     "archive": (MessageArchiver, [_MESSAGES], []),
     "dedupe": (MessageDeduplicator, [_MESSAGES], []),
@@ -46,7 +51,7 @@ STREAM_JOBS = {
     "sliding-rain": (SlidingRain, [_MESSAGES], []),
     "districts": (DistrictConditions, [_MESSAGES], ["stations"]),
     "silence": (SilenceAlarms, [_MESSAGES], []),
-    "score": (RainScorer, [_MESSAGES], ["model"]),
+    "score": (RainScorer, [_MESSAGES], ["model", "target"]),
     "score-and-retrain": (SelfTrainingRainScorer, [_MESSAGES], ["model", "stored_hours"]),
     "publish": (ReadingPublisher, [_READINGS, _COMMANDS], []),
     "responses": (CommandResponses, [_READINGS, _COMMANDS], []),
@@ -60,15 +65,20 @@ _OPTIONS = {
     "job": {"choices": STREAM_JOBS},
     "--data": {"required": True, "help": "folder that holds the input tables"},
     "--archive": {"required": True, "help": "folder that holds the archive's year folders"},
-    "--target": {"required": True, "help": "folder of the serving table, or a jdbc: URL"},
-    "--table": {"default": "hourly_facts", "help": "name of the serving table in a database"},
+    "--target": {"required": True, "help": "folder of the serving tables, or a jdbc: URL"},
+    "--serve-to": {"dest": "target", "help": "the same for the jobs serve and score; default the output folder"},
+    "--table-prefix": {"default": "", "help": "what goes before table names in a database, such as 'weather.'"},
+    "--views": {"default": "weather", "help": "what the period views' names begin with, as in weather_by_day"},
+    "--after": {"type": datetime.fromisoformat, "help": "only hours that end after this ISO time"},
+    "--until": {"type": datetime.fromisoformat, "help": "only hours that end by this ISO time"},
+    "--resume-after": {"type": datetime.fromisoformat, "required": True, "help": "reload the hours after this time"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the result as Parquet; otherwise its first rows are shown"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise; default now"},
     "--progress": {"required": True, "help": "folder in which the backfill notes what it has loaded"},
     "--model": {"help": "folder of a saved rain model, for the scoring jobs"},
     "--every": {"help": "keep running and trigger at this interval, such as '1 minute'"},
-    "--partition-by": {"choices": ["day", "hour"], "default": "day", "help": "must not change between runs"},
+    "--partition-by": {"choices": ["day", "hour"], "default": "hour", "help": "must not change between runs"},
 }
 
 
@@ -84,17 +94,34 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def load_hour(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the last completed hour of the archive into the serving table."""
     run_time = options.run_time or datetime.now(UTC)
-    print(json.dumps(asdict(loading.load_previous_hour(spark, options.archive, run_time, _target(options)))))
+    print(json.dumps(asdict(ArchiveLoader(spark, _target(options)).load_previous_hour(options.archive, run_time))))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the whole archive into the serving table."""
+    """Load the whole archive into the serving layer, file by file."""
     print(json.dumps(asdict(Backfill(spark, options.progress, _target(options)).load(options.archive))))
 
 
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a serving table from the hourly history of a data folder."""
+    HourlyHistory(spark, _target(options)).adopt(inputs.history(spark, options.data))
+
+
 def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the archived device hours that the history in the output folder lacks."""
-    print(json.dumps({"added_hours": loading.catch_up(spark, options.archive, options.output).count()}))
+    """Add the archived device hours that the serving table lacks."""
+    added = ArchiveLoader(spark, _target(options)).catch_up(options.archive, options.after, options.until)
+    print(json.dumps({"added_hours": added.count()}))
+
+
+def recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Catch up, redo the hourly loads since a time, and renew the daily view, the export and the model."""
+    loader = maintenance.recover(spark, options.archive, _target(options), options.resume_after)
+    print(json.dumps({"model": maintenance.refresh_products(loader.history, options.output)}))
+
+
+def publish_views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put the hour, day, week and month views of the serving table into the catalog."""
+    print(json.dumps(HourlyHistory(spark, _target(options)).publish_views(options.views)))
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,19 +130,19 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def refresh_view(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the stored daily view up to date with the history."""
-    days = DailyView(spark, options.output).refresh(inputs.history(spark, options.data))
+    """Bring the stored daily view up to date with the serving table."""
+    days = DailyView(spark, options.output).refresh(_history(spark, options))
     print(json.dumps({"rewritten_days": len(days)}))
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export the history as monthly CSV folders."""
-    write_monthly_csv(inputs.stored_hours(spark, options.data), options.output)
+    """Export the serving table as monthly CSV folders."""
+    write_monthly_csv(latest_hours(_history(spark, options)), options.output)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fit the rain model to the history and save it."""
-    model = RainModel.fit(rain_examples(inputs.stored_hours(spark, options.data)))
+    """Fit the rain model to the serving table and save it."""
+    model = RainModel.fit(rain_examples(latest_hours(_history(spark, options))))
     model.save(spark, options.output)
     print(json.dumps(asdict(model)))
 
@@ -123,8 +150,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the archive's files, typing good lines and quarantining the others."""
     job = ArchiveIngest(spark, options.output, partition_by=options.partition_by)
-    with job.start(stream_lines(spark, options.archive), every=options.every) as running:
-        running.wait()
+    job.run(stream_lines(spark, options.archive), every=options.every)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,24 +158,28 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_class, followed, needs = STREAM_JOBS[options.job]
     if "model" in needs and not options.model:
         raise SystemExit(f"the job {options.job} needs --model")
-    extras = [options.model if need == "model" else getattr(inputs, need)(spark, options.data) for need in needs]
+    given = {"model": options.model, "target": options.target and _target(options), "views": options.views}
+    extras = [given[need] if need in given else getattr(inputs, need)(spark, options.data) for need in needs]
     job = job_class(spark, options.output, *extras, partition_by=options.partition_by)
-    streams = [stream_table(spark, options.data, name) for name in followed]
-    with job.start(*streams, every=options.every) as running:
-        running.wait()
+    job.run(*(stream_table(spark, options.data, name) for name in followed), every=options.every)
+
 
+_TARGET, _PACE = ["--target", "--table-prefix"], ["--every", "--partition-by"]
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] = {
     run: ["query", "--data", "--save"],
-    load_hour: ["--archive", "--target", "--table", "--run-time"],
-    backfill: ["--archive", "--target", "--table", "--progress"],
-    catch_up: ["--archive", "--output"],
+    load_hour: ["--archive", *_TARGET, "--run-time"],
+    backfill: ["--archive", *_TARGET, "--progress"],
+    adopt: ["--data", *_TARGET],
+    catch_up: ["--archive", *_TARGET, "--after", "--until"],
+    recover: ["--archive", *_TARGET, "--resume-after", "--output"],
+    publish_views: [*_TARGET, "--views"],
     compact: ["--archive", "--output"],
-    refresh_view: ["--data", "--output"],
-    export: ["--data", "--output"],
-    train: ["--data", "--output"],
-    ingest: ["--archive", "--output", "--every", "--partition-by"],
-    stream: ["job", "--data", "--output", "--model", "--every", "--partition-by"],
+    refresh_view: [*_TARGET, "--output"],
+    export: [*_TARGET, "--output"],
+    train: [*_TARGET, "--output"],
+    ingest: ["--archive", "--output", *_PACE],
+    stream: ["job", "--data", "--output", "--model", "--serve-to", "--table-prefix", "--views", *_PACE],
 }
 
 
@@ -178,4 +208,10 @@ def _target(options: argparse.Namespace) -> Target:
     if not options.target.startswith("jdbc:"):
         return options.target
     properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
-    return Database(options.target, options.table, properties)
+    return Database(options.target, properties, options.table_prefix)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The hourly history of a database, a folder target or any other data folder."""
+    target = _target(options)
+    return HourlyHistory(spark, target).versions() if isinstance(target, Database) else inputs.history(spark, target)

@@ -32,9 +32,9 @@ def exact_ratio(numerator: Column, denominator: Column, decimal_type: str) -> Co
     return F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)")).cast(decimal_type)
 
 
-def exact_mean(measure: ColumnOrName) -> Column:
-    """Aggregate: the exact mean of a measure, rounded to one decimal with halves away from zero."""
-    return exact_ratio(F.sum(hundredths(measure)), F.count(measure) * 100, "decimal(10,1)")
+def exact_mean(summed_hundredths: Column, count: Column) -> Column:
+    """The mean of `count` measures from their sum, rounded to one decimal with halves away from zero."""
+    return exact_ratio(summed_hundredths, count * 100, "decimal(10,1)")
 
 
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:

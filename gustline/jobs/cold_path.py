@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.jobs.loading import LOAD_KEY, loaded_facts
+from gustline.jobs.history import HourlyHistory
 from gustline.operators.facts import hourly_facts
-from gustline.operators.periods import publish_period_views
 from gustline.operators.publishing import assign_message_ids, to_message_fields, valid_readings
 from gustline.schemas import FACT_FIELDS
 from gustline.sources.archive import read_messages, write_archive
@@ -16,20 +15,18 @@ BEGUN = "_COLD_PATH_BEGUN"
 ARCHIVED = "_COLD_PATH_ARCHIVED"
 
 
-def run_cold_path(readings: DataFrame, archive_root: str, target: Target) -> DataFrame:
+def run_cold_path(readings: DataFrame, archive_root: str, target: Target, view_prefix: str = "weather") -> DataFrame:
     """Take one set of readings all the way to the serving views, and return the served hourly facts.
 
     Give each set of readings a new `archive_root`. Running it again resumes: a finished archive is
-    not written a second time, and the serving table only receives the hours that it lacks.
+    not written a second time, and the serving table only receives the facts that it lacks.
     """
     spark = readings.sparkSession
     _archive_once(readings, Location(spark, archive_root))
-    archived = read_messages(spark, archive_root).withColumnRenamed("folder", "source")
-    serving = loaded_facts(spark, target)
-    serving.append_new(hourly_facts(archived, ["source"]), LOAD_KEY)
-    hours = serving.read().select(*FACT_FIELDS)
-    publish_period_views(hours)
-    return hours
+    history = HourlyHistory(spark, target)
+    history.revise(hourly_facts(read_messages(spark, archive_root)))
+    history.publish_views(view_prefix)
+    return history.current().select(*FACT_FIELDS)
 
 
 def _archive_once(readings: DataFrame, archive: Location) -> None:

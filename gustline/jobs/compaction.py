@@ -1,6 +1,6 @@
 """Folding the archive's many small JSON files into a typed Parquet table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_day
@@ -8,7 +8,7 @@ from gustline.operators.lines import MESSAGE_COLUMNS, good_messages
 from gustline.schemas import ARCHIVED_MESSAGE
 from gustline.sources.archive import read_lines
 from gustline.sources.parquet_table import ParquetTable
-from gustline.workspace import materialize
+from gustline.workspace import cached
 
 
 class CompactionError(RuntimeError):
@@ -19,23 +19,20 @@ def compact_archive(spark: SparkSession, root: str, path: str) -> ParquetTable:
     """Store each distinct message below `root` once, with its number of `copies`, under its UTC day.
 
     The days found replace the same days of the table, so `root` must hold all of their files, late ones
-    included. The archive is only read.
+    included. The archive is only read. Its good lines are counted before any grouping, and the written table
+    must account for every one.
     """
     table = ParquetTable(spark, path, f"utc_day date, {ARCHIVED_MESSAGE}, copies bigint", "utc_day", F.col("utc_day"))
-    messages = materialize(
-        good_messages(read_lines(spark, root))
-        .groupBy(MESSAGE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("utc_day", utc_day("enqueued_utc"))
-    )
-    expected = _daily_counts(messages)
-    table.replace_partitions(messages)
-    found = _daily_counts(table.read(list(expected)))
+    day = utc_day("enqueued_utc").alias("utc_day")
+    lines = good_messages(read_lines(spark, root)).select(day, *MESSAGE_COLUMNS)
+    with cached(lines):
+        expected = _per_day(lines, F.count("*"))
+        table.replace_partitions(lines.groupBy(lines.columns).agg(F.count("*").alias("copies")))
+    found = _per_day(table.read(list(expected)), F.sum("copies"))
     if found != expected:
-        raise CompactionError(f"messages and lines per day should be {expected} but are {found}")
+        raise CompactionError(f"the archive has {expected} good lines per day, but the table accounts for {found}")
     return table
 
 
-def _daily_counts(messages: DataFrame) -> dict[str, tuple[int, int]]:
-    per_day = messages.groupBy("utc_day").agg(F.count("*"), F.sum("copies"))
-    return {day.isoformat(): (distinct, lines) for day, distinct, lines in per_day.collect()}
+def _per_day(rows: DataFrame, lines: Column) -> dict[str, int]:
+    return {day.isoformat(): count for day, count in rows.groupBy("utc_day").agg(lines).collect()}

@@ -1,29 +1,38 @@
 """A stored view of each device's local days that follows the loads of the append-only history."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import instant_at, local_day_of_hour, utc_day_of_hour
-from gustline.operators.history import latest_hours
-from gustline.operators.lookup import narrow_down
+from gustline.functions.clock import HOUR, local_day_of_hour
 from gustline.operators.periods import extremes, total_rainfall
+from gustline.operators.spans import during
 from gustline.schemas import HOUR_KEY
 from gustline.sources.folders import Location
 from gustline.sources.parquet_table import ParquetTable
-from gustline.workspace import cached
+from gustline.workspace import cached, materialize
 
 DAILY_VIEW = """
     device_id string, local_day date, hours bigint, rainfall decimal(18,1),
     temp_min double, temp_max double, wind_gust_max double"""
 
+_FILED_HOURS = """
+    filed_under date, device_id string, enq_utctime timestamp, row_id bigint, local_day date,
+    rainfall_hour decimal(10,1), temp_min double, temp_max double, wind_gust_max double"""
+_VERSION = ["row_id", "local_day", "rainfall_hour", "temp_min", "temp_max", "wind_gust_max"]
+
 
 class DailyView:
-    """The view's table, partitioned by local day, and the last `row_id` that it reflects."""
+    """The view's table, partitioned by local day, and the last `row_id` that it reflects.
+
+    The history is laid out by UTC time, over all of which the day of an unset clock is scattered. So the view
+    keeps the hours that it sums by local day as well, and a refresh reads only the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = ParquetTable(spark, path, DAILY_VIEW, "local_day", F.col("local_day"))
+        self._hours = ParquetTable(spark, f"{path}/_hours", _FILED_HOURS, "filed_under", F.col("filed_under"))
         self._progress = Location(spark, path) / "_applied"
 
     def last_applied(self) -> int | None:
@@ -33,17 +42,19 @@ class DailyView:
     def refresh(self, history: DataFrame) -> list[date]:
         """Take in the rows of `history` that are new to the view, and return the days rewritten.
 
-        Those days are computed afresh from the history, since a reload may take back an extreme or move
+        Those days are computed afresh from their hours, since a reload may take back an extreme or move
         an hour to another day. That also makes it harmless to repeat an interrupted refresh.
         """
         applied = self.last_applied()
-        is_first = applied is None
-        changed = history if is_first else _all_versions(history, history.where(F.col("row_id") > applied))
-        newest, days = changed.agg(F.max("row_id"), F.sort_array(F.collect_set(local_day_of_hour()))).first()
+        changed = history if applied is None else _all_versions(history, history.where(F.col("row_id") > applied))
+        # The newest version is filed under every day that the hour ever had, and so overrides it in each.
+        hours = changed.withColumn("local_day", local_day_of_hour()).groupBy(HOUR_KEY)
+        filed = hours.agg(F.collect_set("local_day").alias("filed_under"), *_newest())
+        filed = materialize(filed.withColumn("filed_under", F.explode_outer("filed_under")))
+        newest, days = filed.agg(F.max("row_id"), F.sort_array(F.collect_set("filed_under"))).first()
         if days:
-            on_days = _on(days)
-            relevant = history if is_first else _around(history, history.where(on_days))
-            self._rewrite(days, latest_hours(relevant).where(on_days))
+            self._hours.append(filed.where(F.isnotnull("filed_under")))
+            self._rewrite(list(map(str, days)))
         if newest is not None:
             (self._progress / str(newest)).touch()
         return days
@@ -52,11 +63,11 @@ class DailyView:
         """The view's rows."""
         return self.table.read()
 
-    def _rewrite(self, days: list[date], hours: DataFrame) -> None:
-        totals = hours.groupBy("device_id", local_day_of_hour().alias("local_day")).agg(
-            F.count("*").alias("hours"), total_rainfall(), *extremes()
-        )
-        stored = set(self.table.partitions()).intersection(map(str, days))
+    def _rewrite(self, days: list[str]) -> None:
+        current = self._hours.read(days).groupBy("filed_under", *HOUR_KEY).agg(*_newest())
+        per_day = current.where("local_day = filed_under").groupBy("device_id", "local_day")
+        totals = per_day.agg(F.count("*").alias("hours"), total_rainfall(), *extremes())
+        stored = set(self.table.partitions()).intersection(days)
         with cached(totals):
             self.table.replace_partitions(totals)
             for emptied in stored.difference(self.table.partitions_of(totals)):
@@ -65,25 +76,8 @@ class DailyView:
 
 def _all_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
     """Every load of the hours in `rows`."""
-    return history.where(_during(rows)).join(rows.select(HOUR_KEY), HOUR_KEY, "semi")
-
-
-def _around(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """A part of the history that holds every load of the hours in `rows`, found without shuffling it.
-
-    The span alone is not enough: the day of an unset clock gathers a few devices' hours from all times.
-    """
-    return narrow_down(history.where(_during(rows)), rows, F.struct("device_id", utc_day_of_hour().alias("day")))
-
-
-def _during(rows: DataFrame) -> Column:
-    """The span of UTC hours that `rows` cover, as a filter that lets a scan skip all other times."""
-    hour = F.unix_micros("enq_utctime")
-    return F.col("enq_utctime").between(*map(instant_at, rows.agg(F.min(hour), F.max(hour)).first()))
+    return history.where(during(rows, "enq_utctime", HOUR)).join(rows.select(HOUR_KEY).distinct(), HOUR_KEY, "semi")
 
 
-def _on(days: list[date]) -> Column:
-    """Rows of the given local days, with a range on the stored column that a scan can use."""
-    end = days[-1] + timedelta(days=1)
-    in_range = F.expr(f"rec_datetime BETWEEN TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{end}'")
-    return in_range & local_day_of_hour().isin(days)
+def _newest() -> list[Column]:
+    return [F.max_by(name, "row_id").alias(name) for name in _VERSION]

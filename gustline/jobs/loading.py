@@ -2,28 +2,25 @@
 
 import logging
 from dataclasses import astuple, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from operator import add
-from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.archive_paths import folder_of
-from gustline.operators.facts import hourly_facts
-from gustline.operators.lines import GOOD, MESSAGE_COLUMNS, check_lines, good_messages
-from gustline.schemas import HOUR_KEY, HOURLY_FACTS, TABLES
-from gustline.sources.archive import read_lines, read_previous_hour
-from gustline.sources.serving import ServingTable, Target, hourly_table, serving_table
+from gustline.functions.archive_paths import folder_hour
+from gustline.functions.clock import HOUR, instant_at, shift
+from gustline.jobs.history import HourlyHistory, same_hours
+from gustline.operators.facts import facts_of, hourly_summaries, merge_summaries
+from gustline.operators.lines import GOOD, MESSAGE_COLUMNS, check_lines
+from gustline.schemas import HOUR_KEY, HOUR_SUMMARY
+from gustline.sources.archive import read_new_lines, read_previous_hour
+from gustline.sources.serving import HOUR_END, Target, serving_table
 from gustline.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A line may be filed under a later hour, so a load's rows are only unique together with their source.
-LOADED_FACTS = f"source string, {HOURLY_FACTS}"
-LOAD_KEY = ["source", *HOUR_KEY]
-
-Unit = Literal["folder", "file"]
+FILE_KEY = ["file_path", *HOUR_KEY]
 
 
 @dataclass(frozen=True)
@@ -38,40 +35,100 @@ class LoadReport:
         return LoadReport(*map(add, astuple(self), astuple(other)))
 
 
-def loaded_facts(spark: SparkSession, target: Target) -> ServingTable:
-    """The table that the hourly load and the backfill write: hourly facts with their folder or file."""
-    return serving_table(spark, target, LOADED_FACTS)
-
+class ParsedFiles:
+    """Archive lines, parsed once into a summary per file, device and hour."""
 
-def load_previous_hour(spark: SparkSession, root: str, run_time: datetime, target: Target) -> LoadReport:
-    """The hourly job: summarise the archive folder of the hour before `run_time`."""
-    return load_lines(read_previous_hour(spark, root, run_time), "folder", target)
+    def __init__(self, lines: DataFrame) -> None:
+        # Rejected lines are blanked and gather under a null device, which counts them in the same pass.
+        message = F.when(F.col("outcome") == GOOD, F.struct(*MESSAGE_COLUMNS)).alias("message")
+        masked = check_lines(lines).select("file_path", message).select("file_path", "message.*")
+        self._with_rejected = materialize(hourly_summaries(masked, ["file_path"]))
+        self.summaries = self._with_rejected.where(F.isnotnull("device_id"))
+        self.paths = self._with_rejected.select("file_path").distinct()
 
+    def report(self, key: list[str]) -> LoadReport:
+        """Count the lines, and the rows of a table with this key that they belong to."""
+        is_good = F.isnotnull("device_id")
+        lines = [F.zeroifnull(F.sum(F.when(kind, F.col("messages")))) for kind in (is_good, ~is_good)]
+        report = LoadReport(*self._with_rejected.agg(*lines, F.count_distinct(*key)).first())
+        log.info("read from the archive: %s", report)
+        return report
 
-def load_lines(lines: DataFrame, unit: Unit, target: Target) -> LoadReport:
-    """Summarise archive lines per source, device and hour, and append what the target lacks."""
-    # Rejected lines are blanked and gather under a null device, which counts them in the same pass.
-    masked = check_lines(lines).select(
-        (folder_of() if unit == "folder" else F.col("file_path")).alias("source"),
-        F.when(F.col("outcome") == GOOD, F.struct(*MESSAGE_COLUMNS)).alias("message"),
-    )
-    summaries = materialize(hourly_facts(masked.select("source", "message.*"), ["source"], counted=True))
-    is_good = F.col("device_id").isNotNull()
-    loaded_facts(lines.sparkSession, target).append_new(summaries.where(is_good), LOAD_KEY)
-    line_counts = [F.zeroifnull(F.sum(F.when(kind, F.col("messages")))) for kind in (is_good, ~is_good)]
-    report = LoadReport(*summaries.agg(*line_counts, F.count("device_id")).first())
-    log.info("loaded the archive by %s: %s", unit, report)
-    return report
 
+class ArchiveLoader:
+    """Keeps the `history` of a target in step with an archive, whose finished files must not change.
 
-def catch_up(spark: SparkSession, root: str, history_path: str) -> DataFrame:
-    """Append the archived device hours that the stored history lacks, and return the rows added.
+    A device hour may be spread over many files, and late lines lie in later folders. So the target also keeps a
+    summary per file, device and hour, and an hour's facts are always merged from all of its summaries. The loads
+    can therefore run in any order and any number of times, and each completes what a failed one left undone.
 
-    A stored hour is never touched, even if it is stale. New rows get ids above all stored ones.
-    After a short outage, `root` may be the folder of just that month or day.
+    Hours that the table had from elsewhere are only replaced if they end after `replace_after`, where that is
+    given. Times without a zone are UTC.
     """
-    history = hourly_table(spark, history_path, TABLES["hourly_history"])
-    archived = materialize(hourly_facts(good_messages(read_lines(spark, root))))
-    last_id = history.read().agg(F.zeroifnull(F.max("row_id"))).first()[0]
-    history.append_new(archived.withColumn("row_id", F.monotonically_increasing_id() + last_id + 1), HOUR_KEY)
-    return history.read(history.partitions_of(archived)).where(F.col("row_id") > last_id)
+
+    def __init__(self, spark: SparkSession, target: Target, replace_after: datetime | None = None) -> None:
+        self.spark = spark
+        self.history = HourlyHistory(spark, target)
+        self._replaceable = _ends_between(replace_after, None)
+        summaries = f"file_path string, {HOUR_SUMMARY}, found_missing int"
+        self._summaries = serving_table(spark, target, "archive_summaries", summaries)
+        self._files = serving_table(spark, target, "archive_files", f"file_path string, {HOUR_END} timestamp")
+
+    def load_previous_hour(self, root: str, run_time: datetime) -> LoadReport:
+        """The hourly job: load the archive folder of the hour before `run_time`, and read no other."""
+        return self.load_lines(read_previous_hour(self.spark, root, run_time))
+
+    def load_lines(self, lines: DataFrame) -> LoadReport:
+        """Add or replace the hours that some whole files have lines of.
+
+        Late lines alone never replace an hour from elsewhere, since they are only a part of it.
+        """
+        parsed = self._take_in(lines)
+        touched = same_hours(self._summaries, parsed.summaries).join(parsed.summaries, HOUR_KEY, "semi")
+        self._load(touched, replacing=self._replaceable & (F.col("filed_on_time") > 0))
+        return parsed.report(HOUR_KEY)
+
+    def load_backlog(self, root: str) -> None:
+        """Do all outstanding hourly loads at once: add or replace every archived hour after `replace_after`."""
+        self._take_in_new_files(root)
+        self._load(self._summaries.read().where(self._replaceable), replacing=F.lit(True))
+
+    def catch_up(self, root: str, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Add the archived hours that the table lacks, and return the rows added. No file is parsed twice.
+
+        An hour from elsewhere is never touched, even if it is stale; one that an hourly load could only begin is
+        completed. `after` and `until` narrow the search to the hours that end in between, wherever they are filed.
+        """
+        self._take_in_new_files(root)
+        last_row_id = self.history.last_row_id()
+        self._load(self._summaries.read().where(_ends_between(after, until)), replacing=F.lit(False))
+        return self.history.versions().where(F.col("row_id") > last_row_id)
+
+    def _take_in_new_files(self, root: str) -> None:
+        for lines in read_new_lines(self.spark, root, known=self._files.read()):
+            self._take_in(lines)
+
+    def _take_in(self, lines: DataFrame) -> ParsedFiles:
+        """Store the files' summaries, and only then note the files as known."""
+        parsed = ParsedFiles(lines)
+        stored = same_hours(self.history.table, parsed.summaries).select(*HOUR_KEY, F.lit(0).alias("found_missing"))
+        marked = parsed.summaries.join(stored.distinct(), HOUR_KEY, "left").fillna({"found_missing": 1})
+        self._summaries.append_new(materialize(marked), FILE_KEY)
+        self._files.append_new(parsed.paths.withColumn(HOUR_END, _end_of_folder()), ["file_path"])
+        return parsed
+
+    def _load(self, summaries: DataFrame, replacing: Column) -> None:
+        on_time = (F.col(HOUR_END) == _end_of_folder()).cast("int")
+        hours = merge_summaries(summaries.withColumn("filed_on_time", on_time).drop("file_path"))
+        self.history.revise(facts_of(hours.where((F.col("found_missing") > 0) | replacing)))
+
+
+def _end_of_folder() -> Column:
+    return shift(F.coalesce(folder_hour(), instant_at(0)), HOUR)
+
+
+def _ends_between(after: datetime | None, until: datetime | None) -> Column:
+    def is_past(moment: datetime) -> Column:
+        return F.col(HOUR_END) > (moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+    return (is_past(after) if after else F.lit(True)) & (~is_past(until) if until else F.lit(True))

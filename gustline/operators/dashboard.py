@@ -26,10 +26,14 @@ def latest_conditions(messages: DataFrame) -> DataFrame:
 
 def live_series(messages: DataFrame) -> DataFrame:
     """The chart points of messages, numbered from 1 per device and series. Null values give no point."""
-    counted = Timeline.fit(messages, ["device_id"], HUB_ORDER).look_back(
-        delivered_once(messages, "enqueued_utc", *CHART_SERIES.values()),
-        **{series: total(F.isnotnull(measure)) for series, measure in CHART_SERIES.items()},
-    )
+    once = delivered_once(messages, "enqueued_utc", *CHART_SERIES.values())
+    return numbered_points(once, Timeline.fit(messages, ["device_id"], HUB_ORDER))
+
+
+def numbered_points(messages: DataFrame, timeline: Timeline) -> DataFrame:
+    """`live_series` for messages without repeats."""
+    before = {series: total(F.isnotnull(measure)) for series, measure in CHART_SERIES.items()}
+    counted = timeline.look_back(messages, **before)
     points = [
         F.struct(F.lit(series).alias("series"), (F.col(series) + 1).alias("point_no"), F.col(measure).alias("reading"))
         for series, measure in CHART_SERIES.items()

@@ -10,48 +10,71 @@ from gustline.functions.archive_paths import folder_of
 from gustline.functions.clock import hour_ending, local_hour_ending, parse_local_time, utc_wall
 from gustline.functions.columns import ColumnOrName
 from gustline.functions.message_ids import message_sequence, sequence_number
-from gustline.functions.numbers import exact_difference, exact_mean
-from gustline.schemas import FACT_FIELDS
+from gustline.functions.numbers import exact_difference, exact_mean, hundredths
+from gustline.schemas import FACT_FIELDS, HOUR_KEY
 from gustline.workspace import materialize
 
+# The nine figures of an hour, and the message fields of which a summary keeps both extremes.
+FIGURES = [name for name in FACT_FIELDS if name not in (*HOUR_KEY, "rec_datetime")]
+_RANGES = {"rain": "rain_total", "temp": "temp_out", "humidity": "hum_out", "air_pressure": "abs_pres"}
+
 
 def rainfall(counter: ColumnOrName = "rain_total") -> Column:
     """Aggregate: the spread of the rain counter. A reset of the counter inflates it."""
     return exact_difference(F.max(counter), F.min(counter))
 
 
-def weather_figures(rain_name: str = "rainfall_hour") -> list[Column]:
-    """The aggregates that describe the weather in a group of messages. Nulls are ignored."""
+def summary_figures() -> list[Column]:
+    """The aggregates that sum up a group of messages in a form that can be merged. Nulls are ignored."""
+    ranges = {f"{name}_{pick.__name__}": pick(field) for name, field in _RANGES.items() for pick in (F.min, F.max)}
     return [
-        rainfall().alias(rain_name),
-        F.min("temp_out").alias("temp_min"),
-        F.max("temp_out").alias("temp_max"),
+        F.count("*").alias("messages"),
+        F.max(parse_local_time()).alias("rec_time_max"),
+        *(extreme.alias(name) for name, extreme in ranges.items()),
         F.max("wind_gust").alias("wind_gust_max"),
-        exact_mean("wind_avg").alias("wind_avg"),
-        F.min("hum_out").alias("humidity_min"),
-        F.max("hum_out").alias("humidity_max"),
-        F.min("abs_pres").alias("air_pressure_min"),
-        F.max("abs_pres").alias("air_pressure_max"),
+        F.sum(hundredths("wind_avg")).alias("wind_sum"),
+        F.count("wind_avg").alias("wind_count"),
     ]
 
 
-def hourly_facts(messages: DataFrame, within: Sequence[str] = (), counted: bool = False) -> DataFrame:
-    """One row of figures per device and UTC hour of enqueuing, in a single aggregation.
+def merged_figure(name: str) -> Column:
+    """Aggregate: a summary's column over several summaries. Its name tells an extreme from a sum."""
+    return {"min": F.min, "max": F.max}.get(name.rpartition("_")[2], F.sum)(name).alias(name)
 
-    `within` names further grouping columns, such as the source file. `counted` adds `messages`.
-    """
-    facts = messages.groupBy(*within, "device_id", hour_ending("enqueued_utc").alias("enq_utctime")).agg(
-        local_hour_ending(F.max(parse_local_time())).alias("rec_datetime"),
-        *weather_figures(),
-        F.count("*").alias("messages"),
-    )
-    return facts.select(*within, *FACT_FIELDS, *(["messages"] if counted else []))
+
+def merge_summaries(summaries: DataFrame, key: Sequence[str] = tuple(HOUR_KEY)) -> DataFrame:
+    """One summary per key, with the same columns."""
+    return summaries.groupBy(*key).agg(*(merged_figure(name) for name in summaries.columns if name not in key))
+
+
+def with_figures(summaries: DataFrame) -> DataFrame:
+    """Add the two figures that cannot be merged further: the rainfall and the mean wind."""
+    wind = exact_mean(F.col("wind_sum"), F.col("wind_count"))
+    return summaries.withColumns({"rainfall_hour": exact_difference("rain_max", "rain_min"), "wind_avg": wind})
+
+
+def hourly_summaries(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A summary per device and UTC hour of enqueuing. `within` names further keys, such as the source file."""
+    hour = hour_ending("enqueued_utc").alias("enq_utctime")
+    return messages.groupBy(*within, "device_id", hour).agg(*summary_figures())
+
+
+def facts_of(summaries: DataFrame, *others: str) -> DataFrame:
+    """The hourly facts of hourly summaries, followed by `others` of their columns."""
+    dated = summaries.withColumn("rec_datetime", local_hour_ending("rec_time_max"))
+    return with_figures(dated).select(*FACT_FIELDS, *others)
+
+
+def hourly_facts(messages: DataFrame) -> DataFrame:
+    """One row of figures per device and UTC hour of enqueuing, in a single aggregation."""
+    return facts_of(hourly_summaries(messages))
 
 
 def device_summary(messages: DataFrame) -> DataFrame:
     """One row of figures per device over all of its messages, with its greatest sequence as text."""
     last_sequence = F.max(message_sequence("message_id")).alias("last_sequence")
-    return messages.groupBy("device_id").agg(last_sequence, *weather_figures("rainfall"))
+    devices = with_figures(messages.groupBy("device_id").agg(last_sequence, *summary_figures()))
+    return devices.select("device_id", "last_sequence", *FIGURES).withColumnRenamed("rainfall_hour", "rainfall")
 
 
 def last_message_per_hour(messages: DataFrame) -> DataFrame:
@@ -78,27 +101,60 @@ def hourly_report(
     devices can vanish, repeat or get another's hours: use it to explain old loads, and `hourly_facts`
     for new ones. Sequences compare as text ('99' beats '100') unless `numeric_ids` is set.
     """
+    return _linked_by_sequence(_finest_summaries(messages, unit, numeric_ids), unit)
+
+
+def report_differences(messages: DataFrame) -> DataFrame:
+    """The device hours in which the legacy report by folder departs from the hourly facts, and how.
+
+    An hour is `dropped` without a legacy row, `phantom` without messages, `repeated` with several legacy rows,
+    `mislabelled` with another local hour, and else has `wrong_figures`. The messages are read once for both.
+    """
+    finest = _finest_summaries(messages, "folder", numeric_ids=False)
+    figures = F.struct(*FIGURES)
+    true = facts_of(merge_summaries(finest.drop("folder", "rec_datetime", "sequence_max")), "messages")
+    legacy = _linked_by_sequence(finest, "folder").groupBy(HOUR_KEY).agg(
+        F.count("*").alias("legacy_rows"),
+        F.sum("rainfall_hour").cast("decimal(18,1)").alias("legacy_rainfall"),
+        F.min("rec_datetime").alias("legacy_datetime"),
+        F.min(figures).alias("legacy_figures"),
+    )
+    difference = (
+        F.when(F.isnull("legacy_rows"), "dropped")
+        .when(F.isnull("messages"), "phantom")
+        .when(F.col("legacy_rows") > 1, "repeated")
+        .when(~F.equal_null("rec_datetime", "legacy_datetime"), "mislabelled")
+        .when(figures != F.col("legacy_figures"), "wrong_figures")
+    )
+    compared = true.join(legacy, HOUR_KEY, "full").select(
+        *HOUR_KEY,
+        difference.alias("difference"),
+        F.zeroifnull("legacy_rows").alias("legacy_rows"),
+        F.zeroifnull("messages").alias("good_lines"),
+        "rec_datetime",
+        "rainfall_hour",
+        "legacy_rainfall",
+    )
+    return compared.where(F.isnotnull("difference"))
+
+
+def _finest_summaries(messages: DataFrame, unit: str, numeric_ids: bool) -> DataFrame:
+    """Summaries by all keys of the legacy report at once, from which each of its groupings can be merged."""
     sequence = message_sequence("message_id")
     labelled = messages.withColumns(
         {
             "folder": folder_of(),
-            "sequence": sequence_number(sequence) if numeric_ids else sequence,
             "rec_datetime": local_hour_ending(parse_local_time()),
             "enq_utctime": hour_ending("enqueued_utc"),
         }
     )
-    subjects = ["device_id", "rec_datetime", "enq_utctime"]
-    subject = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in subjects))
-    summaries = materialize(
-        labelled.groupingSets([[unit, name] for name in subjects], unit, *subjects).agg(
-            subject.alias("subject"), F.max("sequence").alias("sequence"), *weather_figures()
-        )
-    )
-    devices, local_hours, utc_hours = (summaries.where(F.col("subject") == name) for name in subjects)
-    link = [unit, "sequence"]
-    return (
-        devices.drop("rec_datetime", "enq_utctime")
-        .join(local_hours.select(*link, "rec_datetime"), link)
-        .join(utc_hours.select(*link, "enq_utctime"), link)
-        .select(unit, *FACT_FIELDS)
-    )
+    last_sequence = F.max(sequence_number(sequence) if numeric_ids else sequence).alias("sequence_max")
+    return materialize(labelled.groupBy(unit, "rec_datetime", *HOUR_KEY).agg(last_sequence, *summary_figures()))
+
+
+def _linked_by_sequence(finest: DataFrame, unit: str) -> DataFrame:
+    clocks = ("rec_datetime", "enq_utctime")
+    report = with_figures(merge_summaries(finest.drop(*clocks), [unit, "device_id"]))
+    for clock in clocks:
+        report = report.join(finest.groupBy(unit, clock).agg(merged_figure("sequence_max")), [unit, "sequence_max"])
+    return report.select(unit, *FACT_FIELDS)

@@ -1,12 +1,9 @@
 """Hourly facts rolled up over periods and districts. Means are always means of hours, never of means."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import local_day_of_hour, local_hour_start, utc_day_of_hour
-from gustline.functions.numbers import exact_ratio, hundredths
+from gustline.functions.clock import utc_day_of_hour
 from gustline.operators.facts import hourly_facts
 from gustline.operators.sites import with_district
 from gustline.schemas import HOUR_KEY
@@ -30,46 +27,24 @@ def extremes() -> list[Column]:
 
 def rollup_period(hours: DataFrame, grain: str) -> DataFrame:
     """Each device's weather per local hour, day, week (from Monday) or month."""
-    if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
-    dated = hours.where(F.col("rec_datetime").isNotNull()).withColumns(
-        {"hours": F.lit(1), "wind_sum": hundredths("wind_avg"), "wind_hours": F.isnotnull("wind_avg").cast("int")}
-    )
-    periods = _combined(dated, local_hour_start() if grain == "hour" else local_day_of_hour())
-    if grain in ("week", "month"):
-        periods = _combined(periods, F.trunc("period_start", grain))
-    return periods.select(
-        "device_id",
-        F.col("period_start").cast("timestamp_ntz"),
-        "hours",
-        F.col("rainfall_hour").cast("decimal(18,1)").alias("rainfall"),
-        "temp_min",
-        "temp_max",
-        "wind_gust_max",
-        exact_ratio(F.col("wind_sum"), F.col("wind_hours") * 100, "decimal(10,1)").alias("wind_avg"),
-        "humidity_min",
-        "humidity_max",
-        "air_pressure_min",
-        "air_pressure_max",
-    )
+    return hours.sparkSession.sql(rollup_statement("{hours}", grain), hours=hours)
 
 
-def _combined(periods: DataFrame, start: Column) -> DataFrame:
-    """Merge periods into longer ones with the same columns. The wind travels as a sum and a count."""
-    return periods.groupBy("device_id", start.alias("period_start")).agg(
-        *(F.sum(name).alias(name) for name in ("hours", "rainfall_hour", "wind_sum", "wind_hours")),
-        *(F.min(name).alias(name) for name in ("temp_min", "humidity_min", "air_pressure_min")),
-        *(F.max(name).alias(name) for name in ("temp_max", "wind_gust_max", "humidity_max", "air_pressure_max")),
-    )
-
-
-def publish_period_views(hours: DataFrame, prefix: str = "weather_by_") -> DataFrame:
-    """Publish one view per grain, such as `weather_by_day`, and return their rows labelled by grain."""
-    views = []
-    for grain in GRAINS:
-        rollup_period(hours, grain).createOrReplaceTempView(prefix + grain)
-        views.append(hours.sparkSession.table(prefix + grain).select(F.lit(grain).alias("grain"), "*"))
-    return reduce(DataFrame.unionByName, views)
+def rollup_statement(hours: str, grain: str) -> str:
+    """`rollup_period` over the relation `hours` as Spark SQL, the form in which a catalog keeps a view."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+    start = "rec_datetime - INTERVAL 1 HOUR"
+    day = f"CAST({start} AS date)"
+    period = {"hour": start, "day": day}.get(grain, f"trunc({day}, '{grain}')")
+    return f"""
+        SELECT device_id, CAST({period} AS timestamp_ntz) AS period_start, count(*) AS hours,
+               CAST(sum(rainfall_hour) AS decimal(18,1)) AS rainfall,
+               min(temp_min) AS temp_min, max(temp_max) AS temp_max, max(wind_gust_max) AS wind_gust_max,
+               CAST(try_divide(sum(wind_avg), count(wind_avg)) AS decimal(10,1)) AS wind_avg,
+               min(humidity_min) AS humidity_min, max(humidity_max) AS humidity_max,
+               min(air_pressure_min) AS air_pressure_min, max(air_pressure_max) AS air_pressure_max
+        FROM {hours} WHERE rec_datetime IS NOT NULL GROUP BY ALL"""
 
 
 def merged_daily_view(stored_hours: DataFrame, messages: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ who does the work: results are those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import ColumnOrName, as_column, computed_once
-from gustline.workspace import materialize
+from gustline.workspace import cached, materialize
 
 # A key is busy if it would fill more than one shuffle partition, in slices of at least this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.gustline.minSliceRows"
@@ -106,6 +107,10 @@ class Timeline:
         may_be_busy = F.col(keys[0]).isin(positions.field(0).unique().to_pylist()) if keys else F.lit(True)
         return cls(keys, order, Cuts(spark.createDataFrame(fixed, chosen.schema).scalar(), len(positions), may_be_busy))
 
+    def sliced_once(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows, ready for a chain of looks. With cuts each look reads them again, so they are cached."""
+        return nullcontext(rows) if self.cuts is None else cached(self._sliced(rows))
+
     def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, taken over the group's rows strictly before each row."""
         return self.look_around(rows, back=folds, ahead={})

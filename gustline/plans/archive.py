@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.jobs import cold_path, compaction, loading
+from gustline.jobs import cold_path, compaction
+from gustline.jobs.loading import ArchiveLoader
 from gustline.operators import archive_audit, facts
 from gustline.operators.lines import KNOWN_FIELDS, MESSAGE_COLUMNS, good_messages
 from gustline.plans import inputs
@@ -22,20 +23,18 @@ from gustline.plans.sql_parts import (
     utc_day_sql,
 )
 from gustline.plans.stations import CONVERTED_FIELDS
-from gustline.schemas import TABLES
 from gustline.sources.archive import finished_files
-from gustline.sources.serving import hourly_table
 from gustline.streaming.backfill import Backfill
-from gustline.workspace import new_folder
+from gustline.workspace import new_folder, new_name
 
 NEW_YEAR_RUN = datetime(2023, 1, 1, 0, 5, tzinfo=UTC)
 
 
 def scheduled_hourly_load(spark: SparkSession, data_dir: str, run_time: datetime = NEW_YEAR_RUN) -> DataFrame:
     """Run the hourly job: load the archive folder of the hour before `run_time` into a serving table."""
-    target = new_folder(spark, "serving")
-    loading.load_previous_hour(spark, inputs.restored_archive(spark, data_dir), run_time, target)
-    return loading.loaded_facts(spark, target).read().drop("source")
+    loader = ArchiveLoader(spark, new_folder(spark, "serving"))
+    loader.load_previous_hour(inputs.restored_archive(spark, data_dir), run_time)
+    return loader.history.current().drop("row_id")
 
 
 SCHEDULED_HOURLY_LOAD_SQL = hourly_facts_sql(f"{FINISHED_GOOD_LINES} WHERE prefix(file_path, '2022/12/31/23/')")
@@ -53,9 +52,9 @@ BACKFILL_ARCHIVE_FILES_SQL = hourly_facts_sql(GOOD_LINES, "file_path,")
 
 def catch_up_missed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archived device hours that a copy of the stored history lacks, and return them."""
-    copy = new_folder(spark, "history")
-    hourly_table(spark, copy, TABLES["hourly_history"]).append(inputs.history(spark, data_dir))
-    return loading.catch_up(spark, inputs.restored_archive(spark, data_dir), copy).drop("row_id")
+    loader = ArchiveLoader(spark, new_folder(spark, "serving"))
+    loader.history.adopt(inputs.history(spark, data_dir))
+    return loader.catch_up(inputs.restored_archive(spark, data_dir)).drop("row_id")
 
 
 CATCH_UP_MISSED_HOURS_SQL = f"""
@@ -65,8 +64,8 @@ CATCH_UP_MISSED_HOURS_SQL = f"""
 
 def readings_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cold path end to end: readings, messages, archive, hourly facts and period views."""
-    readings = inputs.readings(spark, data_dir)
-    return cold_path.run_cold_path(readings, new_folder(spark, "archive"), new_folder(spark, "serving"))
+    root, target = new_folder(spark, "archive"), new_folder(spark, "serving")
+    return cold_path.run_cold_path(inputs.readings(spark, data_dir), root, target, new_name("weather"))
 
 
 READINGS_TO_SERVING_SQL = hourly_facts_sql(
@@ -116,6 +115,28 @@ MESSAGE_JOIN_REPORT_SQL = _join_report_sql(FINISHED_GOOD_LINES, "folder")
 MESSAGE_JOIN_REPORT_BY_FILE_SQL = _join_report_sql(GOOD_LINES, "file_path")
 
 
+def legacy_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the device hours that the legacy report drops, repeats or mislabels, to size the repair of old loads."""
+    return facts.report_differences(good_messages(finished_files(inputs.archive_lines(spark, data_dir))))
+
+
+LEGACY_REPORT_DIFFERENCES_SQL = f"""
+    WITH truth AS ({hourly_facts_sql(FINISHED_GOOD_LINES, "count(*) AS lines,")}),
+         legacy AS ({MESSAGE_JOIN_REPORT_SQL}),
+         same AS (SELECT * EXCLUDE (lines) FROM truth INTERSECT SELECT * EXCLUDE (folder) FROM legacy),
+         tally AS (
+             SELECT device_id, enq_utctime, count(*) AS copies, min(rec_datetime) AS label, sum(rainfall_hour) AS rain
+             FROM legacy GROUP BY ALL)
+    SELECT device_id, enq_utctime,
+           CASE WHEN copies IS NULL THEN 'dropped' WHEN lines IS NULL THEN 'phantom' WHEN copies > 1 THEN 'repeated'
+                WHEN label IS DISTINCT FROM rec_datetime THEN 'mislabelled' ELSE 'wrong_figures' END AS difference,
+           coalesce(copies, 0) AS legacy_rows, coalesce(lines, 0) AS good_lines, rec_datetime, rainfall_hour,
+           rain::DECIMAL(18, 1) AS legacy_rainfall
+    FROM (SELECT * FROM truth FULL JOIN tally USING (device_id, enq_utctime)) hours
+    WHERE copies > 1
+       OR NOT EXISTS (FROM same WHERE same.device_id = hours.device_id AND same.enq_utctime = hours.enq_utctime)"""
+
+
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every archive file for broken, repeated and misfiled lines."""
     return archive_audit.audit_files(inputs.archive_lines(spark, data_dir))

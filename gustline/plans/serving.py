@@ -1,30 +1,38 @@
 """Queries that maintain the serving table and the views and exports on top of it."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.jobs import merging
+from gustline.jobs import maintenance, merging
 from gustline.jobs.daily_view import DailyView
+from gustline.jobs.history import HourlyHistory, read_views
 from gustline.operators import history, periods
 from gustline.plans import inputs
+from gustline.plans.reports import HOURLY_FACTS_SQL
 from gustline.plans.sql_parts import (
     DISTRICT,
+    FINISHED_GOOD_LINES,
     HOUR_DAY,
     HOUR_EXTREMES,
     LOCAL_DAY,
     STORED_HOURS,
     TOTAL_RAINFALL,
+    hourly_facts_sql,
     ratio_sql,
 )
-from gustline.plans.reports import HOURLY_FACTS_SQL
 from gustline.sources.csv_export import read_monthly_csv, write_monthly_csv
+from gustline.sources.serving import Target
 from gustline.sources.tables import save_table
 from gustline.streaming.replay import Feed, delivery_cuts
-from gustline.workspace import new_folder
+from gustline.workspace import new_folder, new_name
+
+LOADS_RESUME = datetime(2023, 1, 1, 18, tzinfo=UTC)
 
 
 def serving_period_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each device's weather by local hour, day, week and month as four views."""
-    return periods.publish_period_views(inputs.stored_hours(spark, data_dir))
+    return read_views(spark, HourlyHistory(spark, data_dir).publish_views(new_name("weather")))
 
 
 SERVING_PERIOD_VIEWS_SQL = f"""
@@ -37,6 +45,33 @@ SERVING_PERIOD_VIEWS_SQL = f"""
     WHERE rec_datetime IS NOT NULL GROUP BY ALL"""
 
 
+def maintain_serving_table(
+    spark: SparkSession, data_dir: str, resume_after: datetime = LOADS_RESUME, target: Target | None = None
+) -> DataFrame:
+    """Recover a copy of the serving table from an outage, renew all that it feeds, and read its views afresh."""
+    root, target = inputs.restored_archive(spark, data_dir), target or new_folder(spark, "serving")
+    served = HourlyHistory(spark, target)
+    served.adopt(inputs.stored_hours(spark, data_dir))
+    views = served.publish_views(new_name("weather"))
+    loader = maintenance.recover(spark, root, target, resume_after)
+    # A scheduler that comes back repeats the run at which it stopped.
+    loader.load_previous_hour(root, resume_after + timedelta(hours=1))
+    maintenance.refresh_products(served, new_folder(spark, "products"))
+    shown = ("grain", "device_id", "period_start", "hours", "rainfall", "temp_min", "temp_max", "wind_gust_max")
+    return read_views(spark.newSession(), views).select(*shown)
+
+
+MAINTAIN_SERVING_TABLE_SQL = f"""
+    WITH archived AS ({hourly_facts_sql(FINISHED_GOOD_LINES)}), served AS (
+        SELECT * FROM (SELECT *, 1 AS precedence FROM {STORED_HOURS} UNION ALL BY NAME
+                       SELECT *, if(enq_utctime > '2023-01-01 18:00:00+00', 2, 0) AS precedence FROM archived)
+        QUALIFY row_number() OVER (PARTITION BY device_id, enq_utctime ORDER BY precedence DESC) = 1)
+    SELECT grain, device_id, date_trunc(grain, rec_datetime - INTERVAL 1 HOUR)::TIMESTAMP AS period_start,
+           count(*) AS hours, {TOTAL_RAINFALL}, {HOUR_EXTREMES}
+    FROM (SELECT *, unnest(['hour', 'day', 'week', 'month']) AS grain FROM served)
+    WHERE rec_datetime IS NOT NULL GROUP BY ALL"""
+
+
 def dedupe_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repaired serving table that keeps only the newest load of each hour."""
     repaired = history.reconcile_versions(inputs.history(spark, data_dir))

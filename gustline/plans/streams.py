@@ -19,6 +19,7 @@ from gustline.plans.sql_parts import (
 from gustline.plans.stations import SENT_READINGS
 from gustline.plans.weather import CHART_POINTS, RAIN_STEPS
 from gustline.sources.archive import stream_lines
+from gustline.sources.serving import Target
 from gustline.sources.tables import read_table, stream_table
 from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
@@ -26,9 +27,10 @@ from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday
 from gustline.streaming.replay import Feed, replay_in_order
 from gustline.streaming.retraining import SelfTrainingRainScorer
 from gustline.streaming.routing import MessageArchiver, MessageRouter, RainScorer
+from gustline.streaming.serving import HubToServing
 from gustline.streaming.watchdogs import CommandResponses, SilenceAlarms
 from gustline.streaming.windows import DistrictConditions, HourlyFactsUpdater, SlidingRain
-from gustline.workspace import new_folder
+from gustline.workspace import new_folder, new_name
 
 
 def route_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,13 @@ def score_rain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_hub(spark, data_dir)).result()
 
 
+def hub_to_serving_stream(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Run the hot and the cold path as one job, from the hub to the tiles and both serving tables."""
+    model_path = inputs.trained_rain_model(spark, data_dir)
+    job = HubToServing(spark, new_folder(spark, "hub-to-serving"), model_path, target, new_name("weather"))
+    return job.catch_up(_hub(spark, data_dir)).result()
+
+
 def refresh_rain_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream while retraining on the rain that follows, switching to each better model."""
     model_path, hours = inputs.trained_rain_model(spark, data_dir), inputs.stored_hours(spark, data_dir)

@@ -42,6 +42,13 @@ def ddl(fields: dict[str, str]) -> str:
 
 
 HOURLY_FACTS = ddl(FACT_FIELDS)
+
+# Some of a device hour's messages, in a form that can be merged with the rest.
+HOUR_SUMMARY = """
+    device_id string, enq_utctime timestamp, messages bigint, rec_time_max timestamp_ntz,
+    rain_min double, rain_max double, temp_min double, temp_max double, humidity_min bigint, humidity_max bigint,
+    air_pressure_min double, air_pressure_max double, wind_gust_max double, wind_sum bigint, wind_count bigint"""
+
 MESSAGE_BODY = f"deviceId string, {ddl(MESSAGE_FIELDS)}"
 ARCHIVE_RECORD = f"{MESSAGE_BODY}, EventEnqueuedUtcTime string, IoTHub struct<MessageID: string>"
 ARCHIVED_MESSAGE = f"device_id string, {ddl(MESSAGE_FIELDS)}, enqueued_utc timestamp, message_id string"

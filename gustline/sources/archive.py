@@ -4,7 +4,10 @@ Folders are named either YYYY/MM/DD/HH or, where Spark wrote them, year=YYYY/mon
 Every reader takes both forms and reports paths in the first.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import batched
 from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -15,12 +18,17 @@ from gustline.functions.archive_paths import FOLDER_LEVELS, folder_of
 from gustline.functions.clock import HOUR, iso_text, parse_utc_time, period_number, utc_wall
 from gustline.schemas import ARCHIVE_RECORD, ARCHIVED_MESSAGE, MESSAGE_FIELDS
 from gustline.sources.folders import Location
-from gustline.sources.tables import empty_table
+from gustline.sources.tables import ANY_FILE_AGE, empty_table
 
 FINISHED_SUFFIX = ".json"
 LINES = "file_path string, line_text string"
 MAX_FILES_PER_BATCH = 20_000
 
+# What the hub knows of a message beyond the fourteen archived fields, and under which names it is archived.
+HUB_FIELDS = "hub_seq bigint, temperature_alert string"
+_HUB_RECORD = "HubSequence bigint, temperatureAlert string"
+_HUB_NAMES = {"hub_seq": "HubSequence", "temperature_alert": "temperatureAlert"}
+
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 _STREAM_MANIFEST = "_spark_metadata"
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
@@ -39,49 +47,65 @@ def finished_files(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the finished files below `root`, in one scan."""
-    return _with_paths(_below(spark.read).text(root))
+    return _united(spark, [_with_paths(_below(spark.read).text(part)) for part in _parts(spark, root)])
+
+
+def read_new_lines(spark: SparkSession, root: str, known: DataFrame) -> Iterator[DataFrame]:
+    """The lines of the finished files whose `file_path` is not in `known`, in instalments of whole files.
+
+    The other files are listed, but not opened.
+    """
+    file_id = "xxhash64(_metadata.file_path)"
+    for part in _parts(spark, root):
+        listing = _below(spark.read).format("binaryFile").load(part)
+        unknown = listing.select(_current_path(), F.expr(file_id).alias("id")).join(known, "file_path", "anti")
+        for files in batched(unknown.select("id").collect(), MAX_FILES_PER_BATCH):
+            ids = ", ".join(f"{file.id}L" for file in files)
+            yield _with_paths(_below(spark.read).text(part).where(f"{file_id} IN ({ids})"))
 
 
 def stream_lines(
     spark: SparkSession, root: str, finished_only: bool = True, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files in any folder below `root` as they land, each file within one micro-batch."""
-    # By default Spark overlooks a file that is a week older than the newest, as a restored one may be.
-    reader = _below(spark.readStream, finished_only).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    reader = _below(spark.readStream, finished_only).options(maxFilesPerTrigger=max_files, **ANY_FILE_AGE)
     return _with_paths(reader.text(root))
 
 
 def read_previous_hour(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
-    """The lines of the finished files of the last completed hour, if it has any. No other folder is listed."""
-    folder = previous_hour_folder(run_time)
+    """The lines of the finished files of the last completed hour, in both layouts. No other folder is listed.
+
+    An hour without a folder has no lines, but a missing `root` is an error.
+    """
+    archive, folder = Location(spark, root), previous_hour_folder(run_time)
+    if not archive.exists():
+        raise FileNotFoundError(f"there is no archive at {root}")
     levels = dict(zip(FOLDER_LEVELS, folder.split("/"), strict=True))
-    archive = Location(spark, root)
-    if (archive / _STREAM_MANIFEST).exists():
+    labelled = archive / "/".join(f"{level}={value}" for level, value in levels.items())
+    texts = [_below(spark.read).text(f"{root}/{folder}")] if (archive / folder).exists() else []
+    if labelled.exists() and not (archive / _STREAM_MANIFEST).exists():
+        texts.append(_below(spark.read).text(labelled.path))
+    elif labelled.exists() and "hour" in (committed := spark.read.text(root)).columns:
         # Only the manifest tells a stream's committed files from those of its failed attempts.
-        wanted = " AND ".join(f"int({level}) = {int(value)}" for level, value in levels.items())
-        text = spark.read.text(root)
-        return _with_paths(text.where(wanted)) if "hour" in text.columns else empty_table(spark, LINES)
-    labelled = "/".join(f"{level}={value}" for level, value in levels.items())
-    for candidate in (archive / labelled, archive / folder):
-        if candidate.exists():
-            return read_lines(spark, candidate.path)
-    return empty_table(spark, LINES)
+        texts.append(committed.where(" AND ".join(f"int({level}) = {int(value)}" for level, value in levels.items())))
+    return _united(spark, [_with_paths(text) for text in texts])
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The messages of an archive that this library wrote, each with its folder.
+    """The messages of an archive that this library wrote, each with its folder and any `HUB_FIELDS`.
 
     This trusts the files. For files of any other origin, check each line with `operators.lines`.
     """
     if not Location(spark, root).exists():
-        return empty_table(spark, f"folder string, {ARCHIVED_MESSAGE}")
-    records = _below(spark.read).schema(ARCHIVE_RECORD).json(root)
+        return empty_table(spark, f"folder string, {ARCHIVED_MESSAGE}, {HUB_FIELDS}")
+    records = _below(spark.read).schema(f"{ARCHIVE_RECORD}, {_HUB_RECORD}").json(root)
     return records.select(
         _current_folder().alias("folder"),
         F.col("deviceId").alias("device_id"),
         *MESSAGE_FIELDS,
         parse_utc_time("EventEnqueuedUtcTime").alias("enqueued_utc"),
         F.col("IoTHub.MessageID").alias("message_id"),
+        *(F.col(archived).alias(name) for name, archived in _HUB_NAMES.items()),
     )
 
 
@@ -98,7 +122,7 @@ def archive_sink(messages: DataFrame, root: str) -> DataStreamWriter:
 
 
 def _records(messages: DataFrame) -> DataFrame:
-    """The fourteen archived fields of each message, followed by the parts of its folder name."""
+    """The fourteen archived fields of each message and any of the hub's, followed by the parts of its folder name."""
     # Rebalancing gives an hour few files however its messages were spread, yet splits a crowded hour.
     by_hour = messages.withColumn("_hour", period_number("enqueued_utc", HOUR)).hint("rebalance", "_hour")
     stamped = by_hour.withColumn("_enqueued", iso_text(utc_wall("enqueued_utc")))
@@ -108,19 +132,34 @@ def _records(messages: DataFrame) -> DataFrame:
         *MESSAGE_FIELDS,
         F.concat("_enqueued", F.lit("Z")).alias("EventEnqueuedUtcTime"),
         F.struct(F.col("message_id").alias("MessageID")).alias("IoTHub"),
+        *(F.col(name).alias(archived) for name, archived in _HUB_NAMES.items() if name in messages.columns),
         *(F.substring("_enqueued", *parts[level]).alias(level) for level in FOLDER_LEVELS),
     )
 
 
+def _parts(spark: SparkSession, root: str) -> list[str]:
+    """The paths that cover an archive. A stream's manifest hides the year folders that were restored beside it."""
+    names = Location(spark, root).names()
+    return [root, *(f"{root}/{name}" for name in names if name.isdigit() and _STREAM_MANIFEST in names)]
+
+
+def _united(spark: SparkSession, lines: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, lines) if lines else empty_table(spark, LINES)
+
+
 def _below(reader: _Reader, finished_only: bool = True) -> _Reader:
     reader = reader.option("recursiveFileLookup", True)
     return reader.option("pathGlobFilter", f"*{FINISHED_SUFFIX}") if finished_only else reader
 
 
 def _with_paths(text: DataFrame) -> DataFrame:
+    return text.select(_current_path(), F.col("value").alias("line_text"))
+
+
+def _current_path() -> Column:
     # Once for the URI and once for the awkward names that `restore_files` escapes.
     name = _unescaped(_unescaped(F.col("_metadata.file_name")))
-    return text.select(F.concat_ws("/", _current_folder(), name).alias("file_path"), F.col("value").alias("line_text"))
+    return F.concat_ws("/", _current_folder(), name).alias("file_path")
 
 
 def _current_folder() -> Column:

@@ -1,70 +1,107 @@
-"""The serving table of hourly facts, kept in a folder or in a database."""
+"""The serving layer: named tables in one target, which is a folder or a database.
+
+A folder target has the layout of a data folder, so every ready-made query can run on what the jobs loaded.
+"""
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import instant_at, utc_day_of_hour
-from gustline.sources.parquet_table import ParquetTable
-from gustline.sources.tables import column_names, empty_table
+from gustline.functions.clock import instant_at, utc_day, utc_day_of_hour
+from gustline.sources.parquet_table import BATCH, ParquetTable
+from gustline.sources.tables import column_names, empty_table, table_path
 from gustline.workspace import cached, materialize
 
+HOUR_END = "enq_utctime"
+
 
 @dataclass(frozen=True)
 class Database:
-    """A table behind JDBC. `properties` holds credentials and further JDBC options, and is never printed."""
+    """A database behind JDBC. `properties` holds credentials and further JDBC options, and is never printed.
+
+    `prefix` goes before the name of every table; it may name a schema, as in 'weather.'.
+    """
 
     url: str = field(repr=False)
-    table: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
+    prefix: str = ""
     connections: int = 16
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """Hourly facts in a database. Keys are compared in Spark, so the database's collation plays no part."""
+    """A database table that is read in parallel ranges of the instant `time`, and only ever appended to.
+
+    Keys are compared in Spark, so the database's collation plays no part. A `batched` table is written by
+    micro-batches, and has a further column with their numbers.
+    """
 
     spark: SparkSession
     database: Database
+    name: str
     schema: str
+    time: str
+    batched: bool = False
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._scan({})
+        """All stored rows, with those that arrive before the result is computed."""
+        ranges = self._ranges(_span(self._bounds(self.time, "timestamp")))
+        return self._scan(self.name, self._stored_schema, ranges).drop(BATCH)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the span of time that `rows` cover."""
+        self._create()
+        span = _span(rows.agg(F.min(self.time), F.max(self.time)))
+        in_span = F.col(self.time).between(instant_at(span.first), instant_at(span.last))
+        return self._scan(self.name, self._stored_schema, self._ranges(span)).where(in_span)
+
+    def greatest(self, number: str) -> int | None:
+        """The greatest value in a column of whole numbers, as the database computes it."""
+        return self._bounds(number, "bigint").first()[1]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows over a limited number of connections, creating the table if need be."""
-        declared = rows.select(column_names(self.schema))
         options = self.database.properties | {"numPartitions": str(self.database.connections)}
-        declared.write.jdbc(self.database.url, self.database.table, "append", options)
+        rows.select(column_names(self._stored_schema)).write.jdbc(self.database.url, self.name, "append", options)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a second attempt only completes the first."""
-        self.append(empty_table(self.spark, self.schema))
         with cached(rows):
-            stored_keys = self._stored_during(rows).select(key).distinct()
-            self.append(materialize(rows.join(stored_keys, key, "anti")))
-
-    def _stored_during(self, rows: DataFrame) -> DataFrame:
-        """Fetch the span of hours that `rows` cover, in parallel ranges."""
-        span = rows.agg(F.min("enq_utctime").alias("first"), F.max("enq_utctime").alias("last"))
-        first, last, first_text, last_text = span.selectExpr(
-            "unix_micros(first)", "unix_micros(last)", "string(first)", "string(last)"
-        ).first()
-        if first is None:
-            return empty_table(self.spark, self.schema)
-        ranges = {
-            "partitionColumn": "enq_utctime",
-            "lowerBound": first_text,
-            "upperBound": last_text,
+            self.append(materialize(rows.join(self.read_around(rows).select(key).distinct(), key, "anti")))
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch, repeats included, with its number. A second attempt only adds what is missing."""
+        with cached(rows.select(*column_names(self.schema), F.lit(batch_id).cast("bigint").alias(BATCH))) as batch:
+            self.append(materialize(batch.exceptAll(self.read_around(batch).where(F.col(BATCH) == batch_id))))
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {BATCH} bigint" if self.batched else self.schema
+
+    def _create(self) -> None:
+        self.append(empty_table(self.spark, self._stored_schema))
+
+    def _bounds(self, column: str, kind: str) -> DataFrame:
+        self._create()
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url).quoteIdentifier(column)
+        query = f"(SELECT min({quoted}) AS low_end, max({quoted}) AS high_end FROM {self.name}) bounds"
+        return self._scan(query, f"low_end {kind}, high_end {kind}", {})
+
+    def _ranges(self, span: Row) -> dict[str, str]:
+        """The options that share a span among the connections. The first and the last range are open-ended."""
+        if span.first is None:
+            return {}
+        return {
+            "partitionColumn": self.time,
+            "lowerBound": span.first_text,
+            "upperBound": span.last_text,
             "numPartitions": str(self.database.connections),
         }
-        return self._scan(ranges).where(F.col("enq_utctime").between(instant_at(first), instant_at(last)))
 
-    def _scan(self, options: dict[str, str]) -> DataFrame:
-        properties = self.database.properties | {"customSchema": self.schema} | options
-        return self.spark.read.jdbc(self.database.url, self.database.table, properties=properties)
+    def _scan(self, table: str, schema: str, options: dict[str, str]) -> DataFrame:
+        properties = self.database.properties | {"customSchema": schema} | options
+        return self.spark.read.jdbc(self.database.url, table, properties=properties).select(column_names(schema))
 
 
 Target = str | Database
@@ -76,8 +113,18 @@ def hourly_table(spark: SparkSession, path: str, schema: str) -> ParquetTable:
     return ParquetTable(spark, path, schema, "utc_day", utc_day_of_hour())
 
 
-def serving_table(spark: SparkSession, target: Target, schema: str) -> ServingTable:
-    """Open a serving table, given a database table or the path of a folder."""
+def serving_table(
+    spark: SparkSession, target: Target, name: str, schema: str, time: str = HOUR_END, batched: bool = False
+) -> ServingTable:
+    """Open a table of a target. It is laid out by `time`: the end of each row's hour, or an instant."""
     if isinstance(target, Database):
-        return JdbcTable(spark, target, schema)
-    return hourly_table(spark, target, schema)
+        return JdbcTable(spark, target, target.prefix + name, schema, time, batched)
+    day = utc_day_of_hour() if time == HOUR_END else utc_day(time)
+    return ParquetTable(spark, table_path(target, name), schema, "utc_day", day)
+
+
+def _span(bounds: DataFrame) -> Row:
+    """Two instants as numbers, and as the text in the session's time zone that Spark's JDBC options take."""
+    forms = ("unix_micros({0}) AS {0}", "string({0}) AS {0}_text")
+    ends = ("first", "last")
+    return bounds.toDF(*ends).selectExpr(*(form.format(end) for form in forms for end in ends)).first()

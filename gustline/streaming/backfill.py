@@ -4,9 +4,11 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.jobs.loading import LoadReport, load_lines, loaded_facts
+from gustline.jobs.loading import FILE_KEY, LoadReport, ParsedFiles
+from gustline.operators.facts import facts_of
+from gustline.schemas import HOURLY_FACTS
 from gustline.sources.archive import MAX_FILES_PER_BATCH, stream_lines
-from gustline.sources.serving import Target
+from gustline.sources.serving import Target, serving_table
 from gustline.sources.tables import single_row
 from gustline.streaming.job import MicroBatchJob, Snapshots
 
@@ -14,15 +16,16 @@ _REPORT = "good_lines bigint, rejected_lines bigint, hourly_rows bigint"
 
 
 class Backfill(MicroBatchJob):
-    """Load every archive file, whatever its name, into the serving table as hourly rows of its own.
+    """Load every archive file, whatever its name, as hourly rows of its own.
 
+    A device hour gets a row per file, so these rows have their own table in the target, `hourly_by_file`.
     An instalment scans thousands of files at once. The checkpoint remembers them, so none is read again,
     and the instalment that a failure interrupted only adds the rows that the target still lacks.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: Target) -> None:
         super().__init__(spark, root)
-        self.target = target
+        self.by_file = serving_table(spark, target, "hourly_by_file", f"file_path string, {HOURLY_FACTS}")
         self.totals = Snapshots(spark, f"{root}/totals", _REPORT)
 
     def load(self, archive_root: str, max_files: int = MAX_FILES_PER_BATCH) -> LoadReport:
@@ -31,12 +34,14 @@ class Backfill(MicroBatchJob):
         return _report(self.totals.latest())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        so_far = _report(self.totals.before(batch_id)) + load_lines(batch, "file", self.target)
+        parsed = ParsedFiles(batch)
+        self.by_file.append_new(facts_of(parsed.summaries, "file_path"), FILE_KEY)
+        so_far = _report(self.totals.before(batch_id)) + parsed.report(FILE_KEY)
         self.totals.save(single_row(self.spark, _REPORT, astuple(so_far)), batch_id)
 
     def result(self) -> DataFrame:
         """The loaded rows, each with its file."""
-        return loaded_facts(self.spark, self.target).read().withColumnRenamed("source", "file_path")
+        return self.by_file.read()
 
 
 def _report(totals: DataFrame) -> LoadReport:

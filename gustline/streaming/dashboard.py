@@ -1,38 +1,43 @@
-"""The hot path: live tiles and line charts. Arrival order and repeats do not affect either."""
+"""The hot path: live tiles and line charts. Arrival order and repeats do not affect either.
 
+A micro-batch writes rows for the devices that it heard from, and leaves the rest of the fleet alone.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gustline.functions.clock import HOUR, instant_at, micros, shift
-from gustline.operators.dashboard import CHART_SERIES, HUB_ORDER, latest_conditions, latest_message, live_series
+from gustline.operators.dashboard import (
+    CHART_SERIES,
+    HUB_ORDER,
+    TILE_MEASURES,
+    latest_conditions,
+    latest_message,
+    numbered_points,
+)
 from gustline.operators.facts import rainfall
-from gustline.schemas import TABLES
-from gustline.streaming.job import MicroBatchJob, Period, Snapshots, StreamJob
-
-_CONDITIONS = """
-    device_id string, enqueued_utc timestamp, hub_seq bigint,
-    temp_out double, hum_out bigint, abs_pres double, wind_avg double, wind_gust double"""
+from gustline.operators.timeline import Timeline
+from gustline.streaming.job import MicroBatchJob, Period
 
+_MESSAGE = "device_id string, enqueued_utc timestamp, hub_seq bigint"
+_CONDITIONS = f"{_MESSAGE}, temp_out double, hum_out bigint, abs_pres double, wind_avg double, wind_gust double"
 
-class LatestConditions(StreamJob):
-    """Keep each device's latest measures: the light form of `LiveTiles`, for dashboards without rain.
 
-    Its state is one row per device, and is aggregated before the shuffle, so Spark's state store suits it.
-    """
+class LatestConditions(MicroBatchJob):
+    """Keep each device's latest measures: the light form of `LiveTiles`, for dashboards without rain."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
         super().__init__(spark, root, partition_by)
-        self.conditions = self.device_table("conditions", _CONDITIONS)
+        self.conditions = self.summary_table("conditions", _CONDITIONS, latest_conditions)
 
-    def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"conditions": latest_conditions(messages).writeStream.outputMode("update").foreachBatch(self._store)}
+    def events(self, messages: DataFrame) -> DataFrame:
+        return messages.select("device_id", *HUB_ORDER, *TILE_MEASURES)
 
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
-        # Spark 4.1 fails to cache a micro-batch that still claims the sort order of its aggregation.
-        self.conditions.upsert(changed.repartition("device_id"), ["device_id"])
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.conditions.upsert(latest_conditions(batch), batch_id)
 
     def result(self) -> DataFrame:
         """The current conditions."""
@@ -48,52 +53,55 @@ class LiveTiles(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
         super().__init__(spark, root, partition_by)
-        self.last_hour = Snapshots(spark, f"{root}/last_hour", f"{_CONDITIONS}, rain_total double")
-        self.tiles = self.device_table("tiles", f"{_CONDITIONS}, rain_last_hour decimal(10,1)")
+        self.tiles = self.summary_table("tiles", f"{_CONDITIONS}, rain_total double", _last_sightings)
+
+    def events(self, messages: DataFrame) -> DataFrame:
+        return messages.select("device_id", *HUB_ORDER, *TILE_MEASURES, "rain_total")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self.last_hour.before(batch_id)
-        sightings = (
-            remembered.unionByName(batch.select(remembered.columns))
-            .groupBy("device_id", "rain_total")
-            .agg(latest_message())
-            .select("device_id", "rain_total", "latest.*")
-            .withColumn("now", F.max("enqueued_utc").over(Window.partitionBy("device_id")))
-        )
-        self.last_hour.save(sightings.where(F.col("enqueued_utc") >= shift("now", -HOUR)), batch_id)
-        of_senders = self.last_hour.before(batch_id + 1).join(batch.select("device_id").distinct(), "device_id", "semi")
-        tiles = of_senders.groupBy("device_id").agg(latest_message(), rainfall().alias("rain_last_hour"))
-        self.tiles.upsert(tiles.select("device_id", "latest.*", "rain_last_hour"), ["device_id"])
+        self.tiles.upsert(_last_sightings(batch), batch_id)
 
     def result(self) -> DataFrame:
         """The current tiles."""
-        return self.tiles.read().drop("hub_seq")
+        tiles = self.tiles.read().groupBy("device_id").agg(latest_message(), rainfall().alias("rain_last_hour"))
+        return tiles.select("device_id", "latest.*", "rain_last_hour").drop("hub_seq")
 
 
-class LiveCharts(StreamJob):
-    """Append the charted measures as they arrive, and serve those of the last `length` of time."""
+class LiveCharts(MicroBatchJob):
+    """Store each message's charted measures once, as it arrives, and serve those of the last `length` of time."""
 
     def __init__(
         self, spark: SparkSession, root: str, length: timedelta = timedelta(hours=24), partition_by: Period = "day"
     ) -> None:
         super().__init__(spark, root, partition_by)
         self.length = length
+        schema = f"{_MESSAGE}, temp_out double, abs_pres double, wind_gust double"
+        self.points = self.first_copies("points", schema, "enqueued_utc", F.col("hub_seq"))
 
-    def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        points = messages.select("device_id", *HUB_ORDER, *CHART_SERIES.values())
-        return {"points": self.file_sink("points", points, "enqueued_utc")}
+    def events(self, messages: DataFrame) -> DataFrame:
+        return messages.select("device_id", *HUB_ORDER, *CHART_SERIES.values())
 
-    def result(self) -> DataFrame:
-        """The numbered points of every chart. Partitions older than the charts are not scanned."""
-        points = self.read_file_sink("points", TABLES["hub_messages"])
-        start = shift(instant_at(self._newest(points)), -micros(self.length))
-        recent = F.col("period") >= self.period_of(start).cast("string")
-        return live_series(points.where(recent & (F.col("enqueued_utc") > start)))
-
-    def _newest(self, points: DataFrame) -> int | None:
-        """The time of the newest point. The last folder may only hold files that are not committed yet."""
-        for period in reversed(self.table("points", TABLES["hub_messages"], "enqueued_utc").partitions()):
-            newest = points.where(F.col("period") == period).agg(F.max(F.unix_micros("enqueued_utc"))).first()[0]
-            if newest is not None:
-                return newest
-        return None
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.points.table.write_batch(self.points.unseen(batch.distinct(), batch_id, times=batch), batch_id)
+
+    def result(self, devices: Sequence[str] | None = None) -> DataFrame:
+        """The numbered points of the charts of some devices, or of all. Older partitions are not opened."""
+        table, periods = self.points.table, self.points.table.partitions()
+        start = shift(F.max("enqueued_utc"), -micros(self.length))
+        bounds = F.unix_micros(start), self.period_of(start).cast("string")
+        # A partition that is just being written may still be empty.
+        newest_first = (table.read([period]).agg(*bounds).first() for period in reversed(periods))
+        since, first = next((found for found in newest_first if found[0] is not None), (None, ""))
+        points = table.read([period for period in periods if period >= first])
+        points = points.where(F.col("enqueued_utc") > instant_at(since))
+        if devices is not None:
+            points = points.where(F.col("device_id").isin(list(devices)))
+        return numbered_points(points, Timeline.fit(points, ["device_id"], HUB_ORDER))
+
+
+def _last_sightings(messages: DataFrame) -> DataFrame:
+    """The latest message with each value of a device's rain counter, within the device's last hour."""
+    sightings = messages.groupBy("device_id", "rain_total").agg(latest_message())
+    now = F.max("latest.enqueued_utc").over(Window.partitionBy("device_id"))
+    recent = sightings.withColumn("now", now).where(F.col("latest.enqueued_utc") >= shift("now", -HOUR))
+    return recent.select("device_id", "latest.*", "rain_total")

@@ -11,6 +11,9 @@ from gustline.schemas import ARCHIVED_MESSAGE, TABLES
 from gustline.streaming.job import MicroBatchJob, Period
 from gustline.workspace import cached
 
+# A device clock outside these years has not been set.
+PLAUSIBLE_YEARS = (2000, 2099)
+
 
 class ArchiveIngest(MicroBatchJob):
     """Append the good lines of a `stream_lines` stream to a typed table, and quarantine the others."""
@@ -38,32 +41,42 @@ class ArchiveIngest(MicroBatchJob):
 class MessageDeduplicator(MicroBatchJob):
     """Keep the first copy of every message, however long after it a redelivery or a resend arrives.
 
-    A resend repeats its device, message id and local time. The clean table is partitioned by that local
-    time, so a micro-batch looks for earlier copies only in the periods that its own messages name.
+    A resend repeats its device, message id and local time. The clean table is laid out by that local time, so a
+    micro-batch looks for earlier copies only around the times that its own messages name. Messages without a
+    plausible one would all meet in one place; a hash scatters them over the first `buckets` periods of 1970.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, partition_by: Period = "day") -> None:
         super().__init__(spark, root, partition_by)
-        claimed = _or_epoch(F.timestamp_micros(wall_micros(parse_local_time())))
-        shared_by_copies = F.when(_is_identified(), claimed).otherwise(F.col("enqueued_utc"))
-        self.clean = self.table("clean", TABLES["hub_messages"], shared_by_copies)
+        self.buckets = buckets
+        schema = f"{TABLES['hub_messages']}, filed_at timestamp"
+        self.clean = self.first_copies("clean", schema, "filed_at", _identity())
+
+    def events(self, messages: DataFrame) -> DataFrame:
+        claimed = parse_local_time()
+        scattered = F.pmod(F.xxhash64(_identity()), F.lit(self.buckets * self.period_length))
+        place = F.when(F.year(claimed).between(*PLAUSIBLE_YEARS), wall_micros(claimed)).otherwise(scattered)
+        shared_by_copies = F.when(_is_identified(), F.timestamp_micros(place)).otherwise(F.col("enqueued_utc"))
+        return messages.withColumn("filed_at", shared_by_copies)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        number = F.when(~_is_identified(), F.col("hub_seq")).alias("number")
-        identity = F.struct("device_id", "envelope.message_id", "rec_time", number).alias("identity")
         copy_no = F.row_number().over(Window.partitionBy("identity").orderBy(HUB_ORDER))
         # Spark applies this limit in every task before it shuffles, so a flood of copies stays put.
-        firsts = batch.select("*", identity).withColumn("copy_no", copy_no).where("copy_no = 1")
-        seen = self.clean.read(self.clean.partitions_of(batch), before_batch=batch_id).select(identity)
-        self.clean.write_batch(firsts.join(seen, "identity", "anti"), batch_id)
+        firsts = batch.withColumn("identity", _identity()).withColumn("copy_no", copy_no).where("copy_no = 1")
+        self.clean.table.write_batch(self.clean.unseen(firsts, batch_id, times=batch), batch_id)
 
     def result(self) -> DataFrame:
         """The main columns of the clean table."""
-        return self.clean.read().select(
+        return self.clean.table.read().select(
             "hub_seq", "device_id", "envelope.message_id", "rec_time", "enqueued_utc", "temp_out", "rain_total"
         )
 
 
+def _identity() -> Column:
+    number = F.when(~_is_identified(), F.col("hub_seq")).alias("number")
+    return F.struct("device_id", "envelope.message_id", "rec_time", number)
+
+
 def _is_identified() -> Column:
     """Whether a message says enough to recognise a resend. Otherwise only its `hub_seq` identifies it."""
     return F.col("envelope.message_id").isNotNull() & F.col("rec_time").isNotNull()

@@ -1,21 +1,23 @@
 """What all streaming jobs share: one folder for checkpoints and outputs, and one way to start and stop."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import replace
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gustline.functions.clock import utc_day, utc_hour_text
+from gustline.functions.clock import DAY, HOUR, utc_day, utc_hour_text
 from gustline.functions.columns import ColumnOrName
 from gustline.sources.folders import Location, Scratch
 from gustline.sources.parquet_table import ParquetTable
-from gustline.sources.tables import empty_table
+from gustline.sources.tables import ANY_FILE_AGE, MAX_BYTES_PER_BATCH, empty_table
+from gustline.streaming.increments import FirstCopies, SummaryTable
 
 Period = Literal["day", "hour"]
-DEVICE_BUCKETS = 8
-_PERIODS = {"day": utc_day, "hour": utc_hour_text}
+_PERIODS = {"day": (utc_day, DAY), "hour": (utc_hour_text, HOUR)}
 
 
 class RunningJob:
@@ -45,14 +47,14 @@ class RunningJob:
 class StreamJob(ABC):
     """A job that keeps everything it needs to resume below `root`.
 
-    `partition_by` sets how finely its tables are cut. Micro-batches read and rewrite whole partitions,
-    so choose 'hour' for frequent triggers and 'day' for replaying history.
+    `partition_by` sets how finely its tables are cut. Every micro-batch adds files to its partitions,
+    and later ones list them, so choose 'hour' for frequent triggers and 'day' for replaying history.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
         self.spark = spark
         self.root = root
-        self.period_of = _PERIODS[partition_by]
+        self.period_of, self.period_length = _PERIODS[partition_by]
 
     @abstractmethod
     def sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -81,19 +83,38 @@ class StreamJob(ABC):
             running.wait()
         return self
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Keep running and trigger at an interval, or without one just catch up."""
+        if every is None:
+            self.catch_up(*streams)
+            return
+        with self.start(*streams, every=every) as running:
+            running.wait()
+
     def table(self, name: str, schema: str, time: ColumnOrName) -> ParquetTable:
         """One of the job's tables, partitioned by the period of the instant `time`."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, "period", self.period_of(time))
 
-    def device_table(self, name: str, schema: str) -> ParquetTable:
-        """One of the job's tables with a row per device, partitioned by a hash of the id."""
-        bucket = F.pmod(F.xxhash64("device_id"), F.lit(DEVICE_BUCKETS))
-        return ParquetTable(self.spark, f"{self.root}/{name}", schema, "bucket", bucket)
+    def first_copies(self, name: str, schema: str, time: str, key: Column) -> FirstCopies:
+        """One of the job's tables that takes each key once."""
+        return FirstCopies(replace(self.table(name, schema, time), sort_by=[time]), time, key)
+
+    def summary_table(
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], time: ColumnOrName | None = None
+    ) -> SummaryTable:
+        """One of the job's tables of summaries. Without a `time`, it is a single partition of any number of files."""
+        period = F.lit("all") if time is None else self.period_of(time)
+        return SummaryTable(ParquetTable(self.spark, f"{self.root}/{name}", schema, "period", period), merge)
 
     def file_sink(self, name: str, rows: DataFrame, time: ColumnOrName) -> DataStreamWriter:
-        """Spark's own exactly-once Parquet sink, partitioned by the period of the instant `time`."""
-        writer = rows.withColumn("period", self.period_of(time)).writeStream.format("parquet")
-        return writer.partitionBy("period").option("path", f"{self.root}/{name}")
+        """Spark's own exactly-once Parquet sink, with few files for each period of the instant `time`."""
+        writer = rows.withColumn("period", self.period_of(time)).hint("rebalance", "period").writeStream
+        return writer.format("parquet").partitionBy("period").option("path", f"{self.root}/{name}")
+
+    def follow_file_sink(self, name: str, schema: str) -> DataFrame:
+        """The committed rows of a `file_sink` that has been started, as a stream for another job."""
+        reader = self.spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, **ANY_FILE_AGE)
+        return reader.schema(f"{schema}, period string").parquet(f"{self.root}/{name}").drop("period")
 
     def read_file_sink(self, name: str, schema: str) -> DataFrame:
         """The committed rows of a `file_sink`, with their `period` as text."""

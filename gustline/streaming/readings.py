@@ -21,6 +21,7 @@ from gustline.operators.switch import EVENT_ORDER, switch_events, with_switch_st
 from gustline.operators.timeline import Timeline, highest, nearest, total
 from gustline.schemas import TABLES
 from gustline.streaming.job import MicroBatchJob, Period, Snapshots
+from gustline.streaming.paired import PairedJob
 from gustline.workspace import cached
 
 
@@ -47,8 +48,14 @@ class SequenceJob(MicroBatchJob):
         """The aggregates that turn a device's scanned rows into its next state."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self.state.before(batch_id), allowMissingColumns=True)
-        with cached(self.scan(rows, Timeline.fit(batch, ["device_id"], self.order))) as scanned:
+        with cached(batch):
+            self.carry_on(batch, batch_id)
+
+    def carry_on(self, events: DataFrame, batch_id: int) -> None:
+        """Continue every device from its state through some events, which are read more than once."""
+        timeline = Timeline.fit(events, ["device_id"], self.order)
+        rows = events.unionByName(self.state.before(batch_id), allowMissingColumns=True)
+        with timeline.sliced_once(rows) as sliced, cached(self.scan(sliced, timeline)) as scanned:
             self.emit(scanned.where(self.is_event()), batch_id)
             self.state.save(scanned.groupBy("device_id").agg(*self.remember()), batch_id)
 
@@ -61,8 +68,8 @@ class SequenceJob(MicroBatchJob):
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*self.order))).alias(name)
 
 
-class ReadingPublisher(SequenceJob):
-    """Run every station's switch and message counter. Takes readings and commands, together in time order."""
+class ReadingPublisher(PairedJob, SequenceJob):
+    """Run every station's switch and message counter. Whatever is ahead of the other source is held back."""
 
     order = EVENT_ORDER
     state_schema = "stops boolean, sent bigint"
@@ -71,11 +78,20 @@ class ReadingPublisher(SequenceJob):
         super().__init__(spark, root, partition_by)
         schema = "reading_id bigint, device_id string, idx timestamp, message_id string, temperature_alert string"
         self.outbox = self.table("outbox", schema, "idx")
+        events = """
+            reading_id bigint, device_id string, idx timestamp, temperature_alert string,
+            is_reading boolean, event_id bigint, stops boolean"""
+        self.held = Snapshots(spark, f"{root}/held", events)
 
-    def events(self, readings: DataFrame, commands: DataFrame) -> DataFrame:
+    def paired_events(self, readings: DataFrame, commands: DataFrame) -> DataFrame:
         flagged = temperature_alert(valid_readings(readings))
         return switch_events(flagged.select("reading_id", "device_id", "idx", "temperature_alert"), commands)
 
+    def process_until(self, events: DataFrame, batch_id: int, horizon: Column) -> None:
+        known, is_due = events.unionByName(self.held.before(batch_id)), (F.col("idx") < horizon).eqNullSafe(True)
+        self.carry_on(known.where(is_due), batch_id)
+        self.held.save(known.where(~is_due), batch_id)
+
     def scan(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         is_sent = (F.col("is_reading") & ~F.col("stopped")).cast("bigint")
         switched = with_switch_state(rows, timeline).withColumn("sent", F.coalesce("sent", is_sent))

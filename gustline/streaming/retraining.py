@@ -1,42 +1,66 @@
 """Scoring rain on the stream while learning from the rain that follows."""
 
+from bisect import bisect_right
 from dataclasses import astuple, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, instant_at, micros, period_number
-from gustline.models.rain import MIN_OF_EACH_KIND, MODEL, RainModel, rain_examples, rain_probability
+from gustline.functions.clock import HOUR, hour_ending, instant_at, micros, period_start, shift
+from gustline.models.logistic import fit_per_group
+from gustline.models.rain import FEATURES, MIN_OF_EACH_KIND, MODEL, RainModel, percent_by_row_weights, rain_examples
+from gustline.operators.dashboard import HUB_ORDER
+from gustline.operators.facts import merge_summaries
 from gustline.operators.validation import without_impossible_air
-from gustline.schemas import FACT_FIELDS, HOUR_KEY
-from gustline.sources.tables import single_row
+from gustline.schemas import FACT_FIELDS, HOUR_KEY, ddl
+from gustline.sources.tables import small_table
 from gustline.streaming.job import MicroBatchJob, Period
 from gustline.streaming.routing import SCORED_MESSAGES
-from gustline.streaming.windows import HourlyFactsUpdater
-from gustline.workspace import materialize
+from gustline.workspace import cached, materialize
 
 TRIALS = f"""
     tried_at timestamp, model_version bigint, promoted boolean, holdout_examples bigint,
     live_loss double, challenger_loss double, {MODEL}"""
 
+_AIR = [f"{figure}_{end}" for figure in FEATURES.values() for end in ("min", "max")]
+_GAUGE = "struct<enqueued_utc: timestamp, hub_seq: bigint, rain_total: double>"
+_OBSERVED = f"""
+    {ddl({name: FACT_FIELDS[name] for name in (*HOUR_KEY, *_AIR)})},
+    rain_min double, rain_max double, gauge_min {_GAUGE}, gauge_max {_GAUGE}"""
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """How often a new model is tried, on how much of the past, and how much of that is held out."""
+    """How often a new model is tried, on how much of the past, and how much of that is held out.
+
+    A challenger must have learned from `min_of_each` wet and dry hours, and lower the log loss by `min_gain`.
+    """
 
     every: timedelta = timedelta(hours=12)
     memory: timedelta = timedelta(days=14)
     holdout: timedelta = timedelta(hours=12)
     min_holdout_examples: int = MIN_OF_EACH_KIND
+    min_of_each: int = MIN_OF_EACH_KIND
+    min_gain: float = 1e-4
+
+
+@dataclass(frozen=True)
+class _Reign:
+    """A model, and the time in microseconds from which it is live."""
+
+    since: float
+    version: int
+    model: RainModel
 
 
 class SelfTrainingRainScorer(MicroBatchJob):
-    """Score every message with the live model, and replace that model whenever a newer one does better.
+    """Score every message with the model that is live at its time, and replace that model by any better one.
 
-    The model at `model_path` is version 0. As the stream's clock advances, a challenger is fitted to the
-    recent hours, and both are judged on the very latest ones, which the challenger has not seen. A winner
-    scores from the next micro-batch on. Every trial is stored, and that table is all the state there is.
+    Takes messages in order of `enqueued_utc`. The model at `model_path` is version 0. That clock is cut into
+    terms of the schedule's length, and every term with messages opens with a trial: a challenger is fitted to
+    the hours before it, and both models are judged on the very latest ones, which the challenger has not seen.
+    The winner scores the term. Micro-batches play no part in any of this, so they do not affect the scores.
     """
 
     def __init__(
@@ -52,52 +76,89 @@ class SelfTrainingRainScorer(MicroBatchJob):
         self.first_model = RainModel.load(spark, model_path)
         self.stored_hours = stored_hours
         self.schedule = schedule
-        self.facts = HourlyFactsUpdater(spark, root, partition_by)
+        self.observed = self.summary_table("observed", _OBSERVED, merge_summaries, shift("enq_utctime", -HOUR))
         self.scores = self.table("rain_scores", f"{SCORED_MESSAGES}, model_version bigint", "enqueued_utc")
         self.trials = self.table("trials", TRIALS, "tried_at")
 
     def events(self, messages: DataFrame) -> DataFrame:
-        return self.facts.events(messages)
+        term = F.unix_micros(period_start("enqueued_utc", micros(self.schedule.every)))
+        return messages.select("device_id", *HUB_ORDER, *FEATURES, "rain_total", term.alias("term"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last_trial, version, model = self._standing(batch_id)
-        scored = rain_probability(batch, model).withColumn("model_version", F.lit(version).cast("bigint"))
-        self.scores.write_batch(scored, batch_id)
-        # A few impossible values would outweigh all the others, both in the fit and in the trial.
-        self.facts.process(without_impossible_air(batch), batch_id)
-        now = batch.agg(period_number(F.max("enqueued_utc"), HOUR) * HOUR).first()[0]
-        if now is not None and (last_trial is None or now - last_trial >= micros(self.schedule.every)):
-            self._challenge(model, version, now, batch_id)
+        with cached(batch):
+            self.observed.upsert(_observations(batch), batch_id)
+            terms = batch.agg(F.sort_array(F.collect_set("term"))).first()[0]
+            last_trial, reigns = self._standing(batch_id)
+            if untried := [term for term in terms if last_trial is None or term > last_trial]:
+                reigns += self._hold_trials(untried, reigns[-1], batch_id)
+            self.scores.write_batch(self._scored(batch, terms, reigns), batch_id)
 
     def result(self) -> DataFrame:
         """The scored messages, each with the version of the model that scored it."""
         return self.scores.read()
 
-    def _standing(self, batch_id: int) -> tuple[int | None, int, RainModel]:
-        """When the last trial took place, and the version and model that are live."""
-        winner = F.when(F.col("promoted"), F.struct("model_version", *RainModel.__dataclass_fields__))
-        earlier = self.trials.read(before_batch=batch_id)
-        last_trial, live = earlier.agg(F.unix_micros(F.max("tried_at")), F.max(winner)).first()
-        return (last_trial, live[0], RainModel(*live[1:])) if live else (last_trial, 0, self.first_model)
-
-    def _challenge(self, live: RainModel, version: int, now: int, batch_id: int) -> None:
-        examples = materialize(rain_examples(self._finished_hours(now)))
-        is_held_out = F.unix_micros("enq_utctime") >= now - micros(self.schedule.holdout)
-        challenger = RainModel.fit(examples.where(~is_held_out))
-        judged, live_loss, loss = (
-            examples.where(is_held_out).agg(F.count("*"), live.mean_loss(), challenger.mean_loss()).first()
-        )
-        is_credible = challenger.intercept is not None and judged >= max(self.schedule.min_holdout_examples, 1)
-        promoted = is_credible and loss < live_loss
-        trial = (instant_at(now), version + 1, promoted, judged, live_loss, loss, *astuple(challenger))
-        self.trials.write_batch(single_row(self.spark, TRIALS, trial), batch_id)
-
-    def _finished_hours(self, now: int) -> DataFrame:
-        """The hours within memory that have ended: the stream's own, and stored ones where it has none."""
-        first, last = instant_at(now - micros(self.schedule.memory)), instant_at(now)
-        calendar = self.spark.range(1).select(
-            F.explode(F.sequence(last, first, F.expr("INTERVAL -1 HOUR"))).alias("enq_utctime")
+    def training_hours(self, first: int, last: int) -> DataFrame:
+        """The hours that end between two times: the stream's own, and stored ones where it has none.
+
+        Streamed rain is a rise of the counter from the hour's first reading or up to its last, so a reset is dry.
+        """
+        ends = F.sequence(instant_at(first - HOUR), instant_at(last + HOUR), F.expr("INTERVAL 1 HOUR"))
+        calendar = self.spark.range(1).select(F.explode(ends).alias("enq_utctime"))
+        rise = F.expr("greatest(rain_max - gauge_min.rain_total, gauge_max.rain_total - rain_min)")
+        streamed = self.observed.read(self.observed.table.partitions_of(calendar)).select(
+            *HOUR_KEY, *_AIR, rise.cast(FACT_FIELDS["rainfall_hour"]).alias("rainfall_hour")
         )
-        streamed = self.facts.hours.read(self.facts.hours.partitions_of(calendar)).select(*FACT_FIELDS)
-        stored = self.stored_hours.join(streamed, HOUR_KEY, "anti").select(*FACT_FIELDS)
-        return streamed.unionByName(stored).where(F.col("enq_utctime").between(first, last))
+        stored = self.stored_hours.join(streamed, HOUR_KEY, "anti").select(streamed.columns)
+        return streamed.union(stored).where(F.col("enq_utctime").between(instant_at(first), instant_at(last)))
+
+    def _standing(self, batch_id: int) -> tuple[int | None, list[_Reign]]:
+        """When the last trial took place, and all models that have been live: one per term at most."""
+        tried_at = F.unix_micros("tried_at")
+        winner = F.when(F.col("promoted"), F.struct(tried_at, "model_version", *RainModel.__dataclass_fields__))
+        earlier = self.trials.read(before_batch=batch_id)
+        last_trial, winners = earlier.agg(F.max(tried_at), F.sort_array(F.collect_list(winner))).first()
+        later = [_Reign(since, version, RainModel(*model)) for since, version, *model in winners]
+        return last_trial, [_Reign(float("-inf"), 0, self.first_model), *later]
+
+    def _hold_trials(self, terms: list[int], live: _Reign, batch_id: int) -> list[_Reign]:
+        """Hold and store the trials that open these terms, and return the winners."""
+        hours = self.training_hours(terms[0] - micros(self.schedule.memory), terms[-1])
+        # An example's label is known once the hour after it has ended.
+        examples = materialize(rain_examples(hours).withColumn("known_at", F.unix_micros("enq_utctime") + HOUR))
+        challengers, trials, winners = self._challengers(examples, terms), [], []
+        for term in terms:
+            challenger = challengers.get(term, RainModel(0, 0))
+            held_out = examples.where(F.col("known_at").between(term - micros(self.schedule.holdout) + 1, term))
+            judged, live_loss, loss = held_out.agg(F.count("*"), live.model.mean_loss(), challenger.mean_loss()).first()
+            is_credible = term in challengers and judged >= max(self.schedule.min_holdout_examples, 1)
+            promoted = is_credible and loss < live_loss - self.schedule.min_gain
+            trials.append((instant_at(term), live.version + 1, promoted, judged, live_loss, loss, *astuple(challenger)))
+            if promoted:
+                winners.append(live := _Reign(term, live.version + 1, challenger))
+        self.trials.write_batch(small_table(self.spark, TRIALS, trials), batch_id)
+        return winners
+
+    def _challengers(self, examples: DataFrame, terms: list[int]) -> dict[int, RainModel]:
+        """Fit all terms' challengers in the same passes. An example serves the terms within one memory of it."""
+        youngest, oldest = micros(self.schedule.holdout), micros(self.schedule.memory) - HOUR
+        served = F.filter(F.lit(terms), lambda term: (term - F.col("known_at")).between(youngest, oldest))
+        training = examples.withColumn("term", F.explode(served))
+        fits = fit_per_group(training, "term", list(FEATURES), "wet", self.schedule.min_of_each).collect()
+        return {fit.term: RainModel(fit.examples, fit.positives, *fit.weights, fit.log_loss) for fit in fits}
+
+    def _scored(self, batch: DataFrame, terms: list[int], reigns: list[_Reign]) -> DataFrame:
+        live = {term: reigns[bisect_right(reigns, term, key=lambda reign: reign.since) - 1] for term in terms}
+        rows = [(term, reign.version, reign.model.weights()) for term, reign in live.items()]
+        models = small_table(self.spark, "term bigint, model_version bigint, weights array<double>", rows)
+        return batch.join(F.broadcast(models), "term").select("*", percent_by_row_weights())
+
+
+def _observations(messages: DataFrame) -> DataFrame:
+    """Each hour's extremes and its first and last reading of the rain gauge. Repeated messages change neither."""
+    gauge = F.when(F.isnotnull("rain_total"), F.struct(*HUB_ORDER, "rain_total"))
+    measures = {figure: name for name, figure in FEATURES.items()} | {"rain": "rain_total", "gauge": gauge}
+    ends = {"min": F.min, "max": F.max}
+    extremes = (pick(value).alias(f"{name}_{end}") for name, value in measures.items() for end, pick in ends.items())
+    # A few impossible values would outweigh all the others, both in the fit and in the trial.
+    plausible = without_impossible_air(messages)
+    return plausible.groupBy("device_id", hour_ending("enqueued_utc").alias("enq_utctime")).agg(*extremes)

@@ -6,39 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gustline.jobs.loading import ArchiveLoader
 from gustline.models.rain import RainModel, rain_probability
 from gustline.operators.messages import open_envelopes
 from gustline.schemas import TABLES
-from gustline.sources.archive import archive_sink, read_messages
-from gustline.streaming.job import Period, StreamJob
-
-SCORING_FEED = ["hub_seq", "device_id", "enqueued_utc", "temp_out", "hum_out", "abs_pres"]
-HOT_FEED = [*SCORING_FEED, "wind_avg", "wind_gust", "rain_total"]
+from gustline.sources.archive import HUB_FIELDS, archive_sink, read_messages
+from gustline.sources.serving import Target, serving_table
+from gustline.sources.tables import column_names
+from gustline.streaming.job import MicroBatchJob, Period, StreamJob
+
+_SCORING_FEED = """
+    hub_seq bigint, device_id string, enqueued_utc timestamp, temp_out double, hum_out bigint, abs_pres double"""
+FEEDS = {"hot": f"{_SCORING_FEED}, wind_avg double, wind_gust double, rain_total double", "scoring": _SCORING_FEED}
 SCORED_MESSAGES = f"hub_seq bigint, {TABLES['rain_scores']}"
 
 
-class MessageRouter(StreamJob):
-    """Deliver every message to a hot, an archive and a scoring output.
-
-    Each path has its own query and checkpoint, so a slow archive does not hold up the dashboard.
-    """
-
-    def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        paths = {"hot": messages.select(HOT_FEED), "archive": messages, "scoring": messages.select(SCORING_FEED)}
-        return {name: self.file_sink(name, rows, "enqueued_utc") for name, rows in paths.items()}
-
-    def result(self) -> DataFrame:
-        """The rows of all three outputs, labelled by `sink`."""
-        shown = {"hot": HOT_FEED, "archive": [*HOT_FEED, "temp_in", "envelope.message_id"], "scoring": SCORING_FEED}
-        outputs = [
-            self.read_file_sink(name, TABLES["hub_messages"]).select(F.lit(name).alias("sink"), *columns)
-            for name, columns in shown.items()
-        ]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outputs)
-
-
 class MessageArchiver(StreamJob):
-    """Store every message as a JSON line in the folder of the UTC hour in which it was enqueued."""
+    """Store every message, whole, as a JSON line in the folder of the UTC hour in which it was enqueued."""
 
     @property
     def archive_root(self) -> str:
@@ -50,20 +34,73 @@ class MessageArchiver(StreamJob):
 
     def result(self) -> DataFrame:
         """The archived messages with their folders."""
-        return read_messages(self.spark, self.archive_root)
+        return read_messages(self.spark, self.archive_root).drop(*column_names(HUB_FIELDS))
 
 
-class RainScorer(StreamJob):
-    """Append every message to the rain probability table, scored by the model saved at `model_path`."""
+class MessageRouter(MessageArchiver):
+    """Deliver every message to the archive, and to a hot and a scoring feed that other jobs follow.
 
-    def __init__(self, spark: SparkSession, root: str, model_path: str, partition_by: Period = "day") -> None:
-        super().__init__(spark, root, partition_by)
-        self.model_path = model_path
+    Each path has its own query and checkpoint, so a slow archive does not hold up the dashboard.
+    """
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        scored = rain_probability(messages.select(SCORING_FEED), RainModel.load(self.spark, self.model_path))
-        return {"rain_scores": self.file_sink("rain_scores", scored, "enqueued_utc")}
+        sinks = super().sinks(messages)
+        for name, schema in FEEDS.items():
+            sinks[name] = self.file_sink(name, messages.select(column_names(schema)), "enqueued_utc")
+        return sinks
+
+    def feed(self, name: str) -> DataFrame:
+        """The `hot` or the `scoring` feed as a stream. The router must have been started once."""
+        return self.follow_file_sink(name, FEEDS[name])
+
+    def result(self) -> DataFrame:
+        """The rows of all three outputs, labelled by `sink`."""
+        outputs = {name: self.read_file_sink(name, schema).drop("period") for name, schema in FEEDS.items()}
+        archived = read_messages(self.spark, self.archive_root)
+        outputs["archive"] = archived.select(*outputs["hot"].columns, "temp_in", "message_id")
+        labelled = (rows.select(F.lit(name).alias("sink"), "*") for name, rows in outputs.items())
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
+class RainScorer(MicroBatchJob):
+    """Append every message to the table `rain_scores`, scored by the model saved at `model_path`.
+
+    The table lies in `target`, or else in the job's own folder. Only one scorer may ever write to a target.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        model_path: str,
+        target: Target | None = None,
+        partition_by: Period = "day",
+    ) -> None:
+        super().__init__(spark, root, partition_by)
+        self.model = RainModel.load(spark, model_path)
+        self.scores = serving_table(spark, target or root, "rain_scores", SCORED_MESSAGES, "enqueued_utc", batched=True)
+
+    def events(self, messages: DataFrame) -> DataFrame:
+        return rain_probability(messages.select(column_names(_SCORING_FEED)), self.model)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.scores.write_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The scored messages."""
-        return self.read_file_sink("rain_scores", SCORED_MESSAGES).drop("period")
+        return self.scores.read()
+
+
+class ArchiveFollower(MicroBatchJob):
+    """Run the hourly load on the files of a `stream_lines` stream as they land, so late rows revise their hours."""
+
+    def __init__(self, spark: SparkSession, root: str, target: Target) -> None:
+        super().__init__(spark, root)
+        self.loader = ArchiveLoader(spark, target)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.loader.load_lines(batch)
+
+    def result(self) -> DataFrame:
+        """The current hours of the serving table."""
+        return self.loader.history.current()

@@ -14,6 +14,7 @@ from gustline.operators.publishing import valid_readings
 from gustline.operators.switch import EVENT_ORDER, START, event_timeline, switch_events
 from gustline.operators.timeline import nearest
 from gustline.streaming.job import MicroBatchJob, Period, Snapshots
+from gustline.streaming.paired import PairedJob
 from gustline.workspace import cached
 
 
@@ -58,11 +59,11 @@ class SilenceAlarms(MicroBatchJob):
         return instant > shift("last_heard", self.limit)
 
 
-class CommandResponses(MicroBatchJob):
+class CommandResponses(PairedJob):
     """Match every start command with its device's first usable reading within `patience`.
 
-    Takes readings and commands, together in time order. A command is stored as unanswered at once, and
-    waits in the state for as long as a reading could still change that.
+    A command is stored as unanswered at once, and waits in the state for as long as a reading could still
+    change that. A reading waits for as long as a command could still come that it answers.
     """
 
     def __init__(
@@ -77,21 +78,21 @@ class CommandResponses(MicroBatchJob):
             answered_at timestamp"""
         self.outcomes = self.table("outcomes", outcomes, "ts")
 
-    def events(self, readings: DataFrame, commands: DataFrame) -> DataFrame:
+    def paired_events(self, readings: DataFrame, commands: DataFrame) -> DataFrame:
         starts = commands.where(F.col("method_name") == START)
         return switch_events(valid_readings(readings), starts).select("device_id", *EVENT_ORDER)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.unionByName(self.waiting.before(batch_id))
+    def process_until(self, events: DataFrame, batch_id: int, horizon: Column) -> None:
+        events = events.unionByName(self.waiting.before(batch_id))
         deadline = shift("idx", self.patience)
         matched = (
-            event_timeline(batch)
+            event_timeline(events)
             .look_ahead(events, reading=nearest(F.when(F.col("is_reading"), F.struct("idx", "event_id"))))
             .withColumn("answer", F.when(F.col("reading.idx") <= deadline, F.col("reading")))
         )
         # The newest instant may go on in the next micro-batch, so nothing that hangs on it is final.
         settled_at = F.when(F.col("is_reading"), F.col("idx")).otherwise(F.coalesce("answer.idx", deadline))
-        unsettled = settled_at >= _clock(events, "idx")
+        unsettled = ~(settled_at < shift(horizon, -1)).eqNullSafe(True)
         with cached(matched.where(~F.col("is_reading") | unsettled)) as relevant:
             self.outcomes.upsert(_outcomes(relevant.where(~F.col("is_reading"))), ["command_id"])
             self.waiting.save(relevant.where(unsettled), batch_id)
@@ -112,6 +113,6 @@ def _outcomes(commands: DataFrame) -> DataFrame:
     )
 
 
-def _clock(rows: DataFrame, time: str = "last_heard") -> Column:
-    """The newest instant in `rows` as a constant; null if there are no rows."""
-    return instant_at(rows.agg(F.max(F.unix_micros(time))).first()[0])
+def _clock(rows: DataFrame) -> Column:
+    """The newest `last_heard` in `rows` as a constant; null if there are no rows."""
+    return instant_at(rows.agg(F.max(F.unix_micros("last_heard"))).first()[0])

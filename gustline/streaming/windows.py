@@ -1,103 +1,105 @@
 """Figures over windows of time, which a message revises however late it arrives.
 
-Without a watermark, Spark's state store would hold every window and message id for ever. These jobs keep
-them in time-partitioned tables instead, and a micro-batch only opens the periods that it touches.
+Without a watermark, Spark's state store would hold every window and message id for ever. These jobs keep them in
+tables by time instead. A micro-batch sums up its own new messages, and never reads the older ones again.
 """
 
 from abc import abstractmethod
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, hour_ending, micros, period_start, shift
+from gustline.functions.clock import HOUR, micros, period_start, shift
 from gustline.functions.numbers import exact_difference
-from gustline.operators.facts import hourly_facts
-from gustline.operators.lookup import narrow_down
+from gustline.operators.facts import facts_of, hourly_summaries, merge_summaries
 from gustline.operators.messages import open_envelopes
-from gustline.operators.periods import extremes
 from gustline.operators.sites import with_district
-from gustline.schemas import HOUR_KEY, HOURLY_FACTS
-from gustline.sources.tables import column_names
+from gustline.schemas import HOUR_SUMMARY
 from gustline.streaming.job import MicroBatchJob, Period
+from gustline.workspace import cached
 
+_DEVICE_WINDOW = ["device_id", "window_start"]
 
-class RevisingJob(MicroBatchJob):
-    """A job that counts each message once, and so recomputes a window from all of its messages."""
 
-    def __init__(self, spark: SparkSession, root: str, measures: str, partition_by: Period = "day") -> None:
-        super().__init__(spark, root, partition_by)
-        schema = f"hub_seq bigint, device_id string, enqueued_utc timestamp, {measures}"
-        self.received = self.table("received", schema, "enqueued_utc")
+class CountingJob(MicroBatchJob):
+    """A job that counts each message once, however often the hub hands it out. It remembers only their numbers."""
 
-    @abstractmethod
-    def window_key(self) -> Column:
-        """What the messages of one window have in common. A window must lie within one UTC hour."""
+    measures: list[str]
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
+        numbers = "hub_seq bigint, enqueued_utc timestamp"
+        self.counted = self.first_copies("counted", numbers, "enqueued_utc", F.col("hub_seq"))
 
     @abstractmethod
-    def revise(self, messages: DataFrame) -> None:
-        """Store the figures of some windows, given each of their messages once."""
+    def count(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in messages that no earlier micro-batch had, each once."""
 
     def events(self, messages: DataFrame) -> DataFrame:
-        return open_envelopes(messages).select(column_names(self.received.schema))
+        return open_envelopes(messages).select("hub_seq", "device_id", "enqueued_utc", *self.measures)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.received.write_batch(batch, batch_id)
-        same_periods = self.received.read(self.received.partitions_of(batch))
-        self.revise(narrow_down(same_periods, batch, self.window_key()).distinct())
+        with cached(self.counted.unseen(batch.distinct(), batch_id, times=batch)) as messages:
+            self.count(messages, batch_id)
+            self.counted.table.write_batch(messages, batch_id)
 
 
-class HourlyFactsUpdater(RevisingJob):
+class HourlyFactsUpdater(CountingJob):
     """Keep the hourly facts current straight from the stream, the unfinished hour included."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
-        measures = """
-            rec_time string, temp_out double, hum_out bigint, abs_pres double,
-            wind_gust double, wind_avg double, rain_total double"""
-        super().__init__(spark, root, measures, partition_by)
-        self.hours = self.table("hourly_facts", f"{HOURLY_FACTS}, messages bigint", shift("enq_utctime", -HOUR))
+    measures = ["rec_time", "temp_out", "hum_out", "abs_pres", "wind_gust", "wind_avg", "rain_total"]
 
-    def window_key(self) -> Column:
-        return F.struct("device_id", hour_ending("enqueued_utc").alias("hour"))
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day") -> None:
+        super().__init__(spark, root, partition_by)
+        self.hours = self.summary_table("hours", HOUR_SUMMARY, merge_summaries, shift("enq_utctime", -HOUR))
 
-    def revise(self, messages: DataFrame) -> None:
-        self.hours.upsert(hourly_facts(messages, counted=True), HOUR_KEY)
+    def count(self, messages: DataFrame, batch_id: int) -> None:
+        self.hours.upsert(hourly_summaries(messages), batch_id)
 
     def result(self) -> DataFrame:
         """The hourly facts with their number of messages."""
-        return self.hours.read()
+        return facts_of(self.hours.read(), "messages")
 
 
-class DistrictConditions(RevisingJob):
-    """Keep each district's conditions per quarter of an hour, with the devices reporting and alerting."""
+class DistrictConditions(CountingJob):
+    """Keep each district's conditions per quarter of an hour, with the devices reporting and alerting.
+
+    A device adds to those two counts in the micro-batch in which it first reports, or alerts, in a window.
+    """
+
+    measures = ["temp_out", "wind_gust", "temperature_alert"]
 
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame, partition_by: Period = "day") -> None:
-        super().__init__(spark, root, "temp_out double, wind_gust double, temperature_alert string", partition_by)
+        super().__init__(spark, root, partition_by)
         self.stations = stations
+        roles = "device_id string, window_start timestamp, alerting boolean"
+        self.roles = self.first_copies("roles", roles, "window_start", F.struct(*_DEVICE_WINDOW, "alerting"))
         schema = """
             district string, window_start timestamp, messages bigint, devices bigint, alerting_devices bigint,
             temp_min double, temp_max double, wind_gust_max double"""
-        self.conditions = self.table("conditions", schema, "window_start")
-
-    def window_key(self) -> Column:
-        return period_start("enqueued_utc", HOUR // 4)
+        merge = partial(merge_summaries, key=["district", "window_start"])
+        self.conditions = self.summary_table("conditions", schema, merge, "window_start")
 
-    def revise(self, messages: DataFrame) -> None:
-        per_device = messages.groupBy("device_id", self.window_key().alias("window_start")).agg(
+    def count(self, messages: DataFrame, batch_id: int) -> None:
+        per_device = messages.groupBy("device_id", period_start("enqueued_utc", HOUR // 4).alias("window_start")).agg(
             F.count("*").alias("messages"),
             F.bool_or(F.col("temperature_alert") == "true").alias("alerting"),
             F.min("temp_out").alias("temp_min"),
             F.max("temp_out").alias("temp_max"),
             F.max("wind_gust").alias("wind_gust_max"),
         )
-        key = ["district", "window_start"]
-        per_district = with_district(per_device, self.stations).groupBy(key).agg(
-            F.sum("messages").alias("messages"),
-            F.count("*").alias("devices"),
-            F.count_if("alerting").alias("alerting_devices"),
-            *extremes(),
-        )
-        self.conditions.upsert(per_district, key)
+        each_role = F.explode(F.when(F.col("alerting"), F.lit([False, True])).otherwise(F.lit([False])))
+        roles = per_device.select(*_DEVICE_WINDOW, each_role.alias("alerting"))
+        with cached(per_device), cached(self.roles.unseen(roles, batch_id)) as new_roles:
+            counts = new_roles.selectExpr(
+                *_DEVICE_WINDOW, "int(NOT alerting) AS devices", "int(alerting) AS alerting_devices"
+            )
+            figures = per_device.drop("alerting").withColumns({"devices": F.lit(0), "alerting_devices": F.lit(0)})
+            located = with_district(figures.unionByName(counts, allowMissingColumns=True), self.stations)
+            self.conditions.upsert(self.conditions.merge(located.drop("device_id")), batch_id)
+            self.roles.table.write_batch(new_roles, batch_id)
 
     def result(self) -> DataFrame:
         """The conditions of every district and quarter of an hour."""
@@ -118,11 +120,12 @@ class SlidingRain(MicroBatchJob):
             raise ValueError("the slide must divide one hour")
         self.slide = micros(slide)
         schema = "device_id string, window_start timestamp, rain_min double, rain_max double, wind_gust_max double"
-        self.windows = self.table("windows", schema, "window_start")
+        merge = partial(merge_summaries, key=_DEVICE_WINDOW)
+        self.windows = self.summary_table("windows", schema, merge, "window_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Messages are first reduced to one row per slide, and only those rows are copied into windows.
-        slides = _window_extremes(
+        slides = self.windows.merge(
             batch.select(
                 "device_id",
                 period_start("enqueued_utc", self.slide).alias("window_start"),
@@ -132,8 +135,7 @@ class SlidingRain(MicroBatchJob):
             )
         )
         holding = F.window("window_start", "1 hour", f"{self.slide} microseconds")
-        changes = _window_extremes(slides.withColumn("window_start", holding["start"]))
-        self.windows.merge(changes, lambda stored, fresh: _window_extremes(stored.unionByName(fresh)))
+        self.windows.upsert(self.windows.merge(slides.withColumn("window_start", holding["start"])), batch_id)
 
     def result(self) -> DataFrame:
         """The rain and peak gust of every window, open ones included."""
@@ -144,11 +146,3 @@ class SlidingRain(MicroBatchJob):
             exact_difference("rain_max", "rain_min").alias("rainfall"),
             "wind_gust_max",
         )
-
-
-def _window_extremes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("device_id", "window_start").agg(
-        F.min("rain_min").alias("rain_min"),
-        F.max("rain_max").alias("rain_max"),
-        F.max("wind_gust_max").alias("wind_gust_max"),
-    )

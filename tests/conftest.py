@@ -1,15 +1,17 @@
 """The session and the data folders that the tests share."""
 
 import os
+import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
 
 from gustline.operators.timeline import MIN_SLICE_ROWS_SETTING
 from gustline.session import build_session
+from gustline.sources.serving import Database
 from tests.awkward import awkward_tables
-from tests.rows import write_tables
+from tests.rows import json_line, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +64,53 @@ def awkward() -> dict[str, list[dict]]:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A small archive with a scrap, a line that was filed late, and made-up broken lines."""
+    files = {
+        "2022/12/31/23/a.json": [json_line(rain_total=1.0), "", "cut off", json_line(deviceId="shed")],
+        "2022/12/31/23/b.json": [json_line(rain_total=1.6)],
+        "2022/12/31/23/b.json.tmp": [json_line(rain_total=9.0)],
+        "2023/01/01/00/a.json": [json_line("2023-01-01T00:00:00Z"), json_line(rain_total=2.0)],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "archive" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines))
+    return str(tmp_path / "archive")
+
+
+@pytest.fixture
+def jdbc_reads() -> list[tuple[str, dict]]:
+    """The table and the options of every read from the `database`."""
+    return []
+
+
+@pytest.fixture
+def database(tmp_path, monkeypatch, jdbc_reads) -> Database:
+    """A stand-in for a database: Spark's two JDBC calls go to folders. The password is made up."""
+
+    def folder(table: str, properties: dict) -> str:
+        assert table.startswith("weather.") and properties["password"] == "x7"
+        return str(tmp_path / "database" / table)
+
+    def write(writer, url, table, mode, properties):
+        assert (mode, properties["numPartitions"]) == ("append", "16")
+        writer.mode(mode).parquet(folder(table, properties))
+
+    def read(reader, url, table, properties):
+        jdbc_reads.append((table, properties))
+        if query := re.fullmatch(r"\(SELECT (.+), (.+) FROM (\S+)\) \w+", table.replace('"', "`")):
+            return reader.parquet(folder(query[3], properties)).selectExpr(query[1], query[2])
+        return reader.parquet(folder(table, properties))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    return Database("jdbc:example:weather", {"password": "x7"}, prefix="weather.")
+
+
+@pytest.fixture(params=["folder", "database"])
+def target(request, tmp_path) -> str | Database:
+    return request.getfixturevalue("database") if request.param == "database" else str(tmp_path / "serving")

@@ -30,12 +30,23 @@ def test_the_hourly_load_reports_its_lines(spark, awkward, awkward_dir, tmp_path
     assert report["good_lines"] + report["rejected_lines"] == in_folder
 
 
+def test_what_the_loaders_write_is_a_data_folder_for_all_other_commands(spark, root, tmp_path, capsys):
+    target, records = str(tmp_path / "serving"), str(tmp_path / "records")
+    main(["catch-up", "--archive", root, "--target", target, "--after", "2022-12-31T23:00"])
+    assert json.loads(capsys.readouterr().out) == {"added_hours": 3}
+    main(["refresh-view", "--target", target, "--output", str(tmp_path / "view")])
+    assert json.loads(capsys.readouterr().out) == {"rewritten_days": 1}
+    main(["publish-views", "--target", target, "--views", "from_cli"])
+    main(["run", "station_records", "--data", target, "--save", records])
+    assert (spark.table("from_cli_by_month").count(), spark.read.parquet(records).count()) == (2, 12)
+
+
 def test_a_trained_model_feeds_the_scoring_stream(spark, small_dir, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "scorer")
-    main(["train", "--data", small_dir, "--output", model])
+    main(["train", "--target", small_dir, "--output", model])
     for _ in range(2):
         main(["stream", "score", "--data", small_dir, "--output", output, "--model", model])
-    assert spark.read.parquet(f"{output}/rain_scores").count() == inputs.messages(spark, small_dir).count()
+    assert spark.read.parquet(f"{output}/rain_scores.parquet").count() == inputs.messages(spark, small_dir).count()
 
 
 def test_scoring_without_a_model_is_refused(spark, small_dir, tmp_path):

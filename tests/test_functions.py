@@ -30,7 +30,8 @@ def test_rounding_follows_the_exact_binary_value(spark):
 )
 def test_the_exact_mean_rounds_halves_away_from_zero(spark, measures, mean):
     rows = spark.createDataFrame([(value,) for value in measures], "measure double")
-    assert rows.agg(numbers.exact_mean("measure")).first()[0] == (mean and Decimal(mean))
+    exact = numbers.exact_mean(F.sum(numbers.hundredths("measure")), F.count("measure"))
+    assert rows.agg(exact).first()[0] == (mean and Decimal(mean))
 
 
 def test_an_instant_on_the_hour_belongs_to_the_hour_that_begins(spark):

@@ -7,83 +7,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from gustline.jobs import cold_path, compaction, loading, merging
 from gustline.jobs.daily_view import DailyView
 from gustline.jobs.quarantine import quarantine_faulty
 from gustline.plans.serving import REFRESH_DAILY_VIEW_SQL, refresh_daily_view
-from gustline.schemas import FACT_FIELDS, TABLES
+from gustline.schemas import FACT_FIELDS
 from gustline.sources.csv_export import read_monthly_csv, write_monthly_csv
 from gustline.sources.parquet_table import ParquetTable
-from gustline.sources.serving import Database, hourly_table
 from gustline.streaming.backfill import Backfill
 from gustline.streaming.job import Snapshots
 from tests.comparing import assert_same_table, run_sql
-from tests.rows import at, frame, hour, hours_frame, json_line, message, messages_frame, reading, values
-
-MIDNIGHT = datetime(2023, 1, 1, tzinfo=UTC)
-ONE_O_CLOCK = datetime(2023, 1, 1, 1, tzinfo=UTC)
-
-
-class Crash(Exception):
-    """A failure that a test provokes."""
-
-
-def crash(*_arguments) -> None:
-    raise Crash
-
-
-def files_below(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("[!._]*") if path.is_file()}
-
-
-@pytest.fixture
-def root(tmp_path) -> str:
-    files = {
-        "2022/12/31/23/a.json": [json_line(rain_total=1.0), "", "cut off", json_line(deviceId="shed")],
-        "2022/12/31/23/b.json": [json_line(rain_total=1.6)],
-        "2022/12/31/23/b.json.tmp": [json_line(rain_total=9.0)],
-        "2023/01/01/00/a.json": [json_line("2023-01-01T00:00:00Z"), json_line(rain_total=2.0)],
-    }
-    for name, lines in files.items():
-        path = tmp_path / "archive" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("\n".join(lines))
-    return str(tmp_path / "archive")
-
-
-@pytest.fixture
-def database(spark, tmp_path, monkeypatch) -> Database:
-    """A stand-in for a database: Spark's two JDBC calls go to a folder. The password is made up."""
-    folder = str(tmp_path / "database")
-
-    def write(writer, url, table, mode, properties):
-        assert (table, mode, properties["password"], properties["numPartitions"]) == ("facts", "append", "x7", "16")
-        writer.mode(mode).parquet(folder)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
-    monkeypatch.setattr(DataFrameReader, "jdbc", lambda reader, url, table, properties: reader.parquet(folder))
-    return Database("jdbc:example:weather", "facts", {"password": "x7"})
-
-
-@pytest.mark.parametrize("kind", ["folder", "database"])
-def test_the_hourly_load_doubles_nothing_and_keeps_lines_that_were_filed_late(spark, root, tmp_path, request, kind):
-    target = request.getfixturevalue("database") if kind == "database" else str(tmp_path / "serving")
-    for _ in range(2):
-        assert loading.load_previous_hour(spark, root, MIDNIGHT, target) == loading.LoadReport(3, 2, 2)
-    loading.load_previous_hour(spark, root, ONE_O_CLOCK, target)
-    assert loading.load_previous_hour(spark, root, at(), target) == loading.LoadReport(0, 0, 0)
-    assert values(loading.loaded_facts(spark, target).read(), *loading.LOAD_KEY, "rainfall_hour") == [
-        ("2022/12/31/23", "mast", MIDNIGHT, Decimal("0.6")),
-        ("2022/12/31/23", "shed", MIDNIGHT, Decimal("0.0")),
-        ("2023/01/01/00", "mast", MIDNIGHT, Decimal("0.0")),
-        ("2023/01/01/00", "mast", ONE_O_CLOCK, Decimal("0.0")),
-    ]
-
-
-def test_a_database_does_not_show_its_credentials(database):
-    assert "x7" not in repr(database)
+from tests.faults import Crash, crash, files_below, unreadable
+from tests.rows import at, frame, hour, hours_frame, message, messages_frame, reading, values
 
 
 def test_a_backfill_that_dies_after_a_write_resumes_without_its_finished_files(spark, root, tmp_path, monkeypatch):
@@ -103,24 +40,17 @@ def test_a_mistyped_archive_root_is_an_error_and_not_an_empty_load(spark, tmp_pa
         Backfill(spark, str(tmp_path / "progress"), output).load(nowhere)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         compaction.compact_archive(spark, nowhere, output)
-
-
-def test_catching_up_leaves_stored_hours_alone_and_adds_nothing_the_second_time(spark, root, tmp_path):
-    history = hourly_table(spark, str(tmp_path / "history"), TABLES["hourly_history"])
-    history.append(frame(spark, "hourly_history", [hour("7.7", enq_utctime=MIDNIGHT)]))
-    before = files_below(tmp_path / "history")
-    parts = [f"{root}/2022", root, root]
-    added = [values(loading.catch_up(spark, part, history.path), "device_id", "enq_utctime") for part in parts]
-    assert added == [[("shed", MIDNIGHT)], [("mast", ONE_O_CLOCK)], []]
-    assert before.items() <= files_below(tmp_path / "history").items()
-    assert len(set(values(history.read(), "row_id"))) == 3
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        loading.ArchiveLoader(spark, output).catch_up(nowhere)
+    with pytest.raises(FileNotFoundError):
+        loading.ArchiveLoader(spark, output).load_previous_hour(nowhere, at())
 
 
 def test_the_cold_path_resumes_after_the_archive(spark, tmp_path, monkeypatch):
     readings = frame(spark, "station_readings", [reading(), reading(idx=at(hours=1)), reading(True)])
     places = str(tmp_path / "archive"), str(tmp_path / "serving")
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(ParquetTable, "append_new", crash)
+        patch.setattr(ParquetTable, "append", crash)
         cold_path.run_cold_path(readings, *places)
     archived = files_below(tmp_path / "archive")
     for _ in range(2):
@@ -148,14 +78,18 @@ def test_a_merge_that_dies_while_swapping_a_day_loses_no_hour(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(ParquetTable, "replace_partitions", drop_the_day_and_die)
         merging.merge_messages(fresh, table)
+    expected = [
+        (at(days=-1), Decimal("1.0"), "kept"),
+        (at(), Decimal("1.0"), "kept"),
+        (at(hours=1), None, "updated"),
+        (at(hours=2), Decimal("0.0"), "inserted"),
+    ]
+    shown = ("enq_utctime", "rainfall_hour", "merge_action")
+    assert values(table.read(), *shown) == expected
+    assert values(table.read(["2023-04-03"]), *shown) == expected[1:]
     for _ in range(2):
         merging.merge_messages(fresh, table)
-        assert values(table.read(), "enq_utctime", "rainfall_hour", "merge_action") == [
-            (at(days=-1), Decimal("1.0"), "kept"),
-            (at(), Decimal("1.0"), "kept"),
-            (at(hours=1), None, "updated"),
-            (at(hours=2), Decimal("0.0"), "inserted"),
-        ]
+        assert values(table.read(), *shown) == expected
     assert files_below(tmp_path / "utc_day=2023-04-02") == other_day
 
 
@@ -172,6 +106,17 @@ def test_a_reload_that_moves_an_hour_leaves_no_trace_and_spares_other_days(spark
     assert files_below(tmp_path / "local_day=2023-03-29") == other_day
 
 
+def test_a_load_with_an_unset_clock_opens_only_the_days_that_it_touches(spark, tmp_path):
+    unset = [hour("1.0", enq_utctime=at(days=day, hours=1), rec_datetime=datetime(1970, 1, 1, 5)) for day in (-9, 1)]
+    first_load = [unset[0], *(hour("2.0", enq_utctime=at(days=day)) for day in range(-9, 0))]
+    view = DailyView(spark, str(tmp_path))
+    view.refresh(frame(spark, "hourly_history", first_load))
+    with unreadable(tmp_path.glob("**/*=2023-*/*.parquet")):
+        history = frame(spark, "hourly_history", [*first_load, unset[1] | {"row_id": 10**9}])
+        assert view.refresh(history) == [date(1970, 1, 1)]
+    assert values(view.read(), "hours", "rainfall") == [(1, Decimal("2.0"))] * 9 + [(2, Decimal("2.0"))]
+
+
 def test_the_daily_view_does_not_depend_on_where_loads_are_cut(spark, awkward_dir):
     view = refresh_daily_view(spark, awkward_dir, loads=4)
     assert_same_table(view.toArrow(), run_sql(REFRESH_DAILY_VIEW_SQL, awkward_dir))
@@ -192,6 +137,18 @@ def test_compaction_notices_a_short_write(spark, root, tmp_path, monkeypatch):
         compaction.compact_archive(spark, root, str(tmp_path / "compacted"))
 
 
+def test_compaction_notices_lines_that_the_grouping_lost(spark, root, tmp_path, monkeypatch):
+    frames = type(spark.range(0))
+    group = frames.groupBy
+
+    def lossy(rows, key):
+        return group(rows if key == "utc_day" else rows.where(F.col("device_id") != "shed"), key)
+
+    monkeypatch.setattr(frames, "groupBy", lossy)
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact_archive(spark, root, str(tmp_path / "compacted"))
+
+
 def test_faulty_messages_are_quarantined_whole_and_once(spark, tmp_path):
     good, bad = message(), message(hum_out=0)
     for _ in range(2):

@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+from itertools import batched
 from random import Random
 
 import numpy as np
@@ -13,13 +15,16 @@ from pyspark.sql import functions as F
 from gustline.models import calibration, climates, forecast, logistic, rain
 from gustline.models.rain import FEATURES, WEIGHTS, RainModel
 from gustline.models.sensor_health import rank_for_maintenance
-from gustline.plans import inputs, learning, streams
+from gustline.plans import inputs, learning, quality, streams
 from gustline.plans.sql_parts import STORED_HOURS
 from gustline.streaming.replay import Feed, replay_in_order
-from gustline.streaming.retraining import SelfTrainingRainScorer
+from gustline.streaming.retraining import Schedule, SelfTrainingRainScorer
 from gustline.workspace import materialize
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
+from tests.faults import lose_commit
+from tests.inbox import MESSAGES, Inbox
 from tests.rows import at, frame, hour, hours_frame, message, messages_frame, records, station, values
+from tests.running import side_by_side
 
 EXAMPLES_SQL = f"""
     SELECT h.device_id, district, h.enq_utctime, (h.temp_min + h.temp_max) / 2 AS temp_out,
@@ -117,6 +122,36 @@ def test_the_backtest_trains_on_earlier_months_only_and_beats_their_base_rate(sp
     assert all(month["model_error"] < month["baseline_error"] for month in records(rain.backtest_report(scored)))
 
 
+def test_the_backtest_trains_on_running_counts_that_do_not_grow_with_the_months(spark):
+    rows = [(date(2000 + n // 12, 1 + n % 12, 1), 20.2, 60.5, 1000.4, False) for n in range(120) for _ in range(5)]
+    examples = spark.createDataFrame([*rows, (date(2009, 10, 1), 7.0, 90.0, 990.0, True)], ["month", *FEATURES, "wet"])
+    counts = values(rain.counts_so_far(examples), "wet", "copies")
+    assert counts == [(False, 5 * months) for months in range(1, 120)] + [(True, 1)] * 2
+
+
+def test_a_saved_calibration_is_applied_as_it_stands(spark):
+    mapping = spark.createDataFrame([(10.0, 77.0), (30.0, 57.0)], ["rain_probability", "calibrated_probability"])
+    scores = spark.createDataFrame([(None,), (0.0,), (10.0,), (15.0,), (15.0,), (99.0,)], "rain_probability double")
+    expected = [(None, None), (0, 77), (10, 77), (15, 72), (15, 72), (99, 57)]
+    assert values(calibration.apply_calibration(scores, mapping)) == expected
+
+
+def test_every_stored_score_gets_a_calibrated_one_that_never_falls(spark, medium_dir):
+    rows = values(learning.calibrated_rain_scores(spark, medium_dir), "rain_probability", "calibrated_probability")
+    assert [(stated,) for stated, _ in rows] == values(inputs.rain_scores(spark, medium_dir), "rain_probability")
+    assert all((stated is None) == (calibrated is None) for stated, calibrated in rows)
+    levels = [calibrated for _, calibrated in rows if calibrated is not None]
+    assert levels == sorted(levels) and 0 <= levels[0] < levels[-1] <= 100
+
+
+def test_models_that_do_not_converge_are_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(rain, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(climates, "MAX_ITERATIONS", 1)
+    for query in (learning.train_rain_model, learning.cluster_station_climates):
+        with pytest.raises(ArithmeticError, match="within 1 iterations"):
+            query(spark, small_dir)
+
+
 def test_the_calibration_is_the_isotonic_fit(spark, medium_dir):
     mapping = learning.recalibrate_rain_scores(spark, medium_dir)
     counts = f"SELECT rain_probability, count(*), count_if(wet)::BIGINT FROM {learning.CASES} GROUP BY 1 ORDER BY 1"
@@ -210,6 +245,68 @@ def test_planted_faults_head_the_maintenance_queue_and_a_shared_heat_wave_does_n
     assert values(queue, "priority", "needs_visit") == [(place, place <= 4) for place in range(1, 10)]
 
 
+def test_a_fault_planted_in_the_given_tables_moves_a_healthy_station_into_the_queue(spark, medium_dir):
+    queue = sorted(records(quality.detect_faulty_sensors(spark, medium_dir)), key=lambda row: row["priority"])
+    assert [row["priority"] for row in queue] == list(range(1, len({row["device_id"] for row in queue}) + 1))
+    assert sum(row["needs_visit"] for row in queue) < len(queue) / 2
+    steady = run_sql("SELECT device_id FROM hub_messages GROUP BY 1 HAVING count(*) > 1000", medium_dir)[0].to_pylist()
+    healthiest = next(row for row in reversed(queue) if row["device_id"] in steady)
+    assert not healthiest["needs_visit"]
+    is_healthiest = F.col("device_id") == healthiest["device_id"]
+    stuck = F.when(is_healthiest, 60).otherwise(F.col("hum_out"))
+    messages = inputs.messages(spark, medium_dir).withColumn("hum_out", stuck)
+    ranked = rank_for_maintenance(inputs.stored_hours(spark, medium_dir), messages, inputs.stations(spark, medium_dir))
+    assert values(ranked.where(is_healthiest), "sensor", "needs_visit") == [("humidity", True)]
+
+
+@pytest.fixture(scope="module")
+def retrained_on_the_given_tables(spark, medium_dir):
+    return streams.refresh_rain_model_stream(spark, medium_dir).toArrow()
+
+
+@pytest.fixture(scope="module")
+def retrained_in_deliveries(request, spark, medium_dir, tmp_path_factory):
+    base, model_path = tmp_path_factory.mktemp("retraining"), inputs.trained_rain_model(spark, medium_dir)
+    messages = run_sql("FROM hub_messages ORDER BY enqueued_utc", medium_dir).to_pylist()
+
+    def run(session, deliveries):
+        inbox, hours = Inbox(session, base / str(deliveries), MESSAGES), inputs.stored_hours(session, medium_dir)
+        inbox.folder.mkdir()
+        for number, rows in enumerate(batched(messages, -(-len(messages) // deliveries))):
+            job = SelfTrainingRainScorer(session, str(inbox.folder / "job"), model_path, hours)
+            job.catch_up(*inbox.deliver(list(rows)))
+            if number == 1:
+                lose_commit(inbox.folder / "job")
+        return job.result()
+
+    return side_by_side(request, spark, "deliveries", run)
+
+
+def test_the_given_messages_see_several_versions_in_the_order_of_time(retrained_on_the_given_tables):
+    versions = retrained_on_the_given_tables.sort_by("enqueued_utc")["model_version"].to_pylist()
+    assert versions == sorted(versions) and len(set(versions)) >= 3
+
+
+@pytest.mark.parametrize("deliveries", [1, 5])
+def test_batching_and_a_lost_commit_change_no_score(retrained_on_the_given_tables, retrained_in_deliveries, deliveries):
+    assert_same_table(retrained_in_deliveries[deliveries].result(), retrained_on_the_given_tables)
+
+
+def test_a_reset_of_the_rain_counter_is_not_learned_as_rain(spark, tmp_path):
+    counters = {"reset": [80.0, 80.0, 0.0], "rain": [1.0, 1.0, 1.3], "rain after a reset": [80.0, 0.0, 0.6]}
+    rows = [
+        message(device_id=device, enqueued_utc=at(minutes=minutes), rain_total=counter)
+        for device, readings in counters.items()
+        for minutes, counter in enumerate(readings)
+    ]
+    RainModel(0, 0).save(spark, str(tmp_path / "model"))
+    job = SelfTrainingRainScorer(spark, str(tmp_path / "job"), str(tmp_path / "model"), hours_frame(spark, []))
+    job.catch_up(*Inbox(spark, tmp_path, MESSAGES).deliver(rows))
+    end = int(at(hours=1).timestamp()) * 10**6
+    learned = dict(values(job.training_hours(end, end), "device_id", "rainfall_hour"))
+    assert learned == {"reset": 0, "rain": Decimal("0.3"), "rain after a reset": Decimal("0.6")}
+
+
 @pytest.mark.parametrize(("humidity_weight", "versions"), [(-0.2, {0, 1}), (5.0, {0})])
 def test_the_live_model_is_replaced_only_by_a_better_one(spark, tmp_path, humidity_weight, versions):
     random, rows, counters = Random(7), [], defaultdict(float)
@@ -224,7 +321,8 @@ def test_the_live_model_is_replaced_only_by_a_better_one(spark, tmp_path, humidi
             counters[device] = 0.3 * (humidity > 60 if hours > 3 else random.random() < 0.5)
     model_path = str(tmp_path / "model")
     RainModel(2, 1, -60 * humidity_weight, 0.0, humidity_weight, 0.0, 0.0).save(spark, model_path)
-    job = SelfTrainingRainScorer(spark, str(tmp_path / "job"), model_path, hours_frame(spark, []))
+    one_trial_midway = Schedule(every=timedelta(days=2))
+    job = SelfTrainingRainScorer(spark, str(tmp_path / "job"), model_path, hours_frame(spark, []), one_trial_midway)
     scored = records(replay_in_order(job, Feed(frame(spark, "hub_messages", rows), "enqueued_utc")).result())
     assert len(scored) == len(rows)
     assert {row["model_version"] for row in scored} == versions

@@ -55,10 +55,10 @@ def test_the_legacy_report_keeps_only_the_device_with_the_greatest_id(spark, opt
 def test_period_views_average_hours_and_not_days(spark):
     winds = {at(hours=-10): "9.0", at(hours=1): "1.0", at(hours=2): "1.0", at(hours=3): "1.0"}
     stored = [hour(enq_utctime=ending, wind_avg=Decimal(wind)) for ending, wind in winds.items()]
-    periods.publish_period_views(hours_frame(spark, stored))
+    hours = hours_frame(spark, stored)
     shown = ("period_start", "hours", "wind_avg")
-    assert values(spark.table("weather_by_month"), *shown) == [(datetime(2023, 4, 1), 4, Decimal("3.0"))]
-    assert values(spark.table("weather_by_week"), *shown) == [
+    assert values(periods.rollup_period(hours, "month"), *shown) == [(datetime(2023, 4, 1), 4, Decimal("3.0"))]
+    assert values(periods.rollup_period(hours, "week"), *shown) == [
         (datetime(2023, 3, 27), 1, Decimal("9.0")),
         (datetime(2023, 4, 3), 3, Decimal("1.0")),
     ]

@@ -1,18 +1,22 @@
 """Streaming jobs give the same result however their input is batched, across restarts and crashes."""
 
+import os
 import time
-from itertools import pairwise
+from decimal import Decimal
+from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gustline.jobs import loading
+from gustline.operators.facts import merge_summaries
 from gustline.plans import inputs, streams
 from gustline.sources.archive import read_lines, stream_lines
-from gustline.sources.tables import stream_table
+from gustline.sources.tables import small_table
+from gustline.streaming import increments
 from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.job import Snapshots
@@ -21,11 +25,11 @@ from gustline.streaming.routing import MessageArchiver, MessageRouter
 from gustline.streaming.watchdogs import CommandResponses, SilenceAlarms
 from gustline.streaming.windows import DistrictConditions, HourlyFactsUpdater, SlidingRain
 from tests.comparing import assert_same_table, run_sql
-from tests.rows import arrow_table, at, command, json_line, message, reading, values
+from tests.faults import lose_commit, unreadable
+from tests.inbox import COMMANDS, MESSAGES, READINGS, Inbox
+from tests.rows import at, command, frame, json_line, message, reading, values, write_tables
 from tests.running import side_by_side
 
-MESSAGES, READINGS, COMMANDS = "hub_messages", "station_readings", "device_commands"
-
 ANY_ORDER = {MESSAGES: lambda row: 0}
 HUB_ORDER = {MESSAGES: lambda row: (row["enqueued_utc"], row["hub_seq"])}
 ARRIVAL_ORDER = {READINGS: lambda row: row["reading_id"]}
@@ -51,31 +55,6 @@ JOBS = {
 }
 
 
-class Inbox:
-    """Input tables to which a test adds one file per delivery."""
-
-    def __init__(self, spark, folder: Path, *tables: str) -> None:
-        self.spark, self.folder, self.tables, self.deliveries = spark, folder, tables, 0
-
-    def deliver(self, *rows_per_table: list[dict]) -> list:
-        """Add rows to each table, and return the streams of the tables."""
-        self.deliveries += 1
-        for name, rows in zip(self.tables, rows_per_table, strict=True):
-            table = self.folder / f"{name}.parquet"
-            table.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), table / "_landing")
-            (table / "_landing").rename(table / f"{self.deliveries}.parquet")
-        return [stream_table(self.spark, str(self.folder), name) for name in self.tables]
-
-
-def lose_commit(root: Path, batch_id: int) -> None:
-    """Leave a job as a crash would have, after a micro-batch's writes and before its commit."""
-    commits = list(root.glob(f"checkpoints/*/commits/*{batch_id}*"))
-    assert commits
-    for path in commits:
-        path.unlink()
-
-
 @pytest.fixture(scope="module")
 def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
     """Each job's result after three deliveries with a restart before each, the second of which ran twice."""
@@ -92,7 +71,7 @@ def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
             delivery = [[row for table, row in arrivals[first:end] if table == name] for name in orders]
             job = job_class(session, str(root), *extras, partition_by="hour").catch_up(*inbox.deliver(*delivery))
             if batch_id == 1:
-                lose_commit(root, batch_id)
+                lose_commit(root)
         return job.result()
 
     return side_by_side(request, spark, "job_class", run)
@@ -103,6 +82,118 @@ def test_batching_restarts_and_a_repeated_batch_change_nothing(interrupted, awkw
     assert_same_table(interrupted[job_class].result(), run_sql(JOBS[job_class][1], awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def on_a_backlog(request, spark, awkward, tmp_path_factory):
+    """A paired job's result when all files have landed, and each micro-batch takes only one from each table."""
+    base = tmp_path_factory.mktemp("backlog")
+
+    def run(session, case):
+        job_class, *file_counts = case
+        inbox = Inbox(session, base / f"{job_class.__name__}-{file_counts[0]}", READINGS, COMMANDS)
+        inbox.folder.mkdir()
+        for (name, order), count in zip(WITH_COMMANDS.items(), file_counts, strict=True):
+            for rows in batched(sorted(awkward[name], key=order), -(-len(awkward[name]) // count)):
+                os.utime(inbox.land(name, list(rows)), (inbox.files, inbox.files))
+        return job_class(session, str(inbox.folder / "job")).catch_up(*inbox.streams(max_bytes=1)).result()
+
+    return side_by_side(request, spark, "case", run)
+
+
+@pytest.mark.parametrize(
+    "case", [(job, *files) for job in (ReadingPublisher, CommandResponses) for files in ((4, 1), (2, 4))], ids=str
+)
+def test_one_source_running_ahead_of_the_other_changes_nothing(on_a_backlog, awkward_dir, case):
+    assert_same_table(on_a_backlog[case].result(), run_sql(JOBS[case[0]][1], awkward_dir))
+
+
+def test_a_running_publisher_does_not_wait_for_commands_that_never_come(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, READINGS, COMMANDS), ReadingPublisher(spark, str(tmp_path / "job"))
+    with job.start(*inbox.deliver([reading()], []), every="100 milliseconds") as running:
+        running.queries[0].processAllAvailable()
+    assert values(job.result(), "message_id") == [("message_0",)]
+
+
+def test_a_file_that_looks_over_a_week_old_is_still_picked_up(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path, MESSAGES), str(tmp_path / "job")
+    MessageArchiver(spark, root).catch_up(*inbox.deliver([message()]))
+    os.utime(inbox.land(MESSAGES, [message(), message()]), (time.time() - 8 * 86_400,) * 2)
+    assert MessageArchiver(spark, root).catch_up(*inbox.streams()).result().count() == 3
+
+
+@pytest.fixture(scope="module")
+def after_a_day(request, spark, tmp_path_factory):
+    """Each job's result after a day and then a minute that could open no earlier hour's files, and their input."""
+    base = tmp_path_factory.mktemp("day")
+
+    def sent(minutes: int, device: str = "mast") -> dict:
+        local = f"{at(minutes=minutes):%Y-%m-%dT%H:%M:%S.%f}"
+        return message(device_id=device, enqueued_utc=at(minutes=minutes), rec_time=local, rain_total=600.0 + minutes)
+
+    day = [sent(minutes, device) for minutes in range(-600, 780, 75) for device in ("mast", "shed")]
+    minute = [day[-1], sent(751)]
+    data_dir = write_tables(base, hub_messages=day + minute)
+
+    def run(session, job_class):
+        extras = [inputs.stations(session, data_dir)] if job_class is DistrictConditions else []
+        root = base / job_class.__name__
+        job = job_class(session, str(root), *extras, partition_by="hour")
+        job.process(job.events(frame(session, MESSAGES, day)), 0)
+        needed = [path for table in ("counted", "roles", "points", "clean") for path in root.glob(f"{table}/*-22/*/*")]
+        with unreadable(set(root.rglob("*.parquet")).difference(needed)):
+            job.process(job.events(frame(session, MESSAGES, minute)), 1)
+        assert all(path.exists() for path in needed) and len(list(root.glob("*/*/batch=1/*.parquet"))) <= 3
+        return job.result()
+
+    return side_by_side(request, spark, "job_class", run), data_dir
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [LatestConditions, LiveTiles, LiveCharts, HourlyFactsUpdater, SlidingRain, DistrictConditions, MessageDeduplicator],
+)
+def test_one_more_minute_neither_reads_nor_replaces_the_rest_of_its_day(after_a_day, job_class):
+    results, data_dir = after_a_day
+    assert_same_table(results[job_class].result(), run_sql(JOBS[job_class][1], data_dir))
+
+
+def test_summaries_are_merged_now_and_then_and_every_batch_may_run_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "MIN_PARTS", 3)
+
+    def opened():
+        merge = partial(merge_summaries, key=["start"])
+        return LiveTiles(spark, str(tmp_path)).summary_table("sums", "start timestamp, n bigint", merge, "start")
+
+    table = opened()
+    for batch_id in range(8):
+        table = opened() if batch_id == 1 else table
+        rows = small_table(spark, table.table.schema, [(at(), 1), (at(days=1 + batch_id // 2), 10)])
+        for _ in range(1 + (batch_id % 3 == 0)):
+            table.upsert(rows, batch_id)
+    assert values(opened().read(), "n") == [(8,), (20,), (20,), (20,), (20,)]
+    # The first part is from an earlier run, and so is ignored but not removed.
+    parts = sorted(path.name for path in tmp_path.glob("sums/period=2023-04-03/*"))
+    assert parts == ["batch=0", "batch=6-whole", "batch=7"]
+
+
+def test_a_chart_can_be_read_for_one_device(spark, tmp_path):
+    streams_of = Inbox(spark, tmp_path, MESSAGES).deliver([message(), message(device_id="shed", wind_gust=None)])
+    chart = LiveCharts(spark, str(tmp_path / "job")).catch_up(*streams_of).result(devices=["shed"])
+    assert values(chart, "device_id", "series") == [("shed", "pressure"), ("shed", "temperature")]
+
+
+def test_chained_looks_at_a_busy_device_read_their_batch_once(spark, sliced, tmp_path):
+    job, rows_read = RainToday(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    events = job.events(frame(spark, READINGS, [reading(idx=at(seconds=n), rain=n / 10) for n in range(200)]))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job.process(events.mapInArrow(counted, events.schema), 0)
+    assert rows_read.value == 200 and max(values(job.result(), "rain_today")) == (Decimal("19.9"),)
+
+
 def test_an_alarm_opens_during_the_silence_and_closes_on_return(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, MESSAGES)
 
@@ -134,7 +225,7 @@ def test_ingest_reads_each_file_once_as_it_lands(spark, tmp_path):
 
     first = [("2022/12/31/23/a.json", "good", None), ("2022/12/31/23/a.json", "no_device", "{}")]
     assert ingested_after("2022/12/31/23/a.json", json_line(), " ", "{}") == first
-    lose_commit(tmp_path / "job", 0)
+    lose_commit(tmp_path / "job")
     assert ingested_after("2023/01/01/00/b.json.tmp", json_line()) == first
     assert ingested_after("2023/01/01/00/b.json", json_line()) == [*first, ("2023/01/01/00/b.json", "good", None)]
 
@@ -143,8 +234,8 @@ def test_the_hourly_load_reads_only_the_committed_files_of_a_streamed_archive(sp
     stream = Inbox(spark, tmp_path, MESSAGES).deliver([message(), message(enqueued_utc=at(hours=1))])
     root = MessageArchiver(spark, str(tmp_path / "job")).catch_up(*stream).archive_root
     Path(root, "year=2023/month=04/day=03/hour=10/part-of-a-failed-task.json").write_text(json_line())
-    target = str(tmp_path / "serving")
-    assert loading.load_previous_hour(spark, root, at(minutes=65), target) == loading.LoadReport(1, 0, 1)
+    loader = loading.ArchiveLoader(spark, str(tmp_path / "serving"))
+    assert loader.load_previous_hour(root, at(minutes=65)) == loading.LoadReport(1, 0, 1)
     assert read_lines(spark, root).count() == 2
 
 
