@@ -14,8 +14,9 @@ from gustline.llm.documents import WORD, document_id, whole_text
 from gustline.operators.lookup import lookup
 from gustline.workspace import materialize
 
-# The leading bits of a draw name its stratum. Only one stratum of each source is ever sorted.
-STRATUM_BITS = 10
+# The leading bits of a draw name its stratum. The search for a source's last draw narrows in these steps, so the
+# only documents that are ever sorted are a millionth of each source.
+STRATUM_BITS = (10, 20, 64)
 
 # Adds a `weight` to a table that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -96,15 +97,13 @@ class Mixture:
 
     def _plan(self, sizes: DataFrame) -> DataFrame:
         """Per source: its size and target, its whole `epochs`, and the `last_draw` that is taken once more."""
-        sizes = sizes.withColumn("stratum", F.shiftright("draw", 64 - STRATUM_BITS))
-        strata = materialize(sizes.groupBy("origin", "stratum").agg(F.sum("size").alias("size")))
-        sources = strata.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+        sources = sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = fill_targets(self.weights(sources), self.max_epochs, self.budget).select(
             _origin(), "source_size", "target", epochs.alias("epochs")
         )
         fractions = targets.selectExpr("origin", "target - epochs * source_size AS wanted").where("wanted > 0")
-        return materialize(targets.join(_last_draws(sizes, strata, fractions), "origin", "left"))
+        return materialize(targets.join(_last_draws(sizes, fractions), "origin", "left"))
 
 
 def fill_targets(sources: DataFrame, max_epochs: float, budget: float) -> DataFrame:
@@ -128,23 +127,18 @@ def fill_targets(sources: DataFrame, max_epochs: float, budget: float) -> DataFr
         clamped, known = share > cap, count
 
 
-def _last_draws(sizes: DataFrame, strata: DataFrame, fractions: DataFrame) -> DataFrame:
-    """Find the stratum in which each source reaches its `wanted` words, and then the draw within it."""
-    ahead = strata.withColumn("ahead", _words_ahead("stratum")).join(fractions, "origin")
-    crossings = materialize(
-        ahead.where("ahead < wanted AND wanted <= ahead + size").selectExpr(
-            "origin", "stratum", "wanted - ahead AS wanted"
-        )
-    )
-    inside = lookup(sizes, crossings, ["origin", "stratum"], spread_by="draw").where("wanted IS NOT NULL")
-    draws = inside.groupBy("origin", "wanted", "draw").agg(F.sum("size").alias("size"))
-    helps = F.col("ahead") + F.col("size") / 2 <= F.col("wanted")
-    last = F.coalesce(F.max(F.when(helps, F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
-    return draws.withColumn("ahead", _words_ahead("draw")).groupBy("origin").agg(last.alias("last_draw"))
-
-
-def _words_ahead(order: str) -> Column:
-    return F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
+def _last_draws(sizes: DataFrame, fractions: DataFrame) -> DataFrame:
+    """Find the stratum in which each source reaches its `wanted` words, ever finer until it is a single draw."""
+    crossings, key = fractions, ["origin"]
+    ahead = F.sum("size").over(Window.partitionBy("origin").orderBy("stratum")) - F.col("size")
+    for bits in STRATUM_BITS:
+        inside = lookup(sizes, crossings.select(*key, "wanted"), key, spread_by="draw").where("wanted IS NOT NULL")
+        stratum, key = F.shiftright("draw", 64 - bits).alias("stratum"), ["origin", "stratum"]
+        strata = inside.groupBy("origin", "wanted", stratum).agg(F.sum("size").alias("size"))
+        remaining = strata.withColumn("wanted", F.col("wanted") - ahead)
+        crossings = materialize(remaining.where("0 < wanted AND wanted <= size"))
+        sizes = sizes.withColumn("stratum", stratum)
+    return crossings.selectExpr("origin", "if(wanted >= size / 2, stratum, try_subtract(stratum, 1)) AS last_draw")
 
 
 def _with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
