@@ -1,10 +1,12 @@
 """Finding personal data by rules, and further identifiers by the words that introduce the known ones.
 
-The rules' matches are the seeds. The one or two words before an identifier are its *patterns*. Patterns and
-distinct identifiers form a graph, in which each side scores the other in turn, after Agichtein and Gravano,
-"Snowball: Extracting Relations from Large Plain-Text Collections" (2000). All of it is Spark SQL.
+The rules' matches are the seeds, along with any identifiers that the caller knows. The one or two words before
+an identifier are its *patterns*. Patterns and distinct identifiers form a graph, in which each side scores the
+other in turn, after Agichtein and Gravano, "Snowball: Extracting Relations from Large Plain-Text Collections"
+(2000). All of it is Spark SQL.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,13 +58,14 @@ class Bootstrap:
         if self.steps < 1:
             raise ValueError("at least one step is needed")
 
-    def find(self, docs: DataFrame) -> Findings:
+    def find(self, docs: DataFrame, known: Sequence[str] = ()) -> Findings:
         """Find the personal data in every whole text. Context only adds spans, and none that overlaps a rule's.
 
+        A few `known` identifiers, such as staff numbers, start the search for a kind that no rule describes.
         Null and empty texts have no spans. Every row is answered on its own, also if its id is null or repeated.
         Other columns are ignored, and no rows give no rows. Texts are read twice and never shuffled.
         """
-        matches = materialize(_matches(docs))
+        matches = materialize(_matches(docs, known))
         mentions = materialize(_mentions(matches))
         uses = mentions.withColumn("pattern", F.explode("patterns"))
         patterns = self._trusted_patterns(materialize(self._graph(docs, uses)))
@@ -108,7 +111,7 @@ class Bootstrap:
         return materialize(scored.where(trusted))
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, known: Sequence[str]) -> DataFrame:
     """Every match of every rule, with its distance from the rule's previous match and the patterns before it.
 
     Each document also keeps a row for candidate number 0, even if it has no candidate.
@@ -130,7 +133,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     )
     pieces = cuts.select("row", "doc_id", "rule", F.posexplode_outer("pieces").alias("number", "piece"))
     gap, value = F.col("piece.gap"), F.col("piece.value")
-    checks = (F.when(F.col("rule") == number, rule.check(value)) for number, rule in enumerate(RULES))
+    checks = (F.when(F.col("rule") == number, rule.check(value)) for number, rule in enumerate(BASE_RULES))
     words = _words(F.right(gap, F.lit(CONTEXT_CHARS)))
     glued, last, before = (F.try_element_at(words, F.lit(-place)) for place in (1, 2, 3))
     return pieces.where(value.isNotNull() | ((F.col("rule") == _CANDIDATE) & (F.col("number") == 0))).select(
@@ -141,7 +144,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         F.length(gap).alias("gap"),
         F.length(value).alias("length"),
         F.xxhash64(value).alias("instance"),
-        F.coalesce(*checks).alias("seed"),
+        F.coalesce(*checks, value.isin(list(known))).alias("seed"),
         F.when(glued == "", _patterns(before, last)).alias("patterns"),
     )
 

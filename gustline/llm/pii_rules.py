@@ -18,7 +18,7 @@ class Rule:
     kind: str
     pattern: str
     hints: str
-    check: Callable[[Column], Column]
+    check: Callable[[Column], Column] = F.isnotnull
 
 
 def _digits(value: Column) -> Column:
@@ -47,7 +47,7 @@ def _is_phone(value: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
 BASE_RULES = (
-    Rule("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", F.isnotnull),
+    Rule("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Rule("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0-9", _is_address),
     Rule("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", "0-9", _is_card),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone),
@@ -58,7 +58,6 @@ CANDIDATE_RULE = Rule(
     "identifier",
     r"(?<![\w@.+/-])(?:\(?[0-9][0-9 ().-]{4,30}[0-9](?![\w@/-])|(?=[A-Za-z_.+/-]*+[0-9@])[\w@+][\w@.+/-]{4,}\w)",
     "0-9@",
-    lambda _: F.lit(False),
 )
 
 RULES = (*BASE_RULES, CANDIDATE_RULE)

@@ -44,8 +44,8 @@ def rule_spans(findings) -> Counter:
     )
 
 
-def discovered(spark, texts: list[str], bootstrap: Bootstrap = Bootstrap()) -> set[str]:
-    rows = bootstrap.find(documents(spark, list(enumerate(texts)))).documents.collect()
+def discovered(spark, texts: list[str], bootstrap: Bootstrap = Bootstrap(), known: tuple = ()) -> set[str]:
+    rows = bootstrap.find(documents(spark, list(enumerate(texts))), known).documents.collect()
     return {texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans if span.kind == "identifier"}
 
 
@@ -86,6 +86,12 @@ def test_trust_travels_from_seeds_over_patterns_to_unseen_identifiers(spark):
     assert discovered(spark, texts, Bootstrap(min_confidence=0.4)) == {*local, "EXT-99/12"}
 
 
+def test_a_few_known_identifiers_lead_to_more_of_a_kind_without_a_rule(spark):
+    badges = tuple(f"QX-{number}7A" for number in range(100, 105))
+    texts = [f"{prose(badge, 9)} badge no. {badge}" for badge in badges] + ["model QX-1057A"]
+    assert discovered(spark, texts, known=badges[:3]) == set(badges)
+
+
 def test_common_words_copies_and_mixed_company_earn_no_trust(spark):
     texts = [f"the user{n}@example.com and " + "the cat or " * 9 for n in range(9)] + ["the 2024-01-02"]
     texts += ["signed user@example.com"] * 50 + ["signed 2024-01-03"]
