@@ -12,8 +12,14 @@ from gustline.llm.batches import offsets_of
 
 BATCH = 256
 EXPANSIONS_PER_STEP = 4
+PAIRS_IN_CACHE = 1024
 NO_NODE = -1
 
+# While a graph is built, a list may grow by this share before its neighbours are chosen anew, which is costly.
+SLACK = 0.5
+
+_VACANT = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -30,9 +36,10 @@ class Graph:
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
         """Insert distinct vectors, which must be in random order: their positions decide their levels."""
         count = len(vectors)
-        layers = [np.full((count, 2 * degree), NO_NODE, np.int32)]
-        while len(layers[-1]) > degree:
-            layers.append(np.full((len(layers[-1]) // degree, degree), NO_NODE, np.int32))
+        shapes = [(count, 2 * degree)]
+        while shapes[-1][0] > degree:
+            shapes.append((shapes[-1][0] // degree, degree))
+        layers = [np.full((size, width + int(width * SLACK)), NO_NODE, np.int32) for size, width in shapes]
         graph, inserted = cls(_scaled(vectors), layers), 1
         while inserted < count:
             # The nodes of a batch do not see each other, so it stays small beside the graph. They share one level.
@@ -40,6 +47,8 @@ class Graph:
             stop = min(inserted + min(BATCH, 1 + inserted // 4), *level_ends)
             graph._insert(np.arange(inserted, stop), degree, beam)
             inserted = stop
+        for level, (size, width) in enumerate(shapes):
+            layers[level] = graph._pruned(np.arange(size), layers[level], room=width, keep=width)
         layers[0] = np.column_stack([layers[0], np.roll(np.arange(count, dtype=np.int32), -1)])
         return graph
 
@@ -76,37 +85,47 @@ class Graph:
             if belongs:
                 chosen = self._diverse(nodes, found, degree)
                 layer[nodes, : chosen.shape[1]] = chosen
-                self._link_back(layer, nodes, chosen)
+                self._link_back(layer, nodes, chosen, keep=2 * degree if layer is self.layers[0] else degree)
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Beam search in one layer: expand each query's best unexpanded nodes until its beam has none."""
-        found = np.empty((len(queries), beam), np.int32)
-        nodes = np.full_like(found, NO_NODE)
-        scores, waiting = np.full(nodes.shape, -np.inf, np.float32), np.zeros(nodes.shape, bool)
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = True
+        beams = np.full((len(queries), beam), _VACANT)
+        # Each query has a flag per node, and one before those that stands for `NO_NODE`.
+        stride = len(layer) + 1
+        seen = np.zeros(len(queries) * stride, bool)
+        seen[::stride] = True
         active, reached = np.arange(len(queries)), entries
         while len(active):
             reached = np.sort(reached, axis=1)
-            fresh = ~seen[active[:, None], reached] & (np.diff(reached, axis=1, prepend=NO_NODE) != 0)
-            asker, met = active[np.nonzero(fresh)[0]], reached[fresh]
-            seen[asker, met] = True
-            gained = np.full(reached.shape, -np.inf, np.float32)
-            gained[fresh] = np.einsum("ij,ij->i", queries.take(asker, axis=0), self.vectors.take(met, axis=0))
-
-            nodes, scores, waiting = map(np.hstack, ((nodes, reached), (scores, gained), (waiting, fresh)))
-            best = np.arange(len(active))[:, None], np.argsort(-scores, axis=1, kind="stable")[:, :beam]
-            nodes, scores, waiting = nodes[best], scores[best], waiting[best]
-            going = waiting.any(axis=1)
-            found[active[~going]] = nodes[~going]
-            active, nodes, scores, waiting = active[going], nodes[going], scores[going], waiting[going]
-
-            first = np.argsort(~waiting, axis=1, kind="stable")[:, :EXPANSIONS_PER_STEP]
-            expanded = np.arange(len(active))[:, None], first
-            neighbours = np.where(waiting[expanded][:, :, None], layer[nodes[expanded]], NO_NODE)
-            reached = neighbours.reshape(len(active), first.shape[1] * layer.shape[1])
-            waiting[expanded] = False
-        return found
+            flags = (active * stride + 1)[:, None] + reached
+            is_fresh = ~seen.take(flags)
+            is_fresh[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+            fresh = np.flatnonzero(is_fresh)
+            seen[flags.take(fresh)] = True
+            gained = np.full(reached.shape, _VACANT)
+            gained.put(fresh, self._beam_entries(queries, active.take(fresh // reached.shape[1]), reached.take(fresh)))
+
+            best = np.sort(np.hstack([beams[active], gained]), axis=1)[:, :beam]
+            first = np.argsort(best & 1 == 1, axis=1, kind="stable")[:, :EXPANSIONS_PER_STEP]
+            chosen = np.take_along_axis(best, first, 1)
+            np.put_along_axis(best, first, chosen | 1, 1)
+            beams[active] = best
+            going = chosen[:, 0] & 1 == 0
+            active = active[going]
+            reached = layer.take(_nodes_of(chosen[going]), axis=0)
+            reached[chosen[going] & 1 == 1] = NO_NODE
+            reached = reached.reshape(len(active), first.shape[1] * layer.shape[1])
+        return _nodes_of(beams)
+
+    def _beam_entries(self, queries: np.ndarray, asker: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Score nodes as integers that sort best first: the score, the node, and a last bit for 'expanded'."""
+        scores = np.empty(len(nodes), np.float32)
+        for start in range(0, len(nodes), PAIRS_IN_CACHE):
+            some = slice(start, start + PAIRS_IN_CACHE)
+            scores[some] = np.einsum("ij,ij->i", queries.take(asker[some], 0), self.vectors.take(nodes[some], 0))
+        bits = (-scores).view(np.int32)
+        # The bits of floats order like integers, but for negative ones in reverse.
+        return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | nodes << 1
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose neighbours, nearest first, but put off any that is nearer to a chosen one than to the node."""
@@ -121,7 +140,7 @@ class Graph:
             put_off[:, place + 1 :] |= covers[:, place, place + 1 :] & ~put_off[:, place, None]
         return np.take_along_axis(candidates, np.argsort(put_off, axis=1, kind="stable")[:, :count], 1)
 
-    def _link_back(self, layer: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
+    def _link_back(self, layer: np.ndarray, nodes: np.ndarray, chosen: np.ndarray, keep: int) -> None:
         """Add the new nodes to their neighbours' lists, and choose anew where a list overflows."""
         row, column = np.nonzero(chosen != NO_NODE)
         order = np.argsort(chosen[row, column], kind="stable")
@@ -131,11 +150,20 @@ class Graph:
         lists = np.full((len(targets), max(width, slot.max()) + 1), NO_NODE, np.int32)
         lists[:, :width] = layer[targets]
         lists[target_of, slot] = nodes[row[order]]
-        layer[targets] = lists[:, :width]
-        overflowing = np.flatnonzero(lists[:, width] != NO_NODE)
+        layer[targets] = self._pruned(targets, lists, room=width, keep=keep)
+
+    def _pruned(self, nodes: np.ndarray, lists: np.ndarray, room: int, keep: int) -> np.ndarray:
+        """The nodes' lists in `room` slots each. One that needs more is cut down to `keep` neighbours."""
+        pruned, overflowing = lists[:, :room].copy(), np.flatnonzero(lists[:, room] != NO_NODE)
+        pruned[overflowing] = NO_NODE
         for start in range(0, len(overflowing), BATCH):
             some = overflowing[start : start + BATCH]
-            layer[targets[some]] = self._diverse(targets[some], lists[some], width)
+            pruned[some, :keep] = self._diverse(nodes[some], lists[some], keep)
+        return pruned
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:

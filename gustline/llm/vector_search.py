@@ -70,7 +70,7 @@ class VectorIndex:
         """Open a stored index."""
         return cls(spark.read.schema(_NODES).parquet(path))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
         """The `k` nearest other ids found for each query: `query_id`, `rank`, `vec_id` and the exact `score`."""
         return self._merged_answers(queries, k, partial(_by_graph, beam=max(beam, 2 * k + 2)))
 
