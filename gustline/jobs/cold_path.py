@@ -25,7 +25,7 @@ def run_cold_path(readings: DataFrame, archive_root: str, target: Target, view_p
     _archive_once(readings, Location(spark, archive_root))
     history = HourlyHistory(spark, target)
     history.revise(hourly_facts(read_messages(spark, archive_root)))
-    history.publish_views(view_prefix)
+    history.create().publish_views(view_prefix)
     return history.current().select(*FACT_FIELDS)
 
 

@@ -1,17 +1,16 @@
 """The one serving table of hourly facts that all loaders write, and the views that dashboards read it through."""
 
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR
 from gustline.operators.history import latest_hours
 from gustline.operators.periods import GRAINS, rollup_statement
-from gustline.operators.spans import during
 from gustline.schemas import FACT_FIELDS, HOUR_KEY, TABLES
 from gustline.sources.folders import Location
-from gustline.sources.serving import HOUR_END, JdbcTable, ServingTable, Target, serving_table
+from gustline.sources.serving import FolderTable, JdbcTable, Target, serving_table
 from gustline.workspace import materialize
 
 NAME = "hourly_history"
@@ -28,6 +27,12 @@ class HourlyHistory:
         self.spark = spark
         self.table = serving_table(spark, target, NAME, TABLES[NAME])
 
+    def create(self) -> Self:
+        """Make the table readable before its first load. A folder needs one file, if only to tell its schema."""
+        if isinstance(self.table, FolderTable) and not self.table.partitions():
+            self.table.empty_partition("1970-01-01")
+        return self
+
     def versions(self) -> DataFrame:
         """All stored rows."""
         return self.table.read()
@@ -47,7 +52,7 @@ class HourlyHistory:
     def revise(self, hours: DataFrame) -> None:
         """Make these facts current. An hour that already has them gets no further row."""
         hours = materialize(hours.select(*FACT_FIELDS))
-        current = latest_hours(same_hours(self.table, hours)).select(*HOUR_KEY, F.struct(*FACT_FIELDS).alias("facts"))
+        current = latest_hours(self.table.read_around(hours)).select(*HOUR_KEY, F.struct(*FACT_FIELDS).alias("facts"))
         changed = hours.withColumn("facts", F.struct(*FACT_FIELDS)).join(current, current.columns, "anti")
         row_id = F.monotonically_increasing_id() + self.last_row_id() + 1
         self.table.append(materialize(changed.withColumn("row_id", row_id)))
@@ -63,25 +68,15 @@ class HourlyHistory:
             self.versions().createOrReplaceGlobalTempView(f"{prefix}_{NAME}")
             versions = f"{schema}{prefix}_{NAME}"
         else:
-            kind, schema, versions = "VIEW", "", self._folder_relation()
+            # A table that is named by its path is listed anew for every query.
+            kind, schema = "VIEW", ""
+            versions = f"parquet.`{Location(self.spark, self.table.path).absolute().replace('`', '``')}`"
         newest = ", ".join(f"max_by({name}, row_id) AS {name}" for name in FACT_FIELDS if name not in HOUR_KEY)
         current = f"(SELECT device_id, {newest} FROM {versions} GROUP BY {', '.join(HOUR_KEY)})"
         for grain in GRAINS:
             self.spark.sql(f"CREATE OR REPLACE {kind} {prefix}_by_{grain} AS {rollup_statement(current, grain)}")
         return {grain: f"{schema}{prefix}_by_{grain}" for grain in GRAINS}
 
-    def _folder_relation(self) -> str:
-        """The table by its path, which every query lists anew. It needs one file to tell its schema."""
-        folder = Location(self.spark, self.table.path)
-        if not folder.exists() or not self.spark.read.schema(self.table.schema).parquet(folder.path).inputFiles():
-            self.table.empty_partition("1970-01-01")
-        return f"parquet.`{folder.absolute().replace('`', '``')}`"
-
-
-def same_hours(table: ServingTable, rows: DataFrame) -> DataFrame:
-    """A part of a table of hours that holds all UTC hours of `rows`, read without the rest."""
-    return table.read_around(rows).where(during(rows, HOUR_END, HOUR))
-
 
 def read_views(spark: SparkSession, views: dict[str, str]) -> DataFrame:
     """The rows of the published views, labelled by `grain`."""

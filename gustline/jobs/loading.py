@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.archive_paths import folder_hour
 from gustline.functions.clock import HOUR, instant_at, shift
-from gustline.jobs.history import HourlyHistory, same_hours
+from gustline.jobs.history import HourlyHistory
 from gustline.operators.facts import facts_of, hourly_summaries, merge_summaries
 from gustline.operators.lines import GOOD, MESSAGE_COLUMNS, check_lines
 from gustline.schemas import HOUR_KEY, HOUR_SUMMARY
@@ -84,7 +84,7 @@ class ArchiveLoader:
         Late lines alone never replace an hour from elsewhere, since they are only a part of it.
         """
         parsed = self._take_in(lines)
-        touched = same_hours(self._summaries, parsed.summaries).join(parsed.summaries, HOUR_KEY, "semi")
+        touched = self._summaries.read_around(parsed.summaries).join(parsed.summaries, HOUR_KEY, "semi")
         self._load(touched, replacing=self._replaceable & (F.col("filed_on_time") > 0))
         return parsed.report(HOUR_KEY)
 
@@ -111,9 +111,9 @@ class ArchiveLoader:
     def _take_in(self, lines: DataFrame) -> ParsedFiles:
         """Store the files' summaries, and only then note the files as known."""
         parsed = ParsedFiles(lines)
-        stored = same_hours(self.history.table, parsed.summaries).select(*HOUR_KEY, F.lit(0).alias("found_missing"))
+        stored = self.history.table.read_around(parsed.summaries).select(*HOUR_KEY, F.lit(0).alias("found_missing"))
         marked = parsed.summaries.join(stored.distinct(), HOUR_KEY, "left").fillna({"found_missing": 1})
-        self._summaries.append_new(materialize(marked), FILE_KEY)
+        self._summaries.append_new(marked, FILE_KEY)
         self._files.append_new(parsed.paths.withColumn(HOUR_END, _end_of_folder()), ["file_path"])
         return parsed
 

@@ -52,7 +52,7 @@ def maintain_serving_table(
     root, target = inputs.restored_archive(spark, data_dir), target or new_folder(spark, "serving")
     served = HourlyHistory(spark, target)
     served.adopt(inputs.stored_hours(spark, data_dir))
-    views = served.publish_views(new_name("weather"))
+    views = served.create().publish_views(new_name("weather"))
     loader = maintenance.recover(spark, root, target, resume_after)
     # A scheduler that comes back repeats the run at which it stopped.
     loader.load_previous_hour(root, resume_after + timedelta(hours=1))

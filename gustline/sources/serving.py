@@ -5,10 +5,11 @@ A folder target has the layout of a data folder, so every ready-made query can r
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import instant_at, utc_day, utc_day_of_hour
+from gustline.functions.clock import HOUR, utc_day, utc_day_of_hour
+from gustline.operators.spans import during
 from gustline.sources.parquet_table import BATCH, ParquetTable
 from gustline.sources.tables import column_names, empty_table, table_path
 from gustline.workspace import cached, materialize
@@ -46,15 +47,14 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All stored rows, with those that arrive before the result is computed."""
-        ranges = self._ranges(_span(self._bounds(self.time, "timestamp")))
+        ranges = self._ranges(self._bounds(self.time, "timestamp"))
         return self._scan(self.name, self._stored_schema, ranges).drop(BATCH)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the span of time that `rows` cover."""
+        """The stored rows at the times of `rows`, and perhaps some between them."""
         self._create()
-        span = _span(rows.agg(F.min(self.time), F.max(self.time)))
-        in_span = F.col(self.time).between(instant_at(span.first), instant_at(span.last))
-        return self._scan(self.name, self._stored_schema, self._ranges(span)).where(in_span)
+        ranges = self._ranges(rows.agg(F.min(self.time), F.max(self.time)))
+        return self._scan(self.name, self._stored_schema, ranges).where(during(rows, self.time, HOUR))
 
     def greatest(self, number: str) -> int | None:
         """The greatest value in a column of whole numbers, as the database computes it."""
@@ -88,14 +88,16 @@ class JdbcTable:
         query = f"(SELECT min({quoted}) AS low_end, max({quoted}) AS high_end FROM {self.name}) bounds"
         return self._scan(query, f"low_end {kind}, high_end {kind}", {})
 
-    def _ranges(self, span: Row) -> dict[str, str]:
+    def _ranges(self, bounds: DataFrame) -> dict[str, str]:
         """The options that share a span among the connections. The first and the last range are open-ended."""
-        if span.first is None:
+        # Spark reads the bounds as text in the session's time zone.
+        first, last = bounds.toDF("low", "high").selectExpr("string(low)", "string(high)").first()
+        if first is None:
             return {}
         return {
             "partitionColumn": self.time,
-            "lowerBound": span.first_text,
-            "upperBound": span.last_text,
+            "lowerBound": first,
+            "upperBound": last,
             "numPartitions": str(self.database.connections),
         }
 
@@ -104,8 +106,18 @@ class JdbcTable:
         return self.spark.read.jdbc(self.database.url, table, properties=properties).select(column_names(schema))
 
 
+@dataclass(frozen=True)
+class FolderTable(ParquetTable):
+    """A serving table in a folder. It is partitioned by day, and sorted by the instant that `sort_by` names."""
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows at the times of `rows`, and perhaps some between them."""
+        stored = super().read_around(rows)
+        return stored.where(during(rows, self.sort_by[0], HOUR)) if self.partitions() else stored
+
+
 Target = str | Database
-ServingTable = ParquetTable | JdbcTable
+ServingTable = FolderTable | JdbcTable
 
 
 def hourly_table(spark: SparkSession, path: str, schema: str) -> ParquetTable:
@@ -120,11 +132,4 @@ def serving_table(
     if isinstance(target, Database):
         return JdbcTable(spark, target, target.prefix + name, schema, time, batched)
     day = utc_day_of_hour() if time == HOUR_END else utc_day(time)
-    return ParquetTable(spark, table_path(target, name), schema, "utc_day", day)
-
-
-def _span(bounds: DataFrame) -> Row:
-    """Two instants as numbers, and as the text in the session's time zone that Spark's JDBC options take."""
-    forms = ("unix_micros({0}) AS {0}", "string({0}) AS {0}_text")
-    ends = ("first", "last")
-    return bounds.toDF(*ends).selectExpr(*(form.format(end) for form in forms for end in ends)).first()
+    return FolderTable(spark, table_path(target, name), schema, "utc_day", day, sort_by=[time])

@@ -44,7 +44,7 @@ class HubToServing(MessageRouter):
 
     def start(self, messages: DataFrame, every: str | None = None) -> RunningJob:
         """Start all six queries. To catch up, the followers wait for the router, or they would miss its output."""
-        self.views = self.hourly.loader.history.publish_views(self.view_prefix)
+        self.views = self.hourly.loader.history.create().publish_views(self.view_prefix)
         with ExitStack() as on_failure:
             running = on_failure.enter_context(super().start(messages, every=every))
             if every is None:

@@ -7,6 +7,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gustline.jobs import maintenance
 from gustline.jobs.daily_view import DailyView
@@ -110,7 +111,9 @@ def test_a_recovery_survives_a_crash_and_feeds_all_products(spark, root, target,
 
 def test_another_session_sees_later_loads_through_the_views(spark, tmp_path):
     history, dashboard = HourlyHistory(spark, str(tmp_path / "a target")), spark.newSession()
-    history.publish_views("lasting")
+    with pytest.raises(AnalysisException):
+        history.publish_views("lasting")
+    history.create().publish_views("lasting")
     assert dashboard.table("lasting_by_week").isEmpty()
     assert not dashboard.catalog.getTable("lasting_by_week").isTemporary
     for rain in ("1.0", "2.5"):
@@ -136,7 +139,7 @@ def test_a_database_is_read_in_ranges_and_asked_for_its_own_bounds(spark, databa
     table = HourlyHistory(spark, database).table
     table.append(frame(spark, "hourly_history", [hour(row_id=n, enq_utctime=at(hours=n)) for n in range(5)]))
     around = table.read_around(frame(spark, "hourly_history", [hour(enq_utctime=at(hours=n)) for n in (1, 3)]))
-    assert values(around, "row_id") == [(1,), (2,), (3,)]
+    assert values(around, "row_id") == [(1,), (3,)]
     # The bounds are in the session's zone, which is nine and a half hours ahead of UTC.
     ranges = {"lowerBound": "2023-04-03 20:30:00", "upperBound": "2023-04-03 22:30:00"}
     options = {"password": "x7", "customSchema": table.schema, "partitionColumn": "enq_utctime", "numPartitions": "16"}
