@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gustline.functions.columns import ColumnOrName
 from gustline.llm.documents import whole_text
 
-CHUNK_SIZE = 2 * 2**20
+CHUNK_SIZE = 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
