@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from gustline.functions.columns import ColumnOrName
 from gustline.llm.batches import as_lists, flattened, lengths_of, map_chunks, map_texts, offsets_of
 from gustline.llm.merges import Merger
+from gustline.llm.splitting import split_texts
 
 # The split pattern that goes with the public 50k rank files, and the file for many languages.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,8 +83,8 @@ class Tokenizer:
         """The ids of the distinct pieces, which of them stands at each place, and the place where each text starts."""
         pieces: list[str] = []
         text_starts = [0]
-        for text in texts.to_pylist():
-            pieces += self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        for matches in split_texts(texts, self._pattern):
+            pieces += matches
             text_starts.append(len(pieces))
         distinct = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
         # A piece that is a token stays whole, even if no sequence of merges would lead to it.

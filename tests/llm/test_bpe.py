@@ -2,6 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import tiktoken
@@ -39,6 +40,14 @@ def test_any_texts_encode_like_tiktoken(tokenizer, encoding, texts):
     assert ids.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_classed_as_tiktoken_classes_it(tokenizer, encoding):
+    # A following 's stays one piece after a letter or number, and loses its apostrophe to anything else.
+    probes = [f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(some) for some in batched(probes, 1000)]
+    ids = tokenizer.encode_batch(pa.array([text.encode() for text in texts])).to_pylist()
+    assert [text[0] for text, found in zip(texts, ids) if found != encoding.encode_ordinary(text)] == []
+
+
 @settings(max_examples=40, deadline=None, database=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", min_size=1))
 def test_ranks_in_any_order_merge_like_tiktoken(tokens, word):
