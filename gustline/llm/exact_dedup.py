@@ -65,8 +65,7 @@ class DigestIndex:
         best, size = F.max(F.struct("key", "row")).alias("best"), F.count("*").alias("group_size")
         # Spark would otherwise move the anti-join ahead of the grouping, and shuffle every copy to one task.
         groups = materialize(rows.groupBy("digest").agg(best, size))
-        fresh = self.unseen(groups).select("digest", "best.key.doc_id", F.lit(delivery))
-        fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
+        self._append(self.unseen(groups).select("digest", "best.key.doc_id", F.lit(delivery)))
         verdicts = groups.join(self.entries().hint("merge"), "digest")
         stands_for_text = F.expr("row = best.row AND key.doc_id <=> keep_id") & (F.col("delivery") == delivery)
         return join_spread(rows, verdicts, "digest", spread_by="row").select(
@@ -77,6 +76,19 @@ class DigestIndex:
         """`admit` a delivery, and return its kept rows with all their columns."""
         return keep_documents(docs, self.admit(docs, delivery).where("kept"))
 
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to a new `path` as one sorted file per bucket, with more `buckets` if it has outgrown its own.
+
+        Every delivery adds a file to each bucket, so do this now and then. The old index stays as it is, and
+        running the copy again only adds what it lacks.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy._append(copy.unseen(self.entries()))
+        return copy
+
+    def _append(self, entries: DataFrame) -> None:
+        entries.repartition(self.buckets, "digest").write.insertInto(self.table)
+
 
 def _fixed_buckets(folder: Location, wanted: int) -> int:
     """The number of buckets noted in the folder. Reading with any other would miss matches without an error."""

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.llm import queries
@@ -59,6 +60,19 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, tmp_path):
     assert unseen.count() == 5
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for start in (0, 30):
+        index.admit(documents(spark, [(number, str(number)) for number in range(start, start + 50)]), f"from {start}")
+    index.compact_into(str(tmp_path / "new"), buckets)
+    compacted = index.compact_into(str(tmp_path / "new"), buckets)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("old", "new")] == [4, buckets or 2]
+    assert bag(compacted.entries()) == bag(index.entries())
+    verdicts = compacted.admit(documents(spark, [(100, "7"), (101, "new")]), "later")
+    assert bag(verdicts, *VERDICT) == Counter([(100, 7, 1, False), (101, 101, 1, True)])
+
+
 def test_deduplicating_keeps_whole_rows_and_takes_empty_tables(spark, tmp_path):
     index, docs = DigestIndex(spark, str(tmp_path)), documents(spark, [(1, "a", "x"), (2, "A", None), (2, "A", None)])
     assert index.deduplicate(docs.limit(0), "nothing").count() == 0
