@@ -14,10 +14,15 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.llm.batches import map_chunks
+from gustline.sources.folders import Location
+
 VERSION = "WARC/1.1"
 LINE_BREAK = "\r\n"
 BYTES_PER_BATCH = 8 * 2**20
+GZIP_LEVEL = 6
 
+_RECORD_END = 2 * LINE_BREAK
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_LINE_BYTES = 2**20
 
@@ -71,26 +76,56 @@ def headers(head: Column) -> Column:
 
 
 def write_records(records: DataFrame, path: str, compress: bool = True) -> None:
-    """Write the column `record` to a new folder, as one WARC file per partition, gzipped as a whole."""
-    raw = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    raw.write.text(path, compression="gzip" if compress else "none", lineSep=2 * LINE_BREAK)
+    """Write the column `record` to a new folder, as one `.warc.gz` or `.warc` file per partition.
+
+    Each record is compressed on its own, as archive tools expect, so a reader can start at any of them.
+    Null records are left out.
+    """
+    # Spark's text writer passes any bytes on, and commits each file once however often its task runs.
+    stored, separator = (_gzip_member(F.col("record")), "\0") if compress else (F.col("record"), _RECORD_END)
+    lines = records.where("record IS NOT NULL").select(stored.cast("string"))
+    lines.write.text(path, compression="none", lineSep=separator)
+    folder = Location(records.sparkSession, path)
+    for name in folder.matching("*.txt"):
+        (folder / name).move_to(folder / (name.removesuffix(".txt") + (".warc.gz" if compress else ".warc")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of the plain or gzipped WARC files at `path`, with its `file`.
 
-    Files are streamed, so only single records must fit in memory; Arrow must know their file system. Bytes between
-    records are skipped, and a cut-off record comes as far as it goes. Broken compression ends a file with a
-    null record.
+    Files are streamed, so only single records must fit in memory. On a file system that only Spark can open, a
+    task holds a whole file as it is stored, which Spark limits to 2 GB. Bytes between records are skipped, and a
+    cut-off record comes as far as it goes. Broken compression ends a file with a null record.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("_metadata.file_path").mapInArrow(_read_files, "file string, record binary")
+    content = F.lit(None).cast("binary") if _arrow_can_open(Location(spark, path)) else F.col("content")
+    listed = files.select("_metadata.file_path", content.alias("content"))
+    return listed.mapInArrow(_read_files, "file string, record binary")
+
+
+def _gzip_member(record: Column) -> Column:
+    """The record and its line breaks as gzip, less the final zero byte, which the writer's separator supplies."""
+
+    def packed(raw: pa.Scalar) -> bytes:
+        member = gzip.compress(raw.as_py() + _RECORD_END.encode(), GZIP_LEVEL, mtime=0)
+        # A member ends with the top byte of its length. From 16 MiB on that is no zero, but an empty member's is.
+        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+    return map_chunks(lambda raw: pa.array(map(packed, raw), pa.binary()), record, "binary")
+
+
+def _arrow_can_open(location: Location) -> bool:
+    try:
+        pyarrow.fs.FileSystem.from_uri(location.qualified())
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+    for uri, content in (file for batch in batches for file in zip(batch["file_path"].to_pylist(), batch["content"])):
         held, size = [], 0
-        for record in _records_of(uri):
+        for record in _records_of(pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(uri)):
             if size > BYTES_PER_BATCH:
                 yield _record_batch(uri, held)
                 held, size = [], 0
@@ -103,9 +138,13 @@ def _record_batch(uri: str, records: list[bytes | None]) -> pa.RecordBatch:
     return pa.record_batch({"file": pa.repeat(uri, len(records)), "record": pa.array(records, pa.binary())})
 
 
-def _records_of(uri: str) -> Iterator[bytes | None]:
+def _opened(uri: str) -> pa.NativeFile:
     file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as stored:
+    return file_system.open_input_stream(path, compression=None)
+
+
+def _records_of(file: pa.NativeFile) -> Iterator[bytes | None]:
+    with io.BufferedReader(file) as stored:
         try:
             yield from _split(gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored)
         except (EOFError, gzip.BadGzipFile, zlib.error):

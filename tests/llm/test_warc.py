@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 from email.parser import BytesHeaderParser
 
@@ -107,6 +108,28 @@ def test_records_come_back_from_their_files_byte_for_byte(spark, tmp_path, compr
     assert bag(read_records(spark, str(tmp_path / "an archive")), "record") == Counter((record,) for record in raw)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    raw = [response(b"first"), response(b"x" * 2**24), response(b"last")]
+    write_records(records(spark, *raw).coalesce(1), str(tmp_path / "archive"))
+    [file] = (tmp_path / "archive").glob("*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == [sha1(record + b"\r\n\r\n") for record in raw]
+
+
+def test_archives_can_lie_where_only_spark_reaches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.crawl.link./data", tmp_path.as_uri())
+    raw = [response(b"first"), response(b"second")]
+    write_records(records(session, *raw), "viewfs://crawl/data/archive")
+    write_records(records(session), "viewfs://crawl/data/empty")
+    assert bag(read_records(session, "viewfs://crawl/data/archive"), "record") == Counter((record,) for record in raw)
+    assert read_records(session, "viewfs://crawl/data/empty").count() == 0
+
+
 def test_damaged_files_give_what_can_be_read(spark, tmp_path):
     first, second = response(b"first"), response(b"second")
     members = gzip.compress(first + b"\r\n\r\n") + gzip.compress(second + b"\r\n\r\n")
