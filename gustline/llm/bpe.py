@@ -8,16 +8,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
 from gustline.functions.columns import ColumnOrName
 from gustline.llm.batches import as_lists, flattened, lengths_of, map_chunks, map_texts, offsets_of
 from gustline.llm.merges import Merger
-from gustline.llm.splitting import split_texts
+from gustline.llm.splitting import SPLIT_PATTERN, splitter_for
 
-# The split pattern that goes with the public 50k rank files, and the file for many languages.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The public rank file for many languages.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -37,7 +35,7 @@ class Tokenizer:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._merger = Merger(ranks)
-        self._pattern = regex.compile(pattern)
+        self._split = splitter_for(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
@@ -81,12 +79,8 @@ class Tokenizer:
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of the distinct pieces, which of them stands at each place, and the place where each text starts."""
-        pieces: list[str] = []
-        text_starts = [0]
-        for matches in split_texts(texts, self._pattern):
-            pieces += matches
-            text_starts.append(len(pieces))
-        distinct = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
+        pieces, text_starts = self._split(texts)
+        distinct = pieces.dictionary_encode()
         # A piece that is a token stays whole, even if no sequence of merges would lead to it.
         whole = pc.index_in(distinct.dictionary, self._tokens).fill_null(-1).to_numpy()
         known, unknown = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
@@ -94,4 +88,4 @@ class Tokenizer:
             [as_lists(whole[known], np.arange(len(known) + 1)), self._merger.merge(distinct.dictionary.take(unknown))]
         )
         moved_to = np.argsort(np.concatenate([known, unknown]), kind="stable")
-        return piece_ids, moved_to[distinct.indices.to_numpy()], np.array(text_starts)
+        return piece_ids, moved_to[distinct.indices.to_numpy()], text_starts

@@ -1,15 +1,20 @@
-"""Cutting texts into the pieces that BPE encodes one by one, with the character classes of Unicode 16.0.
+"""Cutting texts into the pieces that BPE encodes one by one.
 
-That is the version which tiktoken knows. The `regex` module knows later ones, and would split otherwise around
-the characters that they add.
+A splitter takes UTF-8 byte strings, and gives all their pieces end to end with the offset of each text's first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
+from gustline.llm.batches import offsets_of
+
+# The split pattern that goes with the public 50k rank files, and the endings that it keeps with an apostrophe.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
 # The code points of the letters and numbers that were assigned after Unicode 16.0.
 LATER_CHARACTERS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
@@ -18,16 +23,77 @@ LATER_CHARACTERS = """
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 
-_LATER = "[" + regex.sub(r"\s*(\w+)", r"\\x{\1}", LATER_CHARACTERS) + "]"
-_NEVER_ASSIGNED = "\uffff"
+_OTHER, _LETTER, _NUMBER, _WHITE = range(4)
+
+Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+
+
+def splitter_for(pattern: str) -> Splitter:
+    """A splitter whose pieces are the matches of `pattern`."""
+    return StandardSplitter() if pattern == SPLIT_PATTERN else RegexSplitter(pattern)
+
+
+class RegexSplitter:
+    """Finds the matches of any pattern, at the cost of a Python string for each."""
+
+    def __init__(self, pattern: str) -> None:
+        self._pattern = regex.compile(pattern)
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        matches = [[match[0] for match in self._pattern.finditer(text)] for text in _decoded(texts)]
+        pieces = pa.array(matches, pa.list_(pa.binary()))
+        return pieces.values, pieces.offsets.to_numpy()
+
+
+class StandardSplitter:
+    """Finds the matches of `SPLIT_PATTERN` from the classes of neighbouring characters, in a few bytes per character.
+
+    The classes are those of Unicode 16.0, which is the version that tiktoken knows.
+    """
+
+    def __init__(self) -> None:
+        characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        self._classes = np.full(len(characters), _OTHER, np.uint8)
+        for kind, members in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _WHITE: r"\s+"}.items():
+            for run in regex.finditer(members, characters):
+                self._classes[run.start() : run.end()] = kind
+        for first, _, last in (span.partition("-") for span in LATER_CHARACTERS.split()):
+            self._classes[int(first, 16) : int(last or first, 16) + 1] = _OTHER
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        decoded = _decoded(texts)
+        joined, text_offsets = "".join(decoded), offsets_of(list(map(len, decoded)))
+        starts = self._piece_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), text_offsets)
+        data = joined.encode()
+        # A character begins at every byte but those of the form 10xxxxxx.
+        is_cut = np.append(np.frombuffer(data, np.uint8) >> 6 != 0b10, True)
+        is_cut[is_cut.copy()] = starts
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return pieces, np.searchsorted(np.flatnonzero(starts), text_offsets)
+
+    def _piece_starts(self, codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Whether a piece starts at each character, and at the end of all."""
+        kinds = self._classes[codes]
+        is_edge = np.zeros(len(codes) + 1, bool)
+        is_edge[text_offsets] = True
+        starts = is_edge.copy()
+        starts[1:-1] |= kinds[1:] != kinds[:-1]
+
+        # The last white character before a word leaves its run, and joins the word if it is a space.
+        leads_word = (kinds[:-1] == _WHITE) & (kinds[1:] != _WHITE) & ~is_edge[1:-1]
+        starts[:-2] |= leads_word
+        starts[1:-1] &= ~(leads_word & (codes[:-1] == ord(" ")))
+
+        apostrophes = np.flatnonzero(starts[:-1] & (codes == ord("'")))
+        for ending in CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(ending, 1):
+                found = found[~is_edge[found + step]]
+                found = found[codes[found + step] == ord(letter)]
+            starts[found + 1], starts[found + 1 + len(ending)] = False, True
+        return starts
 
 
-def split_texts(texts: pa.Array, pattern: "regex.Pattern") -> Iterator[list[str]]:
-    """The matches of `pattern` in each UTF-8 byte string. Later characters count as unassigned ones."""
-    masked = pc.replace_substring_regex(texts.cast(pa.binary()).view(pa.string()), _LATER, _NEVER_ASSIGNED)
-    for raw, stand_in in zip(texts.to_pylist(), masked.view(pa.binary()).to_pylist(), strict=True):
-        text = raw.decode(errors="replace")
-        if stand_in == raw:
-            yield pattern.findall(text, concurrent=False)
-        else:
-            yield [text[match.start() : match.end()] for match in pattern.finditer(stand_in.decode(errors="replace"))]
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_pylist()]

@@ -3,7 +3,8 @@
 import pytest
 import tiktoken
 
-from gustline.llm.bpe import SPLIT_PATTERN, Tokenizer, read_ranks
+from gustline.llm.bpe import Tokenizer, read_ranks
+from gustline.llm.splitting import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")

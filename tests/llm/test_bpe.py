@@ -2,16 +2,19 @@
 
 from collections import Counter
 from hashlib import sha256
-from itertools import batched
+from itertools import batched, product
 
+import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gustline.llm import queries
-from gustline.llm.bpe import SPLIT_PATTERN, Tokenizer
+from gustline.llm.bpe import Tokenizer
 from gustline.llm.merges import WIDTHS
+from gustline.llm.splitting import SPLIT_PATTERN, RegexSplitter, StandardSplitter
 from tests.llm.corpus import bag, documents, prose, table
 
 ODD_TEXTS = [
@@ -40,6 +43,20 @@ def test_any_texts_encode_like_tiktoken(tokenizer, encoding, texts):
     assert ids.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("alphabet", [" \n\u3000\x1c'sé1.", "'stmdrvel"])
+def test_all_short_texts_split_as_the_pattern_splits_them(alphabet):
+    texts = pa.array(["".join(some).encode() for size in range(6) for some in product(alphabet, repeat=size)])
+    pieces, starts = StandardSplitter()(texts)
+    expected_pieces, expected_starts = RegexSplitter(SPLIT_PATTERN)(texts)
+    assert pieces.equals(expected_pieces) and np.array_equal(starts, expected_starts)
+
+
+def test_the_matches_of_another_pattern_may_span_words():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256, b"a b": 257}
+    ids = Tokenizer(ranks, pattern=r"[^,]+|,").encode_batch(pa.array([b"a b,a c"]))
+    assert ids.to_pylist() == [[257, ord(","), 256, ord("c")]]
+
+
 def test_every_character_is_classed_as_tiktoken_classes_it(tokenizer, encoding):
     # A following 's stays one piece after a letter or number, and loses its apostrophe to anything else.
     probes = [f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000]
