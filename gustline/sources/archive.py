@@ -4,6 +4,7 @@ Folders are named either YYYY/MM/DD/HH or, where Spark wrote them, year=YYYY/mon
 Every reader takes both forms and reports paths in the first.
 """
 
+import json
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -80,15 +81,12 @@ def read_previous_hour(spark: SparkSession, root: str, run_time: datetime) -> Da
     archive, folder = Location(spark, root), previous_hour_folder(run_time)
     if not archive.exists():
         raise FileNotFoundError(f"there is no archive at {root}")
-    levels = dict(zip(FOLDER_LEVELS, folder.split("/"), strict=True))
-    labelled = archive / "/".join(f"{level}={value}" for level, value in levels.items())
-    texts = [_below(spark.read).text(f"{root}/{folder}")] if (archive / folder).exists() else []
-    if labelled.exists() and not (archive / _STREAM_MANIFEST).exists():
-        texts.append(_below(spark.read).text(labelled.path))
-    elif labelled.exists() and "hour" in (committed := spark.read.text(root)).columns:
-        # Only the manifest tells a stream's committed files from those of its failed attempts.
-        texts.append(committed.where(" AND ".join(f"int({level}) = {int(value)}" for level, value in levels.items())))
-    return _united(spark, [_with_paths(text) for text in texts])
+    labelled = "/".join(f"{level}={value}" for level, value in zip(FOLDER_LEVELS, folder.split("/"), strict=True))
+    paths = [f"{root}/{folder}"] if (archive / folder).exists() else []
+    if (archive / labelled).exists():
+        is_streamed = (archive / _STREAM_MANIFEST).exists()
+        paths += _committed_files(archive, labelled) if is_streamed else [f"{root}/{labelled}"]
+    return _with_paths(_below(spark.read).text(paths)) if paths else empty_table(spark, LINES)
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +135,19 @@ def _records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _committed_files(archive: Location, folder: str) -> list[str]:
+    """The files that a stream committed to one folder; only its manifest tells them from those of failed attempts.
+
+    The manifest names every file that the stream ever wrote, so only this folder's entries are parsed and held.
+    """
+    manifest = archive / _STREAM_MANIFEST
+    logs = sorted(manifest.matching("[0-9]*"), key=lambda name: int(name.partition(".")[0]))
+    # A compacted log repeats all that came before it.
+    newest = logs[max((at for at, name in enumerate(logs) if name.endswith(".compact")), default=0) :]
+    wanted = (entry for name in newest for entry in (manifest / name).lines_with(f"/{folder}/"))
+    return [f"{archive.path}/{folder}/{json.loads(entry)['path'].rpartition('/')[2]}" for entry in wanted]
+
+
 def _parts(spark: SparkSession, root: str) -> list[str]:
     """The paths that cover an archive. A stream's manifest hides the year folders that were restored beside it."""
     names = Location(spark, root).names()

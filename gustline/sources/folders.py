@@ -1,5 +1,6 @@
 """Looking into folders on any file system that Spark is set up for."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,14 @@ class Location:
         matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, matches))
 
+    def lines_with(self, text: str) -> list[str]:
+        """The lines of this UTF-8 file that contain `text`. All others are let go as they are read."""
+        file_system, path = self._resolve()
+        java = self.spark._jvm.java
+        contains = java.util.regex.Pattern.compile(text, java.util.regex.Pattern.LITERAL).asPredicate()
+        with closing(java.io.BufferedReader(java.io.InputStreamReader(file_system.open(path), "UTF-8"))) as reader:
+            return list(reader.lines().filter(contains).toArray())
+
     def size(self) -> int:
         """The bytes of all files here and below."""
         file_system, path = self._resolve()

@@ -99,3 +99,18 @@ def test_a_written_archive_reads_back_unchanged_and_by_the_hour(spark, awkward,
     assert all("/day=03/hour=10/" in path for path in last_hour.inputFiles())
     found = good_messages(last_hour).select(archive.folder_of(), "device_id")
     assert values(found) == [("2023/04/03/10", "on the hour")]
+
+
+def test_an_hour_of_a_streamed_archive_has_each_committed_file_once(spark, tmp_path):
+    session, root, inbox = spark.newSession(), tmp_path / "an archive, streamed", str(tmp_path / "inbox")
+    session.conf.set("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    for batch in range(3):
+        delivery = messages_frame(session, [message(device_id=f"{batch}", enqueued_utc=at(hours=n)) for n in (0, 1)])
+        delivery.write.mode("append").parquet(inbox)
+        sink = archive.archive_sink(session.readStream.schema(delivery.schema).parquet(inbox), str(root))
+        sink.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    (root / "year=2023/month=04/day=03/hour=10/part-of-a-failed-attempt.json").write_text(json_line())
+
+    assert (root / "_spark_metadata/1.compact").exists()
+    found = good_messages(archive.read_previous_hour(session, str(root), at(hours=1)))
+    assert values(found, "device_id", "enqueued_utc") == [("0", at()), ("1", at()), ("2", at())]
