@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import instant_at, period_number
@@ -16,8 +16,17 @@ def during(rows: DataFrame, time: str, slot: int) -> Column:
     A single range would be stretched over the whole history by one stray row. This fetches one row per
     occupied `slot` of so many microseconds, which the calendar bounds.
     """
+    return spanning(occupied_slots(rows, time, slot), time)
+
+
+def occupied_slots(rows: DataFrame, time: str, slot: int, *periods: Column) -> list[Row]:
+    """The `low` and `high` microsecond of each occupied slot, in order and labelled by its `periods`."""
     ends = F.unix_micros(F.min(time)).alias("low"), F.unix_micros(F.max(time)).alias("high")
-    slots = sorted(rows.groupBy(period_number(time, slot)).agg(*ends).collect())
+    return sorted(rows.groupBy(period_number(time, slot), *periods).agg(*ends).collect())
+
+
+def spanning(slots: list[Row], time: str) -> Column:
+    """Whether `time` lies in one of a few ranges that cover all of the `occupied_slots`."""
     if not slots:
         return F.lit(False)
     widest_first = sorted(range(1, len(slots)), key=lambda after: slots[after - 1].high - slots[after].low)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, utc_day, utc_day_of_hour
-from gustline.operators.spans import during
+from gustline.operators.spans import during, occupied_slots, spanning
 from gustline.sources.parquet_table import BATCH, ParquetTable
 from gustline.sources.tables import column_names, empty_table, table_path
 from gustline.workspace import cached, materialize
@@ -112,8 +112,11 @@ class FolderTable(ParquetTable):
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows at the times of `rows`, and perhaps some between them."""
-        stored = super().read_around(rows)
-        return stored.where(during(rows, self.sort_by[0], HOUR)) if self.partitions() else stored
+        if not self.partitions():
+            return self.read()
+        time, day = self.sort_by[0], self.partition_value.cast("string").alias("day")
+        slots = occupied_slots(rows, time, HOUR, day)
+        return self.read(sorted({slot.day for slot in slots})).where(spanning(slots, time))
 
 
 Target = str | Database
