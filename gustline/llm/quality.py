@@ -7,12 +7,13 @@ from itertools import pairwise, zip_longest
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import ColumnOrName
 from gustline.llm.batches import lengths_of, map_texts
 from gustline.llm.documents import document_id, whole_text
+from gustline.sources.tables import single_row
 from gustline.workspace import materialize
 
 ACCEPT_FROM = 0.3
@@ -29,12 +30,15 @@ FOLDS = 3
 # The spread of the normal prior on the slope: at this slope, saving 1% more bytes adds 2 to the log odds.
 SLOPE_PRIOR = 200
 
+_STORED = "bad_dictionary binary, good_dictionary binary, typical_saving double, slope double, intercept double"
+
 
 @dataclass(frozen=True)
 class Training:
     """Bounds on the labelled sample: per label, at most `max_rows` whole texts of `max_bytes` together.
 
     The sample is drawn by a seeded hash of the ids. It builds the dictionaries, and calibrates by cross-validation.
+    A text of over a sixteenth of `max_bytes` stays out of the sample, and is scored like any other.
     """
 
     max_rows: int = 2000
@@ -87,6 +91,17 @@ class QualityClassifier:
         typical = float(np.quantile(saved / np.maximum(lengths, 1), 0.5, weights=weights, method="inverted_cdf"))
         return cls(trained(), typical, *_logistic_fit(_saving(saved, lengths, typical), label, weights))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """Open a saved classifier."""
+        bad, good, *curve = spark.read.schema(_STORED).parquet(path).first()
+        return cls((bytes(bad), bytes(good)), *curve)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier at a new `path`, so that later deliveries are scored on the same scale."""
+        values = [*self.dictionaries, self.typical_saving, self.slope, self.intercept]
+        single_row(spark, _STORED, values).write.parquet(path)
+
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is of good quality."""
         return map_texts(self._score_batch, text, "double")

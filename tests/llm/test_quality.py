@@ -61,6 +61,11 @@ def test_filtering_keeps_good_rows_unchanged(spark, classifier):
     assert classifier.keep_good(docs.limit(0)).count() == 0
 
 
+def test_a_saved_classifier_comes_back_unchanged(spark, classifier, tmp_path):
+    classifier.save(spark, str(tmp_path / "classifier"))
+    assert QualityClassifier.load(spark, str(tmp_path / "classifier")) == classifier
+
+
 def test_a_small_bounded_sample_still_separates(spark):
     bounded = Training(max_rows=30, max_bytes=20_000, dictionary_bytes=4096)
     small = QualityClassifier.fit(documents(spark, ROWS), table(spark, LABELS, MARKS), bounded)
