@@ -4,6 +4,7 @@ A token's id is also its rank: two neighbours may merge if their bytes together
 leftmost pair that gives the lowest id merges first.
 """
 
+import array
 import heapq
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
@@ -16,6 +17,9 @@ from gustline.llm.batches import as_lists, lengths_of, offsets_of
 # The widths of the matrices. A row costs the square of its width, so longer pieces are merged with a heap.
 WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 
+# A larger bucket is merged in several matrices, so that no text can make one grow.
+MAX_CELLS = 2**18
+
 # Pads the rows, and is the rank of a pair that cannot merge.
 NONE = np.iinfo(np.int32).max
 
@@ -76,8 +80,7 @@ class Merger:
         unmerged = self.byte_ids[np.frombuffer(data, np.uint8)]
         # A piece never has more tokens than bytes, so its result fits where its bytes are.
         merged = np.full(len(data), NONE, np.int32)
-        for narrower, width in pairwise((0, *WIDTHS)):
-            bucket = np.flatnonzero((narrower < lengths) & (lengths <= width))
+        for bucket, width in _buckets(lengths):
             places = starts[bucket, None] + np.arange(width)
             tokens = np.where(np.arange(width) < lengths[bucket, None], unmerged.take(places, mode="clip"), NONE)
             for rows, finished in _merge_rows(tokens, self.pairs):
@@ -90,6 +93,14 @@ class Merger:
         return as_lists(merged[filled], offsets_of(filled)[starts])
 
 
+def _buckets(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The numbers of the pieces that share a matrix, and its width."""
+    for narrower, width in pairwise((0, *WIDTHS)):
+        pieces, height = np.flatnonzero((narrower < lengths) & (lengths <= width)), MAX_CELLS // width
+        for start in range(0, len(pieces), height):
+            yield pieces[start : start + height], width
+
+
 def _merge_rows(tokens: np.ndarray, pairs: PairTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Merge one pair in every row per step. Yields the numbers and tokens of the rows that a step finds finished."""
     rows = np.arange(len(tokens))
@@ -116,22 +127,27 @@ def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same merges in the same order for one long piece, in O(n log n)."""
     size = len(piece)
     # Tokens are known by their first byte. One that has been absorbed ends at 0.
-    end, previous = list(range(1, size + 1)), list(range(-1, size))
-    waiting: list[tuple[int, int, int]] = []
+    end, previous = array.array("i", range(1, size + 1)), array.array("i", range(-1, size))
+    rank_with_next = array.array("i", [NONE]) * size
+    # An entry is a rank and a start in one number, which sorts like the pair in a fraction of its memory.
+    waiting: list[int] = []
 
     def offer(start: int) -> None:
-        if start >= 0 and end[start] < size and (rank := ranks.get(piece[start : end[end[start]]])) is not None:
-            heapq.heappush(waiting, (rank, start, end[end[start]]))
+        middle = end[start]
+        rank = rank_with_next[start] = ranks.get(piece[start : end[middle]], NONE) if middle < size else NONE
+        if rank != NONE:
+            heapq.heappush(waiting, rank * size + start)
 
     for start in range(size):
         offer(start)
     while waiting:
-        _, start, stop = heapq.heappop(waiting)
-        middle = end[start]
-        if 0 < middle < size and end[middle] == stop:
-            end[start], end[middle], previous[stop] = stop, 0, start
-            offer(previous[start])
+        rank, start = divmod(heapq.heappop(waiting), size)
+        if rank_with_next[start] == rank:
+            middle, stop = end[start], end[end[start]]
+            end[start], end[middle], previous[stop], rank_with_next[middle] = stop, 0, start, NONE
             offer(start)
+            if start:
+                offer(previous[start])
     return [ranks[piece[start:stop]] for start, stop in enumerate(end) if stop]
 
 

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gustline.llm import queries
+from gustline.llm import merges, queries
 from gustline.llm.bpe import Tokenizer
 from gustline.llm.merges import WIDTHS
 from gustline.llm.splitting import SPLIT_PATTERN, RegexSplitter, StandardSplitter
@@ -51,6 +51,12 @@ def test_all_short_texts_split_as_the_pattern_splits_them(alphabet):
     assert pieces.equals(expected_pieces) and np.array_equal(starts, expected_starts)
 
 
+def test_a_bucket_may_need_several_matrices(tokenizer, encoding, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_CELLS", WIDTHS[-1])
+    text = prose(3, 5000)
+    assert tokenizer.encode_batch(pa.array([text.encode()])).to_pylist() == [encoding.encode_ordinary(text)]
+
+
 def test_the_matches_of_another_pattern_may_span_words():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256, b"a b": 257}
     ids = Tokenizer(ranks, pattern=r"[^,]+|,").encode_batch(pa.array([b"a b,a c"]))
