@@ -51,11 +51,11 @@ class HourlyHistory:
 
     def revise(self, hours: DataFrame) -> None:
         """Make these facts current. An hour that already has them gets no further row."""
-        hours = materialize(hours.select(*FACT_FIELDS))
+        row_id = F.monotonically_increasing_id() + self.last_row_id() + 1
+        hours = materialize(hours.select(row_id.alias("row_id"), *FACT_FIELDS))
         current = latest_hours(self.table.read_around(hours)).select(*HOUR_KEY, F.struct(*FACT_FIELDS).alias("facts"))
         changed = hours.withColumn("facts", F.struct(*FACT_FIELDS)).join(current, current.columns, "anti")
-        row_id = F.monotonically_increasing_id() + self.last_row_id() + 1
-        self.table.append(materialize(changed.withColumn("row_id", row_id)))
+        self.table.append(changed.drop("facts"))
 
     def publish_views(self, prefix: str = "weather") -> dict[str, str]:
         """Publish a view per grain, such as `weather_by_day`, and return their names. They show later loads.

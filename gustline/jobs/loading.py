@@ -16,7 +16,7 @@ from gustline.operators.lines import GOOD, MESSAGE_COLUMNS, check_lines
 from gustline.schemas import HOUR_KEY, HOUR_SUMMARY
 from gustline.sources.archive import read_new_lines, read_previous_hour
 from gustline.sources.serving import HOUR_END, Target, serving_table
-from gustline.workspace import materialize
+from gustline.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -83,10 +83,14 @@ class ArchiveLoader:
 
         Late lines alone never replace an hour from elsewhere, since they are only a part of it.
         """
-        parsed = self._take_in(lines)
-        touched = self._summaries.read_around(parsed.summaries).join(parsed.summaries, HOUR_KEY, "semi")
-        self._load(touched, replacing=self._replaceable & (F.col("filed_on_time") > 0))
-        return parsed.report(HOUR_KEY)
+        parsed = self._store_summaries(lines)
+        *_, report = side_by_side(
+            self.spark,
+            lambda: self._load_touched_hours(parsed),
+            lambda: self._note_as_known(parsed),
+            lambda: parsed.report(HOUR_KEY),
+        )
+        return report
 
     def load_backlog(self, root: str) -> None:
         """Do all outstanding hourly loads at once: add or replace every archived hour after `replace_after`."""
@@ -106,17 +110,23 @@ class ArchiveLoader:
 
     def _take_in_new_files(self, root: str) -> None:
         for lines in read_new_lines(self.spark, root, known=self._files.read()):
-            self._take_in(lines)
+            self._note_as_known(self._store_summaries(lines))
 
-    def _take_in(self, lines: DataFrame) -> ParsedFiles:
-        """Store the files' summaries, and only then note the files as known."""
+    def _store_summaries(self, lines: DataFrame) -> ParsedFiles:
         parsed = ParsedFiles(lines)
         stored = self.history.table.read_around(parsed.summaries).select(*HOUR_KEY, F.lit(0).alias("found_missing"))
         marked = parsed.summaries.join(stored.distinct(), HOUR_KEY, "left").fillna({"found_missing": 1})
         self._summaries.append_new(marked, FILE_KEY)
-        self._files.append_new(parsed.paths.withColumn(HOUR_END, _end_of_folder()), ["file_path"])
         return parsed
 
+    def _note_as_known(self, parsed: ParsedFiles) -> None:
+        """Catching up skips known files, so their summaries must be stored before this."""
+        self._files.append_new(parsed.paths.withColumn(HOUR_END, _end_of_folder()), ["file_path"])
+
+    def _load_touched_hours(self, parsed: ParsedFiles) -> None:
+        touched = self._summaries.read_around(parsed.summaries).join(parsed.summaries, HOUR_KEY, "semi")
+        self._load(touched, replacing=self._replaceable & (F.col("filed_on_time") > 0))
+
     def _load(self, summaries: DataFrame, replacing: Column) -> None:
         on_time = (F.col(HOUR_END) == _end_of_folder()).cast("int")
         hours = merge_summaries(summaries.withColumn("filed_on_time", on_time).drop("file_path"))

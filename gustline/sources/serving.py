@@ -61,26 +61,32 @@ class JdbcTable:
         return self._bounds(number, "bigint").first()[1]
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows over a limited number of connections, creating the table if need be."""
-        options = self.database.properties | {"numPartitions": str(self.database.connections)}
-        rows.select(column_names(self._stored_schema)).write.jdbc(self.database.url, self.name, "append", options)
+        """Add rows over a limited number of connections, creating the table if need be.
+
+        They are computed in full first, because they may derive from this table and must not see their own inserts.
+        """
+        self._insert(materialize(rows))
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a second attempt only completes the first."""
         with cached(rows):
-            self.append(materialize(rows.join(self.read_around(rows).select(key).distinct(), key, "anti")))
+            self.append(rows.join(self.read_around(rows).select(key).distinct(), key, "anti"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, repeats included, with its number. A second attempt only adds what is missing."""
         with cached(rows.select(*column_names(self.schema), F.lit(batch_id).cast("bigint").alias(BATCH))) as batch:
-            self.append(materialize(batch.exceptAll(self.read_around(batch).where(F.col(BATCH) == batch_id))))
+            self.append(batch.exceptAll(self.read_around(batch).where(F.col(BATCH) == batch_id)))
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, {BATCH} bigint" if self.batched else self.schema
 
     def _create(self) -> None:
-        self.append(empty_table(self.spark, self._stored_schema))
+        self._insert(empty_table(self.spark, self._stored_schema))
+
+    def _insert(self, rows: DataFrame) -> None:
+        options = self.database.properties | {"numPartitions": str(self.database.connections)}
+        rows.select(column_names(self._stored_schema)).write.jdbc(self.database.url, self.name, "append", options)
 
     def _bounds(self, column: str, kind: str) -> DataFrame:
         self._create()

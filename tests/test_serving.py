@@ -67,6 +67,16 @@ def test_catching_up_and_the_hourly_load_agree_in_any_order(spark, root, tmp_pat
     assert loader.history.versions().count() == rows
 
 
+@pytest.mark.parametrize("step", ["_load_touched_hours", "_note_as_known"])
+def test_catching_up_completes_an_hourly_load_of_which_one_step_failed(spark, root, tmp_path, monkeypatch, step):
+    loader = ArchiveLoader(spark, str(tmp_path / "serving"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(ArchiveLoader, step, crash)
+        loader.load_previous_hour(root, MIDNIGHT)
+    loader.catch_up(root)
+    assert values(loader.history.current(), *SHOWN) == ARCHIVED
+
+
 def test_catching_up_leaves_stored_hours_alone_and_parses_no_file_twice(spark, root, tmp_path):
     loader = ArchiveLoader(spark, str(tmp_path / "serving"))
     loader.history.adopt(frame(spark, "hourly_history", [hour("7.7", device_id="shed", enq_utctime=MIDNIGHT)]))
