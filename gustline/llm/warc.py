@@ -21,9 +21,9 @@ VERSION = "WARC/1.1"
 LINE_BREAK = "\r\n"
 BYTES_PER_BATCH = 8 * 2**20
 GZIP_LEVEL = 6
+GZIP_MAGIC = b"\x1f\x8b"
 
 _RECORD_END = 2 * LINE_BREAK
-_GZIP_MAGIC = b"\x1f\x8b"
 _MAX_LINE_BYTES = 2**20
 
 
@@ -146,7 +146,7 @@ def _opened(uri: str) -> pa.NativeFile:
 def _records_of(file: pa.NativeFile) -> Iterator[bytes | None]:
     with io.BufferedReader(file) as stored:
         try:
-            yield from _split(gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored)
+            yield from _split(gzip.open(stored) if stored.peek(2).startswith(GZIP_MAGIC) else stored)
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield None
 

@@ -1,14 +1,18 @@
 """The steps from an HTTP payload to its text that Spark SQL lacks: codings, character sets and HTML entities."""
 
+import codecs
 import html
 import re
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gustline.llm.warc import GZIP_MAGIC
+
 # A payload that inflates beyond this is taken for an attack and counts as unreadable.
 MAX_INFLATED_BYTES = 256 * 2**20
 PAGES_PER_CHUNK = 500
@@ -30,6 +34,7 @@ _LINK = re.compile(r"""\s(?:href|src)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']+))
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 
 
 def page_content(payload: Column, content_type: Column, codings: Column) -> Column:
@@ -51,7 +56,7 @@ def _read_page(payload: bytes, content_type: str, codings: str) -> dict | None:
     try:
         for coding in reversed(re.findall(r"[\w-]+", codings)):
             payload = _without_coding(payload, coding)
-    except (ValueError, zlib.error):
+    except (ValueError, zlib.error, zstandard.ZstdError):
         return None
     text = _decoded(payload, content_type)
     return _read_html(text) if is_html else {"title": None, "text": text, "links": []}
@@ -67,22 +72,54 @@ def _without_coding(payload: bytes, coding: str) -> bytes:
             chunks.append(payload[line.end() : place])
         # Some crawlers join the chunks but keep the header.
         return b"".join(chunks) if chunks or line else payload
-    if coding in ("gzip", "x-gzip", "deflate"):
-        inflated = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(payload, MAX_INFLATED_BYTES + 1)
-        if len(inflated) <= MAX_INFLATED_BYTES:
-            return inflated
-    raise ValueError(f"cannot undo the coding {coding}")
+    inflated = _decompressed(payload, coding, MAX_INFLATED_BYTES + 1)
+    if len(inflated) > MAX_INFLATED_BYTES:
+        raise ValueError("the payload inflates too far")
+    return inflated
+
+
+def _decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
+    if coding == "zstd":
+        return zstandard.ZstdDecompressor().stream_reader(payload, read_across_frames=True).read(max_bytes)
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(f"cannot undo the coding {coding}")
+    try:
+        return _inflated_members(payload, max_bytes)
+    except zlib.error:
+        if coding != "deflate":
+            raise
+    # Some servers send deflate without its zlib wrapper.
+    return zlib.decompressobj(-zlib.MAX_WBITS).decompress(payload, max_bytes)
+
+
+def _inflated_members(payload: bytes, max_bytes: int) -> bytes:
+    """Undo zlib or gzip, along with any gzip members that follow. A cut-off one comes as far as it goes."""
+    inflated = bytearray()
+    while True:
+        member = zlib.decompressobj(32 + zlib.MAX_WBITS)
+        inflated += member.decompress(payload, max_bytes - len(inflated))
+        payload = member.unused_data
+        if len(inflated) == max_bytes or not payload.startswith(GZIP_MAGIC):
+            return bytes(inflated)
 
 
 def _decoded(payload: bytes, content_type: str) -> str:
-    declared = _CHARSET.search(content_type.encode() + b" " + payload[:1024])
     try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", errors="replace")
-        return text.encode().decode("utf-8-sig")
+        return payload.decode(_charset(payload, content_type), errors="replace").encode().decode("utf-8-sig")
     except (LookupError, UnicodeError):
         return payload.decode("utf-8-sig", errors="replace")
 
 
+def _charset(payload: bytes, content_type: str) -> str:
+    """As in browsers, a byte order mark overrules what is declared, and Latin-1 or ASCII mean Windows-1252."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if payload.startswith(mark):
+            return name
+    declared = _CHARSET.search(content_type.encode() + b" " + payload[:1024])
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return "cp1252" if name in ("iso8859-1", "ascii") else name
+
+
 def _read_html(page: str) -> dict:
     titles, links = [], []
 
