@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product: a small-world graph per shard, with the shards' answers merged.
 
 Tables of vectors have a `vec_id` and an `embedding`. Rows are dealt to shards by a hash of their id, so shards
-are even however the vectors cluster or repeat. A task holds one shard and one block of queries.
+are even however the vectors cluster or repeat. A task holds one *tile*: a shard and a block of queries.
 """
 
 from collections.abc import Callable
@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from gustline.llm.batches import as_lists, flattened, offsets_of
 from gustline.llm.hnsw import BATCH, NO_NODE, Graph
+from gustline.workspace import new_folder
 
 QUERIES_PER_BLOCK = 32_768
 
+# Every tile needs its own copy of a shard, so blocks go in waves of this many tiles, or of one tile per shard if
+# that is more. No shuffle then grows with the number of queries, and a lost executor costs part of one wave.
+TILES_PER_WAVE = 4096
+
 _NODES = "dimension int, shard bigint, node int, ids array<bigint>, vector array<double>, neighbours array<int>"
+_ANSWERS = "query_id bigint, rank int, vec_id bigint, score double"
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Given a shard's nodes and their vectors, a function from a batch of queries to nodes, best first.
@@ -71,7 +77,10 @@ class VectorIndex:
         return cls(spark.read.schema(_NODES).parquet(path))
 
     def search(self, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
-        """The `k` nearest other ids found for each query: `query_id`, `rank`, `vec_id` and the exact `score`."""
+        """The `k` nearest other ids found for each query: `query_id`, `rank`, `vec_id` and the exact `score`.
+
+        The search runs at once, wave by wave, and keeps its answers in the shared folder.
+        """
         return self._merged_answers(queries, k, partial(_by_graph, beam=max(beam, 2 * k + 2)))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
@@ -81,18 +90,27 @@ class VectorIndex:
     def _merged_answers(self, queries: DataFrame, k: int, finder: Finder) -> DataFrame:
         if k < 1:
             raise ValueError("k must be positive")
+        spark = self.nodes.sparkSession
+        shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
+        blocks, per_wave = 1 + queries.count() // QUERIES_PER_BLOCK, max(1, TILES_PER_WAVE // shards)
+        dealt, folder = _usable(queries).withColumn("block", _part_of("id", blocks)), new_folder(spark, "neighbours")
+        for first in range(0, blocks, per_wave):
+            wave = range(first, min(first + per_wave, blocks))
+            self._wave_answers(dealt, wave, range(shards), k, finder).write.mode("append").parquet(folder)
+        return spark.read.schema(_ANSWERS).parquet(folder)
+
+    def _wave_answers(self, queries: DataFrame, blocks: range, shards: range, k: int, finder: Finder) -> DataFrame:
+        """The final answers to the queries of some blocks. All vectors of one id lie in the same block."""
 
         def answer(nodes: pa.Table, asking: pa.Table) -> pa.Table:
             return _shard_answers(nodes, asking, k, finder)
 
-        shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
-        blocks = 1 + queries.count() // QUERIES_PER_BLOCK
-        keys = ("dimension", "shard", "block")
+        keys, tasks = ("dimension", "shard", "block"), _tasks_for(len(shards) * len(blocks))
         sides = (
             self.nodes.withColumn("block", _each_of(blocks)),
-            _usable(queries).withColumn("block", _part_of("id", blocks)).withColumn("shard", _each_of(shards)),
+            queries.where(F.col("block").between(blocks[0], blocks[-1])).withColumn("shard", _each_of(shards)),
         )
-        graphs, asking = (side.repartition(_tasks_for(shards * blocks), *keys).groupBy(*keys) for side in sides)
+        graphs, asking = (side.repartition(tasks, *keys).groupBy(*keys) for side in sides)
         matches = graphs.cogroup(asking).applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -116,8 +134,8 @@ def _part_of(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("bigint"), F.lit(parts[-1])))
 
 
 def _tasks_for(groups: int) -> int:

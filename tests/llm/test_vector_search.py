@@ -56,8 +56,10 @@ def test_recall_is_high_where_a_search_sees_only_part_of_a_shard(spark, tmp_path
     assert recall(index.search(asking, 10, beam=48), index.search_exactly(asking, 10)) >= 0.9
 
 
-def test_ties_copies_and_odd_vectors_equal_brute_force(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("tiles_per_wave", [1, 12, vector_search.TILES_PER_WAVE])
+def test_ties_copies_and_odd_vectors_equal_brute_force(spark, tmp_path, monkeypatch, tiles_per_wave):
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 100)
+    monkeypatch.setattr(vector_search, "TILES_PER_WAVE", tiles_per_wave)
     rows = [(n, [float(n % 3), float(n % 5) - 2]) for n in range(60)] + [(n, [1.0, 2.0]) for n in range(100, 300)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [2.0**100, 1.0], [1.0], [-3.0], [1.0, 1.0, 1.0]]
     rows += [*enumerate(odd, 300), (None, [9.0, 9.0]), (5, [2.0, -2.0]), (5, [7.0, 7.0]), (5, [8.0, 7.0])]
