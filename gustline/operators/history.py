@@ -4,6 +4,8 @@ After `latest_hours` a device has one row per hour at most, 8,784 in a year howe
 is why operators on hours use plain windows per device, where those on messages need a `Timeline`.
 """
 
+import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -12,12 +14,25 @@ from pyspark.sql import functions as F
 
 from gustline.schemas import FACT_FIELDS, HOUR_KEY
 
+ROWS_PER_TASK = 600_000
+
+Layout = Callable[[DataFrame], DataFrame]
+
 _VALUES = [name for name in FACT_FIELDS if name not in HOUR_KEY]
 
 
-def latest_hours(history: DataFrame) -> DataFrame:
-    """The newest load of every device and hour."""
-    return history.groupBy(HOUR_KEY).agg(*_newest_version()).select("row_id", *FACT_FIELDS)
+def by_device(history: DataFrame) -> DataFrame:
+    """Layout: each device's rows in one task, so that groups and windows per device need no further shuffle."""
+    return history.repartition(_tasks_for(history, ROWS_PER_TASK), "device_id")
+
+
+def latest_hours(history: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """The newest load of every device and hour.
+
+    Give the `layout` that the next step needs, and one shuffle serves both. A layout counts the rows first.
+    """
+    arranged = layout(history) if layout else history
+    return arranged.groupBy(HOUR_KEY).agg(*_newest_version()).select("row_id", *FACT_FIELDS)
 
 
 def reconcile_versions(history: DataFrame) -> DataFrame:
@@ -30,6 +45,10 @@ def reconcile_versions(history: DataFrame) -> DataFrame:
     return reconciled.select("row_id", *FACT_FIELDS, "versions", "conflicting")
 
 
+def _tasks_for(history: DataFrame, rows_per_task: int) -> int:
+    return max(history.sparkSession.sparkContext.defaultParallelism, math.ceil(history.count() / rows_per_task))
+
+
 def _newest_version() -> list[Column]:
     # Column by column rather than as a struct: Spark then hashes instead of sorting, and prunes the unused.
     return [F.max("row_id").alias("row_id"), *(F.max_by(name, "row_id").alias(name) for name in _VALUES)]

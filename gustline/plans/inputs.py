@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.models.rain import RainModel, rain_examples
-from gustline.operators.history import latest_hours
+from gustline.operators.history import Layout, by_device, latest_hours
 from gustline.operators.messages import open_envelopes
 from gustline.sources.restore import restore_files
 from gustline.sources.tables import read_table
@@ -35,9 +35,9 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_history")
 
 
-def stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_hours(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """The newest load of every stored hour."""
-    return latest_hours(history(spark, data_dir))
+    return latest_hours(history(spark, data_dir), layout)
 
 
 def rain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def restored_archive(spark: SparkSession, data_dir: str) -> str:
 def trained_rain_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the rain model to the stored hours, save it in the workspace, and return its path."""
     path = new_folder(spark, "rain-model")
-    RainModel.fit(rain_examples(stored_hours(spark, data_dir))).save(spark, path)
+    RainModel.fit(rain_examples(stored_hours(spark, data_dir, by_device))).save(spark, path)
     return path

@@ -1,7 +1,8 @@
 """The message archive: JSON lines in one folder per UTC hour.
 
 Folders are named either YYYY/MM/DD/HH or, where Spark wrote them, year=YYYY/month=MM/day=DD/hour=HH.
-Every reader takes both forms and reports paths in the first.
+Every reader takes both forms and reports paths in the first. The library gzips the files that it writes,
+as `part-*.json.gz`, and reads them together with any plain `*.json` files.
 """
 
 import json
@@ -19,7 +20,7 @@ from gustline.functions.archive_paths import FOLDER_LEVELS, folder_of
 from gustline.functions.clock import HOUR, iso_text, parse_utc_time, period_number, utc_wall
 from gustline.schemas import ARCHIVE_RECORD, ARCHIVED_MESSAGE, MESSAGE_FIELDS
 from gustline.sources.folders import Location
-from gustline.sources.tables import ANY_FILE_AGE, empty_table
+from gustline.sources.tables import ANY_FILE_AGE, GZIPPED, empty_table
 
 FINISHED_SUFFIX = ".json"
 LINES = "file_path string, line_text string"
@@ -31,6 +32,7 @@ _HUB_RECORD = "HubSequence bigint, temperatureAlert string"
 _HUB_NAMES = {"hub_seq": "HubSequence", "temperature_alert": "temperatureAlert"}
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
+_FINISHED_NAMES = f"{{*{FINISHED_SUFFIX},part-*{FINISHED_SUFFIX}.gz}}"
 _STREAM_MANIFEST = "_spark_metadata"
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
 
@@ -109,13 +111,13 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def write_archive(messages: DataFrame, root: str, mode: Literal["append", "overwrite"] = "append") -> None:
     """Archive messages under their hour of enqueuing. Overwriting replaces those hours and no others."""
-    writer = _records(messages).write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
+    writer = _records(messages).write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS, **GZIPPED)
     writer.partitionBy(*FOLDER_LEVELS).mode(mode).json(root)
 
 
 def archive_sink(messages: DataFrame, root: str) -> DataStreamWriter:
     """An exactly-once sink that archives a stream of messages under their hour of enqueuing."""
-    writer = _records(messages).writeStream.format("json").options(path=root, **_JSON_OPTIONS)
+    writer = _records(messages).writeStream.format("json").options(path=root, **_JSON_OPTIONS, **GZIPPED)
     return writer.partitionBy(*FOLDER_LEVELS)
 
 
@@ -160,7 +162,7 @@ def _united(spark: SparkSession, lines: list[DataFrame]) -> DataFrame:
 
 def _below(reader: _Reader, finished_only: bool = True) -> _Reader:
     reader = reader.option("recursiveFileLookup", True)
-    return reader.option("pathGlobFilter", f"*{FINISHED_SUFFIX}") if finished_only else reader
+    return reader.option("pathGlobFilter", _FINISHED_NAMES) if finished_only else reader
 
 
 def _with_paths(text: DataFrame) -> DataFrame:

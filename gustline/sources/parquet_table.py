@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ class ParquetTable:
     `partition_value` gives each row's partition, such as its UTC date, and must never be null. Writes
     list, read and replace only the partitions that their rows fall into. One writer at a time.
     Files are ordered by `sort_by`, so that a filter on those columns skips most of their pages.
+    `clustered` says that every task's rows already fall into few partitions, so writes need not shuffle them.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class ParquetTable:
     partition_name: str
     partition_value: Column
     sort_by: Sequence[str] = ()
+    clustered: bool = False
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
@@ -88,7 +90,9 @@ class ParquetTable:
 
         `rows` may be read twice: once for their partitions and once to be written.
         """
-        self.append(rows.join(self.read_around(rows).select(key).distinct(), key, "anti"))
+        # Joining with stored keys scatters the rows.
+        table = replace(self, clustered=False) if self.clustered and self.partitions() else self
+        table.append(rows.join(self.read_around(rows).select(key).distinct(), key, "anti"))
 
     def write_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a micro-batch in folders of its own, which a second attempt at that batch replaces."""
@@ -155,9 +159,9 @@ class ParquetTable:
     def _writer(self, rows: DataFrame, **subfolders: Column) -> DataFrameWriter:
         """Group rows into few files per partition. Rebalancing splits a partition that is very large."""
         labelled = rows.select(column_names(self.schema)).withColumn(self.partition_name, self.partition_value)
-        clustered = labelled.hint("rebalance", self.partition_name).withColumns(subfolders)
+        grouped = labelled if self.clustered else labelled.hint("rebalance", self.partition_name)
         folders = [self.partition_name, *subfolders]
-        return clustered.sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(folders)
+        return grouped.withColumns(subfolders).sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(folders)
 
 
 def _replacing(writer: DataFrameWriter) -> DataFrameWriter:

@@ -135,10 +135,19 @@ def hourly_table(spark: SparkSession, path: str, schema: str) -> ParquetTable:
 
 
 def serving_table(
-    spark: SparkSession, target: Target, name: str, schema: str, time: str = HOUR_END, batched: bool = False
+    spark: SparkSession,
+    target: Target,
+    name: str,
+    schema: str,
+    time: str = HOUR_END,
+    batched: bool = False,
+    clustered: bool = False,
 ) -> ServingTable:
-    """Open a table of a target. It is laid out by `time`: the end of each row's hour, or an instant."""
+    """Open a table of a target. It is laid out by `time`: the end of each row's hour, or an instant.
+
+    `clustered` says that the rows to be written are already grouped by day, which spares a folder a shuffle.
+    """
     if isinstance(target, Database):
         return JdbcTable(spark, target, target.prefix + name, schema, time, batched)
     day = utc_day_of_hour() if time == HOUR_END else utc_day(time)
-    return FolderTable(spark, table_path(target, name), schema, "utc_day", day, sort_by=[time])
+    return FolderTable(spark, table_path(target, name), schema, "utc_day", day, sort_by=[time], clustered=clustered)

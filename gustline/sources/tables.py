@@ -13,6 +13,9 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # By default a file stream overlooks a file that is a week older than its newest, as a copied or restored one may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# Options for writing text. Tasks cannot share a gzipped file, so a writer starts another after so many rows.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "250000"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""

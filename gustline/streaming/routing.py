@@ -66,6 +66,7 @@ class RainScorer(MicroBatchJob):
     """Append every message to the table `rain_scores`, scored by the model saved at `model_path`.
 
     The table lies in `target`, or else in the job's own folder. Only one scorer may ever write to a target.
+    Set `clustered` if each file of the stream lies within one day, as in a router's feed; then nothing is shuffled.
     """
 
     def __init__(
@@ -75,10 +76,13 @@ class RainScorer(MicroBatchJob):
         model_path: str,
         target: Target | None = None,
         partition_by: Period = "day",
+        clustered: bool = False,
     ) -> None:
         super().__init__(spark, root, partition_by)
         self.model = RainModel.load(spark, model_path)
-        self.scores = serving_table(spark, target or root, "rain_scores", SCORED_MESSAGES, "enqueued_utc", batched=True)
+        self.scores = serving_table(
+            spark, target or root, "rain_scores", SCORED_MESSAGES, "enqueued_utc", batched=True, clustered=clustered
+        )
 
     def events(self, messages: DataFrame) -> DataFrame:
         return rain_probability(messages.select(column_names(_SCORING_FEED)), self.model)

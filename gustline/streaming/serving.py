@@ -37,7 +37,7 @@ class HubToServing(MessageRouter):
     ) -> None:
         super().__init__(spark, root, partition_by)
         self.tiles = LiveTiles(spark, f"{root}/tiles", partition_by)
-        self.scorer = RainScorer(spark, f"{root}/scorer", model_path, target or root, partition_by)
+        self.scorer = RainScorer(spark, f"{root}/scorer", model_path, target or root, partition_by, clustered=True)
         self.hourly = ArchiveFollower(spark, f"{root}/hourly", target or root)
         self.view_prefix = view_prefix
         self.views: dict[str, str] = {}
