@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, local_day_of_hour
+from gustline.operators.history import by_device
 from gustline.operators.periods import extremes, total_rainfall
 from gustline.operators.spans import during
 from gustline.schemas import HOUR_KEY
@@ -46,15 +47,18 @@ class DailyView:
         an hour to another day. That also makes it harmless to repeat an interrupted refresh.
         """
         applied = self.last_applied()
-        changed = history if applied is None else _all_versions(history, history.where(F.col("row_id") > applied))
+        if applied is None:
+            changed = by_device(history)
+        else:
+            changed = _all_versions(history, history.where(F.col("row_id") > applied))
         # The newest version is filed under every day that the hour ever had, and so overrides it in each.
         hours = changed.withColumn("local_day", local_day_of_hour()).groupBy(HOUR_KEY)
         filed = hours.agg(F.collect_set("local_day").alias("filed_under"), *_newest())
         filed = materialize(filed.withColumn("filed_under", F.explode_outer("filed_under")))
         newest, days = filed.agg(F.max("row_id"), F.sort_array(F.collect_set("filed_under"))).first()
         if days:
-            self._hours.append(filed.where(F.isnotnull("filed_under")))
-            self._rewrite(list(map(str, days)))
+            touched = list(map(str, days))
+            self._rewrite(touched, self._file(filed.where(F.isnotnull("filed_under")), touched))
         if newest is not None:
             (self._progress / str(newest)).touch()
         return days
@@ -63,15 +67,25 @@ class DailyView:
         """The view's rows."""
         return self.table.read()
 
-    def _rewrite(self, days: list[str]) -> None:
-        current = self._hours.read(days).groupBy("filed_under", *HOUR_KEY).agg(*_newest())
+    def _file(self, hours: DataFrame, days: list[str]) -> DataFrame:
+        """Store hours, and return all current ones of their `days`. Only days that had hours before are read back."""
+        begun = sorted(set(self._hours.partitions()).intersection(days))
+        self._hours.append(hours)
+        if not begun:
+            return hours
+        merged = by_device(self._hours.read(begun)).groupBy("filed_under", *HOUR_KEY).agg(*_newest())
+        return merged.unionByName(hours.where(~self._hours.holds(begun)))
+
+    def _rewrite(self, days: list[str], current: DataFrame) -> None:
         per_day = current.where("local_day = filed_under").groupBy("device_id", "local_day")
         totals = per_day.agg(F.count("*").alias("hours"), total_rainfall(), *extremes())
         stored = set(self.table.partitions()).intersection(days)
         with cached(totals):
+            # Writing to the view's folder drops the cache, as the hours lie below it.
+            emptied = stored.difference(self.table.partitions_of(totals))
             self.table.replace_partitions(totals)
-            for emptied in stored.difference(self.table.partitions_of(totals)):
-                self.table.empty_partition(emptied)
+        for day in emptied:
+            self.table.empty_partition(day)
 
 
 def _all_versions(history: DataFrame, rows: DataFrame) -> DataFrame:

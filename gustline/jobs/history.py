@@ -1,12 +1,13 @@
 """The one serving table of hourly facts that all loaders write, and the views that dashboards read it through."""
 
+from dataclasses import replace
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.history import latest_hours
+from gustline.operators.history import Layout, latest_hours
 from gustline.operators.periods import GRAINS, rollup_statement
 from gustline.schemas import FACT_FIELDS, HOUR_KEY, TABLES
 from gustline.sources.folders import Location
@@ -37,17 +38,21 @@ class HourlyHistory:
         """All stored rows."""
         return self.table.read()
 
-    def current(self) -> DataFrame:
+    def current(self, layout: Layout | None = None) -> DataFrame:
         """The current version of every hour."""
-        return latest_hours(self.versions())
+        return latest_hours(self.versions(), layout)
 
     def last_row_id(self) -> int:
         """An id that every row added from now on will exceed."""
         return self.table.greatest("row_id") or 0
 
-    def adopt(self, history: DataFrame) -> None:
-        """Start from the rows of another history. Repeating this completes an interrupted copy."""
-        self.table.append_new(history, ["row_id"])
+    def adopt(self, history: DataFrame, clustered: bool = False) -> None:
+        """Start from the rows of another history. Repeating this completes an interrupted copy.
+
+        `clustered` says that the rows are already laid out `by_time`, which spares a folder a shuffle.
+        """
+        table = replace(self.table, clustered=clustered) if isinstance(self.table, FolderTable) else self.table
+        table.append_new(history, ["row_id"])
 
     def revise(self, hours: DataFrame) -> None:
         """Make these facts current. An hour that already has them gets no further row."""

@@ -8,9 +8,10 @@ from gustline.jobs.daily_view import DailyView
 from gustline.jobs.history import HourlyHistory
 from gustline.jobs.loading import ArchiveLoader
 from gustline.models.rain import RainModel, rain_examples
+from gustline.operators.history import by_device, by_time
 from gustline.sources.csv_export import write_monthly_csv
 from gustline.sources.serving import Target
-from gustline.workspace import materialize, new_name
+from gustline.workspace import new_name
 
 
 def recover(spark: SparkSession, archive_root: str, target: Target, resume_after: datetime) -> ArchiveLoader:
@@ -22,9 +23,12 @@ def recover(spark: SparkSession, archive_root: str, target: Target, resume_after
 
 
 def refresh_products(history: HourlyHistory, folder: str) -> str:
-    """Update `daily_view` and `export` in a folder, add a rain model to its `models`, and return the model's path."""
+    """Update `daily_view` and `export` in a folder, add a rain model to its `models`, and return the model's path.
+
+    The export is a copy of the whole table, and is therefore gzipped.
+    """
     DailyView(history.spark, f"{folder}/daily_view").refresh(history.versions())
-    hours, model_path = materialize(history.current()), f"{folder}/models/{new_name('rain')}"
-    write_monthly_csv(hours, f"{folder}/export")
-    RainModel.fit(rain_examples(hours)).save(history.spark, model_path)
+    write_monthly_csv(history.current(by_time), f"{folder}/export", clustered=True, gzipped=True)
+    model_path = f"{folder}/models/{new_name('rain')}"
+    RainModel.fit(rain_examples(history.current(by_device))).save(history.spark, model_path)
     return model_path

@@ -26,6 +26,11 @@ def by_device(history: DataFrame) -> DataFrame:
     return history.repartition(_tasks_for(history, ROWS_PER_TASK), "device_id")
 
 
+def by_time(history: DataFrame) -> DataFrame:
+    """Layout: a stretch of time in each task, ready to be written by day or month. A crowded hour is shared."""
+    return history.repartitionByRange(_tasks_for(history, ROWS_PER_TASK), "enq_utctime", "device_id")
+
+
 def latest_hours(history: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The newest load of every device and hour.
 

@@ -51,7 +51,7 @@ def maintain_serving_table(
     """Recover a copy of the serving table from an outage, renew all that it feeds, and read its views afresh."""
     root, target = inputs.restored_archive(spark, data_dir), target or new_folder(spark, "serving")
     served = HourlyHistory(spark, target)
-    served.adopt(inputs.stored_hours(spark, data_dir))
+    served.adopt(inputs.stored_hours(spark, data_dir, history.by_time), clustered=True)
     views = served.create().publish_views(new_name("weather"))
     loader = maintenance.recover(spark, root, target, resume_after)
     # A scheduler that comes back repeats the run at which it stopped.
@@ -118,7 +118,7 @@ REFRESH_DAILY_VIEW_SQL = f"""
 def export_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hourly facts as one folder of CSV files per month, and read the export back."""
     root = new_folder(spark, "export")
-    write_monthly_csv(inputs.stored_hours(spark, data_dir), root)
+    write_monthly_csv(inputs.stored_hours(spark, data_dir, history.by_time), root, clustered=True)
     return read_monthly_csv(spark, root)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_day_of_hour
 from gustline.schemas import FACT_FIELDS, HOURLY_FACTS
+from gustline.sources.tables import GZIPPED
 
 # Doubled quotes as in RFC 4180, spaces kept, and instants in UTC.
 CSV_DIALECT = {
@@ -17,13 +18,17 @@ CSV_DIALECT = {
 }
 
 
-def write_monthly_csv(hours: DataFrame, root: str) -> None:
-    """Write one `export_month=yyyy-MM` folder per UTC month, replacing the months that `hours` cover."""
+def write_monthly_csv(hours: DataFrame, root: str, clustered: bool = False, gzipped: bool = False) -> None:
+    """Write one `export_month=yyyy-MM` folder per UTC month, replacing the months that `hours` cover.
+
+    `clustered` says that the hours are already laid out `by_time`, which spares a shuffle.
+    """
     month = F.substring(utc_day_of_hour().cast("string"), 1, 7)
     # Spreading by day keeps the files of a month few, and its writing parallel.
-    by_day = hours.withColumn("_day", utc_day_of_hour()).hint("rebalance", "_day")
+    by_day = hours if clustered else hours.withColumn("_day", utc_day_of_hour()).hint("rebalance", "_day")
     writer = by_day.select(*FACT_FIELDS, month.alias("export_month")).write.partitionBy("export_month")
-    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **CSV_DIALECT).csv(root)
+    options = CSV_DIALECT | (GZIPPED if gzipped else {})
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).csv(root)
 
 
 def read_monthly_csv(spark: SparkSession, root: str) -> DataFrame:

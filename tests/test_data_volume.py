@@ -3,17 +3,25 @@
 import gzip
 import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from gustline.jobs import maintenance
+from gustline.jobs.daily_view import DailyView
+from gustline.jobs.history import HourlyHistory
 from gustline.models.rain import RainModel
+from gustline.operators import history
 from gustline.plans import inputs
 from gustline.sources import archive, tables
+from gustline.sources.csv_export import read_monthly_csv
+from gustline.sources.parquet_table import ParquetTable
 from gustline.streaming.routing import FEEDS, MessageRouter
 from gustline.streaming.serving import HubToServing
+from tests.faults import Crash, crash
 from tests.inbox import MESSAGES, Inbox
-from tests.rows import at, hour, json_line, message, messages_frame, values, write_tables
+from tests.rows import at, frame, hour, json_line, message, messages_frame, values, write_tables
 
 
 @pytest.fixture
@@ -74,3 +82,39 @@ def test_training_shuffles_the_history_once(spark, tmp_path, shuffles):
     path = inputs.trained_rain_model(spark, write_tables(tmp_path, hourly_history=fleet_hours()))
     assert RainModel.load(spark, path) == RainModel(examples=10 * 239, wet_examples=0)
     assert shuffles == ["device_id"]
+
+
+def test_each_product_groups_the_history_in_one_shuffle_and_the_export_is_gzipped(spark, tmp_path, shuffles):
+    served = HourlyHistory(spark, str(tmp_path / "serving"))
+    served.adopt(frame(spark, "hourly_history", [*fleet_hours(), hour("2.0", device_id="mast 0")]))
+    shuffles.clear()
+    model_path = maintenance.refresh_products(served, str(tmp_path))
+    assert (shuffles[:2], shuffles[-2:]) == (["device_id", "filed_under"], ["enq_utctime", "device_id"])
+    assert shuffles.count("filed_under") == 1 and "_day" not in shuffles
+    assert {"".join(path.suffixes[-2:]) for path in tmp_path.glob("export/*/part-*")} == {".csv.gz"}
+    exported = read_monthly_csv(spark, str(tmp_path / "export"))
+    assert values(exported.selectExpr("count(*) AS hours", "sum(rainfall_hour) AS rainfall")) == [(2400, 2)]
+    assert RainModel.load(spark, model_path).examples == 10 * 239
+
+
+def test_hours_laid_out_by_time_are_adopted_in_one_shuffle_and_few_files(spark, tmp_path, shuffles):
+    served, loaded = HourlyHistory(spark, str(tmp_path)), frame(spark, "hourly_history", fleet_hours() + fleet_hours(1))
+    served.adopt(history.latest_hours(loaded, history.by_time), clustered=True)
+    assert shuffles == ["enq_utctime"]
+    served.adopt(history.latest_hours(loaded, history.by_time), clustered=True)
+    assert values(served.versions()) == values(history.latest_hours(loaded))
+    assert len(served.versions().inputFiles()) < len(served.table.partitions()) + spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("crashes_once", [False, True])
+def test_a_refresh_sums_new_days_and_begun_days_alike(spark, tmp_path, monkeypatch, crashes_once):
+    view, first_load = DailyView(spark, str(tmp_path)), [hour("1.0"), hour("9.0", enq_utctime=at(hours=1))]
+    view.refresh(frame(spark, "hourly_history", first_load))
+    second_load = [hour("2.0", enq_utctime=at(hours=1)), hour("4.0", enq_utctime=at(days=1))]
+    loaded = frame(spark, "hourly_history", first_load + second_load)
+    if crashes_once:
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(ParquetTable, "replace_partitions", crash)
+            view.refresh(loaded)
+    view.refresh(loaded)
+    assert values(view.read(), "local_day", "hours", "rainfall") == [(date(2023, 4, 3), 2, 3), (date(2023, 4, 4), 1, 4)]
