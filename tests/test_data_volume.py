@@ -118,3 +118,12 @@ def test_a_refresh_sums_new_days_and_begun_days_alike(spark, tmp_path, monkeypat
             view.refresh(loaded)
     view.refresh(loaded)
     assert values(view.read(), "local_day", "hours", "rainfall") == [(date(2023, 4, 3), 2, 3), (date(2023, 4, 4), 1, 4)]
+
+
+def test_the_router_stores_a_fraction_of_the_archived_text_and_delivers_every_row(spark, tmp_path):
+    sent = [message(device_id=f"mast {n % 50}", enqueued_utc=at(seconds=n), temp_out=n / 10) for n in range(1000)]
+    router = MessageRouter(spark, str(tmp_path / "job")).catch_up(*Inbox(spark, tmp_path, MESSAGES).deliver(sent))
+    text = sum(len(line) for (line,) in values(archive.read_lines(spark, router.archive_root), "line_text"))
+    assert sum(path.stat().st_size for path in Path(router.archive_root).rglob("part-*")) < text / 5
+    expected = [(sink, row["hub_seq"], row["temp_out"]) for sink in ("archive", "hot", "scoring") for row in sent]
+    assert sorted(values(router.result(), "sink", "hub_seq", "temp_out")) == expected
