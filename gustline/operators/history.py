@@ -41,8 +41,13 @@ def latest_hours(history: DataFrame, layout: Layout | None = None) -> DataFrame:
 
 
 def reconcile_versions(history: DataFrame) -> DataFrame:
-    """The newest load of every device and hour, with the number of loads and whether they disagree."""
-    reconciled = history.groupBy(HOUR_KEY).agg(
+    """The newest load of every device and hour, with the number of loads and whether they disagree.
+
+    The rows are counted and spread first, so a task holds a bounded number of hours however large the files are.
+    """
+    # Comparing the loads takes twice the memory per hour that picking the newest does.
+    spread = history.repartition(_tasks_for(history, ROWS_PER_TASK // 2), *HOUR_KEY)
+    reconciled = spread.groupBy(HOUR_KEY).agg(
         *_newest_version(),
         F.count("*").alias("versions"),
         reduce(or_, map(_varies, _VALUES)).alias("conflicting"),

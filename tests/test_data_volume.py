@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gustline.jobs import maintenance
 from gustline.jobs.daily_view import DailyView
@@ -127,3 +128,17 @@ def test_the_router_stores_a_fraction_of_the_archived_text_and_delivers_every_ro
     assert sum(path.stat().st_size for path in Path(router.archive_root).rglob("part-*")) < text / 5
     expected = [(sink, row["hub_seq"], row["temp_out"]) for sink in ("archive", "hot", "scoring") for row in sent]
     assert sorted(values(router.result(), "sink", "hub_seq", "temp_out")) == expected
+
+
+@pytest.mark.parametrize("devices", [5, 20])
+def test_a_task_reconciles_no_more_hours_in_a_larger_table(spark, monkeypatch, capsys, devices):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 200)
+    loaded = frame(spark, "hourly_history", [*fleet_hours(devices), hour("2.0", device_id="mast 0")])
+    reconciled = history.reconcile_versions(loaded)
+    per_task = [hours for _, hours in values(reconciled.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(per_task) == devices * 240 and max(per_task) < 150
+    reloaded = values(reconciled.where("versions > 1"), "device_id", "rainfall_hour", "versions", "conflicting")
+    assert reloaded == [("mast 0", 2, 2, True)]
+    reconciled.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
