@@ -21,6 +21,7 @@ from gustline.plans.weather import CHART_POINTS, RAIN_STEPS
 from gustline.sources.archive import stream_lines
 from gustline.sources.serving import Target
 from gustline.sources.tables import read_table, stream_table
+from gustline.streaming.clustering import is_clustered
 from gustline.streaming.dashboard import LatestConditions, LiveCharts, LiveTiles
 from gustline.streaming.ingest import ArchiveIngest, MessageDeduplicator
 from gustline.streaming.readings import HeatAlerts, LateReadingRouter, RainToday, ReadingPublisher
@@ -35,7 +36,8 @@ from gustline.workspace import new_folder, new_name
 
 def route_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the message stream into the hot path, the full archive and the rain-scoring feed."""
-    return MessageRouter(spark, new_folder(spark, "router")).catch_up(_hub(spark, data_dir)).result()
+    job = MessageRouter(spark, new_folder(spark, "router"), clustered=_hub_is_clustered(spark, data_dir))
+    return job.catch_up(_hub(spark, data_dir)).result()
 
 
 ROUTE_MESSAGE_STREAM_SQL = """
@@ -48,7 +50,8 @@ ROUTE_MESSAGE_STREAM_SQL = """
 
 def archive_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole message stream as JSON files in year, month, day and hour folders."""
-    return MessageArchiver(spark, new_folder(spark, "archiver")).catch_up(_hub(spark, data_dir)).result()
+    job = MessageArchiver(spark, new_folder(spark, "archiver"), clustered=_hub_is_clustered(spark, data_dir))
+    return job.catch_up(_hub(spark, data_dir)).result()
 
 
 ARCHIVE_MESSAGE_STREAM_SQL = """
@@ -66,7 +69,8 @@ def score_rain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_to_serving_stream(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Run the hot and the cold path as one job, from the hub to the tiles and both serving tables."""
     model_path = inputs.trained_rain_model(spark, data_dir)
-    job = HubToServing(spark, new_folder(spark, "hub-to-serving"), model_path, target, new_name("weather"))
+    root, clustered = new_folder(spark, "hub-to-serving"), _hub_is_clustered(spark, data_dir)
+    job = HubToServing(spark, root, model_path, target, new_name("weather"), clustered=clustered)
     return job.catch_up(_hub(spark, data_dir)).result()
 
 
@@ -267,6 +271,10 @@ def _hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "hub_messages")
 
 
+def _hub_is_clustered(spark: SparkSession, data_dir: str) -> bool:
+    return is_clustered(read_table(spark, data_dir, "hub_messages"), "enqueued_utc")
+
+
 def _hub_in_order(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "hub_messages"), "enqueued_utc")
 

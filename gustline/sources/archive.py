@@ -115,17 +115,20 @@ def write_archive(messages: DataFrame, root: str, mode: Literal["append", "overw
     writer.partitionBy(*FOLDER_LEVELS).mode(mode).json(root)
 
 
-def archive_sink(messages: DataFrame, root: str) -> DataStreamWriter:
-    """An exactly-once sink that archives a stream of messages under their hour of enqueuing."""
-    writer = _records(messages).writeStream.format("json").options(path=root, **_JSON_OPTIONS, **GZIPPED)
+def archive_sink(messages: DataFrame, root: str, clustered: bool = False) -> DataStreamWriter:
+    """An exactly-once sink that archives a stream of messages under their hour of enqueuing.
+
+    `clustered` says that every task's messages already fall into few hours, so they need not be shuffled.
+    """
+    writer = _records(messages, clustered).writeStream.format("json").options(path=root, **_JSON_OPTIONS, **GZIPPED)
     return writer.partitionBy(*FOLDER_LEVELS)
 
 
-def _records(messages: DataFrame) -> DataFrame:
+def _records(messages: DataFrame, clustered: bool = False) -> DataFrame:
     """The fourteen archived fields of each message and any of the hub's, followed by the parts of its folder name."""
     # Rebalancing gives an hour few files however its messages were spread, yet splits a crowded hour.
     by_hour = messages.withColumn("_hour", period_number("enqueued_utc", HOUR)).hint("rebalance", "_hour")
-    stamped = by_hour.withColumn("_enqueued", iso_text(utc_wall("enqueued_utc")))
+    stamped = (messages if clustered else by_hour).withColumn("_enqueued", iso_text(utc_wall("enqueued_utc")))
     parts = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2)}
     return stamped.select(
         F.col("device_id").alias("deviceId"),

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 from typing import Literal, Self
 
@@ -25,6 +26,7 @@ class RunningJob:
 
     def __init__(self) -> None:
         self.queries: list[StreamingQuery] = []
+        self.on_stop = ExitStack()
 
     def wait(self) -> None:
         """Block until every query has ended, and raise as soon as one of them fails."""
@@ -34,8 +36,9 @@ class RunningJob:
 
     def stop(self) -> None:
         """Stop every query. Starting the job again carries on from the checkpoints."""
-        for query in self.queries:
-            query.stop()
+        with self.on_stop:
+            for query in self.queries:
+                query.stop()
 
     def __enter__(self) -> Self:
         return self
@@ -106,9 +109,13 @@ class StreamJob(ABC):
         period = F.lit("all") if time is None else self.period_of(time)
         return SummaryTable(ParquetTable(self.spark, f"{self.root}/{name}", schema, "period", period), merge)
 
-    def file_sink(self, name: str, rows: DataFrame, time: ColumnOrName) -> DataStreamWriter:
-        """Spark's own exactly-once Parquet sink, with few files for each period of the instant `time`."""
-        writer = rows.withColumn("period", self.period_of(time)).hint("rebalance", "period").writeStream
+    def file_sink(self, name: str, rows: DataFrame, time: ColumnOrName, clustered: bool = False) -> DataStreamWriter:
+        """Spark's own exactly-once Parquet sink, with few files for each period of the instant `time`.
+
+        `clustered` says that every task's rows already fall into few periods, so they need not be shuffled.
+        """
+        labelled = rows.withColumn("period", self.period_of(time))
+        writer = (labelled if clustered else labelled.hint("rebalance", "period")).writeStream
         return writer.format("parquet").partitionBy("period").option("path", f"{self.root}/{name}")
 
     def follow_file_sink(self, name: str, schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The hub's message stream sent down its three paths: the dashboard, the archive and rain scoring."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from gustline.schemas import TABLES
 from gustline.sources.archive import HUB_FIELDS, archive_sink, read_messages
 from gustline.sources.serving import Target, serving_table
 from gustline.sources.tables import column_names
-from gustline.streaming.job import MicroBatchJob, Period, StreamJob
+from gustline.streaming.clustering import unsorted_writes
+from gustline.streaming.job import MicroBatchJob, Period, RunningJob, StreamJob
 
 _SCORING_FEED = """
     hub_seq bigint, device_id string, enqueued_utc timestamp, temp_out double, hum_out bigint, abs_pres double"""
@@ -22,7 +24,15 @@ SCORED_MESSAGES = f"hub_seq bigint, {TABLES['rain_scores']}"
 
 
 class MessageArchiver(StreamJob):
-    """Store every message, whole, as a JSON line in the folder of the UTC hour in which it was enqueued."""
+    """Store every message, whole, as a JSON line in the folder of the UTC hour in which it was enqueued.
+
+    Set `clustered` if `clustering.is_clustered` holds for the stream's files. The tasks that read the messages
+    then write them, and nothing is shuffled or sorted. The stored rows are the same either way.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: Period = "day", clustered: bool = False) -> None:
+        super().__init__(spark, root, partition_by)
+        self.clustered = clustered
 
     @property
     def archive_root(self) -> str:
@@ -30,7 +40,15 @@ class MessageArchiver(StreamJob):
         return f"{self.root}/archive"
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"archive": archive_sink(open_envelopes(messages), self.archive_root)}
+        return {"archive": archive_sink(open_envelopes(messages), self.archive_root, self.clustered)}
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> RunningJob:
+        with ExitStack() as settings:
+            if self.clustered:
+                settings.enter_context(unsorted_writes(self.spark))
+            running = super().start(*streams, every=every)
+            running.on_stop.push(settings.pop_all())
+        return running
 
     def result(self) -> DataFrame:
         """The archived messages with their folders."""
@@ -46,7 +64,7 @@ class MessageRouter(MessageArchiver):
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         sinks = super().sinks(messages)
         for name, schema in FEEDS.items():
-            sinks[name] = self.file_sink(name, messages.select(column_names(schema)), "enqueued_utc")
+            sinks[name] = self.file_sink(name, messages.select(column_names(schema)), "enqueued_utc", self.clustered)
         return sinks
 
     def feed(self, name: str) -> DataFrame:

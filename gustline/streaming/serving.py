@@ -34,8 +34,9 @@ class HubToServing(MessageRouter):
         target: Target | None = None,
         view_prefix: str = "weather",
         partition_by: Period = "day",
+        clustered: bool = False,
     ) -> None:
-        super().__init__(spark, root, partition_by)
+        super().__init__(spark, root, partition_by, clustered)
         self.tiles = LiveTiles(spark, f"{root}/tiles", partition_by)
         self.scorer = RainScorer(spark, f"{root}/scorer", model_path, target or root, partition_by, clustered=True)
         self.hourly = ArchiveFollower(spark, f"{root}/hourly", target or root)
@@ -49,6 +50,7 @@ class HubToServing(MessageRouter):
             running = on_failure.enter_context(super().start(messages, every=every))
             if every is None:
                 running.wait()
+                running.stop()
             inputs = {
                 self.tiles: self.feed("hot"),
                 self.scorer: self.feed("scoring"),

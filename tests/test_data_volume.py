@@ -14,13 +14,15 @@ from gustline.jobs.daily_view import DailyView
 from gustline.jobs.history import HourlyHistory
 from gustline.models.rain import RainModel
 from gustline.operators import history
-from gustline.plans import inputs
+from gustline.plans import inputs, streams
 from gustline.sources import archive, tables
 from gustline.sources.csv_export import read_monthly_csv
 from gustline.sources.parquet_table import ParquetTable
+from gustline.streaming import clustering
+from gustline.streaming.job import RunningJob
 from gustline.streaming.routing import FEEDS, MessageRouter
 from gustline.streaming.serving import HubToServing
-from tests.faults import Crash, crash
+from tests.faults import Crash, crash, lose_commit
 from tests.inbox import MESSAGES, Inbox
 from tests.rows import at, frame, hour, json_line, message, messages_frame, values, write_tables
 
@@ -142,3 +144,69 @@ def test_a_task_reconciles_no_more_hours_in_a_larger_table(spark, monkeypatch, c
     reconciled.explain()
     _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" not in before_the_shuffle
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_routing_shuffles_only_messages_whose_hours_are_scattered(spark, tmp_path, monkeypatch, capsys, in_order):
+    def explained(running, wait=RunningJob.wait):
+        wait(running)
+        for query in running.queries:
+            query.explain()
+
+    monkeypatch.setattr(RunningJob, "wait", explained)
+    inbox, sent = Inbox(spark, tmp_path, MESSAGES), [message(enqueued_utc=at(minutes=6 * n)) for n in range(80)]
+    for n in range(8):
+        inbox.land(MESSAGES, sent[10 * n : 10 * n + 10] if in_order else sent[n::8])
+    routed = streams.route_message_stream(spark, str(tmp_path))
+    _, *plans = capsys.readouterr().out.split("== Physical Plan ==")
+    assert ["Exchange" in plan for plan in plans] == [not in_order] * 3
+    expected = [(sink, row["hub_seq"], row["enqueued_utc"]) for sink in ("archive", "hot", "scoring") for row in sent]
+    assert values(routed, "sink", "hub_seq", "enqueued_utc") == expected
+    assert len(routed.inputFiles()) == 8 + 2 * (8 if in_order else 1)
+
+
+@pytest.mark.parametrize(
+    ("rows", "tasks", "hour_of_row", "clustered"),
+    [
+        pytest.param(800, 8, "id DIV 30", True, id="in order"),
+        pytest.param(800, 8, "id % 8", False, id="many small files"),
+        pytest.param(800_000, 8, "id % 8", True, id="many large files"),
+        pytest.param(800, 8, "id", False, id="too many hours in a task"),
+        pytest.param(800, 1, "id DIV 30", False, id="one task"),
+        pytest.param(0, 8, "id", False, id="no rows"),
+    ],
+)
+def test_rows_are_clustered_if_all_cores_can_write_them_into_few_files(spark, rows, tasks, hour_of_row, clustered):
+    times = spark.range(rows, numPartitions=tasks).selectExpr(f"timestamp_seconds(3600 * ({hour_of_row})) AS time")
+    assert clustering.is_clustered(times, "time") is clustered
+
+
+def test_a_clustered_router_resumes_and_stores_the_same_rows_in_any_order(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setitem(tables.GZIPPED, "maxRecordsPerFile", "4")
+    inbox, router = Inbox(spark, tmp_path, MESSAGES), MessageRouter(spark, str(tmp_path / "job"), clustered=True)
+    router.catch_up(*inbox.deliver(awkward["hub_messages"][:50]))
+    lose_commit(tmp_path / "job")
+    monkeypatch.setattr(clustering, "MAX_OPEN_FILES", 3)
+    router.catch_up(*inbox.deliver([message(enqueued_utc=at(hours=n)) for n in [0, 1] * 5 + [30, -30, 2]] * 2))
+    shuffled = MessageRouter(spark, str(tmp_path / "shuffled")).catch_up(*inbox.streams())
+    assert router.result().count() == 3 * (50 + 26)
+    assert values(router.result()) == values(shuffled.result())
+    archived, expected = (archive.read_messages(spark, job.archive_root) for job in (router, shuffled))
+    assert values(archived) == values(expected)
+
+
+@pytest.mark.parametrize("own_limit", [None, "7"])
+def test_a_clustered_router_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch, own_limit):
+    session, setting = spark.newSession(), clustering.OPEN_FILES_SETTING
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    router = MessageRouter(session, str(tmp_path / "job"), clustered=True)
+    stream = Inbox(session, tmp_path, MESSAGES).deliver([message()])
+    with router.start(*stream) as running:
+        running.wait()
+        assert session.conf.get(setting) == (own_limit or str(clustering.MAX_OPEN_FILES))
+    assert session.conf.get(setting, None) == own_limit
+    monkeypatch.setattr(router, "sinks", crash)
+    with pytest.raises(Crash):
+        router.start(*stream)
+    assert session.conf.get(setting, None) == own_limit
